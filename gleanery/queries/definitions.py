@@ -1,7 +1,8 @@
 """What each query returns, stated a second time in plain DuckDB SQL for tests to compare with.
 
 `sql/<name>.sql` defines the query of that name over the input tables, and `sql/parts` holds steps
-that several share. A first line `-- uses: a, b` makes other definitions available as tables.
+that several share. A first line `-- uses: a, b` makes other definitions available as tables, and
+`-- uses: a from b` runs `a` on the rows of `b` in place of the staged records.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ def defined_queries() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def definition(name: str) -> str:
-    """One self-contained statement that gives the result of the named query."""
-    steps: dict[str, str] = {}
+def definition(name: str, records: str | None = None) -> str:
+    """One statement that gives a definition's rows, optionally for another table of records."""
+    steps = {"staged": f"FROM {records}"} if records else {}
     _add_step(name, steps)
     tables = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps.items())
     return f"WITH {tables}\nSELECT * FROM {name}"
@@ -30,7 +31,11 @@ def _add_step(name: str, steps: dict[str, str]) -> None:
         return
     (path,) = _FOLDER.rglob(f"{name}.sql")
     sql = path.read_text(encoding="utf-8")
-    if sql.startswith(_USES):
-        for used in sql.splitlines()[0].removeprefix(_USES).split(","):
-            _add_step(used.strip(), steps)
+    uses = sql.splitlines()[0].removeprefix(_USES).split(",") if sql.startswith(_USES) else []
+    for use in uses:
+        used, _, records = use.strip().partition(" from ")
+        if records:
+            steps[used] = definition(used, records)
+        else:
+            _add_step(used, steps)
     steps[name] = sql
