@@ -26,6 +26,11 @@ def projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "projects")
 
 
+def texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The projects of the stored catalog, ready to be tokenised on all cores."""
+    return spread_if_small(projects(spark, data_dir), "id")
+
+
 def catalog(spark: SparkSession, data_dir: str, *children: str) -> Catalog:
     """The stored catalog's projects with the named child tables, or with all four."""
     tables = ("projects", *children) if children else CATALOG_TABLES

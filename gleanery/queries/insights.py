@@ -100,7 +100,7 @@ def term_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's 20 best datasets for each planned search term."""
     planned = read_table(spark, data_dir, "search_terms")
-    return search.catalog_search(inputs.projects(spark, data_dir), planned)
+    return search.catalog_search(inputs.texts(spark, data_dir), planned)
 
 
 def frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
