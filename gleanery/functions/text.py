@@ -70,6 +70,11 @@ def keyword_list(raw: Column | str) -> Column:
     return F.transform(pieces, lambda piece: F.regexp_replace(piece, f"[{_SPACE}]+", "-"))
 
 
+def keyword_count(raw: Column | str) -> Column:
+    """The length of `keyword_list`, without the work of building it."""
+    return F.regexp_count(F.coalesce(raw, F.lit("")), F.lit(_TRIMMED_KEYWORD))
+
+
 def project_folder(repository_id: Column | str, title: Column | str) -> Column:
     """A project's download folder: its repository id and a slug of the title. Not unique."""
     slug = F.regexp_replace(F.lower(F.substring(title, 1, SLUG_LENGTH)), "[^a-z0-9]", "_")

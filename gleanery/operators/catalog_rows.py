@@ -12,9 +12,11 @@ from gleanery.functions.dates import whole_seconds
 from gleanery.functions.files import extension, file_class, file_names
 from gleanery.functions.text import UNKNOWN_PERSON, filled_or, keyword_list, project_folder
 from gleanery.operators.classify import classify
-from gleanery.schemas import Catalog, enforce
+from gleanery.schemas import CATALOG_TABLES, Catalog, enforce
 from gleanery.settings import ClassScheme
+from gleanery.sizing import gather_if_small
 from gleanery.sources.formats.api_format import UNKNOWN
+from gleanery.sources.scratch import materialize
 
 TITLE_LENGTH = 500
 DESCRIPTION_LENGTH = 1000
@@ -81,28 +83,26 @@ def person_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def numbered_files(numbered: DataFrame) -> DataFrame:
-    """The `project_files` rows of records that carry the ids of `with_ids`."""
-    files = file_rows(numbered).withColumn("id", F.expr("first_file_id + file_pos"))
-    return enforce(files, "project_files")
+def catalog_entries(numbered: DataFrame, scheme: ClassScheme) -> DataFrame:
+    """Classify records that carry the ids of `with_ids`, and store them for `catalog_tables`."""
+    return gather_if_small(materialize(project_rows(numbered, scheme)))
 
 
-def catalog_tables(numbered: DataFrame, scheme: ClassScheme) -> Catalog:
-    """The five catalog tables of records that carry the ids of `with_ids`.
+def catalog_table(entries: DataFrame, table: str) -> DataFrame:
+    """One catalog table's rows, made without a shuffle and checked against its declared schema."""
+    rows_of, row_id = {
+        "projects": (lambda projects: projects, "project_id"),
+        "project_files": (file_rows, "first_file_id + file_pos"),
+        "project_licenses": (license_rows, "license_id"),
+        "project_keywords": (keyword_rows, "first_keyword_id + keyword_pos"),
+        "person_roles": (person_rows, "first_person_id + person_pos"),
+    }[table]
+    return enforce(rows_of(entries).withColumn("id", F.expr(row_id)), table)
 
-    No table needs a shuffle, and each is checked against its declared schema.
-    """
-    rows_and_ids = {
-        "projects": (project_rows(numbered, scheme), "project_id"),
-        "project_licenses": (license_rows(numbered), "license_id"),
-        "project_keywords": (keyword_rows(numbered), "first_keyword_id + keyword_pos"),
-        "person_roles": (person_rows(numbered), "first_person_id + person_pos"),
-    }
-    tables = {
-        table: enforce(rows.withColumn("id", F.expr(row_id)), table)
-        for table, (rows, row_id) in rows_and_ids.items()
-    }
-    return {**tables, "project_files": numbered_files(numbered)}
+
+def catalog_tables(entries: DataFrame) -> Catalog:
+    """All five catalog tables of the rows of `catalog_entries`."""
+    return {table: catalog_table(entries, table) for table in CATALOG_TABLES}
 
 
 def record_classifications(records: DataFrame, scheme: ClassScheme) -> DataFrame:

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction.
 
-Every vertex takes the label of the vertex with the least hash in its neighbourhood, and the edges
+Every vertex takes the label of the best-ranked vertex near it, in a random ranking, and the edges
 are rewritten between labels. Each pass shrinks the graph by a constant share, so the number of
 passes is logarithmic even for one long chain, and later passes are cheap. See Bögeholz, Brand and
 Todor, "In-database connected component analysis", ICDE 2020.
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from gleanery.operators.joins import lookup
 from gleanery.sources.scratch import materialize
 
+_PASSES_PER_HASH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`vertex` and `component` for the vertices that the edges `a`, `b` link to another vertex.
@@ -23,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(_simplified(edges))
     relabelings = []
     while not remaining.isEmpty():
-        relabelings.append(_choose_labels(remaining, seed=len(relabelings)))
+        relabelings.append(_choose_labels(remaining, pass_no=len(relabelings)))
         remaining = materialize(_simplified(_between_labels(remaining, relabelings[-1])))
 
     components = remaining.selectExpr("a AS vertex", "b AS component").limit(0)
@@ -47,15 +49,27 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(vertex: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), vertex).alias("rank"), F.col(vertex).alias("label"))
+def _rank(vertex: str, pass_no: int) -> Column:
+    """A distinct number per vertex that decides whose label wins.
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("vertex"),
-        F.least(ranked("a"), ranked("b")).alias("best"),
+    Callers link groups to their least id, so ranking by id first folds those stars at once. Hashes
+    then break up chains; each serves a few passes, so that a hub that has won goes on winning.
+    """
+    if pass_no == 0:
+        return F.col(vertex)
+    return F.xxhash64(F.lit((pass_no - 1) // _PASSES_PER_HASH), vertex)
+
+
+def _choose_labels(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each vertex's `label`: the best-ranked neighbour of its own best-ranked neighbour."""
+    rank_a, rank_b = _rank("a", pass_no), _rank("b", pass_no)
+    winner = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
+    best = (
+        edges.withColumn("vertex", F.explode(F.array("a", "b")))
+        .groupBy("vertex")
+        .agg(F.min_by(winner, F.least(rank_a, rank_b)).alias("neighbour"))
     )
-    return ends.groupBy("vertex").agg(F.min_by("best.label", "best.rank").alias("label"))
+    return lookup(best, best.toDF("neighbour", "label"), "neighbour").select("vertex", "label")
 
 
 def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:

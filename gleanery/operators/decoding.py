@@ -14,15 +14,21 @@ from gleanery.operators.hits import (
     with_record_fields,
     with_reject_reason,
 )
-from gleanery.operators.listings import LISTING_COLUMNS, has_listings, listed_files
+from gleanery.operators.listings import (
+    LISTING_COLUMNS,
+    has_listings,
+    listed_files,
+    with_placeholder,
+)
 from gleanery.operators.replies import LISTING, SEARCH, attach_source, is_ok, triage
-from gleanery.sizing import broadcast_if_small
+from gleanery.sizing import broadcast_if_small, gather_if_small
 from gleanery.schemas import conform
 from gleanery.settings import HarvestPlan
 from gleanery.sources.formats import RecordFields
 from gleanery.sources.scratch import materialize
 
 _REQUEST = ("source", "kind", "query_string", "requested_key", "fetched_at", "status", "outcome")
+_RECORD = (*RecordFields._fields, "placeholder")
 _PROVENANCE = ("repository_id", "repository_url", "api_format", "source_ord", "term_ord")
 
 
@@ -36,7 +42,7 @@ class DecodedReplies:
     def records(self) -> DataFrame:
         """The sound hits as records, with their provenance."""
         return self.rows.where(F.isnotnull("hit_pos") & F.isnull("reject_reason")).select(
-            *HIT_KEY, "source", "query_string", "fetched_at", *_PROVENANCE, *RecordFields._fields
+            *HIT_KEY, "source", "query_string", "fetched_at", *_PROVENANCE, *_RECORD
         )
 
     def listings(self) -> DataFrame:
@@ -49,8 +55,9 @@ class DecodedReplies:
 
     def set_aside(self) -> dict[str, DataFrame]:
         """What could not be used, with the reasons: `failed_replies` and `rejected_hits`."""
-        failed = self.rows.where(~is_ok()).select("response_id", *_REQUEST)
-        rejected = self.rows.where(F.isnotnull("reject_reason"))
+        rows = gather_if_small(self.rows)
+        failed = rows.where(~is_ok()).select("response_id", *_REQUEST)
+        rejected = rows.where(F.isnotnull("reject_reason"))
         return {
             "failed_replies": failed.withColumnRenamed("requested_key", "lookup_key"),
             "rejected_hits": rejected.select(*HIT_KEY, "source", "reject_reason", "hit_json"),
@@ -58,7 +65,7 @@ class DecodedReplies:
 
     def totals(self) -> DataFrame:
         """Hits found and records kept per term, per source and in total."""
-        return harvest_totals(self.rows, self.plan)
+        return harvest_totals(gather_if_small(self.rows), self.plan)
 
 
 def decode_replies(replies: DataFrame, plan: HarvestPlan) -> DecodedReplies:
@@ -84,11 +91,11 @@ def decoded_rows(replies: DataFrame, plan: HarvestPlan) -> DataFrame:
         .withColumn("listed_files", F.when(F.col("kind") == LISTING, listed_files()))
     )
     hits = with_reject_reason(split_pages(placed, plan.formats, keep_hitless=True), plan.formats)
-    return with_record_fields(hits, plan.formats).select(
+    return with_placeholder(with_record_fields(hits, plan.formats)).select(
         *HIT_KEY,
         *_REQUEST,
         *_PROVENANCE,
-        *RecordFields._fields,
+        *_RECORD,
         "listed_files",
         "reject_reason",
         F.when(F.isnotnull("reject_reason"), F.to_json("hit")).alias("hit_json"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.dates import calendar_day, whole_seconds
@@ -68,13 +69,17 @@ def with_record_fields(hits: DataFrame, formats: Sequence[ApiFormat]) -> DataFra
 
     All formats are mapped in one pass, so their union costs one scan of the replies.
     """
+    return hits.withColumns(_record_columns(tuple(formats)))
+
+
+@cache
+def _record_columns(formats: tuple[ApiFormat, ...]) -> dict[str, Column]:
+    """Built once: these take thousands of calls into the JVM, and a stream needs them per batch."""
     mapped = [(api, api.to_record(F.col("hit"))) for api in formats]
-    return hits.withColumns(
-        {
-            name: by_format((api, getattr(fields, name)) for api, fields in mapped)
-            for name in RecordFields._fields
-        }
-    )
+    return {
+        name: by_format((api, getattr(fields, name)) for api, fields in mapped)
+        for name in RecordFields._fields
+    }
 
 
 def accepted_records(replies: DataFrame, plan: HarvestPlan) -> DataFrame:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.files import file_names
-from gleanery.functions.text import keyword_list
+from gleanery.functions.text import keyword_count
 from gleanery.operators.joins import stacked
 from gleanery.operators.ordering import Ordering
 from gleanery.sizing import broadcast_if_small
 from gleanery.schemas import CATALOG_TABLES, CHILD_TABLES, Catalog
 from gleanery.settings import HarvestPlan
-from gleanery.sources.scratch import materialize
 
 RUN_ORDER = ("source_ord", "term_ord")
 
@@ -29,6 +29,7 @@ ID_COLUMNS = {
 
 # The greatest id in use, by catalog table.
 LastIds = Mapping[str, int]
+NO_IDS: LastIds = MappingProxyType(dict.fromkeys(CATALOG_TABLES, 0))
 
 
 def with_run_order(records: DataFrame, plan: HarvestPlan) -> DataFrame:
@@ -38,7 +39,7 @@ def with_run_order(records: DataFrame, plan: HarvestPlan) -> DataFrame:
     return records.join(sources, "source", "left").join(terms, ["source", "query_string"], "left")
 
 
-def assign_ids(records: DataFrame, order: Sequence[str], after: LastIds | None = None) -> DataFrame:
+def assign_ids(records: DataFrame, order: Sequence[str], after: LastIds = NO_IDS) -> DataFrame:
     """The `order` columns, which must identify a record, with its `ID_COLUMNS`.
 
     Each table's ids run on from `after` without gaps, along the order and then by position within
@@ -47,22 +48,13 @@ def assign_ids(records: DataFrame, order: Sequence[str], after: LastIds | None =
 
     Only the order and the row counts of the records are sorted, never their texts.
     """
-    stored_id = F.col("stored_id") if "stored_id" in records.columns else F.lit(None).cast("long")
-    row_counts = {
-        "projects": stored_id.isNull().cast("int"),
-        "project_licenses": F.lit(1),
-        "project_files": F.size(file_names("files")),
-        "project_keywords": F.size(keyword_list("keywords_raw")),
-        "person_roles": F.zeroifnull(F.array_size("creators")),
-    }
-    counted = records.withColumns({**row_counts, "stored_id": stored_id})
+    counted = _with_row_counts(records).select(*order, *ID_COLUMNS, "stored_id")
     ordering = Ordering(by=order)
     totals = ordering.with_totals_before(
-        ordering.split(counted.select(*order, *row_counts, "stored_id")),
-        {f"{table}_before": F.col(table) for table in ID_COLUMNS},
+        ordering.split(counted), {f"{table}_before": F.col(table) for table in ID_COLUMNS}
     )
     first_ids = {
-        column: F.expr(f"if({table} > 0, {table}_before + {after[table] if after else 0} + 1, NULL)")
+        column: F.expr(f"if({table} > 0, {after[table]} + {table}_before + 1, NULL)")
         for table, column in ID_COLUMNS.items()
     }
     first_ids["project_id"] = F.coalesce("stored_id", first_ids["project_id"])
@@ -70,17 +62,16 @@ def assign_ids(records: DataFrame, order: Sequence[str], after: LastIds | None =
 
 
 def with_ids(
-    records: DataFrame,
-    key: Sequence[str],
-    first_by: Sequence[str] = (),
-    after: LastIds | None = None,
+    records: DataFrame, key: Sequence[str], first_by: Sequence[str] = (), after: LastIds = NO_IDS
 ) -> DataFrame:
-    """The records with the ids of `assign_ids`, in the order of `first_by` and then their key.
+    """The records with the ids of `assign_ids`, in the order of `first_by` and then their key."""
+    return records.join(assign_ids(records, [*first_by, *key], after).drop(*first_by), list(key))
 
-    The result is materialized, as all five tables are made from it.
-    """
-    ids = assign_ids(records, [*first_by, *key], after).drop(*first_by)
-    return materialize(records.join(ids, list(key)))
+
+def last_ids_after(records: DataFrame, before: LastIds) -> LastIds:
+    """The greatest ids in use once the records have been numbered on from `before`."""
+    used = _with_row_counts(records).agg(*(F.sum(table).alias(table) for table in ID_COLUMNS))
+    return {table: before[table] + (count or 0) for table, count in used.first().asDict().items()}
 
 
 def last_ids(catalog: Catalog) -> LastIds:
@@ -96,4 +87,19 @@ def last_ids(catalog: Catalog) -> LastIds:
         for table, rows in catalog.items()
     ]
     greatest = stacked(*mentioned).groupBy("name").max("id").collect()
-    return dict.fromkeys(CATALOG_TABLES, 0) | dict(greatest)
+    return {**NO_IDS, **dict(greatest)}
+
+
+def _with_row_counts(records: DataFrame) -> DataFrame:
+    """Add, under each table's name, how many of its ids the record uses up."""
+    stored_id = F.col("stored_id") if "stored_id" in records.columns else F.lit(None).cast("long")
+    return records.withColumns(
+        {
+            "stored_id": stored_id,
+            "projects": stored_id.isNull().cast("int"),
+            "project_licenses": F.lit(1),
+            "project_files": F.size(file_names("files")),
+            "project_keywords": keyword_count("keywords_raw"),
+            "person_roles": F.zeroifnull(F.array_size("creators")),
+        }
+    )

@@ -45,7 +45,12 @@ def attach_file_lists(records: DataFrame, listings: DataFrame) -> DataFrame:
 
     A record without a listing keeps its own files, and gets a null `listing_id`.
     """
-    latest = latest_listings(listings).select(
+    return with_listed_files(records, latest_listings(listings))
+
+
+def with_listed_files(records: DataFrame, listings: DataFrame) -> DataFrame:
+    """`attach_file_lists` for listings of which there is only one per dataset."""
+    latest = listings.select(
         *DATASET_KEY, F.col("response_id").alias("listing_id"), F.col("files").alias("_listed")
     )
     return (
@@ -56,14 +61,14 @@ def attach_file_lists(records: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def impute_files(records: DataFrame) -> DataFrame:
-    """Drop null file names, and give records left without files their format's placeholder.
+    """Drop null file names, and give records left without files their format's placeholder."""
+    return fill_empty_files(with_placeholder(records).withColumn("files", file_names("files")))
 
-    Adds `files_imputed`, and `placeholder` for the name that was or would have been used.
-    """
+
+def with_placeholder(records: DataFrame) -> DataFrame:
+    """Add `placeholder`, the name to use should the record turn out to have no files."""
     placeholder = placeholder_file(*map(F.col, ("api_format", "doi", "title", "description")))
-    return fill_empty_files(
-        records.withColumns({"files": file_names("files"), "placeholder": placeholder})
-    )
+    return records.withColumn("placeholder", placeholder)
 
 
 def fill_empty_files(records: DataFrame) -> DataFrame:

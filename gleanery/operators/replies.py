@@ -32,8 +32,9 @@ def is_ok() -> Column:
 
 def by_format(values: Iterable[tuple[ApiFormat, Column]]) -> Column:
     """The value that belongs to the row's `api_format`; null for any other format."""
-    api_format = F.col("api_format")
-    return F.coalesce(*(F.when(api_format == api.name, value) for api, value in values))
+    return F.coalesce(
+        *(F.when(F.expr(f"api_format = '{api.name}'"), value) for api, value in values)
+    )
 
 
 def flag_challenge_pages(replies: DataFrame) -> DataFrame:

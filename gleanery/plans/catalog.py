@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.catalog_rows import catalog_tables
-from gleanery.operators.ids import RUN_ORDER, LastIds, with_ids, with_run_order
+from gleanery.operators.catalog_rows import catalog_entries, catalog_tables
+from gleanery.operators.ids import NO_IDS, RUN_ORDER, LastIds, with_ids, with_run_order
 from gleanery.operators.joins import stacked
 from gleanery.schemas import CATALOG_TABLES, Catalog, conform
 from gleanery.settings import ClassScheme, HarvestPlan
@@ -50,11 +50,12 @@ def distinct_records(staged: DataFrame) -> DataFrame:
 
 
 def staged_tables(
-    staged: DataFrame, plan: HarvestPlan, scheme: ClassScheme, after: LastIds | None = None
+    staged: DataFrame, plan: HarvestPlan, scheme: ClassScheme, after: LastIds = NO_IDS
 ) -> Catalog:
     """The catalog rows of staged records, numbered in the plan's run order."""
     records = with_run_order(distinct_records(staged), plan)
-    return catalog_tables(with_ids(records, ["record_id"], RUN_ORDER, after), scheme)
+    numbered = with_ids(records, ["record_id"], RUN_ORDER, after)
+    return catalog_tables(catalog_entries(numbered, scheme))
 
 
 def write_catalog(

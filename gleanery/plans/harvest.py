@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gleanery.operators.catalog_rows import catalog_tables, with_author_roles
+from gleanery.operators.catalog_rows import catalog_entries, catalog_tables, with_author_roles
 from gleanery.operators.decoding import decode_replies
 from gleanery.operators.hits import HIT_KEY
-from gleanery.operators.ids import RUN_ORDER, LastIds, with_ids
-from gleanery.operators.listings import attach_file_lists, impute_files
+from gleanery.operators.ids import NO_IDS, RUN_ORDER, LastIds, with_ids
+from gleanery.operators.listings import attach_file_lists, fill_empty_files
 from gleanery.plans.catalog import read_catalog
 from gleanery.plans.publish import export_classifications, write_report
 from gleanery.settings import ClassScheme, HarvestPlan
@@ -25,15 +25,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HarvestOutputs:
-    """The folders that `harvest_and_report` fills."""
+    """The folders that `harvest_and_report` fills, and where in `export` the CSV files lie."""
 
     catalog: str
     export: str
     report: str
+    sheet_files: str
 
 
 def harvest_tables(
-    replies: DataFrame, plan: HarvestPlan, scheme: ClassScheme, after: LastIds | None = None
+    replies: DataFrame, plan: HarvestPlan, scheme: ClassScheme, after: LastIds = NO_IDS
 ) -> dict[str, DataFrame]:
     """The five catalog tables of the replies, and an account of how they came about.
 
@@ -44,9 +45,9 @@ def harvest_tables(
     records = decoded.records()
     if any(api.listed_files for api in plan.formats):
         records = attach_file_lists(records, decoded.listings())
-    numbered = with_ids(with_author_roles(impute_files(records)), HIT_KEY, RUN_ORDER, after)
+    numbered = with_ids(with_author_roles(fill_empty_files(records)), HIT_KEY, RUN_ORDER, after)
     return {
-        **catalog_tables(numbered, scheme),
+        **catalog_tables(catalog_entries(numbered, scheme)),
         **decoded.set_aside(),
         "harvest_totals": decoded.totals(),
     }
@@ -72,11 +73,11 @@ def harvest_and_report(
     The folder is created if it is missing; a path that is a file raises `NotADirectoryError`.
     """
     root = Folder(replies.sparkSession, folder).create().path
-    outputs = HarvestOutputs(f"{root}/catalog", f"{root}/export", f"{root}/report")
-    catalog = read_catalog(build_catalog(replies, plan, scheme, outputs.catalog))
-    export_classifications(catalog, outputs.export)
-    write_report(catalog["projects"], outputs.report)
-    return outputs
+    catalog, export, report = (f"{root}/{name}" for name in ("catalog", "export", "report"))
+    stored = read_catalog(build_catalog(replies, plan, scheme, catalog))
+    sheet_files = export_classifications(stored, export)
+    write_report(stored["projects"], report)
+    return HarvestOutputs(catalog, export, report, sheet_files)
 
 
 def _log_totals(built: Snapshot) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.analytics.datasets import LATEST_LAST, latest_projects
 from gleanery.functions.dates import whole_seconds
 from gleanery.functions.text import filled_or, is_filled
-from gleanery.operators.catalog_rows import catalog_tables
+from gleanery.operators.catalog_rows import catalog_entries, catalog_tables
 from gleanery.operators.ids import LastIds, last_ids, with_ids
 from gleanery.operators.joins import latest_per, lookup
 from gleanery.operators.reclassify import with_new_classes
@@ -75,8 +75,8 @@ def upsert_catalog(store: Snapshot, staged: DataFrame, scheme: ClassScheme) -> S
     )
     with scratch_scope(store.spark):
         changes = _newer_records(staged, catalog["projects"])
-        numbered = with_ids(changes, ["record_id"], after=last_ids(catalog))
-        merged = {} if numbered.isEmpty() else _merged_tables(catalog, numbered, scheme)
+        entries = catalog_entries(with_ids(changes, ["record_id"], after=last_ids(catalog)), scheme)
+        merged = {} if entries.isEmpty() else _merged_tables(catalog, entries)
         if not merged and unmatchable.isEmpty():
             return store
         return store.commit(replace=merged, append={"records_without_url": unmatchable})
@@ -146,19 +146,12 @@ def _newer_records(staged: DataFrame, projects: DataFrame) -> DataFrame:
     return incoming.join(targets, "project_url", "left").where(F.isnull("stored_id") | is_newer)
 
 
-def _merged_tables(
-    catalog: Catalog, numbered: DataFrame, scheme: ClassScheme
-) -> dict[str, DataFrame]:
-    replaced = numbered.where("stored_id IS NOT NULL").selectExpr("stored_id AS id")
+def _merged_tables(catalog: Catalog, entries: DataFrame) -> dict[str, DataFrame]:
+    replaced = entries.where("stored_id IS NOT NULL").selectExpr("stored_id AS id")
     untouched = _rows_of_projects(catalog, replaced, "left_anti")
-    action = F.nvl2("stored_id", F.lit(UPDATED), F.lit(INSERTED))
-    return {
-        **{
-            table: untouched[table].unionByName(rows)
-            for table, rows in catalog_tables(numbered, scheme).items()
-        },
-        "merge_log": numbered.select(F.col("project_id").alias("id"), action.alias("action")),
-    }
+    merged = {table: untouched[table].union(new) for table, new in catalog_tables(entries).items()}
+    action = F.nvl2("stored_id", F.lit(UPDATED), F.lit(INSERTED)).alias("action")
+    return {**merged, "merge_log": entries.select(F.col("project_id").alias("id"), action)}
 
 
 def _rows_of_projects(catalog: Catalog, projects: DataFrame, how: str) -> Catalog:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.operators.ids import last_ids
+from gleanery.operators.ids import NO_IDS, last_ids
 from gleanery.plans.catalog import read_catalog, with_child_counts
 from gleanery.plans.harvest import harvest_tables
 from gleanery.settings import ClassScheme, HarvestPlan
@@ -58,7 +58,7 @@ def resume_build(
     while waiting or not build.tables:
         step, waiting = waiting[:sources_per_step], waiting[sources_per_step:]
         own_replies = replies.where(F.col("source").isin(step))
-        after = last_ids(read_catalog(build)) if build.tables else None
+        after = last_ids(read_catalog(build)) if build.tables else NO_IDS
         with scratch_scope(spark):
             tables = harvest_tables(own_replies, plan.for_sources(step), scheme, after)
             tables |= build.write({"projects": tables["projects"]})

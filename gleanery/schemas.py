@@ -154,11 +154,10 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 def enforce(rows: DataFrame, table: str) -> DataFrame:
     """Like `conform`, and fail the job that meets a null in a required column."""
-    guards = {
-        field.name: F.expr(
-            f"coalesce(`{field.name}`, raise_error('{table}.{field.name} must not be null'))"
+    guard = "coalesce(`{name}`, raise_error('{table}.{name} must not be null')) AS `{name}`"
+    return conform(rows, table).selectExpr(
+        *(
+            field.name if field.nullable else guard.format(table=table, name=field.name)
+            for field in TABLES[table]
         )
-        for field in TABLES[table]
-        if not field.nullable
-    }
-    return conform(rows, table).withColumns(guards)
+    )

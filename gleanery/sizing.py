@@ -10,6 +10,7 @@ MAX_SETTINGS_ROWS = 10_000
 
 # Below one full scan split, Spark may hand a whole table to a single task.
 _SPLIT_BYTES = 128 << 20
+_ONE_FILE_BYTES = 8 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,6 +33,11 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def gather_if_small(stored: DataFrame) -> DataFrame:
+    """Read a stored table of a few megabytes in one task, so that light work on it gives one file."""
+    return stored.coalesce(1) if estimated_bytes(stored) <= _ONE_FILE_BYTES else stored
+
+
 def collect_settings(table: DataFrame, what: str) -> list[Row]:
     """Fetch a table whose size follows the harvest's settings and not its data.
 

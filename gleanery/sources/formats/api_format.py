@@ -35,7 +35,7 @@ class RecordFields(NamedTuple):
     lookup_key: Column
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ApiFormat:
     """How one API lays out its replies.
 

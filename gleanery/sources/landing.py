@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gleanery.schemas import REPLIES
+from gleanery.sources.filesystem import Folder
 from gleanery.sources.tables import BATCH_BYTES
 
 STORED, UNREADABLE = "stored", "unreadable"
 # How a line spells `fetched_at`; Spark's default would drop the microseconds when writing.
 LINE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
+_LINES = "lines"
 _DAMAGE = "_corrupt_record"
 _LAYOUT = ("outcome", "source", "day")
 _EXTRA_COLUMNS = "line STRING, file STRING, outcome STRING, day DATE"
@@ -49,7 +51,7 @@ def load_lines(lines: DataFrame, folder: str) -> DataStreamWriter:
     once, so running the load again adds only what has landed since.
     """
     writer = parse_lines(lines).writeStream.format("parquet").partitionBy(*_LAYOUT)
-    return writer.options(path=f"{folder}/lines", checkpointLocation=f"{folder}/_progress")
+    return writer.options(path=f"{folder}/{_LINES}", checkpointLocation=f"{folder}/_progress")
 
 
 def stored_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +59,13 @@ def stored_replies(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(spark, folder, STORED).select(*REPLIES.names, "day")
 
 
+def read_replies(spark: SparkSession, path: str) -> DataFrame:
+    """The replies at a path: either a folder that `load_lines` fills, or a plain Parquet table."""
+    if Folder(spark, f"{path}/{_LINES}").names():
+        return stored_replies(spark, path)
+    return spark.read.parquet(path)
+
+
 def unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that were set aside, each with the file it came from."""
     return _loaded(spark, folder, UNREADABLE).select("file", "line")
@@ -81,5 +90,5 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
-    lines = spark.read.schema(f"{REPLIES.toDDL()}, {_EXTRA_COLUMNS}").parquet(f"{folder}/lines")
-    return lines.where(F.col("outcome") == outcome)
+    reader = spark.read.schema(f"{REPLIES.toDDL()}, {_EXTRA_COLUMNS}")
+    return reader.parquet(f"{folder}/{_LINES}").where(F.col("outcome") == outcome)

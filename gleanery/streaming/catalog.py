@@ -8,23 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gleanery.operators.catalog_rows import catalog_tables, numbered_files, with_author_roles
-from gleanery.operators.classify import (
-    classify_industry,
-    fallback_code,
-    with_label,
-    with_project_type,
+from gleanery.operators.catalog_rows import (
+    catalog_entries,
+    catalog_table,
+    catalog_tables,
+    with_author_roles,
 )
 from gleanery.operators.decoding import decode_replies
 from gleanery.operators.hits import HIT_KEY
-from gleanery.operators.ids import last_ids, with_ids
+from gleanery.operators.ids import NO_IDS, last_ids_after, with_ids
 from gleanery.operators.joins import lookup, stacked
 from gleanery.operators.listings import (
     DATASET_KEY,
     LISTING_COLUMNS,
-    attach_file_lists,
     fill_empty_files,
-    impute_files,
+    with_listed_files,
 )
 from gleanery.schemas import conform
 from gleanery.settings import ClassScheme, HarvestPlan
@@ -57,30 +55,24 @@ def _merge_batch(
 ) -> Changes:
     decoded = decode_replies(replies, plan)
     listings = materialize(_current_listings(store, decoded.records(), decoded.listings()))
-    records = with_author_roles(impute_files(attach_file_lists(decoded.records(), listings)))
+    records = with_author_roles(with_listed_files(decoded.records(), listings))
     records = records.withColumn("stored_id", F.lit(None).cast("long"))
-    if PROJECT_HITS in store.tables:
+    if store.tables:
         records = stacked(records, _outdated_projects(store.read(PROJECT_HITS), listings))
 
-    ids_before = store.notes.get(_LAST_IDS)
-    numbered = with_ids(records, HIT_KEY, after=ids_before)
-    new, revised = numbered.where("stored_id IS NULL"), numbered.where("stored_id IS NOT NULL")
-    catalog = catalog_tables(new, scheme) | {"project_files": numbered_files(numbered)}
-    ids_after = {
-        table: max(last_id, ids_before[table] if ids_before else 0)
-        for table, last_id in last_ids(catalog).items()
-    }
-    if PROJECT_HITS in store.tables:
-        retyped = _retyped_projects(store.read("projects"), revised, scheme)
-        catalog["projects"] = catalog["projects"].unionByName(retyped)
-
-    bookkeeping = {
-        PROJECT_HITS: classify_industry(new, scheme.rules).select(
-            "project_id", *HIT_KEY, *DATASET_KEY, "placeholder", "is_fallback"
-        ),
+    last_ids = store.notes.get(_LAST_IDS, NO_IDS)
+    entries = catalog_entries(with_ids(fill_empty_files(records), HIT_KEY, after=last_ids), scheme)
+    new, revised = entries.where("stored_id IS NULL"), entries.where("stored_id IS NOT NULL")
+    tables = {
+        **catalog_tables(new),
+        **decoded.set_aside(),
+        "project_files": catalog_table(entries, "project_files"),
+        PROJECT_HITS: new.select("project_id", *HIT_KEY, *DATASET_KEY, "placeholder", "is_fallback"),
         _LISTINGS: listings.where("is_new").select(*LISTING_COLUMNS),
     }
-    return Changes(catalog | bookkeeping | decoded.set_aside(), _REVISED_BY, {_LAST_IDS: ids_after})
+    if store.tables:
+        tables["projects"] = tables["projects"].union(_retyped(store.read("projects"), revised))
+    return Changes(tables, _REVISED_BY, {_LAST_IDS: last_ids_after(entries, last_ids)})
 
 
 def _current_listings(store: Snapshot, records: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -107,19 +99,22 @@ def _outdated_projects(project_hits: DataFrame, listings: DataFrame) -> DataFram
     """The stored projects whose dataset now lists other files, as records with a `stored_id`."""
     changed = listings.where("NOT (files <=> files_before)").select(*DATASET_KEY, "files")
     outdated = lookup(project_hits, changed, DATASET_KEY)
-    return fill_empty_files(outdated).withColumnRenamed("project_id", "stored_id")
+    return outdated.withColumnsRenamed({"project_id": "stored_id", "is_fallback": "was_fallback"})
+
 
+def _retyped(projects: DataFrame, revised: DataFrame) -> DataFrame:
+    """The stored rows of revised projects, with the type that their new files give them.
 
-def _retyped_projects(projects: DataFrame, revised: DataFrame, scheme: ClassScheme) -> DataFrame:
-    """The rows of the revised projects, with the type and fallback class of their new files."""
-    code = F.when(F.col("is_fallback"), fallback_code(F.col("type")))
-    changes = with_label(
-        with_project_type(revised).withColumn("code", code), "code", "new_class", scheme.divisions
-    ).selectExpr("stored_id AS id", "type AS new_type", "new_class")
+    A revised entry has no text, so its class is the fallback for that type. It applies only where
+    the project's own text had matched no rule either.
+    """
+    changes = revised.selectExpr(
+        "stored_id AS id", "type AS new_type", "if(was_fallback, primary_class, NULL) AS new_class"
+    )
     primary_class = F.coalesce("new_class", "primary_class")
     # The semi join is pushed down to the scan, so only revised projects are shuffled.
-    rows = projects.join(revised.selectExpr("stored_id AS id"), "id", "left_semi")
-    retyped = rows.join(changes, "id").withColumns(
+    rows = projects.join(changes.select("id"), "id", "left_semi").join(changes, "id")
+    retyped = rows.withColumns(
         {"type": F.col("new_type"), "primary_class": primary_class, "class": primary_class}
     )
     return conform(retyped, "projects")
