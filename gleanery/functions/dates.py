@@ -1,7 +1,7 @@
 """Expressions over dates and zoneless timestamps.
 
-`date_trunc` would pass a zoneless timestamp through the session's time zone and shift those that
-fall into a daylight-saving gap, so times are cut by arithmetic instead.
+`date_trunc` and `timestamp_diff` pass a zoneless timestamp through the session's time zone and
+shift those that fall into a daylight-saving gap, so times are cut by arithmetic instead.
 """
 
 from __future__ import annotations
@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _origin() -> Column:
-    return F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-
-
 def calendar_day(text: Column | str) -> Column:
     """The date when the whole text is a real day written `yyyy-MM-dd`, else null."""
     return F.regexp_extract(text, _ISO_DAY, 0).try_cast("date")
@@ -36,9 +32,10 @@ def hour_start(time: Column) -> Column:
     return time - F.make_dt_interval(mins=F.minute(time), secs=F.extract(F.lit("SECOND"), time))
 
 
-def time_slot(time: Column | str, length_in_minutes: int) -> Column:
+def time_slot(time: Column, length_in_minutes: int) -> Column:
     """The number of the fixed-length slot that holds the time; neighbours differ by one."""
-    return F.floor(F.timestamp_diff("MINUTE", _origin(), time) / length_in_minutes)
+    seconds = (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("long")
+    return F.floor(seconds / (60 * length_in_minutes))
 
 
 def minutes(count: int) -> Column:

@@ -81,6 +81,8 @@ def _fit_and_score(
 ) -> DataFrame:
     labelled = with_words(projects).withColumn("label", label)
     datasets = materialize(latest_projects(labelled, "words", "label").select("id", "words", "label"))
+    if datasets.isEmpty():
+        return datasets.selectExpr("*", "label AS predicted", "map(label, 1D) AS chances")
     is_held_out = F.col("id") % HOLD_OUT_EVERY == 0
     fit_classifier(datasets.where(~is_held_out), model_type).save(model_folder)
     return apply_classifier(datasets.where(is_held_out), model_folder)

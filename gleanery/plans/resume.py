@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gleanery.operators.ids import NO_IDS, last_ids
 from gleanery.plans.catalog import read_catalog, with_child_counts
@@ -100,7 +99,7 @@ def _publish(build: Snapshot, folder: str) -> Snapshot:
     if catalog.notes.get(_FINISHED_IN_RUN) == build.notes[_FINISHED_IN_RUN]:
         return catalog
     tables = {
-        name: linked_table(build.spark, build.paths(name), StructType.fromJson(table.schema))
+        name: linked_table(build.spark, build.paths(name), table.struct())
         for name, table in build.tables.items()
     }
     totals = build.read("harvest_totals")

@@ -9,8 +9,8 @@ MAX_BROADCAST_BYTES = 8 << 20
 MAX_SETTINGS_ROWS = 10_000
 
 # Below one full scan split, Spark may hand a whole table to a single task.
-_SPLIT_BYTES = 128 << 20
-_ONE_FILE_BYTES = 8 << 20
+SPLIT_BYTES = 128 << 20
+ONE_FILE_BYTES = 8 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,14 +28,14 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
 
     A large input is left alone: its scan is already split, and shuffling it would be a waste.
     """
-    if rows.isStreaming or estimated_bytes(rows) > _SPLIT_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) > SPLIT_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def gather_if_small(stored: DataFrame) -> DataFrame:
     """Read a stored table of a few megabytes in one task, so that light work on it gives one file."""
-    return stored.coalesce(1) if estimated_bytes(stored) <= _ONE_FILE_BYTES else stored
+    return stored.coalesce(1) if estimated_bytes(stored) <= ONE_FILE_BYTES else stored
 
 
 def collect_settings(table: DataFrame, what: str) -> list[Row]:

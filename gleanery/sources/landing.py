@@ -56,7 +56,8 @@ def load_lines(lines: DataFrame, folder: str) -> DataStreamWriter:
 
 def stored_replies(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded replies with their `day`. Filters on source or day skip whole folders."""
-    return _loaded(spark, folder, STORED).select(*REPLIES.names, "day")
+    # A folder name can't tell an empty source from a null one, but stored replies have no nulls.
+    return _loaded(spark, folder, STORED).select(*REPLIES.names, "day").fillna("", ["source"])
 
 
 def read_replies(spark: SparkSession, path: str) -> DataFrame:

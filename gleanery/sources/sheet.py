@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gleanery.operators.ordering import RANGE, Ordering
 from gleanery.sources.filesystem import Folder
@@ -14,10 +13,12 @@ SHEET = "sheet"
 # Spreadsheet programs stop at 2**20 lines, and a file with quoted line breaks can't be split.
 MAX_ROWS_PER_FILE = 1_000_000
 
-# RFC 4180 quoting. Naming the line end keeps the parser from rewriting those inside cells.
+# RFC 4180 quoting, spelled out: left to its defaults, the parser rewrites line ends inside cells,
+# trims spaces, and takes a NUL beside a quote for an escape.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -42,7 +43,7 @@ def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's current sheet, with `line_no`: each row's place in it, headers not counted."""
     store = open_store(spark, folder)
     paths = store.paths(SHEET)
-    schema = StructType.fromJson(store.tables[SHEET].schema)
+    schema = store.tables[SHEET].struct()
     # One task reads each file from its start, so the files serve as ranges.
     rows = (
         spark.read.options(**_DIALECT)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gleanery.schemas import SchemaMismatch
 from gleanery.sources.filesystem import Folder
 
 # A keyed table is rewritten into one folder once this many have piled up.
@@ -54,6 +55,10 @@ class StoredTable:
     folders: Sequence[str]
     key: Sequence[str] = ()
 
+    def struct(self) -> StructType:
+        """The schema that the rows were stored under."""
+        return StructType.fromJson(self.schema)
+
 
 Tables = Mapping[str, DataFrame | StoredTable]
 
@@ -97,7 +102,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table's current rows, with the schema they were stored under."""
         paths = self.paths(name)
-        schema, key = StructType.fromJson(self.tables[name].schema), self.tables[name].key
+        schema, key = self.tables[name].struct(), self.tables[name].key
         if not key or len(paths) == 1:
             return self.spark.read.schema(schema).parquet(*paths)
         reader = self.spark.read.schema(StructType([*schema, StructField(_VERSION, LongType())]))
@@ -154,6 +159,8 @@ class Snapshot:
         tables = {**self.tables, **self.write({**replace, **append}, keys)}
         for name in append.keys() & self.tables.keys():
             old, new = self.tables[name], tables[name]
+            if new.struct().simpleString() != old.struct().simpleString():
+                raise SchemaMismatch(f"new rows of {name} don't have the stored table's columns")
             tables[name] = StoredTable(old.schema, [*old.folders, *new.folders], new.key or old.key)
         return self._publish(tables | self._folded(tables), {**self.notes, **(notes or {})})
 

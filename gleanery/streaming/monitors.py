@@ -40,7 +40,7 @@ def track_source_activity(replies: DataFrame, folder: str) -> DataStreamWriter:
     """
     slots = (
         triage(replies)
-        .groupBy("source", time_slot("fetched_at", RUN_GAP_MINUTES).alias("slot"))
+        .groupBy("source", time_slot(F.col("fetched_at"), RUN_GAP_MINUTES).alias("slot"))
         .agg(
             F.min("fetched_at").alias("started_at"),
             F.max("fetched_at").alias("ended_at"),

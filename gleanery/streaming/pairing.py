@@ -51,7 +51,7 @@ def _events(replies: DataFrame, plan: HarvestPlan) -> DataFrame:
 
     A listing is entered in its own slot and the one before, so a hit's slot holds all it can match.
     """
-    slot = time_slot("fetched_at", WAIT_MINUTES)
+    slot = time_slot(F.col("fetched_at"), WAIT_MINUTES)
     hits = accepted_records(replies, plan).select(
         *DATASET_KEY, slot.alias("slot"), "fetched_at", *HIT_KEY
     )
