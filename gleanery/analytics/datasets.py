@@ -9,7 +9,7 @@ from gleanery.functions.dates import leading_year
 from gleanery.functions.files import QDA_PROJECT
 from gleanery.functions.text import doi_key, filled_or, is_filled
 from gleanery.operators.components import connected_components, with_component
-from gleanery.operators.joins import latest_per, lookup
+from gleanery.operators.joins import latest_per, lookup, salted_lookup
 from gleanery.operators.ordering import Ordering
 from gleanery.sources.scratch import materialize
 
@@ -101,7 +101,7 @@ def dataset_clusters(projects: DataFrame) -> DataFrame:
     )
     addresses = keyed.where("url IS NOT NULL").groupBy("url").agg(F.min("id").alias("vertex"))
     placed = materialize(
-        lookup(keyed, addresses, "url", "left", spread_nulls_by=["id"]).select(
+        salted_lookup(keyed, addresses, "url", "left", ["id"]).select(
             "id", "source", "doi", F.coalesce("vertex", "id").alias("vertex")
         )
     )
@@ -113,4 +113,6 @@ def dataset_clusters(projects: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.count_distinct("source").alias("n_sources"),
     )
-    return lookup(members.select("id", "component"), clusters, "component").drop("component")
+    return salted_lookup(members, clusters, "component", "inner", ["id"]).select(
+        "id", "cluster_id", "cluster_size", "n_sources"
+    )

@@ -74,7 +74,7 @@ def file_type_bundles(
         .groupBy("project_id")
         .agg(F.collect_list("file_type").alias("items"))
     )
-    # The miner rounds its share up to a count; aiming between two counts makes that exact.
+    # The miner takes the ceiling of share times baskets; aiming between two counts is exact.
     min_support = (min_count - 0.5) / max(baskets.count(), min_count)
     bundles = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets
     return bundles.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import latest_projects
-from gleanery.operators.joins import join_members, lookup
+from gleanery.operators.joins import join_members, lookup, merge_lane
 from gleanery.sources.scratch import materialize
 
 # A dataset with more keywords than this is not paired out unless that can't be avoided.
@@ -24,9 +24,14 @@ def frequent_keywords(keywords: DataFrame, min_share: float = 0.0015) -> DataFra
     shuffled. Estimates are off by less than a fifth of `min_share` times the number of rows.
     """
     most = math.ceil(1 / min_share)
-    sketched = keywords.agg(
-        F.expr(f"approx_top_k(keyword, {2 * most}, {16 * most})").alias("top"),
-        F.count("*").alias("n_total"),
+    sketched = (
+        keywords.withColumn("lane", merge_lane())
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(keyword, {16 * most}) sketch"), F.expr("count(*) n"))
+        # Without a key, tasks that got no sketch would combine none, which Spark can't do.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("approx_top_k_combine(sketch) sketch"), F.expr("sum(n) n_total"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {2 * most})"))
     )
     return sketched.select(F.inline("top").alias("keyword", "n_uses"), "n_total").where(
         F.col("n_uses") >= min_share * F.col("n_total")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import files
 from gleanery.operators.decoding import decoded_rows
-from gleanery.operators.listings import DATASET_KEY, has_listings, impute_files
+from gleanery.operators.listings import DATASET_KEY, fill_empty_files, has_listings
 from gleanery.operators.ordering import Ordering
 from gleanery.operators.replies import CHALLENGE, LISTING, OK, RATE_LIMITED, SEARCH, is_ok, triage
 from gleanery.settings import HarvestPlan
@@ -101,12 +101,12 @@ def listing_changes(listings: DataFrame) -> DataFrame:
 def imputation_audit(records: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source, how many records rest on an assumed licence or a placeholder file.
 
-    `records` have had their file lists attached. Sources without records show zeros.
+    `records` carry their listed files and `placeholder`. Sources without records show zeros.
     """
     imputed = F.col("files_imputed")
     telling_guess = files.file_class(files.extension("placeholder")) != files.ADDITIONAL_DATA
     counts = (
-        impute_files(records)
+        fill_empty_files(records)
         .groupBy("source")
         .agg(
             F.count("*").alias("n_records"),

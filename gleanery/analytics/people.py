@@ -14,7 +14,7 @@ from gleanery.analytics.report import most_frequent_class
 from gleanery.functions.files import QDA_PROJECT
 from gleanery.functions.text import filled_or, is_named
 from gleanery.operators.components import connected_components, with_component
-from gleanery.operators.joins import join_members, lookup
+from gleanery.operators.joins import hot_keys, join_members, lookup
 from gleanery.sources.scratch import materialize
 
 # A project with more people than this is a crowd, whose members are counted and not paired.
@@ -64,39 +64,19 @@ def coauthor_counts(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFra
     crowds; and the people of their small teams who belong to neither.
     """
     sizes = members.groupBy("project_id").agg(F.count("*").alias("size")).where("size > 1")
-    teams = lookup(members, sizes, "project_id")
     is_crowd = F.col("size") > crowd_size
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "project_id")) for half in range(2)]
-    circles = (
-        teams.where(is_crowd)
-        .groupBy("name")
-        .agg(
-            F.concat_ws(":", *fingerprint).alias("circle"),
-            F.max_by("project_id", F.struct("size", "project_id")).alias("anchor"),
-        )
-    )
-    teams = materialize(lookup(teams, circles, "name", "left"))
+    teams = lookup(members, sizes, "project_id")
+    teams = materialize(lookup(teams, _circles(teams.where(is_crowd)), "name", "left"))
 
     seats = teams.where(is_crowd).groupBy("project_id", "circle", "anchor").count()
-    others = seats.selectExpr("project_id", "circle AS other_circle", "count AS n")
-    in_anchor = others.selectExpr("project_id AS anchor", "other_circle")
-    met = join_members(seats.where("project_id <> anchor"), others, "project_id")
-    met = met.select("circle", "anchor", "other_circle", "n").distinct()
-    met = materialize(lookup(met, in_anchor, in_anchor.columns, "left_anti"))
+    in_anchor = seats.selectExpr("project_id AS anchor", "circle AS other_circle")
+    met = materialize(lookup(_circles_met(seats), in_anchor, in_anchor.columns, "left_anti"))
+    mates = _teammates(teams.where(~is_crowd))
+    for counted in (in_anchor, met.select("circle", "other_circle")):
+        mates = lookup(mates, counted, counted.columns, "left_anti", spread_by=["name", "mate"])
 
     anchored = teams.where("project_id = anchor")
     in_other_crowds = met.groupBy("circle").agg(F.sum("n").alias("n"))
-
-    small = teams.where(~is_crowd)
-    mates = (
-        small.join(small.selectExpr("project_id", "name AS mate", "circle AS other_circle"), "project_id")
-        .where("name <> mate")
-        .select("name", "circle", "anchor", "mate", "other_circle")
-        .distinct()
-    )
-    for counted in (in_anchor, met.select("circle", "other_circle")):
-        mates = lookup(mates, counted, counted.columns, "left_anti", ["name", "mate"])
-
     return (
         anchored.selectExpr("name", "size - 1 AS n")
         .union(lookup(anchored, in_other_crowds, "circle").select("name", "n"))
@@ -146,9 +126,11 @@ def author_influence(
         lookup(lookup(members, people, "name"), members.groupBy("project_id").count(), "project_id")
         .selectExpr("person", "project_id", "1 / n_projects AS given", "1 / count AS received")
     )
+    hot = {side: hot_keys(links, side) for side in ("person", "project_id")}
 
     def passed_on(scores: DataFrame, sender: str, share: str, receiver: str) -> DataFrame:
-        sent = lookup(links, scores, sender)
+        spread_by = [receiver] if hot[sender] else []
+        sent = lookup(links, scores, sender, "inner", spread_by, hot[sender])
         return sent.groupBy(receiver).agg(F.expr(f"sum(score * {share}) AS score"))
 
     # Scores are kept N times as large, so that everyone starts at 1.
@@ -162,3 +144,26 @@ def author_influence(
             scores = materialize(scores)
     score = F.col("score") / people.agg(F.count("*")).scalar()
     return people.join(scores, "person").select("name", "n_projects", score.alias("score"))
+
+
+def _circles(crowds: DataFrame) -> DataFrame:
+    """Each crowd member's `circle`, a 128-bit fingerprint of their crowds, and their `anchor`."""
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "project_id")) for half in range(2)]
+    return crowds.groupBy("name").agg(
+        F.concat_ws(":", *fingerprint).alias("circle"),
+        F.max_by("project_id", F.struct("size", "project_id")).alias("anchor"),
+    )
+
+
+def _circles_met(seats: DataFrame) -> DataFrame:
+    """Each `other_circle`, of `n` people, that a circle meets in a crowd other than its anchor."""
+    others = seats.selectExpr("project_id", "circle AS other_circle", "count AS n")
+    met = join_members(seats.where("project_id <> anchor"), others, "project_id")
+    return met.select("circle", "anchor", "other_circle", "n").distinct()
+
+
+def _teammates(small_teams: DataFrame) -> DataFrame:
+    """Each person's distinct `mate`s with their `other_circle`; a team gives a bounded number."""
+    mates = small_teams.selectExpr("project_id", "name AS mate", "circle AS other_circle")
+    paired = small_teams.join(mates, "project_id").where("name <> mate")
+    return paired.select("name", "circle", "anchor", "mate", "other_circle").distinct()

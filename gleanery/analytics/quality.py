@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from gleanery.analytics.datasets import with_source
 from gleanery.functions import files
 from gleanery.functions.text import is_filled, is_named
 from gleanery.operators.classify import division_labels
-from gleanery.operators.joins import lookup, stacked
+from gleanery.operators.joins import salted_lookup, stacked
 from gleanery.schemas import CHILD_TABLES, Catalog
 from gleanery.sizing import broadcast_if_small
 from gleanery.sources.formats.api_format import UNKNOWN, UNTITLED
@@ -22,7 +24,7 @@ def validate_catalog(catalog: Catalog, divisions: DataFrame) -> DataFrame:
         for table in CHILD_TABLES
     ]
     owners = catalog["projects"].selectExpr("id AS project_id")
-    orphans = lookup(stacked(*children), owners, "project_id", "left_anti")
+    orphans = salted_lookup(stacked(*children), owners, "project_id", "left_anti", ["id"])
     return orphans.selectExpr("table_name", "id AS row_id", "'orphan' AS problem").union(
         _project_problems(catalog, divisions).selectExpr("'projects'", "id", "problem")
     )
@@ -30,28 +32,26 @@ def validate_catalog(catalog: Catalog, divisions: DataFrame) -> DataFrame:
 
 def metadata_completeness(catalog: Catalog) -> DataFrame:
     """Per source and field, how many projects lack a real value; stand-ins count as lacking."""
-    projects = _with_facts(
-        with_source(catalog["projects"]),
-        _facts(catalog["project_licenses"], licenses=~F.col("license").isin("", UNKNOWN)),
-        _facts(catalog["project_keywords"], keywords=F.lit(True)),
-        _facts(catalog["person_roles"], people=is_named("name")),
-    )
     plain_fields = ("description", "doi", "project_url", "upload_date")
-    lacks = {
-        "title": F.col("title").isin("", UNTITLED),
-        **{field: ~is_filled(field) for field in plain_fields},
-        "language": F.coalesce("language", F.lit("")).isin("", UNKNOWN),
-        "license": F.col("licenses") == 0,
-        "keywords": F.col("keywords") == 0,
-        "people": F.col("people") == 0,
+    own_values = {
+        "title": ~F.col("title").isin("", UNTITLED),
+        "language": ~F.coalesce("language", F.lit("")).isin("", UNKNOWN),
+        **{field: is_filled(field) for field in plain_fields},
     }
+    values = _with_facts(
+        with_source(catalog["projects"]).select("id", "source", *_as_counts(own_values)),
+        _facts(catalog["project_licenses"], license=~F.col("license").isin("", UNKNOWN)),
+        _facts(catalog["project_keywords"], keywords=F.lit(True)),
+        _facts(catalog["person_roles"], people=is_named("name")),
+    ).drop("id")
+    fields = values.drop("source").columns
     return (
-        projects.groupBy("source")
+        values.groupBy("source")
         .agg(
             F.count("*").alias("n_projects"),
-            *(F.count_if(condition).alias(field) for field, condition in lacks.items()),
+            *(F.count_if(F.col(field) == 0).alias(field) for field in fields),
         )
-        .unpivot(["source", "n_projects"], list(lacks), "field", "n_missing")
+        .unpivot(["source", "n_projects"], fields, "field", "n_missing")
         .selectExpr(
             "source", "field", "n_projects", "n_missing", "n_missing / n_projects AS missing_share"
         )
@@ -117,10 +117,13 @@ def _project_problems(catalog: Catalog, divisions: DataFrame) -> DataFrame:
     return projects.select("id", F.explode(problems).alias("problem")).dropna()
 
 
+def _as_counts(conditions: Mapping[str, Column]) -> list[Column]:
+    return [condition.cast("int").alias(name) for name, condition in conditions.items()]
+
+
 def _facts(child_rows: DataFrame, **conditions: Column) -> DataFrame:
     """Each child row's project as `id`, with 1 or 0 for each named condition."""
-    flags = (condition.cast("int").alias(name) for name, condition in conditions.items())
-    return child_rows.select(F.col("project_id").alias("id"), *flags)
+    return child_rows.select(F.col("project_id").alias("id"), *_as_counts(conditions))
 
 
 def _with_facts(projects: DataFrame, *facts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import with_source
 from gleanery.functions.text import is_filled, is_named
-from gleanery.operators.joins import lookup, stacked
+from gleanery.operators.joins import merge_lane, salted_lookup, stacked
 from gleanery.schemas import Catalog
 from gleanery.sources.store import Snapshot
 
@@ -31,14 +31,14 @@ def source_summaries(catalog: Catalog) -> DataFrame:
         .select("project_id", F.xxhash64("name").alias("people")),
     )
     dataset = F.when(is_filled("project_url"), F.xxhash64("project_url"))
+    sources = projects.select("project_id", "source")
     values = stacked(
         projects.select("source", F.lit(1).alias("n_projects"), dataset.alias("datasets")),
-        lookup(children, projects.select("project_id", "source"), "project_id"),
-    )
-    return values.groupBy("source").agg(
-        F.sum("n_projects").alias("n_projects"),
-        *(F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in _SKETCHES),
+        salted_lookup(children, sources, "project_id", "inner", ["keywords", "people"]),
     )
+    partial = values.withColumn("lane", merge_lane()).groupBy("source", "lane")
+    sketches = (F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in _SKETCHES)
+    return _merged(partial.agg(F.sum("n_projects").alias("n_projects"), *sketches), "source")
 
 
 def merge_into_summaries(store: Snapshot, harvest: Catalog) -> Snapshot:

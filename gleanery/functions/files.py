@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,17 @@ OTHER_PROJECT = "OTHER_PROJECT"
 NOT_A_PROJECT = "NOT_A_PROJECT"
 
 
+@dataclass(frozen=True)
+class FileKinds:
+    """The lower-case extensions, without their dot, of analysis files and of primary data."""
+
+    analysis: tuple[str, ...] = ANALYSIS_EXTENSIONS
+    primary: tuple[str, ...] = PRIMARY_EXTENSIONS
+
+
+USUAL_KINDS = FileKinds()
+
+
 def file_names(files: Column | str) -> Column:
     """The list without its null elements; empty for a null list."""
     return F.coalesce(F.array_compact(files), F.array())
@@ -40,18 +53,19 @@ def extension(name: Column | str) -> Column:
     return F.when(segment.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
 
 
-def file_class(file_extension: Column) -> Column:
+def file_class(file_extension: Column, kinds: FileKinds = USUAL_KINDS) -> Column:
     """Whether an extension stands for analysis, primary or additional data."""
     return (
-        F.when(file_extension.isin(*ANALYSIS_EXTENSIONS), ANALYSIS_DATA)
-        .when(file_extension.isin(*PRIMARY_EXTENSIONS), PRIMARY_DATA)
+        F.when(file_extension.isin(*kinds.analysis), ANALYSIS_DATA)
+        .when(file_extension.isin(*kinds.primary), PRIMARY_DATA)
         .otherwise(ADDITIONAL_DATA)
     )
 
 
-def file_classes(files: Column | str) -> Column:
+def file_classes(files: Column | str, kinds: FileKinds = USUAL_KINDS) -> Column:
     """The class of each non-null name in a list of files."""
-    return F.transform(F.transform(file_names(files), extension), file_class)
+    extensions = F.transform(file_names(files), extension)
+    return F.transform(extensions, lambda file_extension: file_class(file_extension, kinds))
 
 
 def project_type(classes: Column | str) -> Column:

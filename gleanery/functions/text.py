@@ -25,6 +25,9 @@ _SPACE = r"\t-\r\x1c-\x20\x85\p{Z}"
 _SEPARATORS = ",;|"
 _TRIMMED_KEYWORD = rf"[^{_SEPARATORS}{_SPACE}](?:[^{_SEPARATORS}]*[^{_SEPARATORS}{_SPACE}])?"
 
+# Naming a-z first spares most characters a look-up of their Unicode category.
+_TOKEN = r"[a-z\p{L}\p{N}]+"
+
 # The second branch steps over an unclosed tail at once; without it a text full of '<' would be
 # scanned to its end from each of them.
 _TAG_OR_UNCLOSED_TAIL = r"<[^>]++>|(<[^>]*+\z)"
@@ -58,7 +61,7 @@ def without_tags(html: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The runs of Unicode letters and digits in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
 def keyword_list(raw: Column | str) -> Column:

@@ -22,7 +22,7 @@ from gleanery.sources.tables import literal_table
 
 # Datasets whose id is a multiple of this are only ever scored, so their scores are honest.
 HOLD_OUT_EVERY = 5
-MAX_WORDS = 50_000
+MAX_WORDS = 10_000
 # The G-test statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
@@ -80,7 +80,8 @@ def _fit_and_score(
     projects: DataFrame, label: Column, model_type: str, model_folder: str
 ) -> DataFrame:
     labelled = with_words(projects).withColumn("label", label)
-    datasets = materialize(latest_projects(labelled, "words", "label").select("id", "words", "label"))
+    latest = latest_projects(labelled, "words", "label")
+    datasets = materialize(latest.select("id", "words", "label"))
     if datasets.isEmpty():
         return datasets.selectExpr("*", "label AS predicted", "map(label, 1D) AS chances")
     is_held_out = F.col("id") % HOLD_OUT_EVERY == 0

@@ -10,15 +10,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import filled_or, tokens
+from gleanery.functions.text import tokens
 from gleanery.operators.classify import record_text, with_matched_rules
 from gleanery.operators.joins import latest_per
 from gleanery.settings import Rule
+from gleanery.sizing import spread_if_small
 from gleanery.sources.scratch import materialize
 
 MAX_WORDS = 20_000
 MIN_TEXTS_PER_WORD = 3
-LDA_ITERATIONS = 25
+LDA_ITERATIONS = 20
+# Each iteration learns from this many texts or this share of them, whichever is more.
+MIN_BATCH_TEXTS = 5_000
+MIN_BATCH_SHARE = 0.1
 
 # In a small collection a word may be in this many texts, whatever share that is, and still count.
 _NEVER_TOO_COMMON = 10
@@ -34,15 +38,15 @@ def discover_topics(
 ) -> DataFrame:
     """The themes among unmatched datasets, largest first, with typical words and a sample title.
 
-    Latent Dirichlet allocation is fitted to all unmatched datasets, over a bounded vocabulary that
-    leaves out words in more than `max_word_share` of them; that needs no stop list for any
-    language. Each dataset goes to its likeliest theme, and those that have none of the model's
-    words form a theme of their own.
+    Latent Dirichlet allocation is fitted by online variational Bayes, over a bounded vocabulary
+    without the words in more than `max_word_share` of the texts; that needs no stop list for any
+    language. Every dataset then goes to its likeliest theme, and those that have none of the
+    model's words form a theme of their own.
     """
     texts = materialize(_unmatched_datasets(staged, rules))
     n_texts = texts.count()
     vocabulary = _vocabulary(texts, max(_NEVER_TOO_COMMON, max_word_share * n_texts))
-    themed = materialize(_with_theme(texts, vocabulary, n_topics, seed))
+    themed = materialize(_with_theme(texts, vocabulary, _topic_model(n_topics, n_texts, seed)))
 
     themes = themed.groupBy("theme").agg(
         F.count("*").alias("n_datasets"),
@@ -50,7 +54,7 @@ def discover_topics(
     )
     # There is one row per theme from here on.
     by_size = Window.orderBy(F.desc("n_datasets"), "theme")
-    return themes.join(_typical_words(themed, themes, n_texts, n_words), "theme", "left").select(
+    return themes.join(_typical_words(themed, n_words), "theme", "left").select(
         F.row_number().over(by_size).alias("topic_no"),
         "n_datasets",
         (F.col("n_datasets") / n_texts).alias("share"),
@@ -70,7 +74,7 @@ def _unmatched_datasets(staged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumn("n_matches", F.explode(F.array(F.size("matched_rules"))))
         .where("n_matches = 0")
         .select(
-            F.coalesce(filled_or("project_url", None), F.expr("string(record_id)")).alias("dataset"),
+            F.expr("coalesce(nullif(project_url, ''), string(record_id)) AS dataset"),
             "fetched_at",
             "record_id",
             "title",
@@ -86,14 +90,28 @@ def _vocabulary(texts: DataFrame, max_texts: float) -> list[str]:
     return [row.word for row in usable.orderBy(F.desc("count"), "word").take(MAX_WORDS)]
 
 
-def _with_theme(texts: DataFrame, vocabulary: list[str], n_topics: int, seed: int) -> DataFrame:
-    """Add each text's likeliest `theme`, counted from 1 or 0 for none, and that theme's `weight`."""
+def _topic_model(n_topics: int, n_texts: int, seed: int) -> LDA:
+    return LDA(
+        k=n_topics,
+        seed=seed,
+        maxIter=LDA_ITERATIONS,
+        subsamplingRate=max(MIN_BATCH_SHARE, MIN_BATCH_TEXTS / max(n_texts, MIN_BATCH_TEXTS)),
+        # Batches this large are hardly noisy, so each may all but replace the estimate so far.
+        learningOffset=1.0,
+        learningDecay=0.01,
+        # Short texts need well smoothed themes, or rare words fix them at their random start.
+        topicConcentration=0.5,
+        docConcentration=[0.5],
+        optimizeDocConcentration=False,
+    )
+
+
+def _with_theme(texts: DataFrame, vocabulary: list[str], lda: LDA) -> DataFrame:
+    """Add each text's likeliest `theme`, from 1 or 0 for none, and that theme's `weight` in it."""
     if not vocabulary:
         return texts.withColumns({"theme": F.lit(0), "weight": F.lit(0.0)})
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", outputCol="features")
-    features = vectorizer.transform(texts)
-    # A concentration just above 1 expects each of these short texts to have few themes.
-    lda = LDA(k=n_topics, optimizer="em", maxIter=LDA_ITERATIONS, docConcentration=[1.1], seed=seed)
+    features = vectorizer.transform(spread_if_small(texts))
     return (
         lda.fit(features)
         .transform(features)
@@ -104,16 +122,20 @@ def _with_theme(texts: DataFrame, vocabulary: list[str], n_topics: int, seed: in
     )
 
 
-def _typical_words(themed: DataFrame, themes: DataFrame, n_texts: int, n_words: int) -> DataFrame:
-    """Per theme, the words, of any frequency, that it holds most in excess of its share."""
-    expected = F.sum("count").over(Window.partitionBy("word")) * F.col("n_datasets") / n_texts
-    ranking = Window.partitionBy("theme").orderBy(F.desc("excess"), "word")
+def _typical_words(themed: DataFrame, n_words: int) -> DataFrame:
+    """Per theme, the words that it holds most surely in excess of its share of all words."""
+    n_uses = F.sum(F.size("words"))
+    shares = themed.groupBy("theme").agg(n_uses.alias("uses"))
+    shares = shares.withColumn("share", F.try_divide("uses", themed.agg(n_uses).scalar()))
+    ranking = Window.partitionBy("theme").orderBy(F.desc("excess"), F.desc("count"), "word")
     return (
         themed.select("theme", F.explode("words").alias("word"))
         .groupBy("theme", "word")
         .count()
-        .join(F.broadcast(themes), "theme")
-        .withColumn("excess", F.col("count") * F.log(F.col("count") / expected))
+        .join(F.broadcast(shares), "theme")
+        .withColumn("expected", F.sum("count").over(Window.partitionBy("word")) * F.col("share"))
+        .where("count >= expected")
+        .withColumn("excess", F.expr("count * ln(count / expected) - (count - expected)"))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= n_words)
         .groupBy("theme")

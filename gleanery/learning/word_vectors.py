@@ -47,7 +47,7 @@ def word_vectors(projects: DataFrame, keywords: DataFrame) -> DataFrame:
         .where("weight > 0")
         .select("word", "context", "weight")
     )
-    return _unit_length(weights, "word")
+    return materialize(_unit_length(weights, "word"))
 
 
 def suggest_search_terms(
@@ -60,27 +60,27 @@ def suggest_search_terms(
     """
     vectors = word_vectors(projects, keywords)
     planned = terms.select("query_string", F.explode(tokens("query_string")).alias("word"))
-    term_vectors = _unit_length(
-        lookup(vectors, planned.distinct(), "word")
+    summed = (
+        vectors.join(planned.distinct(), "word")
         .groupBy("query_string", "context")
-        .agg(F.sum("weight").alias("weight")),
-        "query_string",
-    ).withColumnRenamed("weight", "term_weight")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    term_vectors = materialize(
+        _unit_length(summed, "query_string").withColumnRenamed("weight", "term_weight")
+    )
 
     as_keywords = terms.select(F.array_join(tokens("query_string"), "-").alias("word"))
     known = planned.select("word").union(as_keywords)
-    candidates = lookup(vectors, known, "word", "left_anti").where(
-        F.col("word").rlike(_WORTH_SEARCHING)
-    )
     ranking = Window.partitionBy("query_string").orderBy(F.desc("similarity"), "word")
     return (
-        lookup(candidates, term_vectors, "context")
+        lookup(vectors.where(F.col("word").rlike(_WORTH_SEARCHING)), term_vectors, "context")
         .groupBy("query_string", "word")
         .agg(
             F.round(F.sum(F.col("weight") * F.col("term_weight")), 9).alias("similarity"),
             F.count("*").alias("n_shared_neighbours"),
         )
         .where(F.col("n_shared_neighbours") >= MIN_SHARED_NEIGHBOURS)
+        .join(known, "word", "left_anti")
         .withColumn("suggestion_rank", F.row_number().over(ranking))
         .where(F.col("suggestion_rank") <= k)
         .selectExpr(

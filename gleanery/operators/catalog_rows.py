@@ -5,11 +5,13 @@ Each function keeps the columns of its input that it doesn't set, so callers cho
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.dates import whole_seconds
-from gleanery.functions.files import extension, file_class, file_names
+from gleanery.functions.files import USUAL_KINDS, FileKinds, extension, file_class, file_names
 from gleanery.functions.text import UNKNOWN_PERSON, filled_or, keyword_list, project_folder
 from gleanery.operators.classify import classify
 from gleanery.schemas import CATALOG_TABLES, Catalog, enforce
@@ -50,12 +52,12 @@ def project_rows(records: DataFrame, scheme: ClassScheme) -> DataFrame:
     )
 
 
-def file_rows(records: DataFrame) -> DataFrame:
+def file_rows(records: DataFrame, kinds: FileKinds = USUAL_KINDS) -> DataFrame:
     """One row per non-null file name, with `file_pos`, `file_type`, `class` and `status`."""
     return (
         records.select("*", F.posexplode(file_names("files")).alias("file_pos", "file_name"))
         .withColumn("file_type", filled_or(extension("file_name"), UNKNOWN))
-        .withColumns({"class": file_class(F.col("file_type")), "status": F.lit(FILE_STATUS)})
+        .withColumns({"class": file_class(F.col("file_type"), kinds), "status": F.lit(FILE_STATUS)})
     )
 
 
@@ -88,11 +90,11 @@ def catalog_entries(numbered: DataFrame, scheme: ClassScheme) -> DataFrame:
     return gather_if_small(materialize(project_rows(numbered, scheme)))
 
 
-def catalog_table(entries: DataFrame, table: str) -> DataFrame:
+def catalog_table(entries: DataFrame, table: str, scheme: ClassScheme) -> DataFrame:
     """One catalog table's rows, made without a shuffle and checked against its declared schema."""
     rows_of, row_id = {
         "projects": (lambda projects: projects, "project_id"),
-        "project_files": (file_rows, "first_file_id + file_pos"),
+        "project_files": (partial(file_rows, kinds=scheme.file_kinds), "first_file_id + file_pos"),
         "project_licenses": (license_rows, "license_id"),
         "project_keywords": (keyword_rows, "first_keyword_id + keyword_pos"),
         "person_roles": (person_rows, "first_person_id + person_pos"),
@@ -100,9 +102,9 @@ def catalog_table(entries: DataFrame, table: str) -> DataFrame:
     return enforce(rows_of(entries).withColumn("id", F.expr(row_id)), table)
 
 
-def catalog_tables(entries: DataFrame) -> Catalog:
+def catalog_tables(entries: DataFrame, scheme: ClassScheme) -> Catalog:
     """All five catalog tables of the rows of `catalog_entries`."""
-    return {table: catalog_table(entries, table) for table in CATALOG_TABLES}
+    return {table: catalog_table(entries, table, scheme) for table in CATALOG_TABLES}
 
 
 def record_classifications(records: DataFrame, scheme: ClassScheme) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import files
 from gleanery.functions.cues import matching_groups
+from gleanery.functions.files import USUAL_KINDS, FileKinds
 from gleanery.functions.labels import division_label, unlisted_label
 from gleanery.functions.text import keyword_list
-from gleanery.sizing import broadcast_if_small
 from gleanery.settings import ClassScheme, Rule
+from gleanery.sizing import broadcast_if_small
 
 # Divisions for texts that no rule matches: research if there are research files, else office work.
 RESEARCH_DIVISION = "72"
@@ -25,14 +26,14 @@ _FILE_COUNTS = {
 }
 
 
-def with_project_type(records: DataFrame) -> DataFrame:
+def with_project_type(records: DataFrame, kinds: FileKinds = USUAL_KINDS) -> DataFrame:
     """Add `type`, and the number of analysis, primary and additional files behind it."""
     counts = {
         name: (F.size("_classes") - F.size(F.array_remove("_classes", file_class))).cast("long")
         for name, file_class in _FILE_COUNTS.items()
     }
     return (
-        records.withColumn("_classes", files.file_classes("files"))
+        records.withColumn("_classes", files.file_classes("files", kinds))
         .withColumns({"type": files.project_type("_classes"), **counts})
         .drop("_classes")
     )
@@ -74,17 +75,21 @@ def with_codes(matched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     divisions = F.lit([rule.division for rule in rules]).cast("array<string>")
     codes = F.array_distinct(F.transform("matched_rules", lambda place: F.get(divisions, place)))
+    first_code = F.get(divisions, F.get("matched_rules", 0))
     decided = {
-        "primary_code": F.coalesce(F.get("_codes", 0), fallback_code(F.col("type"))),
-        "secondary_code": F.get("_codes", 1),
-        "is_fallback": F.size("_codes") == 0,
+        "primary_code": F.coalesce(first_code, fallback_code(F.col("type"))),
+        "secondary_code": F.get(codes, 1),
+        "is_fallback": F.size("matched_rules") == 0,
     }
-    return matched.withColumn("_codes", codes).withColumns(decided).drop("_codes", "matched_rules")
+    return matched.withColumns(decided).drop("matched_rules")
 
 
-def classify_industry(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def classify_industry(
+    records: DataFrame, rules: Sequence[Rule], kinds: FileKinds = USUAL_KINDS
+) -> DataFrame:
     """Add each record's type and division codes, without a shuffle."""
-    return with_codes(with_matched_rules(with_project_type(records), record_text(), rules), rules)
+    typed = with_project_type(records, kinds)
+    return with_codes(with_matched_rules(typed, record_text(), rules), rules)
 
 
 def division_labels(divisions: DataFrame) -> DataFrame:
@@ -110,4 +115,5 @@ def label_industry(coded: DataFrame, divisions: DataFrame) -> DataFrame:
 
 def classify(records: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Add each record's type, division codes and class labels."""
-    return label_industry(classify_industry(records, scheme.rules), scheme.divisions)
+    coded = classify_industry(records, scheme.rules, scheme.file_kinds)
+    return label_industry(coded, scheme.divisions)

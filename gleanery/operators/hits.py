@@ -46,9 +46,10 @@ def planned_hits(replies: DataFrame, plan: HarvestPlan, keep_hitless: bool = Fal
     return split_pages(triage(attach_provenance(replies, plan)), plan.formats, keep_hitless)
 
 
-def cap_hits(hits: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def cap_hits(hits: DataFrame, formats: Sequence[ApiFormat], size: int = PAGE_SIZE) -> DataFrame:
     """Keep each page's first hits in the server's order, for servers that ignore the page size."""
-    return hits.where(F.col("hit_pos") < page_size)
+    api_limit = by_format((api, F.lit(api.max_page_size)) for api in formats)
+    return hits.where(F.col("hit_pos") < F.least(F.lit(size), api_limit))
 
 
 def with_raw_title(hits: DataFrame, formats: Sequence[ApiFormat]) -> DataFrame:

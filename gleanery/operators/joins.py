@@ -6,18 +6,35 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.sizing import estimated_bytes
+
+# A key is hot when it has this share of a table's rows. No table has more than 1,000 such keys.
+HOT_SHARE = 0.001
+# Hot keys are sought in a sample of about this size, and not at all in a smaller table.
+SAMPLE_BYTES = 4 << 20
 # `join_members` gives one task about this many members of a group.
 MEMBERS_PER_SLICE = 1000
 
+_MERGE_LANES = 256
+_MIN_SIGHTINGS = 100
+_MAX_SALTS = 4096
+
+Keys = str | Sequence[str]
+
 
 def stacked(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
+def merge_lane() -> Column:
+    """A group for each task's sketch, so that sketches are merged in two steps, not by one task."""
+    return F.spark_partition_id() % _MERGE_LANES
+
+
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that comes last by `order`.
 
@@ -31,37 +48,64 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: Keys,
     how: str = "inner",
-    spread_nulls_by: Sequence[str] = (),
+    spread_by: Sequence[str] = (),
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a table that has few rows per key.
 
-    Adaptive execution splits an oversized join partition only when both sides come straight out of
-    a shuffle that nothing else relies on. A plain join misses that as soon as `table` is an
-    aggregate by the same key, or the result is grouped by it. Joining on a hash of the key as well
-    gives the join shuffles of its own. It also lets rows without a key, which match nothing, go to
-    different tasks by the columns in `spread_nulls_by`.
+    Rows without a key, or with one of the `hot_keys`, are salted by the columns in `spread_by`,
+    and the table's rows for those keys are copied to every salt.
+
+    Any other oversized partition is left for adaptive execution to split. That happens only when
+    both sides come straight out of a shuffle that nothing else relies on, which a plain join misses
+    as soon as `table` is an aggregate by the same key or the result is grouped by it. Joining on
+    the salted hash as well gives the join shuffles of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_route = row_route = F.xxhash64(*keys)
-    if spread_nulls_by:
-        keyless = reduce(or_, map(F.isnull, keys))
-        row_route = F.when(keyless, F.xxhash64(*spread_nulls_by)).otherwise(key_route)
+    keys = _names(on)
+    key_hash = row_route = table_route = F.xxhash64(*keys)
+    if spread_by:
+        is_hot = key_hash.isin(list(hot))
+        crowded = reduce(or_, map(F.isnull, keys), is_hot)
+        salts = _salt_count(rows)
+        salt = F.when(crowded, F.pmod(F.xxhash64(*spread_by), salts)).otherwise(0)
+        row_route = key_hash.bitwiseXOR(salt)
+        if hot:
+            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+            table = table.withColumn("_route", F.explode(every_salt))
+            table_route = key_hash.bitwiseXOR(F.col("_route"))
     return (
         rows.withColumn("_route", row_route)
-        .join(table.withColumn("_route", key_route), [*keys, "_route"], how)
+        .join(table.withColumn("_route", table_route), [*keys, "_route"], how)
         .drop("_route")
     )
 
 
-def join_members(rows: DataFrame, members: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def hot_keys(stored: DataFrame, on: Keys) -> list[int]:
+    """The hashes of a table's hot keys, for `lookup`. This scans the key columns once."""
+    size = estimated_bytes(stored)
+    if size <= SAMPLE_BYTES:
+        return []
+    sample = stored.sample(SAMPLE_BYTES / size, seed=0).select(F.xxhash64(*_names(on)).alias("key"))
+    top, total = sample.selectExpr(f"approx_top_k(key, {int(1 / HOT_SHARE)})", "count(*)").first()
+    return [key for key, count in top if count >= max(HOT_SHARE * total, _MIN_SIGHTINGS)]
+
+
+def salted_lookup(
+    stored: DataFrame, table: DataFrame, on: Keys, how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """`lookup` for rows that are cheap to read twice, so that their hot keys can be found first."""
+    return lookup(stored, table, on, how, spread_by, hot_keys(stored, on))
+
+
+def join_members(rows: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     Such a join is heavy by its output, which adaptive execution doesn't see. So large groups of
     `members` are salted into slices, and each of their rows is sent to every slice.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     large_groups = (
         members.groupBy(*keys)
         .agg(F.ceil(F.count("*") / MEMBERS_PER_SLICE).alias("_slices"))
@@ -75,3 +119,12 @@ def join_members(rows: DataFrame, members: DataFrame, on: str | Sequence[str]) -
         *rows.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return copied.join(sliced, [*keys, "_slice"]).drop("_slice")
+
+
+def _salt_count(rows: DataFrame) -> int:
+    """Salts are hashed to partitions, so it takes several per partition to fill them evenly."""
+    return min(8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+
+
+def _names(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.files import file_names, placeholder_file
 from gleanery.operators.hits import HIT_KEY
-from gleanery.operators.joins import latest_per, lookup
+from gleanery.operators.joins import latest_per, salted_lookup
 from gleanery.operators.replies import LISTING, attach_source, by_format, only_ok, triage
 from gleanery.sources.formats import FORMATS
 
@@ -43,7 +43,8 @@ def latest_listings(listings: DataFrame) -> DataFrame:
 def attach_file_lists(records: DataFrame, listings: DataFrame) -> DataFrame:
     """Set `files` and `listing_id` from the latest listing of each record's dataset.
 
-    A record without a listing keeps its own files, and gets a null `listing_id`.
+    A record without a listing keeps its own files, and gets a null `listing_id`. The records are
+    read twice, to find the datasets that were hit most often, so they should be a stored table.
     """
     return with_listed_files(records, latest_listings(listings))
 
@@ -54,7 +55,7 @@ def with_listed_files(records: DataFrame, listings: DataFrame) -> DataFrame:
         *DATASET_KEY, F.col("response_id").alias("listing_id"), F.col("files").alias("_listed")
     )
     return (
-        lookup(records, latest, DATASET_KEY, "left", spread_nulls_by=HIT_KEY)
+        salted_lookup(records, latest, DATASET_KEY, "left", HIT_KEY)
         .withColumn("files", F.coalesce("_listed", "files"))
         .drop("_listed")
     )

@@ -12,7 +12,9 @@ from gleanery.operators.classify import (
     with_matched_rules,
 )
 from gleanery.operators.ordering import Ordering
+from gleanery.schemas import enforce
 from gleanery.settings import ClassScheme
+from gleanery.sources.scratch import materialize
 
 KEYWORDS_PER_BLOCK = 1000
 
@@ -23,14 +25,14 @@ def with_new_classes(
     scheme: ClassScheme,
     block_size: int = KEYWORDS_PER_BLOCK,
 ) -> DataFrame:
-    """The projects with their classes set anew, and the former as `old_primary`, `old_secondary`.
+    """The projects with their three class columns set anew, and all else as it was.
 
     Nothing limits the keyword rows of a stored project, so they are never joined into one text.
     The first block of them follows the title and description; further blocks are searched apart.
     """
     rules = scheme.rules
     longest_cue = max((len(cue) for rule in rules for cue in rule.cues), default=0)
-    blocks = _keyword_blocks(keywords, block_size, overlap=longest_cue)
+    blocks = materialize(_keyword_blocks(keywords, block_size, overlap=longest_cue))
 
     later_blocks = blocks.where("block > 0")
     later_matches = (
@@ -40,20 +42,11 @@ def with_new_classes(
         .agg(F.collect_set("place").alias("later_matches"))
     )
     texts = projects.join(blocks.where("block = 0"), "id", "left").join(later_matches, "id", "left")
-    matched = with_matched_rules(texts, classifier_text(F.col("keywords")), rules).withColumns(
-        {
-            "matched_rules": F.sort_array(
-                F.concat("matched_rules", F.coalesce("later_matches", F.array()))
-            ),
-            "old_primary": F.col("primary_class"),
-            "old_secondary": F.col("secondary_class"),
-        }
-    )
-    return (
-        label_industry(with_codes(matched, rules), scheme.divisions)
-        .withColumn("class", F.col("primary_class"))
-        .select(*projects.columns, "old_primary", "old_secondary")
-    )
+    all_matches = F.sort_array(F.concat("matched_rules", F.coalesce("later_matches", F.array())))
+    matched = with_matched_rules(texts, classifier_text(F.col("keywords")), rules)
+    coded = with_codes(matched.withColumn("matched_rules", all_matches), rules)
+    labelled = label_industry(coded, scheme.divisions).withColumn("class", F.col("primary_class"))
+    return enforce(labelled, "projects")
 
 
 def _keyword_blocks(keywords: DataFrame, size: int, overlap: int) -> DataFrame:

@@ -55,7 +55,7 @@ def staged_tables(
     """The catalog rows of staged records, numbered in the plan's run order."""
     records = with_run_order(distinct_records(staged), plan)
     numbered = with_ids(records, ["record_id"], RUN_ORDER, after)
-    return catalog_tables(catalog_entries(numbered, scheme))
+    return catalog_tables(catalog_entries(numbered, scheme), scheme)
 
 
 def write_catalog(

@@ -47,7 +47,7 @@ def harvest_tables(
         records = attach_file_lists(records, decoded.listings())
     numbered = with_ids(with_author_roles(fill_empty_files(records)), HIT_KEY, RUN_ORDER, after)
     return {
-        **catalog_tables(catalog_entries(numbered, scheme)),
+        **catalog_tables(catalog_entries(numbered, scheme), scheme),
         **decoded.set_aside(),
         "harvest_totals": decoded.totals(),
     }

@@ -10,11 +10,12 @@ from gleanery.functions.dates import whole_seconds
 from gleanery.functions.text import filled_or, is_filled
 from gleanery.operators.catalog_rows import catalog_entries, catalog_tables
 from gleanery.operators.ids import LastIds, last_ids, with_ids
-from gleanery.operators.joins import latest_per, lookup
+from gleanery.operators.joins import latest_per, salted_lookup
 from gleanery.operators.reclassify import with_new_classes
 from gleanery.plans.catalog import read_catalog, staged_tables
-from gleanery.schemas import CHILD_TABLES, PROJECTS, Catalog, conform
+from gleanery.schemas import CHILD_TABLES, Catalog, conform
 from gleanery.settings import ClassScheme, HarvestPlan
+from gleanery.sizing import spread_if_small
 from gleanery.sources.scratch import materialize, scratch_scope
 from gleanery.sources.store import Snapshot
 
@@ -74,9 +75,8 @@ def upsert_catalog(store: Snapshot, staged: DataFrame, scheme: ClassScheme) -> S
         store.read_or_empty("records_without_url", like=staged)
     )
     with scratch_scope(store.spark):
-        changes = _newer_records(staged, catalog["projects"])
-        entries = catalog_entries(with_ids(changes, ["record_id"], after=last_ids(catalog)), scheme)
-        merged = {} if entries.isEmpty() else _merged_tables(catalog, entries)
+        changes = materialize(_newer_records(staged, catalog["projects"]))
+        merged = {} if changes.isEmpty() else _merged_tables(catalog, changes, scheme)
         if not merged and unmatchable.isEmpty():
             return store
         return store.commit(replace=merged, append={"records_without_url": unmatchable})
@@ -91,21 +91,23 @@ def with_merge_action(projects: DataFrame, store: Snapshot) -> DataFrame:
 
 def reclassify_catalog(store: Snapshot, scheme: ClassScheme) -> Snapshot:
     """Classify all stored projects by the given scheme; `class_changes` lists those that moved."""
-    moved = "NOT (old_primary <=> primary_class AND old_secondary <=> secondary_class)"
+    old = store.read("projects")
     with scratch_scope(store.spark):
-        projects = materialize(
-            with_new_classes(store.read("projects"), store.read("project_keywords"), scheme)
-        )
-        changes = projects.where(moved).selectExpr(
-            "id",
-            "old_primary",
-            "primary_class AS new_primary",
-            "old_secondary",
-            "secondary_class AS new_secondary",
-        )
-        return store.commit(
-            replace={"projects": projects.select(*PROJECTS.names), "class_changes": changes}
+        reclassified = with_new_classes(
+            spread_if_small(old), store.read("project_keywords"), scheme
         )
+        written = store.write({"projects": reclassified})
+    new = store.preview(written).read("projects")
+    old_classes, new_classes = (
+        rows.selectExpr("id", f"primary_class {age}_primary", f"secondary_class {age}_secondary")
+        for age, rows in (("old", old), ("new", new))
+    )
+    changes = (
+        old_classes.join(new_classes, "id")
+        .where("NOT (old_primary <=> new_primary AND old_secondary <=> new_secondary)")
+        .select("id", "old_primary", "new_primary", "old_secondary", "new_secondary")
+    )
+    return store.commit(replace={**written, "class_changes": changes})
 
 
 def compact_catalog(store: Snapshot) -> Snapshot:
@@ -146,10 +148,14 @@ def _newer_records(staged: DataFrame, projects: DataFrame) -> DataFrame:
     return incoming.join(targets, "project_url", "left").where(F.isnull("stored_id") | is_newer)
 
 
-def _merged_tables(catalog: Catalog, entries: DataFrame) -> dict[str, DataFrame]:
+def _merged_tables(
+    catalog: Catalog, changes: DataFrame, scheme: ClassScheme
+) -> dict[str, DataFrame]:
+    entries = catalog_entries(with_ids(changes, ["record_id"], after=last_ids(catalog)), scheme)
     replaced = entries.where("stored_id IS NOT NULL").selectExpr("stored_id AS id")
     untouched = _rows_of_projects(catalog, replaced, "left_anti")
-    merged = {table: untouched[table].union(new) for table, new in catalog_tables(entries).items()}
+    new = catalog_tables(entries, scheme)
+    merged = {table: rows.union(new[table]) for table, rows in untouched.items()}
     action = F.nvl2("stored_id", F.lit(UPDATED), F.lit(INSERTED)).alias("action")
     return {**merged, "merge_log": entries.select(F.col("project_id").alias("id"), action)}
 
@@ -158,7 +164,7 @@ def _rows_of_projects(catalog: Catalog, projects: DataFrame, how: str) -> Catalo
     """Each table with only ('left_semi') or without ('left_anti') the rows of some projects."""
     owners = projects.selectExpr("id AS project_id")
     children = {
-        table: lookup(catalog[table], owners, "project_id", how).select(*schema.names)
-        for table, schema in CHILD_TABLES.items()
+        table: conform(salted_lookup(catalog[table], owners, "project_id", how, ["id"]), table)
+        for table in CHILD_TABLES
     }
     return {"projects": catalog["projects"].join(projects.select("id"), "id", how), **children}

@@ -18,8 +18,9 @@ _LINE_COLUMNS = ("section", "line_no", *_LINE_ORDER, "n_projects", "n_distinct",
 
 
 def project_classifications(catalog: Catalog) -> DataFrame:
-    """Each stored project's repository, type, title, two classes and number of files."""
+    """Each stored project's id, repository, type, title, two classes and number of files."""
     return with_child_counts(catalog["projects"], catalog, "n_files").selectExpr(
+        "id",
         "repository_id",
         "type AS project_type",
         "title AS project_title",
@@ -31,7 +32,7 @@ def project_classifications(catalog: Catalog) -> DataFrame:
 
 def export_classifications(catalog: Catalog, folder: str) -> str:
     """Publish `project_classifications` as a sorted CSV sheet; returns where its files lie."""
-    return write_sheet(project_classifications(catalog), folder)
+    return write_sheet(project_classifications(catalog), "id", folder)
 
 
 def report_sections(counts: DataFrame) -> dict[str, DataFrame]:

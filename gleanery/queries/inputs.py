@@ -12,13 +12,18 @@ from gleanery.sources.tables import read_table, read_verified
 def replies(spark: SparkSession, data_dir: str, verified: bool = False) -> DataFrame:
     """The stored HTTP replies, ready to be parsed on all cores."""
     read = read_verified if verified else read_table
-    return spread_if_small(read(spark, data_dir, "api_responses"), "response_id")
+    return spread_if_small(read(spark, data_dir, "api_responses"))
 
 
 def staged(spark: SparkSession, data_dir: str, verified: bool = False) -> DataFrame:
-    """The staged records, repeated deliveries included, ready to be classified on all cores."""
+    """The staged records, repeated deliveries included."""
     read = read_verified if verified else read_table
-    return spread_if_small(read(spark, data_dir, "staged_records"), "record_id")
+    return read(spark, data_dir, "staged_records")
+
+
+def staged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged records, ready to be classified on all cores."""
+    return spread_if_small(staged(spark, data_dir))
 
 
 def projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +31,9 @@ def projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "projects")
 
 
-def texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projects of the stored catalog, ready to be tokenised on all cores."""
-    return spread_if_small(projects(spark, data_dir), "id")
+    return spread_if_small(projects(spark, data_dir))
 
 
 def catalog(spark: SparkSession, data_dir: str, *children: str) -> Catalog:

@@ -53,7 +53,7 @@ def class_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each cue fires, fires only inside other words, and decides the primary class."""
-    return classes.cue_coverage(inputs.staged(spark, data_dir), read_rules(spark, data_dir))
+    return classes.cue_coverage(inputs.staged_texts(spark, data_dir), read_rules(spark, data_dir))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def term_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's 20 best datasets for each planned search term."""
     planned = read_table(spark, data_dir, "search_terms")
-    return search.catalog_search(inputs.texts(spark, data_dir), planned)
+    return search.catalog_search(inputs.project_texts(spark, data_dir), planned)
 
 
 def frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,24 +13,25 @@ from gleanery.sources.tables import read_table
 
 def learn_primary_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn industry classes from the catalog's texts, and predict those of held-out datasets."""
-    return classifiers.learn_primary_class(inputs.texts(spark, data_dir), _model_folder(spark))
+    projects = inputs.project_texts(spark, data_dir)
+    return classifiers.learn_primary_class(projects, _model_folder(spark))
 
 
 def predict_analysis_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which datasets hold analysis files, and score held-out datasets."""
-    projects = inputs.texts(spark, data_dir)
+    projects = inputs.project_texts(spark, data_dir)
     return classifiers.predict_analysis_projects(projects, _model_folder(spark))
 
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes among the records that no rule matches, with typical words for each."""
-    return topics.discover_topics(inputs.staged(spark, data_dir), read_rules(spark, data_dir))
+    return topics.discover_topics(inputs.staged_texts(spark, data_dir), read_rules(spark, data_dir))
 
 
 def suggest_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """New search terms that are close in meaning to the planned ones."""
     return word_vectors.suggest_search_terms(
-        inputs.texts(spark, data_dir),
+        inputs.project_texts(spark, data_dir),
         read_table(spark, data_dir, "project_keywords"),
         read_table(spark, data_dir, "search_terms"),
     )

@@ -25,7 +25,7 @@ def project_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each harvested record's type, two industry classes and file count, without a catalog."""
     scheme = read_scheme(spark, data_dir)
     return _once(
-        catalog_rows.record_classifications(inputs.staged(spark, data_dir), scheme),
+        catalog_rows.record_classifications(inputs.staged_texts(spark, data_dir), scheme),
         "repository_id",
         "project_type",
         "project_title",
@@ -90,20 +90,21 @@ def project_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's primary and secondary division, from ordered cue rules over its whole text."""
-    coded = classify.classify_industry(inputs.staged(spark, data_dir), read_rules(spark, data_dir))
-    return _once(coded, *_CODES, "is_fallback")
+    records, rules = inputs.staged_texts(spark, data_dir), read_rules(spark, data_dir)
+    return _once(classify.classify_industry(records, rules), *_CODES, "is_fallback")
 
 
 def label_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's division codes with their section and division labels."""
-    labelled = classify.classify(inputs.staged(spark, data_dir), read_scheme(spark, data_dir))
-    return _once(labelled, *_CODES, *_CLASSES)
+    records, scheme = inputs.staged_texts(spark, data_dir), read_scheme(spark, data_dir)
+    return _once(classify.classify(records, scheme), *_CODES, *_CLASSES)
 
 
 def projects_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as a row of the catalog's `projects`, keyed by its record id."""
-    rows = catalog_rows.project_rows(inputs.staged(spark, data_dir), read_scheme(spark, data_dir))
-    return _once(rows, *(name for name in PROJECTS.names if name != "id"))
+    records, scheme = inputs.staged_texts(spark, data_dir), read_scheme(spark, data_dir)
+    columns = [name for name in PROJECTS.names if name != "id"]
+    return _once(catalog_rows.project_rows(records, scheme), *columns)
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from gleanery.operators.hits import HIT_KEY
 from gleanery.queries import inputs
 from gleanery.settings import read_plan
 from gleanery.sources.formats import DATAVERSE, GITHUB, ZENODO, ApiFormat
-from gleanery.sources.scratch import scratch_folder
+from gleanery.sources.scratch import materialize, scratch_folder
 from gleanery.sources.store import open_store
 from gleanery.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def attach_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 hits of each search page, in the server's order."""
     plan = read_plan(spark, data_dir)
-    first = hits.cap_hits(hits.planned_hits(inputs.replies(spark, data_dir), plan))
+    first = hits.cap_hits(hits.planned_hits(inputs.replies(spark, data_dir), plan), plan.formats)
     titled = hits.with_raw_title(first, plan.formats)
     return titled.select(*HIT_KEY, "source", "hits_on_page", "title")
 
@@ -122,7 +122,7 @@ def github_file_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_file_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's file names: inline, or from the latest good listing of its dataset."""
-    return _records_with_files(spark, data_dir).select(*HIT_KEY, "source", "listing_id", "files")
+    return _with_files(spark, data_dir).select(*HIT_KEY, "source", "listing_id", "files")
 
 
 def harvest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +134,8 @@ def harvest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, how much of the harvest rests on assumed licences and placeholder files."""
-    sources = read_table(spark, data_dir, "harvest_sources")
-    return monitoring.imputation_audit(_records_with_files(spark, data_dir), sources)
+    records = _with_files(spark, data_dir, "api_format", "license_imputed", "placeholder")
+    return monitoring.imputation_audit(records, read_table(spark, data_dir, "harvest_sources"))
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,5 +166,7 @@ def _file_lists(spark: SparkSession, data_dir: str, api: ApiFormat | None = None
     return listings.file_lists(inputs.replies(spark, data_dir), chosen)
 
 
-def _records_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.attach_file_lists(_records(spark, data_dir), _file_lists(spark, data_dir))
+def _with_files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    records = listings.with_placeholder(_records(spark, data_dir))
+    stored = materialize(records.select(*HIT_KEY, *listings.DATASET_KEY, "files", *columns))
+    return listings.attach_file_lists(stored, _file_lists(spark, data_dir))

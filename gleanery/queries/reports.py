@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.analytics import report
 from gleanery.plans import publish
@@ -46,8 +47,9 @@ def dominant_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Projects per repository id and primary class."""
-    return report.class_distribution(_counts(spark, data_dir))
+    """Projects per repository id and primary class, each repository's largest class first."""
+    distribution = report.class_distribution(_counts(spark, data_dir))
+    return distribution.orderBy("repository_id", F.desc("n_projects"), "primary_class")
 
 
 def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +58,8 @@ def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of each repository's class chart."""
-    return report.histogram_series(_counts(spark, data_dir))
+    """The bars of each repository's class chart, from left to right."""
+    return report.histogram_series(_counts(spark, data_dir)).orderBy("repository_id", "class_rank")
 
 
 def repository_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from gleanery.sources.store import Snapshot, open_store
 from gleanery.streaming import catalog, monitors, pairing, records
 from gleanery.streaming.replay import replay
 
-_READERS = {"api_responses": inputs.replies, "staged_records": inputs.staged}
+_READERS = {"api_responses": inputs.replies, "staged_records": inputs.staged_texts}
 
 
 def stream_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

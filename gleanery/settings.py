@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.files import USUAL_KINDS, FileKinds
 from gleanery.sizing import collect_settings
 from gleanery.sources.formats import FORMATS, ApiFormat
 from gleanery.sources.tables import read_table
@@ -46,10 +47,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class ClassScheme:
-    """The classifier's rules in their order of precedence, and the taxonomy that names codes."""
+    """The classifier's rules in order of precedence, its taxonomy, and the telling file kinds."""
 
     rules: tuple[Rule, ...]
     divisions: DataFrame
+    file_kinds: FileKinds = USUAL_KINDS
 
 
 def ordered_rules(class_rules: DataFrame) -> tuple[Rule, ...]:

@@ -23,18 +23,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly per-row work.
 
     A large input is left alone: its scan is already split, and shuffling it would be a waste.
     """
-    if rows.isStreaming or estimated_bytes(rows) > SPLIT_BYTES:
+    if estimated_bytes(rows) > SPLIT_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def gather_if_small(stored: DataFrame) -> DataFrame:
-    """Read a stored table of a few megabytes in one task, so that light work on it gives one file."""
+    """Read a stored table of a few megabytes in one task, so light work on it gives one file."""
     return stored.coalesce(1) if estimated_bytes(stored) <= ONE_FILE_BYTES else stored
 
 

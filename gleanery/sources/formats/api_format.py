@@ -42,6 +42,7 @@ class ApiFormat:
     `hits_path` leads to the hits in a search page, and `title_path` to the title in a hit.
     `to_record` takes a hit that fits `hit_shape`, and may use the columns of its page as well.
     `listed_files` reads the names out of a file listing, for APIs that send files separately.
+    `max_page_size` is the most hits that the harvester may ask of this API for one page.
     """
 
     name: str
@@ -50,3 +51,4 @@ class ApiFormat:
     hit_shape: Shape
     to_record: Callable[[Column], RecordFields]
     listed_files: Callable[[Column], Column] | None = None
+    max_page_size: int | None = None

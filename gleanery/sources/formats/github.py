@@ -12,6 +12,7 @@ from gleanery.sources.formats.api_format import DAY_LENGTH, UNKNOWN, ApiFormat,
 
 # What the API answers in place of a licence id when it has recognised none.
 _NO_LICENSE = ("NOASSERTION", "none", "")
+_MAX_PAGE_SIZE = 30
 
 _HIT_SHAPE = {
     "name": TEXT,
@@ -52,4 +53,4 @@ def _listed_files(document: Column) -> Column:
     return F.array_compact(F.transform(files["name"], if_string))
 
 
-GITHUB = ApiFormat("github", "items", "name", _HIT_SHAPE, _to_record, _listed_files)
+GITHUB = ApiFormat("github", "items", "name", _HIT_SHAPE, _to_record, _listed_files, _MAX_PAGE_SIZE)

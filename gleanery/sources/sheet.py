@@ -25,17 +25,21 @@ _DIALECT = {
 }
 
 
-def write_sheet(rows: DataFrame, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> str:
+def write_sheet(
+    rows: DataFrame, row_id: str, folder: str, rows_per_file: int = MAX_ROWS_PER_FILE
+) -> str:
     """Publish rows without nulls, sorted by all columns, in place of the folder's earlier sheet.
 
+    The column `row_id` isn't written. It breaks ties, so equal rows can go to different tasks.
     Returns the folder of the CSV files. Each has a header, and their names sort in row order.
     """
     spark = rows.sparkSession
     store = open_store(spark, Folder(spark, folder).create().path)
     place = store.new_folder(SHEET)
-    writer = rows.orderBy(*rows.columns).write.options(maxRecordsPerFile=rows_per_file, **_DIALECT)
+    ordered = rows.orderBy(*rows.drop(row_id).columns, row_id).drop(row_id)
+    writer = ordered.write.options(maxRecordsPerFile=rows_per_file, **_DIALECT)
     writer.csv(f"{store.folder}/{place}", quoteAll=True)
-    published = store.commit(replace={SHEET: StoredTable(rows.schema.jsonValue(), [place])})
+    published = store.commit(replace={SHEET: StoredTable(ordered.schema.jsonValue(), [place])})
     return published.paths(SHEET)[0]
 
 

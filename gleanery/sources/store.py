@@ -28,8 +28,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from gleanery.schemas import SchemaMismatch
 from gleanery.sources.filesystem import Folder
 
-# A keyed table is rewritten into one folder once this many have piled up.
-MAX_KEYED_FOLDERS = 32
+# A table that has been added to this often, as by an endless stream, is rewritten as one folder.
+MAX_FOLDERS = 256
 
 _MANIFESTS = "_manifests"
 _VERSION = "_version"
@@ -59,6 +59,13 @@ class StoredTable:
         """The schema that the rows were stored under."""
         return StructType.fromJson(self.schema)
 
+    def followed_by(self, more: StoredTable) -> StoredTable:
+        """This table with further rows, which must have the same columns."""
+        stored, offered = self.struct().simpleString(), more.struct().simpleString()
+        if offered != stored:
+            raise SchemaMismatch(f"rows of {offered} can't be added to a table of {stored}")
+        return StoredTable(self.schema, [*self.folders, *more.folders], more.key or self.key)
+
 
 Tables = Mapping[str, DataFrame | StoredTable]
 
@@ -158,11 +165,13 @@ class Snapshot:
         replace, append = replace or {}, append or {}
         tables = {**self.tables, **self.write({**replace, **append}, keys)}
         for name in append.keys() & self.tables.keys():
-            old, new = self.tables[name], tables[name]
-            if new.struct().simpleString() != old.struct().simpleString():
-                raise SchemaMismatch(f"new rows of {name} don't have the stored table's columns")
-            tables[name] = StoredTable(old.schema, [*old.folders, *new.folders], new.key or old.key)
-        return self._publish(tables | self._folded(tables), {**self.notes, **(notes or {})})
+            tables[name] = self._tidied(name, self.tables[name].followed_by(tables[name]))
+        return self._publish(tables, {**self.notes, **(notes or {})})
+
+    def preview(self, written: Mapping[str, StoredTable]) -> Snapshot:
+        """This snapshot with written tables in place of its own, to read them before a commit."""
+        tables = {**self.tables, **written}
+        return Snapshot(self.spark, self.folder, self.version, tables, self.notes)
 
     def emptied(self) -> Snapshot:
         """This snapshot without tables and notes: a commit to it replaces all the store holds."""
@@ -181,14 +190,10 @@ class Snapshot:
             if f"{name}/{entry}" not in used and entry < f"{self.version + 1:010d}"
         ]
 
-    def _folded(self, tables: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
-        keys = {
-            name: table.key
-            for name, table in tables.items()
-            if table.key and len(table.folders) > MAX_KEYED_FOLDERS
-        }
-        pending = Snapshot(self.spark, self.folder, self.version, tables)
-        return self.write({name: pending.read(name) for name in keys}, keys) if keys else {}
+    def _tidied(self, name: str, table: StoredTable) -> StoredTable:
+        if len(table.folders) <= MAX_FOLDERS:
+            return table
+        return self.write({name: self.preview({name: table}).read(name)}, {name: table.key})[name]
 
     def _publish(self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]) -> Snapshot:
         version = self.version + 1

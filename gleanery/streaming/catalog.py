@@ -33,6 +33,7 @@ from gleanery.streaming.sink import Changes, into_store
 # Per project: the hit it came from, and what is needed to revise it when a listing arrives.
 PROJECT_HITS = "project_hits"
 
+_HIT_COLUMNS = ("project_id", *HIT_KEY, *DATASET_KEY, "placeholder", "is_fallback")
 _LISTINGS = "listings"
 _LAST_IDS = "last_ids"
 _REVISED_BY = {"projects": ["id"], "project_files": ["project_id"]}
@@ -64,10 +65,10 @@ def _merge_batch(
     entries = catalog_entries(with_ids(fill_empty_files(records), HIT_KEY, after=last_ids), scheme)
     new, revised = entries.where("stored_id IS NULL"), entries.where("stored_id IS NOT NULL")
     tables = {
-        **catalog_tables(new),
+        **catalog_tables(new, scheme),
         **decoded.set_aside(),
-        "project_files": catalog_table(entries, "project_files"),
-        PROJECT_HITS: new.select("project_id", *HIT_KEY, *DATASET_KEY, "placeholder", "is_fallback"),
+        "project_files": catalog_table(entries, "project_files", scheme),
+        PROJECT_HITS: new.select(*_HIT_COLUMNS),
         _LISTINGS: listings.where("is_new").select(*LISTING_COLUMNS),
     }
     if store.tables:
@@ -83,12 +84,13 @@ def _current_listings(store: Snapshot, records: DataFrame, arrived: DataFrame) -
     arrived = arrived.where(F.isnotnull("lookup_key"))
     mentioned = records.select(*DATASET_KEY).union(arrived.select(*DATASET_KEY)).distinct()
     known = lookup(store.read_or_empty(_LISTINGS, arrived), mentioned, DATASET_KEY, "left_semi")
+    listing = F.struct("response_id", "fetched_at", "files", "is_new")
     recency = F.struct("fetched_at", "response_id")
     return (
         stacked(arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False)))
         .groupBy(*DATASET_KEY)
         .agg(
-            F.max_by(F.struct("response_id", "fetched_at", "files", "is_new"), recency).alias("now"),
+            F.max_by(listing, recency).alias("now"),
             F.max_by("files", F.when(~F.col("is_new"), recency)).alias("files_before"),
         )
         .select(*DATASET_KEY, "now.*", "files_before")

@@ -85,5 +85,5 @@ def _paired(events: DataFrame) -> DataFrame:
         .select(*DATASET_KEY, "fetched_at", "listing")
     )
     hits = events.where(is_hit).drop("listing")
-    paired = lookup(hits, matches, [*DATASET_KEY, "fetched_at"], "left", spread_nulls_by=HIT_KEY)
+    paired = lookup(hits, matches, [*DATASET_KEY, "fetched_at"], "left", spread_by=HIT_KEY)
     return paired.select(*HIT_KEY, *DATASET_KEY, "listing.*")

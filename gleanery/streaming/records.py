@@ -49,9 +49,10 @@ def track_datasets(records: DataFrame, folder: str) -> DataStreamWriter:
 def track_class_counts(records: DataFrame, scheme: ClassScheme, folder: str) -> DataStreamWriter:
     """Keep `class_counts` current: the records per source, project type and primary class."""
     key = ("source", "project_type", "primary_class")
-    coded = classify_industry(records, scheme.rules).withColumnRenamed("type", "project_type")
+    coded = classify_industry(records, scheme.rules, scheme.file_kinds)
     counts = (
         with_label(coded, "primary_code", "primary_class", scheme.divisions)
+        .withColumnRenamed("type", "project_type")
         .select("record_id", *key, "is_fallback", "fetched_at")
         .dropDuplicates(["record_id"])
         .groupBy(*key)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -39,8 +39,7 @@ def into_store(
     def commit(batch: DataFrame, batch_id: int) -> None:
         nonlocal store
         spark = batch.sparkSession
-        if store is None or store.spark is not spark:
-            store = open_store(spark, folder)
+        store = replace(store, spark=spark) if store else open_store(spark, folder)
         if batch_id <= store.notes.get(_LAST_BATCH, -1):
             # Stateful operators save their state only when their output is read.
             batch.write.format("noop").mode("append").save()

@@ -28,7 +28,7 @@ RULES = [
     (45, "05", []),
     (50, "01", ["grain", "ward"]),
 ]
-DIVISIONS = [("72", "K", "Inquiry"), ("33", "Q", "Care " * 30), ("01", "K", "Fields"), ("1", "A", "")]
+DIVISIONS = [("72", "K", "Study"), ("33", "Q", "Care " * 30), ("01", "K", "Farms"), ("1", "A", "")]
 LABELS = [f"Sec {section} / Div {code} - {name}" for code, section, name in DIVISIONS[:3]]
 ODD_LABELS = ["Div 97 - Unknown", "", "div 5 - x", "Div 5 - \nDiv ٣ - 😀 y", "😀" * 40, "～"]
 
@@ -38,6 +38,7 @@ WORDS = [
     *["oral\nhistory", "oral\rhistory", "\r\n", " ", "x" * 600],
 ]
 FILES = ["a.QDPX", "b.pdf", ".nvp", "c.", "v1.2/README", "d/.e.txt", "f.tar.gz", "g.pdf ", "", "/"]
+ENTRY_TYPES = ["file", "file", "dir"]
 URLS = [None, "", "U0", *["u0"] * 5, *(f"u{number}" for number in range(1, 9))]
 DATES = [None, "", "2020", "2021-02-30", "2020-02-29", "0000-01-01", "2017-3-7", "2023-05-06T07:08"]
 NAMES = [None, "", "Unknown", "ash", "Ash", "Ash ", *(f"Person {number}" for number in range(25))]
@@ -66,13 +67,19 @@ def awkward_tables(seed: int, size: int = 120) -> dict[str, list[dict]]:
     file_columns = {
         "class": ["ANALYSIS_DATA", "PRIMARY_DATA", *["ADDITIONAL_DATA"] * 3],
         "file_type": ["pdf", "PDF", "zip", "unknown", ""],
+        "file_name": FILES,
+        "status": ["SUCCEEDED"],
     }
+    keywords = child_rows(4 * size, keyword=KEYWORDS)
+    classes = {row["id"]: row["primary_class"] for row in projects}
+    for row in keywords[::3]:
+        row["keyword"] = f"typical of {classes.get(row['project_id'])}"
     return {
         "api_responses": [_reply(rng, response_id) for response_id in _ids(rng, 4 * size)],
         "staged_records": staged + staged[:1] * 30 + staged[::9],
         "projects": projects,
-        "project_files": child_rows(3 * size, file_name=FILES, status=["SUCCEEDED"], **file_columns),
-        "project_keywords": child_rows(4 * size, keyword=KEYWORDS),
+        "project_files": child_rows(3 * size, **file_columns),
+        "project_keywords": keywords,
         "project_licenses": child_rows(size, license=LICENSES),
         "person_roles": child_rows(size // 2, name=NAMES, role=["AUTHOR", "EDITOR"]),
         **_settings(),
@@ -90,7 +97,7 @@ def _settings() -> dict[str, list[dict]]:
             for place, term in enumerate(TERMS)
         ],
         "class_rules": [dict(zip(("rule_ord", "division", "cues"), row)) for row in RULES[::-1]],
-        "industry_divisions": [dict(zip(("division", "section", "name"), row)) for row in DIVISIONS],
+        "industry_divisions": [dict(zip(("division", "section", "name"), d)) for d in DIVISIONS],
     }
 
 
@@ -134,7 +141,8 @@ def _hit(rng: Random, source: str) -> dict:
         }
         files = [{"key": name} for name in _some(rng, FILES)]
         return {"id": rng.choice([None, -4, 2**40, "x"]), "files": files, "metadata": metadata}
-    shared = {"description": rng.choice([None, _text(rng)]), "updated_at": date, "published_at": date}
+    description = rng.choice([None, _text(rng)])
+    shared = {"description": description, "updated_at": date, "published_at": date}
     if source == "forge":
         return shared | {
             "name": rng.choice(["", "k1", "k2", "csv"]),
@@ -162,7 +170,7 @@ def _reply(rng: Random, response_id: int) -> dict:
         body = rng.choice([body, '{"hits": [], "data": null, "items": [1], ' + body[1:]])
     else:
         entries = [
-            {"name": name, "type": rng.choice(["file", "file", "dir"]), "dataFile": {"filename": name}}
+            {"name": name, "type": rng.choice(ENTRY_TYPES), "dataFile": {"filename": name}}
             for name in _some(rng, FILES)
         ]
         whole = entries if source == "forge" else {"data": {"latestVersion": {"files": entries}}}

@@ -10,6 +10,9 @@ from gleanery.session import start_session
 from tests.awkward import awkward_tables
 from tests.builders import AS_IF_LARGE, session_settings, write_tables
 
+# The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so optimising compilation would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             # Not UTC, so that anything which depends on the time zone shows.

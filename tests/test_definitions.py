@@ -11,7 +11,7 @@ from tests.builders import AS_IF_LARGE, in_order, rows_of, run_sql
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected queries, all started at once: on tiny tables one alone leaves most cores idle."""
+    """The selected queries, all started at once: on tiny tables, one leaves most cores idle."""
     sessions = {"sample_dir": spark, "awkward_dir": spark.newSession(), "empty_dir": spark}
     for setting in AS_IF_LARGE.items():
         sessions["awkward_dir"].conf.set(*setting)
@@ -20,7 +20,8 @@ def results(request, spark):
         result = all_queries()[name](session, folder)
         return result.columns, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(

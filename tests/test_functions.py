@@ -167,5 +167,5 @@ def test_times_are_cut_without_regard_to_the_time_zone(spark, day):
 )
 def test_cues_are_literal_but_for_the_wildcard(spark, texts, wanted):
     patterns = [".".join(map(re.escape, cue.split("_"))) for cue in wanted]
-    expected = {t: [i for i, pattern in enumerate(patterns) if re.search(pattern, t)] for t in texts}
+    expected = {t: [i for i, cue in enumerate(patterns) if re.search(cue, t)] for t in texts}
     assert_maps(spark, lambda _: cues.matching_groups("value", [[c] for c in wanted]), expected)

@@ -116,7 +116,7 @@ def test_bad_arguments_are_refused_before_any_work(replies, plan, scheme, tmp_pa
     assert (tmp_path / "file").read_text() == "precious"
 
 
-def test_a_stopped_build_resumes_to_the_same_catalog(spark, replies, plan, scheme, outputs, tmp_path):
+def test_a_resumed_build_equals_an_unbroken_one(spark, replies, plan, scheme, outputs, tmp_path):
     def stop_in_second_source(step, stage):
         if (step, stage) == (["dataverse-no"], resume.PROJECTS_WRITTEN):
             raise InterruptedError

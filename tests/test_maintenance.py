@@ -1,7 +1,10 @@
 """Jobs that change a stored catalog: what they keep, what they replace, and running them twice."""
 
+from dataclasses import replace
+
 import pytest
 
+from gleanery.functions.files import FileKinds
 from gleanery.operators.reclassify import with_new_classes
 from gleanery.plans import maintenance
 from gleanery.plans.catalog import copy_catalog, write_catalog
@@ -42,10 +45,20 @@ def test_writing_leaves_no_older_rows_and_keeps_every_value(spark, stored, plan,
     assert tables["project_files"] == tables["project_keywords"] == []
 
 
+def test_a_scheme_can_name_its_own_analysis_files(spark, plan, scheme, tmp_path):
+    own_scheme = replace(scheme, file_kinds=FileKinds(analysis=("rqda",), primary=()))
+    staged = table(spark, "staged_records", [record(1, files=["a.RQDA", "b.pdf"])])
+    written = write_catalog(staged, plan, own_scheme, tmp_path)
+    assert rows_of(written.read("projects"), "type") == [("QDA_PROJECT",)]
+    classes = rows_of(written.read("project_files"), "id", "class")
+    assert classes == [(1, "ANALYSIS_DATA"), (2, "ADDITIONAL_DATA")]
+
+
 def test_appending_goes_on_after_every_known_id_and_happens_once(spark, stored, plan, scheme):
     records = [record(1, files=["new"]), record(2)]
     before = contents(stored)
-    after = maintenance.append_catalog(stored, table(spark, "staged_records", records), plan, scheme)
+    staged = table(spark, "staged_records", records)
+    after = maintenance.append_catalog(stored, staged, plan, scheme)
     tables = contents(after)
     assert all(tables[name][: len(rows)] == rows for name, rows in before.items())
     assert [row[0] for row in tables["projects"]] == [1, 2, 3, 4, 10, 11]

@@ -36,7 +36,7 @@ def nested(path, value):
 
 REJECTED = object()
 
-# Per source: a path in the hit, the column it fills, and that column when the key is absent or null.
+# Per source: a path in the hit, the column it fills, and its value when the key is absent or null.
 FIELDS = {
     "zenodo": [
         ("id", "project_url", "https://zenodo.org/record/", "https://zenodo.org/record/None"),
@@ -100,6 +100,13 @@ def test_only_integers_and_strings_are_record_ids(spark, plan):
     ]
 
 
+def test_the_page_size_is_held_to_each_apis_own_limit(spark, plan):
+    fifty = [{}] * 50
+    pages = table(spark, "api_responses", [page(1, "ada", *fifty), page(2, "github", *fifty)])
+    capped = hits.cap_hits(hits.planned_hits(pages, plan), plan.formats, size=40)
+    assert rows_of(capped.groupBy("source").count()) == [("ada", 40), ("github", 30)]
+
+
 def test_the_last_of_a_repeated_key_counts(spark, plan):
     body = '{"items": [1], "items": [{"name": null, "name": "kept"}]}'
     stored = table(spark, "api_responses", [reply(1, body, "github")])

@@ -23,7 +23,8 @@ def largest_share(frame, part=None):
 
 
 def test_adaptive_execution_splits_the_hot_key_of_a_lookup(spark):
-    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, id, -1) AS key", "sha(string(id))")
+    numbers = spark.range(0, 60_000, 1, 12)
+    rows = numbers.selectExpr("if(id % 3 = 0, id, -1) AS key", "sha(string(id))")
     counts = rows.groupBy("key").count()
     small_thresholds = {
         "spark.sql.shuffle.partitions": "16",
@@ -35,10 +36,21 @@ def test_adaptive_execution_splits_the_hot_key_of_a_lookup(spark):
         assert "skew=true" not in executed_plan(rows.join(counts, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_shares_out_hot_keys_and_changes_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "SAMPLE_BYTES", 20_000)
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, id, -(id % 3)) AS key")
+    known = spark.range(-1, 3000).selectExpr("id AS key", "string(id) AS name")
+    assert len(joins.hot_keys(rows, "key")) == 2
+    joined = joins.salted_lookup(rows, known, "key", how, spread_by=["id"])
+    assert rows_of(joined) == rows_of(rows.join(known, "key", how))
+    assert largest_share(joined) < 0.45
+
+
 def test_a_lookup_spreads_rows_without_a_key(spark):
     rows = spark.range(400).selectExpr("id", "if(id = 0, 0L, NULL) AS key")
     known = literal_table(spark, [(0, "zero"), (None, "never")], "key bigint, name string")
-    joined = joins.lookup(rows, known, "key", "left", spread_nulls_by=["id"])
+    joined = joins.lookup(rows, known, "key", "left", spread_by=["id"])
     assert Counter(row.name for row in joined.collect()) == {"zero": 1, None: 399}
     assert largest_share(joined) < 0.4
 
@@ -54,7 +66,7 @@ def test_join_members_slices_a_large_group(spark, monkeypatch):
 
 def test_an_ordering_reaches_across_the_ranges_of_a_hot_key(spark):
     rng = Random(1)
-    rows = [(rng.choice("abbbbbbc"), step, rng.randrange(5)) for step in rng.sample(range(999), 300)]
+    rows = [(rng.choice("abbbbbbc"), n, rng.randrange(5)) for n in rng.sample(range(999), 300)]
     ordering = Ordering(by=["step"], per=["key"])
     ranged = ordering.split(literal_table(spark, rows, "key string, step int, amount int"))
     totals = ordering.with_totals_before(ranged, {"before": F.col("amount")})
@@ -82,7 +94,7 @@ def test_only_small_tables_are_broadcast_or_moved(spark):
     rows, large = spark.range(10), spark.range(10**9)
     assert "BroadcastHashJoin" in executed_plan(rows.join(sizing.broadcast_if_small(rows), "id"))
     assert sizing.broadcast_if_small(large) is large
-    assert sizing.spread_if_small(large, "id") is large
+    assert sizing.spread_if_small(large) is large
     assert sizing.gather_if_small(large) is large
 
 

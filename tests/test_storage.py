@@ -59,8 +59,8 @@ def test_appended_rows_must_have_the_stored_schema(spark, tmp_path):
         first.commit(append={"a": spark.range(1).selectExpr("id AS key", "'y' AS value")})
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_is_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_KEYED_FOLDERS", 3)
+def test_an_upsert_replaces_all_rows_of_its_keys_across_rewrites(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
     snapshot, expected = open_store(spark, tmp_path), {}
     for batch, keys in enumerate([(1, 1, 2), (1, 3), (3, 3), (), (2,)]):
         rows = [(key, f"batch {batch}") for key in keys]
@@ -81,10 +81,12 @@ def test_schema_checks_name_the_problem(spark):
 def test_a_sheet_keeps_every_character_and_its_order(spark, tmp_path, as_if_large):
     rng = Random(3)
     pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", "a", "😀", "～"]
-    rows = [("".join(rng.choices(pieces, k=rng.randrange(5))), rng.randrange(2)) for _ in range(900)]
+    rows = [("".join(rng.choices(pieces, k=rng.randrange(5))), n % 2) for n in range(900)]
     rows += [("text", 0), ("null", 0), ('""', 0), ("x" * 70_000, 0)]
-    write_sheet(literal_table(spark, [("earlier", 0)], "text string, n bigint"), tmp_path)
-    files = write_sheet(literal_table(spark, rows, "text string, n bigint"), tmp_path, 100)
+    with_ids = [(row_id, *row) for row_id, row in enumerate(rows)]
+    cells = literal_table(spark, with_ids, "id int, text string, n bigint")
+    write_sheet(cells.limit(1), "id", tmp_path)
+    files = write_sheet(cells, "id", tmp_path, rows_per_file=100)
 
     numbered = [(line_no, *row) for line_no, row in enumerate(sorted(rows), start=1)]
     assert rows_of(read_sheet(spark, tmp_path)) == numbered
@@ -97,6 +99,11 @@ def test_a_sheet_keeps_every_character_and_its_order(spark, tmp_path, as_if_larg
     assert lines == sorted(rows)
 
 
+def test_equal_rows_of_a_sheet_are_shared_among_tasks(spark, tmp_path, as_if_large):
+    files = write_sheet(spark.range(400).selectExpr("-id AS id", "'same' AS text"), "id", tmp_path)
+    assert len(list(local(files).glob("*.csv"))) == 4
+
+
 def test_landed_files_load_exactly_and_only_once(spark, tmp_path):
     first = [reply(1, '{"cut\n ', "007", fetched_at=at(0.0000001)), reply(2, None, status=None)]
     second = [reply(3, "", "a/b=c", query_string="", fetched_at=at(3000)), reply(4, "{}", "")]
