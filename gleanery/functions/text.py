@@ -28,9 +28,9 @@ _TRIMMED_KEYWORD = rf"[^{_SEPARATORS}{_SPACE}](?:[^{_SEPARATORS}]*[^{_SEPARATORS
 # Naming a-z first spares most characters a look-up of their Unicode category.
 _TOKEN = r"[a-z\p{L}\p{N}]+"
 
-# The second branch steps over an unclosed tail at once; without it a text full of '<' would be
-# scanned to its end from each of them.
-_TAG_OR_UNCLOSED_TAIL = r"<[^>]++>|(<[^>]*+\z)"
+# The second branch takes an unclosed tail at once, to be put back; without it a text full of
+# '<' would be scanned to its end from each of them.
+_TAG_OR_UNCLOSED_TAIL = r"<(?:[^>]++>|(?<=(<))([^>]*+)\z)"
 
 
 def is_filled(text: Column | str) -> Column:
@@ -56,7 +56,7 @@ def has_challenge_marker(body: Column | str) -> Column:
 
 def without_tags(html: Column | str) -> Column:
     """Delete every non-empty `<...>` span, adding no space and decoding no entity."""
-    return F.regexp_replace(html, _TAG_OR_UNCLOSED_TAIL, "$1")
+    return F.regexp_replace(html, _TAG_OR_UNCLOSED_TAIL, "$1$2")
 
 
 def tokens(text: Column | str) -> Column:

@@ -16,7 +16,6 @@ from gleanery.functions.text import UNKNOWN_PERSON, filled_or, keyword_list, pro
 from gleanery.operators.classify import classify
 from gleanery.schemas import CATALOG_TABLES, Catalog, enforce
 from gleanery.settings import ClassScheme
-from gleanery.sizing import gather_if_small
 from gleanery.sources.formats.api_format import UNKNOWN
 from gleanery.sources.scratch import materialize
 
@@ -87,7 +86,7 @@ def person_rows(records: DataFrame) -> DataFrame:
 
 def catalog_entries(numbered: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Classify records that carry the ids of `with_ids`, and store them for `catalog_tables`."""
-    return gather_if_small(materialize(project_rows(numbered, scheme)))
+    return materialize(project_rows(numbered, scheme))
 
 
 def catalog_table(entries: DataFrame, table: str, scheme: ClassScheme) -> DataFrame:

@@ -23,7 +23,7 @@ from gleanery.operators.listings import (
 from gleanery.operators.replies import LISTING, SEARCH, attach_source, is_ok, triage
 from gleanery.schemas import conform
 from gleanery.settings import HarvestPlan
-from gleanery.sizing import broadcast_if_small, gather_if_small
+from gleanery.sizing import broadcast_if_small
 from gleanery.sources.formats import RecordFields
 from gleanery.sources.scratch import materialize
 
@@ -55,17 +55,18 @@ class DecodedReplies:
 
     def set_aside(self) -> dict[str, DataFrame]:
         """What could not be used, with the reasons: `failed_replies` and `rejected_hits`."""
-        rows = gather_if_small(self.rows)
-        failed = rows.where(~is_ok()).select("response_id", *_REQUEST)
-        rejected = rows.where(F.isnotnull("reject_reason"))
-        return {
+        failed = self.rows.where(~is_ok()).select("response_id", *_REQUEST)
+        rejected = self.rows.where(F.isnotnull("reject_reason"))
+        tables = {
             "failed_replies": failed.withColumnRenamed("requested_key", "lookup_key"),
             "rejected_hits": rejected.select(*HIT_KEY, "source", "reject_reason", "hit_json"),
         }
+        # These are a thin slice of every input split, which would each leave a tiny file.
+        return {name: rows.hint("rebalance") for name, rows in tables.items()}
 
     def totals(self) -> DataFrame:
         """Hits found and records kept per term, per source and in total."""
-        return harvest_totals(gather_if_small(self.rows), self.plan)
+        return harvest_totals(self.rows, self.plan)
 
 
 def decode_replies(replies: DataFrame, plan: HarvestPlan) -> DecodedReplies:

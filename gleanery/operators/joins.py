@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.sizing import estimated_bytes
+from gleanery.sizing import estimated_bytes, is_small
 
 # A key is hot when it has this share of a table's rows. No table has more than 1,000 such keys.
 HOT_SHARE = 0.001
@@ -95,7 +95,12 @@ def hot_keys(stored: DataFrame, on: Keys) -> list[int]:
 def salted_lookup(
     stored: DataFrame, table: DataFrame, on: Keys, how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """`lookup` for rows that are cheap to read twice, so that their hot keys can be found first."""
+    """`lookup` for rows that are cheap to read twice, so that their hot keys can be found first.
+
+    A small table is broadcast instead, and then no key matters.
+    """
+    if is_small(table):
+        return stored.join(F.broadcast(table), _names(on), how)
     return lookup(stored, table, on, how, spread_by, hot_keys(stored, on))
 
 

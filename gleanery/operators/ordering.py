@@ -53,11 +53,11 @@ class Ordering:
             ).alias("_carried"),
         ).where(F.isnotnull("_carried"))
         earlier_rows = _before(self._within_range())
-        totals = {
-            name: F.zeroifnull(f"_carried.{name}") + F.zeroifnull(F.sum(amount).over(earlier_rows))
-            for name, amount in amounts.items()
-        }
-        return self._with_carried(ranged, carried).withColumns(totals).drop("_carried")
+        local = ranged.withColumns(
+            {name: F.sum(amount).over(earlier_rows) for name, amount in amounts.items()}
+        )
+        totals = {name: F.zeroifnull(f"_carried.{name}") + F.zeroifnull(name) for name in amounts}
+        return self._with_carried(local, carried).withColumns(totals).drop("_carried")
 
     def with_previous(self, ranged: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value of `column` in the row before, null in a key's first row.
@@ -72,8 +72,9 @@ class Ordering:
             .select(F.lead(RANGE).over(Window.orderBy(RANGE)).alias(RANGE), "_last.*")
             .withColumnRenamed(column, "_carried")
         )
-        previous = F.coalesce(F.lag(column).over(self._within_range()), "_carried")
-        return self._with_carried(ranged, carried).withColumn(name, previous).drop("_carried")
+        local = ranged.withColumn(name, F.lag(column).over(self._within_range()))
+        previous = F.coalesce(name, "_carried")
+        return self._with_carried(local, carried).withColumn(name, previous).drop("_carried")
 
     def _within_range(self) -> WindowSpec:
         return Window.partitionBy(RANGE, *self.per).orderBy(*map(F.asc_nulls_last, self.by))

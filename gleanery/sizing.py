@@ -10,7 +10,6 @@ MAX_SETTINGS_ROWS = 10_000
 
 # Below one full scan split, Spark may hand a whole table to a single task.
 SPLIT_BYTES = 128 << 20
-ONE_FILE_BYTES = 8 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,9 +17,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is small enough to be broadcast."""
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it is small; otherwise its join shuffles like any other."""
-    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
@@ -33,11 +37,6 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def gather_if_small(stored: DataFrame) -> DataFrame:
-    """Read a stored table of a few megabytes in one task, so light work on it gives one file."""
-    return stored.coalesce(1) if estimated_bytes(stored) <= ONE_FILE_BYTES else stored
-
-
 def collect_settings(table: DataFrame, what: str) -> list[Row]:
     """Fetch a table whose size follows the harvest's settings and not its data.
 

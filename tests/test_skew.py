@@ -39,6 +39,7 @@ def test_adaptive_execution_splits_the_hot_key_of_a_lookup(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_shares_out_hot_keys_and_changes_no_row(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "SAMPLE_BYTES", 20_000)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, id, -(id % 3)) AS key")
     known = spark.range(-1, 3000).selectExpr("id AS key", "string(id) AS name")
     assert len(joins.hot_keys(rows, "key")) == 2
@@ -95,7 +96,6 @@ def test_only_small_tables_are_broadcast_or_moved(spark):
     assert "BroadcastHashJoin" in executed_plan(rows.join(sizing.broadcast_if_small(rows), "id"))
     assert sizing.broadcast_if_small(large) is large
     assert sizing.spread_if_small(large) is large
-    assert sizing.gather_if_small(large) is large
 
 
 def test_oversized_settings_are_refused_and_not_cut(spark):
