@@ -102,6 +102,7 @@ def test_without_tags(spark):
         "<p>a</p><p>b &amp; c</p>": "ab &amp; c",
         "1 < 2 and 3 > 2": "1  2",
         "a <> b": "a <> b",
+        "<> a <b> c": "<> a  c",
         "<i>$1</i> <never closed": "$1 <never closed",
         "<" * 500_000: "<" * 500_000,
     }
