@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.cues import matching_groups, starts_a_word
+from gleanery.functions.evaluation import computed_once
 from gleanery.functions.text import filled_or
 from gleanery.operators.classify import division_labels, record_text
 from gleanery.settings import Rule
@@ -71,11 +72,10 @@ def cue_coverage(staged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     cues = [(rule.rule_ord, cue, rule.division) for rule in rules for cue in rule.cues]
     texts = [cue for _, cue, _ in cues]
     rule_of = F.lit([rule_ord for rule_ord, _, _ in cues]).cast("array<bigint>")
-    found = F.array(matching_groups("text", [[cue] for cue in texts]))
+    found = matching_groups("text", [[cue] for cue in texts])
     matches = (
         staged.select("record_id", record_text().alias("text"))
-        # A generator's output isn't inlined into later filters, which would search again.
-        .withColumn("found", F.explode(found))
+        .withColumn("found", computed_once(found))
         .withColumn("place", F.explode("found"))
         .select(
             "record_id",

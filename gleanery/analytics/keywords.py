@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import latest_projects
-from gleanery.operators.joins import join_members, lookup, merge_lane
+from gleanery.operators.joins import hot_keys, join_members, lookup, merge_lane, salted_lookup
 from gleanery.sources.scratch import materialize
 
 # A dataset with more keywords than this is not paired out unless that can't be avoided.
@@ -17,6 +17,13 @@ LONG_KEYWORD_LIST = 100
 _PAIR = ["keyword_a", "keyword_b"]
 
 
+def keyword_uses(keywords: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each distinct `keyword` of each of the given rows with a `project_id`, joined to that row."""
+    uses = keywords.select("project_id", "keyword").distinct()
+    long_lists = hot_keys(keywords, "project_id")
+    return lookup(uses, projects, "project_id", "inner", ["keyword"], long_lists)
+
+
 def frequent_keywords(keywords: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The keywords that make up about `min_share` of all rows or more, with estimated counts.
 
@@ -45,9 +52,8 @@ def class_keywords(
 
     A keyword's `lift` is its share of the class's projects divided by its share of all projects.
     """
-    uses = keywords.select("project_id", "keyword").distinct()
     counts = (
-        lookup(uses, projects.selectExpr("id AS project_id", "primary_class"), "project_id")
+        keyword_uses(keywords, projects.selectExpr("id AS project_id", "primary_class"))
         .groupBy("primary_class", "keyword")
         .agg(F.count("*").alias("n_projects"))
         .withColumn("n_keyword", F.sum("n_projects").over(Window.partitionBy("keyword")))
@@ -85,8 +91,7 @@ def keyword_pairs(
     afterwards. A dataset with a million keywords then costs no pairs, and counts stay exact.
     """
     datasets = materialize(latest_projects(projects).selectExpr("id AS project_id"))
-    distinct_uses = keywords.select("project_id", "keyword").distinct()
-    uses = materialize(lookup(distinct_uses, datasets, "project_id"))
+    uses = materialize(keyword_uses(keywords, datasets))
     frequent = uses.groupBy("keyword").count().where(F.col("count") >= min_datasets)
 
     long_lists = uses.groupBy("project_id").count().where(F.col("count") > long_list)
@@ -98,7 +103,7 @@ def keyword_pairs(
         .select("project_id", "keyword")
     )
 
-    paired = lookup(uses, frequent, "keyword", "left_semi").join(
+    paired = salted_lookup(uses, frequent, "keyword", "left_semi", ["project_id"]).join(
         held_back, ["project_id", "keyword"], "left_anti"
     )
     counted = materialize(_count_pairs(materialize(paired)))

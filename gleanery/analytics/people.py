@@ -14,7 +14,7 @@ from gleanery.analytics.report import most_frequent_class
 from gleanery.functions.files import QDA_PROJECT
 from gleanery.functions.text import filled_or, is_named
 from gleanery.operators.components import connected_components, with_component
-from gleanery.operators.joins import hot_keys, join_members, lookup
+from gleanery.operators.joins import hot_keys, join_members, lookup, salted_lookup
 from gleanery.sources.scratch import materialize
 
 # A project with more people than this is a crowd, whose members are counted and not paired.
@@ -39,7 +39,8 @@ def author_profiles(roles: DataFrame, projects: DataFrame) -> DataFrame:
         "source",
         "primary_class",
     )
-    works = materialize(lookup(memberships(roles), facts, "project_id"))
+    crowds = hot_keys(roles, "project_id")
+    works = materialize(lookup(memberships(roles), facts, "project_id", "inner", ["name"], crowds))
     totals = works.groupBy("name").agg(
         F.count("*").alias("n_projects"),
         F.count_distinct("url").alias("n_datasets"),
@@ -65,7 +66,7 @@ def coauthor_counts(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFra
     """
     sizes = members.groupBy("project_id").agg(F.count("*").alias("size")).where("size > 1")
     is_crowd = F.col("size") > crowd_size
-    teams = lookup(members, sizes, "project_id")
+    teams = salted_lookup(members, sizes, "project_id", "inner", ["name"])
     teams = materialize(lookup(teams, _circles(teams.where(is_crowd)), "name", "left"))
 
     seats = teams.where(is_crowd).groupBy("project_id", "circle", "anchor").count()
@@ -95,14 +96,14 @@ def coauthor_groups(roles: DataFrame) -> DataFrame:
     people = materialize(members.groupBy("name").agg(F.min("project_id").alias("home")))
     edges = lookup(members, people, "name").selectExpr("home AS a", "project_id AS b")
     components = materialize(connected_components(edges))
-    placed = with_component(people, "home", components)
+    placed = materialize(with_component(people, "home", components))
     groups = (
         placed.groupBy("component")
         .agg(F.min("name").alias("group_name"), F.count("*").alias("group_size"))
         .join(components.groupBy("component").count(), "component", "left")
         .withColumn("group_projects", F.coalesce("count", F.lit(1)))
     )
-    return lookup(placed, groups, "component").select(
+    return salted_lookup(placed, groups, "component", "inner", ["name"]).select(
         "name", "group_name", "group_size", "group_projects"
     )
 

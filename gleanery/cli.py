@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from gleanery import defaults, settings
@@ -22,6 +23,15 @@ from gleanery.streaming.replay import drain
 
 Arguments = argparse.Namespace
 
+# Faults of the arguments or the data, for which a message says more than a stack trace.
+_REFUSALS = (
+    AnalysisException,
+    ConcurrentChange,
+    NotADirectoryError,
+    SchemaMismatch,
+    UnfinishedStore,
+)
+
 _ARGUMENT_HELP = {
     "landing": "folder of JSON-lines files, one reply per line",
     "replies": "Parquet table of stored replies",
@@ -42,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return args.run(SparkSession.getActiveSession() or start_session(), args) or 0
-    except (NotADirectoryError, SchemaMismatch, UnfinishedStore, ConcurrentChange) as refusal:
+    except _REFUSALS as refusal:
         print(f"gleanery: {refusal}", file=sys.stderr)
         return 2
 

@@ -49,8 +49,8 @@ def extension(name: Column | str) -> Column:
 
     Dots that begin the segment don't start an extension, so `.nvp` has none.
     """
-    segment = F.ltrim(F.substring_index(name, "/", -1), F.lit("."))
-    return F.when(segment.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
+    has_extension = F.substring_index(name, "/", -1).rlike(r"[^.]\.")
+    return F.when(has_extension, F.lower(F.substring_index(name, ".", -1))).otherwise("")
 
 
 def file_class(file_extension: Column, kinds: FileKinds = USUAL_KINDS) -> Column:

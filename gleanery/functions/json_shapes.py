@@ -38,9 +38,8 @@ TEXT_OR_INTEGER = Scalar(
 
 
 def shape_problems(column: str, shape: Shape) -> Column:
-    """Where a variant column departs from the shape, as one sentence; null when it fits."""
-    problems = _problems(column, "$", column, shape)
-    return F.expr(f"nullif(trim(TRAILING '; ' FROM {problems}), '')")
+    """Where a variant column departs from the shape, as one sentence; empty when it fits."""
+    return F.expr(f"trim(TRAILING '; ' FROM {_problems(column, '$', column, shape)})")
 
 
 def _problems(root: str, path: str, label: str, shape: Shape) -> str:

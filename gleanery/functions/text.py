@@ -35,7 +35,8 @@ _TAG_OR_UNCLOSED_TAIL = r"<[^>]++>|(<[^>]*+\z)"
 
 def is_filled(text: Column | str) -> Column:
     """True when the text is neither null nor empty; never null itself."""
-    return F.coalesce(text, F.lit("")) != ""
+    column = F.col(text) if isinstance(text, str) else text
+    return column.isNotNull() & (column != "")
 
 
 def filled_or(text: Column | str, default: str | None) -> Column:

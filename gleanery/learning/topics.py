@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.functions.evaluation import computed_once
 from gleanery.functions.text import tokens
 from gleanery.operators.classify import record_text, with_matched_rules
 from gleanery.operators.joins import latest_per
@@ -70,8 +71,7 @@ def _unmatched_datasets(staged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     unmatched = (
         with_matched_rules(staged, record_text(), rules)
-        # A generator keeps the filter from being pushed into, and repeating, the text's making.
-        .withColumn("n_matches", F.explode(F.array(F.size("matched_rules"))))
+        .withColumn("n_matches", computed_once(F.size("matched_rules")))
         .where("n_matches = 0")
         .select(
             F.expr("coalesce(nullif(project_url, ''), string(record_id)) AS dataset"),

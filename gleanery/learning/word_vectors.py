@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import latest_projects
+from gleanery.analytics.keywords import keyword_uses
 from gleanery.functions.text import tokens
 from gleanery.operators.joins import lookup
 from gleanery.sources.scratch import materialize
@@ -101,7 +102,7 @@ def _neighbours(datasets: DataFrame, keywords: DataFrame) -> DataFrame:
         .selectExpr("a", f"explode(slice(words, place + 2, {WINDOW})) AS b")
     )
     titles = datasets.select(F.col("id").alias("project_id"), tokens("title").alias("words"))
-    tagged = lookup(keywords.select("project_id", "keyword").distinct(), titles, "project_id")
+    tagged = keyword_uses(keywords, titles)
     return in_texts.union(tagged.select("keyword", F.explode_outer("words")))
 
 

@@ -85,9 +85,10 @@ def decoded_rows(replies: DataFrame, plan: HarvestPlan) -> DataFrame:
     hits has one row, with `listed_files` if it is a listing.
     """
     searches = plan.terms.withColumn("kind", F.lit(SEARCH))
+    listed = attach_source(conform(replies, "api_responses"), plan.sources)
     placed = (
-        attach_source(triage(conform(replies, "api_responses")), plan.sources)
-        .join(broadcast_if_small(searches), ["source", "query_string", "kind"], "left")
+        listed.join(broadcast_if_small(searches), ["source", "query_string", "kind"], "left")
+        .transform(triage)
         .withColumnRenamed("lookup_key", "requested_key")
         .withColumn("listed_files", F.when(F.col("kind") == LISTING, listed_files()))
     )

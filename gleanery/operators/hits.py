@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.dates import calendar_day, whole_seconds
+from gleanery.functions.evaluation import computed_once
 from gleanery.functions.json_shapes import shape_problems
 from gleanery.functions.json_values import document_array, if_string, value_at
 from gleanery.operators.replies import attach_provenance, by_format, is_ok, triage
@@ -30,11 +31,10 @@ def split_pages(
     reply stays too, as one row without a hit.
     """
     hits = by_format((api, document_array("document", api.hits_path)) for api in formats)
-    # Exploding an expression, not a column, keeps Spark from adding a filter that parses again.
-    page = F.struct(F.when(is_ok() & F.isnotnull("term_ord"), hits).alias("_hits"))
+    is_page = is_ok() & F.isnotnull("term_ord")
     explode = F.posexplode_outer if keep_hitless else F.posexplode
     return (
-        replies.select("*", F.inline(F.array(page)))
+        replies.withColumn("_hits", computed_once(F.when(is_page, hits)))
         .withColumn("hits_on_page", F.size("_hits"))
         .select("*", explode("_hits").alias("hit_pos", "hit"))
         .drop("_hits", "body", "document")
@@ -62,7 +62,7 @@ def with_raw_title(hits: DataFrame, formats: Sequence[ApiFormat]) -> DataFrame:
 def with_reject_reason(hits: DataFrame, formats: Sequence[ApiFormat]) -> DataFrame:
     """Add `reject_reason`, naming every wrongly typed field of a hit; null for a sound one."""
     problems = by_format((api, shape_problems("hit", api.hit_shape)) for api in formats)
-    return hits.withColumn("reject_reason", problems)
+    return hits.withColumn("reject_reason", F.nullif(problems, F.lit("")))
 
 
 def with_record_fields(hits: DataFrame, formats: Sequence[ApiFormat]) -> DataFrame:

@@ -31,7 +31,7 @@ def stacked(*tables: DataFrame) -> DataFrame:
 
 
 def merge_lane() -> Column:
-    """A group for each task's sketch, so that sketches are merged in two steps, not by one task."""
+    """A group for each task's output, to merge in two steps what would all meet in one task."""
     return F.spark_partition_id() % _MERGE_LANES
 
 

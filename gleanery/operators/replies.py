@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.evaluation import computed_once
 from gleanery.functions.json_values import accept_repeated_keys, is_whole_document, parse_document
 from gleanery.functions.text import has_challenge_marker
 from gleanery.settings import HarvestPlan
@@ -63,12 +64,8 @@ def triage(replies: DataFrame) -> DataFrame:
 
 
 def only_ok(triaged: DataFrame) -> DataFrame:
-    """Keep the usable replies.
-
-    A plain filter would be pushed below the parse and repeat it; a generator stays where it is.
-    """
-    keep = F.explode(F.when(is_ok(), F.array(F.lit(True)))).alias("_keep")
-    return triaged.select("*", keep).drop("_keep")
+    """Keep the usable replies, without parsing them a second time."""
+    return triaged.withColumn("outcome", computed_once(F.col("outcome"))).where(is_ok())
 
 
 def attach_source(replies: DataFrame, sources: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def load_lines(lines: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that stores replies by source and day, and unreadable lines beside them.
 
     Spark's file source remembers which files it has read, and its file sink commits each batch at
-    once, so running the load again adds only what has landed since.
+    once, so running the load again adds only what has landed since. Bodies are not shuffled:
+    a landed file covers a short time, so each task writes to few folders anyway.
     """
     writer = parse_lines(lines).writeStream.format("parquet").partitionBy(*_LAYOUT)
     return writer.options(path=f"{folder}/{_LINES}", checkpointLocation=f"{folder}/_progress")

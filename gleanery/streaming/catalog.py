@@ -17,7 +17,7 @@ from gleanery.operators.catalog_rows import (
 from gleanery.operators.decoding import decode_replies
 from gleanery.operators.hits import HIT_KEY
 from gleanery.operators.ids import NO_IDS, last_ids_after, with_ids
-from gleanery.operators.joins import lookup, stacked
+from gleanery.operators.joins import lookup, salted_lookup, stacked
 from gleanery.operators.listings import (
     DATASET_KEY,
     LISTING_COLUMNS,
@@ -100,7 +100,7 @@ def _current_listings(store: Snapshot, records: DataFrame, arrived: DataFrame) -
 def _outdated_projects(project_hits: DataFrame, listings: DataFrame) -> DataFrame:
     """The stored projects whose dataset now lists other files, as records with a `stored_id`."""
     changed = listings.where("NOT (files <=> files_before)").select(*DATASET_KEY, "files")
-    outdated = lookup(project_hits, changed, DATASET_KEY)
+    outdated = salted_lookup(project_hits, changed, DATASET_KEY, "inner", ["project_id"])
     return outdated.withColumnsRenamed({"project_id": "stored_id", "is_fallback": "was_fallback"})
 
 

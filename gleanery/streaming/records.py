@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gleanery.functions.text import is_filled
 from gleanery.operators.classify import classify_industry, with_label
+from gleanery.operators.joins import merge_lane
 from gleanery.settings import ClassScheme
 from gleanery.streaming.sink import upsert_into
 
@@ -25,7 +26,7 @@ def track_datasets(records: DataFrame, folder: str) -> DataStreamWriter:
     registry = (
         records.where(is_filled("project_url"))
         .select("project_url", *sighting, "query_string", "title", "license")
-        .dropDuplicates(["record_id"])
+        .transform(_first_deliveries)
         .groupBy("project_url")
         .agg(
             F.min(F.struct(*sighting, "query_string")).alias("first"),
@@ -54,7 +55,7 @@ def track_class_counts(records: DataFrame, scheme: ClassScheme, folder: str) ->
         with_label(coded, "primary_code", "primary_class", scheme.divisions)
         .withColumnRenamed("type", "project_type")
         .select("record_id", *key, "is_fallback", "fetched_at")
-        .dropDuplicates(["record_id"])
+        .transform(_first_deliveries)
         .groupBy(*key)
         .agg(
             F.count("*").alias("n_projects"),
@@ -63,3 +64,13 @@ def track_class_counts(records: DataFrame, scheme: ClassScheme, folder: str) ->
         )
     )
     return upsert_into(counts, folder, CLASS_COUNTS, key)
+
+
+def _first_deliveries(records: DataFrame) -> DataFrame:
+    """Each record once, however often and however much later it is delivered again.
+
+    A stream drops duplicates only after its shuffle. Doing so per lane first keeps a flood of
+    copies of one record from all going to one task.
+    """
+    in_lanes = records.withColumn("lane", merge_lane()).dropDuplicates(["record_id", "lane"])
+    return in_lanes.drop("lane").dropDuplicates(["record_id"])

@@ -39,6 +39,7 @@ def test_a_harvest_scans_and_parses_the_replies_once(spark, sample_dir, plan_of)
     replies = read_table(spark, sample_dir, "api_responses")
     plan = plan_of(decoded_rows(replies, read_plan(spark, sample_dir)))
     assert plan.count("parseJson") == plan.count("api_responses.parquet") == 1
+    assert plan.index("parseJson") < plan.index("Join"), "other sources' bodies are parsed too"
     assert not re.search(r"\bExchange", plan)
 
 
