@@ -25,17 +25,16 @@ def file_type_profile(files: DataFrame, projects: DataFrame) -> DataFrame:
     owners = with_source(projects).select(
         F.col("id").alias("project_id"), filled_or("project_url", None).alias("url"), "source"
     )
-    return (
-        lookup(per_project.count(), owners, "project_id")
-        .groupBy("file_class", "file_type")
-        .agg(
-            F.sum("count").alias("n_files"),
-            F.count("*").alias("n_projects"),
-            F.count_distinct("url").alias("n_datasets"),
-            F.count_distinct("source").alias("n_sources"),
-            F.min_by("project_id", F.struct(-F.col("count"), "project_id")).alias("top_project_id"),
-            F.max("count").alias("top_project_files"),
-        )
+    held = lookup(per_project.count(), owners, "project_id")
+    # One number ranks by count and then by id; a struct would force a sort-based aggregation.
+    rank = F.expr(f"CAST(count AS DECIMAL(16)) * {1 << 64} - project_id")
+    return held.groupBy("file_class", "file_type").agg(
+        F.sum("count").alias("n_files"),
+        F.count("*").alias("n_projects"),
+        F.count_distinct("url").alias("n_datasets"),
+        F.count_distinct("source").alias("n_sources"),
+        F.max_by("project_id", rank).alias("top_project_id"),
+        F.max("count").alias("top_project_files"),
     )
 
 

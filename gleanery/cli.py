@@ -19,6 +19,8 @@ from gleanery.session import start_session
 from gleanery.sources import landing
 from gleanery.sources.formats import FORMATS
 from gleanery.sources.store import ConcurrentChange, UnfinishedStore, open_store
+from gleanery.sources.tables import read_stream
+from gleanery.streaming.jobs import STREAMING_JOBS
 from gleanery.streaming.replay import drain
 
 Arguments = argparse.Namespace
@@ -36,6 +38,7 @@ _ARGUMENT_HELP = {
     "landing": "folder of JSON-lines files, one reply per line",
     "replies": "Parquet table of stored replies",
     "records": "Parquet table of staged records",
+    "inbox": "folder in which Parquet files of replies or staged records arrive",
     "catalog": "folder of a stored catalog",
     "output": "folder to write to; created if missing",
 }
@@ -127,6 +130,23 @@ def _report(spark: SparkSession, args: Arguments) -> None:
         print(f"{section}: {report.paths(section)[0]}")
 
 
+def _write_settings(spark: SparkSession, args: Arguments) -> None:
+    """Write the built-in sources, terms, rules and taxonomy as tables, to be edited or queried."""
+    plan, scheme = defaults.default_plan(spark), defaults.default_scheme(spark)
+    settings.write_settings(plan, scheme, args.output)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    job = STREAMING_JOBS[args.job]
+    arriving = read_stream(spark, args.inbox, job.table)
+    writer = job.writer(arriving, *_settings(spark, args), args.output)
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -178,9 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, "catalog", steered=True)
     add("export", _export, "catalog", "output")
     add("report", _report, "catalog", "output")
+    add("settings", _write_settings, "output")
+    stream = add("stream", _stream, "inbox", "output", steered=True)
+    stream.add_argument("--job", choices=STREAMING_JOBS, default="catalog", help="default: catalog")
+    stream.add_argument("--every", help="such as '5 minutes'; default: take what is there and stop")
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("tables", help="folder that holds the input tables as <name>.parquet")
+    query.add_argument("tables", help="a stored catalog, or a folder of <name>.parquet tables")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show it")
     commands.add_parser("list", help="List the named queries.")
     return parser

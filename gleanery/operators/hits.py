@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,12 +71,12 @@ def with_record_fields(hits: DataFrame, formats: Sequence[ApiFormat]) -> DataFra
 
     All formats are mapped in one pass, so their union costs one scan of the replies.
     """
-    return hits.withColumns(_record_columns(tuple(formats)))
+    return hits.withColumns(_record_columns(hits.sparkSession.sparkContext, tuple(formats)))
 
 
-@cache
-def _record_columns(formats: tuple[ApiFormat, ...]) -> dict[str, Column]:
-    """Built once: these take thousands of calls into the JVM, and a stream needs them per batch."""
+@lru_cache(maxsize=8)
+def _record_columns(_context: SparkContext, formats: tuple[ApiFormat, ...]) -> dict[str, Column]:
+    """Built once per application: it takes thousands of JVM calls, and streams ask every batch."""
     mapped = [(api, api.to_record(F.col("hit"))) for api in formats]
     return {
         name: by_format((api, getattr(fields, name)) for api, fields in mapped)

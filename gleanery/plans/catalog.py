@@ -36,9 +36,12 @@ def read_catalog(snapshot: Snapshot) -> Catalog:
 
 
 def copy_catalog(spark: SparkSession, tables_folder: str, folder: str) -> Snapshot:
-    """Start a stored catalog from five plain Parquet tables, which are shared and never changed."""
+    """Start a stored catalog from another or from five Parquet tables, by sharing their files."""
+    original = open_store(spark, tables_folder)
     tables = {
-        table: linked_table(spark, [table_path(tables_folder, table)], schema)
+        table: original.linked(table)
+        if table in original.tables
+        else linked_table(spark, table_path(tables_folder, table), schema)
         for table, schema in CATALOG_TABLES.items()
     }
     return open_store(spark, folder).emptied().commit(replace=tables)

@@ -15,7 +15,7 @@ from gleanery.plans.harvest import harvest_tables
 from gleanery.settings import ClassScheme, HarvestPlan
 from gleanery.sizing import collect_settings
 from gleanery.sources.scratch import scratch_scope
-from gleanery.sources.store import Snapshot, linked_table, open_store
+from gleanery.sources.store import Snapshot, open_store
 from gleanery.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -98,10 +98,7 @@ def _publish(build: Snapshot, folder: str) -> Snapshot:
     catalog = open_store(build.spark, folder)
     if catalog.notes.get(_FINISHED_IN_RUN) == build.notes[_FINISHED_IN_RUN]:
         return catalog
-    tables = {
-        name: linked_table(build.spark, build.paths(name), table.struct())
-        for name, table in build.tables.items()
-    }
+    tables = {name: build.linked(name) for name in build.tables}
     totals = build.read("harvest_totals")
     summed = totals.groupBy("level", "source", "query_string").sum().toDF(*totals.columns)
     return catalog.emptied().commit(replace=tables | {"harvest_totals": summed}, notes=build.notes)

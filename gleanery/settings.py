@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.files import USUAL_KINDS, FileKinds
+from gleanery.schemas import SETTINGS_TABLES, conform
 from gleanery.sizing import collect_settings
 from gleanery.sources.formats import FORMATS, ApiFormat
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import literal_table, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -78,3 +79,13 @@ def read_rules(spark: SparkSession, folder: str) -> tuple[Rule, ...]:
 def read_scheme(spark: SparkSession, folder: str) -> ClassScheme:
     """The scheme in a folder's `class_rules` and `industry_divisions` tables."""
     return ClassScheme(read_rules(spark, folder), read_table(spark, folder, "industry_divisions"))
+
+
+def write_settings(plan: HarvestPlan, scheme: ClassScheme, folder: str) -> None:
+    """Write the four settings tables into a folder that doesn't hold them yet."""
+    rules = literal_table(
+        plan.sources.sparkSession, map(astuple, scheme.rules), SETTINGS_TABLES["class_rules"]
+    )
+    tables = (plan.sources, plan.terms, rules, scheme.divisions)
+    for name, rows in zip(SETTINGS_TABLES, tables, strict=True):
+        conform(rows, name).hint("rebalance").write.parquet(table_path(folder, name))

@@ -82,9 +82,9 @@ def open_store(spark: SparkSession, folder: str) -> Snapshot:
     return Snapshot(spark, root, manifest["version"], tables, manifest["notes"])
 
 
-def linked_table(spark: SparkSession, paths: Sequence[str], schema: StructType) -> StoredTable:
+def linked_table(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
     """Existing Parquet files as a table. A store never changes files, so this is a free copy."""
-    return StoredTable(schema.jsonValue(), [Folder(spark, path).path for path in paths])
+    return StoredTable(schema.jsonValue(), [Folder(spark, path).path])
 
 
 @dataclass(frozen=True)
@@ -125,6 +125,10 @@ class Snapshot:
         """A table's current rows, or no rows in the shape of `like` before its first commit."""
         return self.read(name) if name in self.tables else like.limit(0)
 
+    def linked(self, name: str) -> StoredTable:
+        """One of the tables, in a form that another store can commit without copying it."""
+        return StoredTable(self.tables[name].schema, self.paths(name), self.tables[name].key)
+
     def new_folder(self, name: str) -> str:
         """An unused place, relative to the store, for the next rows of a table."""
         return f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gleanery import schemas
+from gleanery.sources.store import open_store
 
 # A stream that finds a backlog works it off in batches of about this size.
 BATCH_BYTES = 64 << 30
@@ -21,7 +22,9 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a table with its declared schema, without opening any file up front."""
+    """Read a table with its declared schema. The folder may also be that of a stored catalog."""
+    if table in schemas.CATALOG_TABLES and table in (store := open_store(spark, folder)).tables:
+        return store.read(table)
     return spark.read.schema(schemas.TABLES[table]).parquet(table_path(folder, table))
 
 

@@ -3,7 +3,8 @@
 import json
 
 from gleanery.cli import main
-from tests.builders import page
+from gleanery.sources.store import open_store
+from tests.builders import page, record, write_tables
 
 
 def test_landed_files_become_a_valid_catalog_and_a_sheet(spark, tmp_path, capsys):
@@ -23,6 +24,29 @@ def test_landed_files_become_a_valid_catalog_and_a_sheet(spark, tmp_path, capsys
     ]
 
 
+def test_a_stored_catalog_can_be_kept_up_and_queried(spark, tmp_path, capsys):
+    catalog = str(tmp_path / "catalog")
+    write_tables(tmp_path, {"staged_records": [record(1, title="School")]})
+    records = str(tmp_path / "staged_records.parquet")
+
+    assert main(["settings", catalog]) == 0
+    assert main(["write", records, catalog, "--settings", catalog]) == 0
+    assert main(["validate", catalog]) == 1
+    assert "projects: 1 x no_files" in capsys.readouterr().out
+    assert main(["query", "taxonomy_rollup", catalog, "--output", str(tmp_path / "result")]) == 0
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert result.where("division = '85'").first().n_primary == 1
+    assert main(["query", "compact_catalog", catalog]) == 0
+    assert "n_hits" in capsys.readouterr().out
+    assert main(["settings", catalog]) == 2
+
+
+def test_a_streaming_job_takes_what_has_arrived_and_stops(spark, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", {"staged_records": [record(1), record(1), record(2)]})
+    assert main(["stream", inbox, str(tmp_path / "live"), "--job", "classes"]) == 0
+    assert open_store(spark, tmp_path / "live").read("class_counts").first().n_projects == 2
+
+
 def test_queries_can_be_listed_and_run(spark, sample_dir, capsys):
     assert main(["list"]) == 0
     assert "catalog_summary" in capsys.readouterr().out
