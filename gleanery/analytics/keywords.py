@@ -115,7 +115,8 @@ def keyword_pairs(
     )
     for side in "ab":
         pairs = lookup(pairs, frequent.toDF(f"keyword_{side}", f"n_{side}"), f"keyword_{side}")
-    lift = F.expr("n_both / n_a / n_b") * datasets.agg(F.count("*")).scalar()
+    n_datasets = datasets.agg(F.count("*")).scalar()
+    lift = F.expr("double(n_both)") * n_datasets / F.expr("double(n_a) * n_b")
     return pairs.select(*_PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
