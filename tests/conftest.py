@@ -11,7 +11,7 @@ from tests.awkward import awkward_tables
 from tests.builders import AS_IF_LARGE, session_settings, write_tables
 
 # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
-QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
