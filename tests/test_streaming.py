@@ -58,6 +58,18 @@ def test_the_registry_ignores_repeats_and_older_records(feed):
     assert stored.version == 3
 
 
+def test_a_backlog_is_worked_off_in_several_batches_of_one_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gleanery.sources.store.MAX_FOLDERS", 2)
+    for number, status in enumerate([200, 429, None, 200]):
+        arrived = [reply(number, "{}", status=status)]
+        write_tables(tmp_path / "inbox" / str(number), {"api_responses": arrived})
+    backlog = read_stream(spark, f"{tmp_path}/inbox/*", "api_responses", batch_bytes=1)
+    drain(monitors.track_source_health(backlog, f"{tmp_path}/output"))
+    stored = open_store(spark, tmp_path / "output")
+    assert stored.version == 4
+    assert rows_of(stored.read(monitors.SOURCE_HEALTH)) == [("zenodo", at(0), 4, 2, 1, 1, 0, 0, 0)]
+
+
 def test_class_counts_are_current_after_each_batch(feed, scheme):
     stream = feed("staged_records", partial(records.track_class_counts, scheme=scheme))
     columns = ("n_projects", "n_fallback", "last_fetched_at")
