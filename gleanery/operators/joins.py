@@ -61,20 +61,22 @@ def lookup(
     Any other oversized partition is left for adaptive execution to split. That happens only when
     both sides come straight out of a shuffle that nothing else relies on, which a plain join misses
     as soon as `table` is an aggregate by the same key or the result is grouped by it. Joining on
-    the salted hash as well gives the join shuffles of its own.
+    the salted route as well gives the join shuffles of its own.
     """
     keys = _names(on)
-    key_hash = row_route = table_route = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*keys)
+    # One bit of the hash keeps the route from being folded away, and costs the shuffle nothing.
+    key_bit = row_route = table_route = key_hash.bitwiseAND(1)
     if spread_by:
         is_hot = key_hash.isin(list(hot))
         crowded = reduce(or_, map(F.isnull, keys), is_hot)
         salts = _salt_count(rows)
         salt = F.when(crowded, F.pmod(F.xxhash64(*spread_by), salts)).otherwise(0)
-        row_route = key_hash.bitwiseXOR(salt)
+        row_route = key_bit.bitwiseXOR(salt)
         if hot:
             every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
             table = table.withColumn("_route", F.explode(every_salt))
-            table_route = key_hash.bitwiseXOR(F.col("_route"))
+            table_route = key_bit.bitwiseXOR(F.col("_route"))
     return (
         rows.withColumn("_route", row_route)
         .join(table.withColumn("_route", table_route), [*keys, "_route"], how)
