@@ -8,25 +8,30 @@ Todor, "In-database connected component analysis", ICDE 2020.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import hot_keys, lookup
 from gleanery.sources.scratch import materialize
 
 _PASSES_PER_HASH = 4
 
+Store = Callable[[DataFrame], DataFrame]
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """`vertex` and `component` for the vertices that the edges `a`, `b` link to another vertex.
 
-    A component is named after one of its vertices, the same one on every run.
+    A component is named after one of its vertices, the same one on every run. `store` cuts the
+    lineage between passes.
     """
-    remaining = materialize(_simplified(edges))
+    remaining = store(_simplified(edges))
     relabelings = []
     while not remaining.isEmpty():
         relabelings.append(_choose_labels(remaining, pass_no=len(relabelings)))
-        remaining = materialize(_simplified(_between_labels(remaining, relabelings[-1])))
+        remaining = store(_simplified(_between_labels(remaining, relabelings[-1])))
 
     components = remaining.selectExpr("a AS vertex", "b AS component").limit(0)
     for labels in reversed(relabelings):
@@ -37,10 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def with_component(rows: DataFrame, vertex: str, components: DataFrame) -> DataFrame:
-    """Add the `component` of the vertex in a column; an unlinked vertex is its own component."""
+def with_component(
+    rows: DataFrame, vertex: str, components: DataFrame, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the `component` of the vertex in a column; an unlinked vertex is its own component.
+
+    For a stored table in which a vertex may have many rows, name columns to salt those by.
+    """
     named = components.withColumnRenamed("vertex", vertex)
-    return lookup(rows, named, vertex, "left").withColumn(
+    hot = hot_keys(rows, vertex) if spread_by else ()
+    return lookup(rows, named, vertex, "left", spread_by, hot).withColumn(
         "component", F.coalesce("component", vertex)
     )
 
