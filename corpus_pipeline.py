@@ -6,13 +6,15 @@ on all that the stage before it kept. All but the last return the columns that t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm import bpe
 from gleanery.llm.boilerplate import remove_boilerplate
 from gleanery.llm.decontamination import decontaminate
-from gleanery.llm.execution import stored_result
+from gleanery.llm.execution import store, stored_result
 from gleanery.llm.jaccard import drop_near_duplicates
 from gleanery.llm.language import fit_languages, identify_languages
 from gleanery.llm.queries import BYTE_RANKS, read_corpus_table
@@ -91,7 +93,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored_result(lambda rows, stage=stage: stage(spark, rows, sf_dir))(docs)
+        docs = stored_result(partial(stage, spark), keep=store)(docs, sf_dir)
     return docs
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import store, stored_result
+from gleanery.llm.execution import store, store_thin, stored_result
 from gleanery.llm.rows import ROW_KEY, let, row_key, with_facts
 from gleanery.operators.joins import salted_lookup
 
@@ -54,7 +54,7 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = 12
         raise ValueError("a line must be on at least two sites to be widespread")
     doubt = max(1.0, min_sites * DOUBT_IN_STANDARD_ERRORS * 1.04 / 2 ** (sketch_bits / 2))
     sightings = sightings.where("site IS NOT NULL").select("line", "site")
-    estimates = store(
+    estimates = store_thin(
         sightings.groupBy("line")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("n_sites"))
         .where(F.col("n_sites") >= min_sites - doubt)

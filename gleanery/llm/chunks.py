@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import map_batches, shuffle_partitions, store, tuples_of
+from gleanery.llm.execution import map_batches, shuffle_partitions, store, store_thin, tuples_of
 from gleanery.llm.rows import unused_name
 from gleanery.operators.joins import stacked
 
@@ -93,7 +93,7 @@ def aligned_chunks(texts: DataFrame, chunking: Chunking, scan: Scan, keep_text:
             "scan", scan(F.struct("start", "text"), chunking)
         )
         scanned = store(scanned if keep_text else scanned.drop("text"))
-        seams = store(_seams(scanned))
+        seams = store_thin(_seams(scanned))
         finished.append(scanned.join(seams.where("aligned").drop("aligned"), ["text_no", "start"]))
         unaligned = seams.where("NOT aligned")
         if unaligned.isEmpty():

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import store, stored_result
+from gleanery.llm.execution import store, store_thin, stored_result
 from gleanery.llm.rows import ROW_KEY, let, row_key, with_facts
 from gleanery.operators.joins import salted_lookup
 
@@ -119,8 +119,8 @@ def _findings(
             *ROW_KEY, "owner", "repository", F.inline(matches)
         )
     )
-    holders = store(ownership(matches.where("long_enough")))
-    spans = store(_located(matches).where("long_enough"))
+    holders = store_thin(ownership(matches.where("long_enough")))
+    spans = store_thin(_located(matches).where("long_enough"))
 
     verdict = (
         F.when(F.col("n_owners") >= example_owners, "example")

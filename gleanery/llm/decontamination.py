@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import store, stored_result
+from gleanery.llm.execution import store, store_thin, stored_result
 from gleanery.llm.phrase_index import find_phrases, postings_of, terms_of
 from gleanery.llm.rows import ROW_KEY, let, merged_spans, or_no_spans, rows_except, total_length, with_facts
 from gleanery.operators.joins import salted_lookup
@@ -45,7 +45,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows that `mark_contamination` finds clean, unchanged."""
     hits = _hits(docs, benchmark, window_words, slop)
-    return rows_except(docs, store(hits.where("spans IS NOT NULL").select(ROW_KEY)))
+    return rows_except(docs, store_thin(hits.where("spans IS NOT NULL").select(ROW_KEY)))
 
 
 @stored_result
@@ -54,9 +54,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int) -
     if window_words < 1:
         raise ValueError("a window needs a word at least")
     postings = store(postings_of(docs))
-    windows = store(_windows(benchmark, window_words))
+    windows = store_thin(_windows(benchmark, window_words))
     matches = find_phrases(postings, windows.select("phrase_id", "terms").distinct(), slop)
-    lengths = store(postings.groupBy(ROW_KEY).agg((F.max("position") + 1).alias("n_words")))
+    lengths = store_thin(postings.groupBy(ROW_KEY).agg((F.max("position") + 1).alias("n_words")))
     # A proximity match may reach beyond the ends of its document.
     covered = matches.join(lengths, ROW_KEY).select(
         *ROW_KEY,

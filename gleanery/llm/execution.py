@@ -23,6 +23,7 @@ BATCH_BYTES = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_RESULT_BATCH = 1024
+_PARTITIONS_PER_THIN_FILE = 32
 
 T = TypeVar("T")
 
@@ -88,14 +89,22 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def store_thin(rows: DataFrame) -> DataFrame:
+    """`store` for a table far smaller than the corpus, of which each task would write a tiny file."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return store(rows.repartition(max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_THIN_FILE)))
+
+
+def stored_result(
+    build: Callable[..., DataFrame], keep: Callable[[DataFrame], DataFrame] = store_thin
+) -> Callable[..., DataFrame]:
     """Store what a function of a table returns, then remove the tables it stored on the way."""
 
     @wraps(build)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         outside = copy_context()
         with scratch_scope(rows.sparkSession):
-            return outside.run(store, build(rows, *args, **kwargs))
+            return outside.run(keep, build(rows, *args, **kwargs))
 
     return run
 

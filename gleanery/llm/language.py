@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import batch_function, map_batches, share, store
+from gleanery.llm.execution import batch_function, map_batches, share, store_thin
 from gleanery.llm.letters import N_GRAM_BITS, N_SCRIPTS, Alphabet, Words
 from gleanery.llm.rows import with_results
 from gleanery.sources.scratch import scratch_scope
@@ -52,7 +52,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
     count = partial(_count_features, share(spark, _alphabet()))
     with scratch_scope(spark):
-        totals = store(
+        totals = store_thin(
             map_batches(rows, count, "lang string, feature int, n long")
             .groupBy("lang", "feature")
             .agg(F.sum("n").alias("n"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import map_batches, shuffle_partitions, store, tuples_of
+from gleanery.llm.execution import map_batches, shuffle_partitions, store_thin, tuples_of
 from gleanery.operators.components import connected_components, with_component
 from gleanery.operators.joins import lookup, salted_lookup, stacked
 
@@ -45,7 +45,7 @@ def assign_tiles(members: DataFrame, cell: Sequence[str], capacity: int) -> Data
     def slices_without(side: int) -> Column:
         return F.ceil(F.sum(F.when(F.col("side") != side, F.col("weight"))) / capacity)
 
-    grids = store(
+    grids = store_thin(
         members.groupBy(*cell)
         .agg(
             slices_without(RIGHT).alias("n_rows"),
@@ -92,7 +92,7 @@ def links_in_tiles(placed: DataFrame, cell: Sequence[str], compare: Compare) ->
         .sortWithinPartitions(*tile, "vertex")
     )
     columns = f"vertex {vertex_type}, root {vertex_type}, n_links long"
-    return store(map_batches(by_tile, partial(_compare_tiles, len(tile), compare), columns))
+    return store_thin(map_batches(by_tile, partial(_compare_tiles, len(tile), compare), columns))
 
 
 def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -108,10 +108,10 @@ def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
         .agg((F.sum("n_links") - 1).alias("n_links"), F.min("doc_id").alias("least_id"))
         .where("n_links > 0")
     )
-    components = connected_components(links.selectExpr("vertex AS a", "root AS b"))
-    linked = store(with_component(vertices, "vertex", components))
+    components = connected_components(links.selectExpr("vertex AS a", "root AS b"), store_thin)
+    linked = store_thin(with_component(vertices, "vertex", components))
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = store(lookup(linked.drop("least_id"), names, "component"))
+    named = store_thin(lookup(linked.drop("least_id"), names, "component"))
     return salted_lookup(rows, named, "vertex", "left", ["doc_id"]).withColumns(
         {
             "component_id": F.coalesce("component_id", "doc_id"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import store, stored_result
+from gleanery.llm.execution import store, store_thin, stored_result
 from gleanery.llm.rows import ROW_KEY, ascii_lower, row_key
 from gleanery.operators.joins import lookup, salted_lookup
 from gleanery.sizing import is_small
@@ -46,24 +46,25 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     """
     if slop < 0:
         raise ValueError("the slop must not be negative")
-    slots = store(_rarest_first(postings, phrases))
+    slots = store_thin(_rarest_first(postings, phrases))
     candidates = store(
         salted_lookup(postings, slots.where("rank = 1"), "term", "inner", [*ROW_KEY, "position"])
         .withColumn("start", F.col("position") - F.col("offset"))
         .select(*_CANDIDATE, F.lit(0).alias("displacement"))
     )
-    candidates = store(_intersect(postings, candidates, slots, slop, first_rank=2, last_rank=2))
-    return _intersect(postings, candidates, slots, slop, first_rank=3).distinct()
+    candidates = store_thin(_intersect(postings, candidates, slots, slop, first_rank=2, last_rank=2))
+    nearby = _narrowed(postings, store_thin(candidates.select(ROW_KEY).distinct()))
+    return _intersect(nearby, candidates, slots, slop, first_rank=3).distinct()
 
 
 def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """A row per term of each phrase that could occur, with its `offset` and its `rank` by rarity."""
-    slots = store(
+    slots = store_thin(
         phrases.select(
             "phrase_id", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("offset", "term")
         )
     )
-    frequencies = _narrowed(postings, slots, ["term"]).groupBy("term").count()
+    frequencies = _narrowed(postings, slots.select("term")).groupBy("term").count()
     phrase = Window.partitionBy("phrase_id")
     return (
         lookup(slots, frequencies, "term")
@@ -90,7 +91,7 @@ def _intersect(
         .withColumn("shift", F.explode(F.lit(list(range(-slop, slop + 1)))))
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
-    lists = _narrowed(_narrowed(postings, candidates, ROW_KEY), slots, ["term"])
+    lists = _narrowed(postings, slots.select("term"))
     confirmed = (
         probes.join(lists, [*ROW_KEY, "position", "term"], "left_semi")
         .groupBy(*_CANDIDATE, "offset")
@@ -103,7 +104,8 @@ def _intersect(
     return confirmed.unionByName(candidates.where(F.col("n_terms") < first_rank))
 
 
-def _narrowed(postings: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop postings that cannot match as they are read, if the wanted keys are few enough."""
-    wanted = store(wanted.select(keys).distinct())
-    return postings.join(F.broadcast(wanted), keys, "left_semi") if is_small(wanted) else postings
+def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop postings that cannot match as they are read, if the wanted values are few enough."""
+    if not is_small(wanted):
+        return postings
+    return postings.join(F.broadcast(wanted), wanted.columns, "left_semi")

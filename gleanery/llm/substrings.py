@@ -34,7 +34,7 @@ from gleanery.llm.execution import (
     batch_function,
     map_batches,
     shuffle_partitions,
-    store,
+    store_thin,
     stored_result,
     tuples_of,
 )
@@ -150,7 +150,7 @@ def _repeated_spans(docs: DataFrame, window_words: int, bucket_bytes: int) -> Da
 
 def _overloaded_buckets(texts: DataFrame, layout: _Layout) -> dict[int, int]:
     loads = map_batches(texts, partial(_weigh, layout), "bucket int, load long")
-    loads = store(loads.groupBy("bucket").agg(F.sum("load").alias("load")))
+    loads = store_thin(loads.groupBy("bucket").agg(F.sum("load").alias("load")))
     mean = loads.select(F.avg("load")).first()[0] or 0
     bitmap = (
         loads.where(F.col("load") > OVERLOAD * mean)

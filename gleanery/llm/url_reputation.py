@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import store, stored_result
+from gleanery.llm.execution import store_thin, stored_result
 from gleanery.llm.rows import ascii_lower, unpacked
 from gleanery.operators.joins import salted_lookup
 
@@ -98,7 +98,7 @@ def host_reputation(
     for depth in range(len(_LEVELS), 0, -1):
         keys = list(_LEVELS[:depth])
         totals = (F.sum(weight * F.col(name)).alias(name) for name in ("n", "bad"))
-        evidence = store(evidence.groupBy(keys).agg(*totals))
+        evidence = store_thin(evidence.groupBy(keys).agg(*totals))
         strength = _prior_strength(evidence, keys[:-1])
         levels.append((keys, evidence, strength))
         # Pages of one child are alike, so even a huge child tells only so much about its parent.
@@ -115,7 +115,7 @@ def _host_facts(
     pages: DataFrame, outcomes: DataFrame, rules: DataFrame, suffixes: Sequence[str]
 ) -> DataFrame:
     """Each distinct host's reputation, and the `rules` for it or a domain above it."""
-    hosts = store(pages.distinct())
+    hosts = store_thin(pages.distinct())
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(_MAX_LABELS)))
     endings = hosts.select("host", F.explode(depths).alias("depth")).select(
         "host", F.expr("substring_index(host, '.', -depth)").alias("ending")
