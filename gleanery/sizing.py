@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 8 << 20
+# By the size of its files; as a hash table in memory, a narrow table takes ten times as much.
+MAX_BROADCAST_BYTES = 4 << 20
 MAX_SETTINGS_ROWS = 10_000
 
 # Below one full scan split, Spark may hand a whole table to a single task.
