@@ -1,49 +1,52 @@
 """Predict a property of a dataset from its title and description.
 
-The model is naive Bayes over the words that are significantly tied to some label. Choosing the
-words and fitting take one aggregation each, and the model's size is bounded whatever the data's.
+The model is naive Bayes over all words that are significantly tied to some label. It is a pair of
+tables, fitted by aggregation and applied by a join, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import latest_projects
 from gleanery.functions.files import QDA_PROJECT
 from gleanery.functions.text import tokens
-from gleanery.sizing import collect_settings
-from gleanery.sources.scratch import materialize
-from gleanery.sources.tables import literal_table
+from gleanery.operators.joins import lookup, salted_lookup
+from gleanery.sizing import broadcast_if_small
+from gleanery.sources.scratch import materialize, scratch_scope
+from gleanery.sources.store import Snapshot, open_store
 
 # Datasets whose id is a multiple of this are only ever scored, so their scores are honest.
 HOLD_OUT_EVERY = 5
-MAX_WORDS = 10_000
 # The G-test statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
+SMOOTHING = 0.5
 
 
 def learn_primary_class(projects: DataFrame, model_folder: str) -> DataFrame:
-    """Save a model of the primary class; return its prediction for each held-out dataset."""
-    scored = _fit_and_score(projects, F.col("primary_class"), "multinomial", model_folder)
+    """Save a model of the primary class; return its prediction for each held-out dataset.
+
+    With no dataset to learn from, the prediction is '' at confidence 0.
+    """
+    scored = _fit_and_score(projects, F.col("primary_class"), model_folder, absence_counts=False)
     return scored.selectExpr(
         "id",
         "label AS stored_class",
-        "predicted AS predicted_class",
-        "chances[predicted] AS confidence",
+        "coalesce(predicted, '') AS predicted_class",
+        "coalesce(chances[predicted], 0) AS confidence",
     )
 
 
 def predict_analysis_projects(projects: DataFrame, model_folder: str) -> DataFrame:
-    """Save a model of which datasets hold analysis files; return each held-out dataset's score."""
+    """Save a model of which datasets hold analysis files; return each held-out dataset's score.
+
+    With no such dataset to learn from, every score is 0.
+    """
     is_qda = (F.col("type") == QDA_PROJECT).cast("string")
-    # Few words tell here, so their absence has to count as well, as it does in Bernoulli's model.
-    return _fit_and_score(projects, is_qda, "bernoulli", model_folder).selectExpr(
-        "id", "boolean(label) AS is_qda", "coalesce(try_element_at(chances, 'true'), 0) AS score"
+    # Few words tell here, so their absence has to count as well.
+    return _fit_and_score(projects, is_qda, model_folder, absence_counts=True).selectExpr(
+        "id", "boolean(label) AS is_qda", "coalesce(chances['true'], 0) AS score"
     )
 
 
@@ -53,66 +56,102 @@ def with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.array_distinct(tokens(text)))
 
 
-def fit_classifier(examples: DataFrame, model_type: str) -> PipelineModel:
-    """Fit a model to rows of `words` and a text `label`."""
-    label_sizes = sorted(collect_settings(examples.groupBy("label").count(), "labels"))
-    if not label_sizes:
-        raise ValueError("there are no datasets to learn from")
-    labels = [label for label, _ in label_sizes]
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        _telling_words(examples, label_sizes), inputCol="words", outputCol="features"
-    )
-    indexed = examples.withColumn("index", F.array_position(F.lit(labels), F.col("label")) - 1)
-    bayes = NaiveBayes(labelCol="index", modelType=model_type, smoothing=0.5)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([vectorizer, bayes.fit(vectorizer.transform(indexed)), namer])
+def fit_classifier(examples: DataFrame, model_folder: str, absence_counts: bool) -> Snapshot:
+    """Fit a model to rows of `words` and a text `label`, and store it.
+
+    It is Bernoulli's if `absence_counts`, else multinomial. Either way a label's log-likelihood is
+    its `bias`, its `per_word` for each telling word of the text, and the `boost` of each of those
+    that it was seen with.
+    """
+    spark = examples.sparkSession
+    with scratch_scope(spark):
+        sizes = materialize(examples.groupBy("label").agg(F.count("*").alias("size")))
+        counts = materialize(_telling_words(examples, sizes))
+        n_words = counts.select("word").distinct().count()
+        count, size, never = F.col("count"), F.col("size"), F.lit(0)
+
+        def log_absent(times: Column) -> Column:
+            chance = (size - times + SMOOTHING) / (size + 2 * SMOOTHING)
+            return F.log(chance) if absence_counts else F.lit(0.0)
+
+        more_absent = log_absent(count) - log_absent(never)
+        boost = (F.log1p(count / SMOOTHING) - more_absent).alias("boost")
+        words = counts.groupBy("word").agg(F.collect_list(F.struct("label", boost)).alias("boosts"))
+
+        seen = counts.groupBy("label").agg(F.sum(count).alias("uses"), F.sum(more_absent).alias("less"))
+        multinomial_draws = F.zeroifnull("uses") + SMOOTHING * max(n_words, 1)
+        draws = size + 2 * SMOOTHING if absence_counts else multinomial_draws
+        labels = sizes.join(seen, "label", "left").select(
+            "label",
+            (F.log(size) + n_words * log_absent(never) + F.zeroifnull("less")).alias("bias"),
+            (F.log(SMOOTHING / draws) - log_absent(never)).alias("per_word"),
+        )
+        store = open_store(spark, model_folder).emptied()
+        return store.commit(replace={"labels": labels, "words": words})
 
 
 def apply_classifier(rows: DataFrame, model_folder: str) -> DataFrame:
-    """Load a saved model, and add the `predicted` label and a map of each label's `chances`."""
-    model = PipelineModel.load(model_folder)
-    labels = F.lit(model.stages[-1].getLabels())
-    chances = F.map_from_arrays(labels, vector_to_array("probability"))
-    return model.transform(rows).select(*rows.columns, "predicted", chances.alias("chances"))
+    """Load a stored model, and add the `predicted` label and a map of each label's `chances`.
+
+    The rows are a stored table with `words` and a unique `id`.
+    """
+    model = open_store(rows.sparkSession, model_folder)
+    uses = rows.select("id", F.explode("words").alias("word"))
+    evidence = (
+        salted_lookup(uses, model.read("words"), "word", "inner", ["id"])
+        .select("id", F.posexplode("boosts"))
+        .groupBy("id", "col.label")
+        .agg(F.sum("col.boost").alias("boost"), F.expr("count_if(pos = 0) AS n"))
+        .groupBy("id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("label", "boost"))).alias("boosts"),
+            F.sum("n").alias("n_telling"),
+        )
+    )
+    labels = model.read("labels").agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    score = "one.bias + zeroifnull(n_telling) * one.per_word + zeroifnull(boosts[one.label])"
+    return (
+        lookup(rows, evidence, "id", "left")
+        .withColumn("labels", labels)
+        .withColumn("scores", F.expr(f"transform(labels, one -> {score})"))
+        .withColumn("best", F.array_max("scores"))
+        .withColumn("odds", F.expr("transform(scores, score -> exp(score - best))"))
+        .selectExpr(
+            *rows.columns,
+            "get(labels.label, int(array_position(scores, best)) - 1) AS predicted",
+            "map_from_arrays(labels.label, aggregate("
+            "odds, 0D, (sum, one) -> sum + one, sum -> transform(odds, one -> one / sum))) AS chances",
+        )
+    )
 
 
 def _fit_and_score(
-    projects: DataFrame, label: Column, model_type: str, model_folder: str
+    projects: DataFrame, label: Column, model_folder: str, absence_counts: bool
 ) -> DataFrame:
     labelled = with_words(projects).withColumn("label", label)
     latest = latest_projects(labelled, "words", "label")
     datasets = materialize(latest.select("id", "words", "label"))
-    if datasets.isEmpty():
-        return datasets.selectExpr("*", "label AS predicted", "map(label, 1D) AS chances")
     is_held_out = F.col("id") % HOLD_OUT_EVERY == 0
-    fit_classifier(datasets.where(~is_held_out), model_type).save(model_folder)
+    fit_classifier(datasets.where(~is_held_out), model_folder, absence_counts)
     return apply_classifier(datasets.where(is_held_out), model_folder)
 
 
-def _telling_words(examples: DataFrame, label_sizes: list[tuple[str, int]]) -> list[str]:
-    """The words whose datasets have some label far more or less often than all datasets do."""
-    total = sum(size for _, size in label_sizes)
-    shares = literal_table(
-        examples.sparkSession,
-        [(label, size / total) for label, size in label_sizes],
-        "label string, share double",
-    )
+def _telling_words(examples: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The `count` per label of the words that some label has far more or less often than the rest."""
 
     def surprise(observed: str, expected: str) -> str:
         return f"if({observed} > 0, ({observed}) * ln(({observed}) / ({expected})), 0)"
 
     evidence = f"{surprise('count', 'n * share')} + {surprise('n - count', 'n * (1 - share)')}"
-    best = (
+    word = Window.partitionBy("word")
+    return (
         examples.select("label", F.explode("words").alias("word"))
         .groupBy("word", "label")
         .count()
-        .withColumn("n", F.sum("count").over(Window.partitionBy("word")))
-        .where("n > 1")
-        .join(F.broadcast(shares), "label")
-        .groupBy("word")
-        .agg(F.expr(f"2 * max({evidence}) AS evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
+        .join(broadcast_if_small(sizes), "label")
+        .withColumn("share", F.col("size") / sizes.agg(F.sum("size")).scalar())
+        .withColumn("n", F.sum("count").over(word))
+        .withColumn("evidence", 2 * F.max(F.expr(evidence)).over(word))
+        .where((F.col("n") > 1) & (F.col("evidence") >= MIN_EVIDENCE))
+        .select("word", "label", "count", "size")
     )
-    # Without telling words, one that never occurs leaves the model with the labels' shares.
-    return [row.word for row in best.take(MAX_WORDS)] or [""]

@@ -1,12 +1,16 @@
-"""Find the themes of the records that no rule matches, as leads for new rules."""
+"""Find the themes of the records that no rule matches, as leads for new rules.
+
+Texts become unit vectors of hashed words, weighted by rarity, and are clustered by spherical k-means.
+It starts from many more themes than are wanted and merges the closest, so that no theme hangs on a
+lucky start. Every pass reads every text, and all sums are of integers, so the result doesn't depend
+on how the rows are split among tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,43 +19,38 @@ from gleanery.functions.text import tokens
 from gleanery.operators.classify import record_text, with_matched_rules
 from gleanery.operators.joins import latest_per
 from gleanery.settings import Rule
-from gleanery.sizing import spread_if_small
 from gleanery.sources.scratch import materialize
+from gleanery.sources.tables import literal_table
 
-MAX_WORDS = 20_000
-MIN_TEXTS_PER_WORD = 3
-LDA_ITERATIONS = 20
-# Each iteration learns from this many texts or this share of them, whichever is more.
-MIN_BATCH_TEXTS = 5_000
-MIN_BATCH_SHARE = 0.1
+# Words share this many features, which bounds a theme's centre whatever the vocabulary.
+FEATURES = 1 << 15
+SEEDS_PER_THEME = 8
+# Themes whose centres have at least this cosine are one theme.
+SAME_THEME = 0.6
+PASSES_BEFORE_MERGING = 2
+PASSES_AFTER_MERGING = 4
 
-# In a small collection a word may be in this many texts, whatever share that is, and still count.
-_NEVER_TOO_COMMON = 10
+_TEXT_LENGTH = 1 << 12
+_CENTRE_LENGTH = 1 << 30
 
 
 def discover_topics(
-    staged: DataFrame,
-    rules: Sequence[Rule],
-    n_topics: int = 12,
-    n_words: int = 10,
-    max_word_share: float = 0.04,
-    seed: int = 0,
+    staged: DataFrame, rules: Sequence[Rule], n_topics: int = 12, n_words: int = 10, seed: int = 0
 ) -> DataFrame:
     """The themes among unmatched datasets, largest first, with typical words and a sample title.
 
-    Latent Dirichlet allocation is fitted by online variational Bayes, over a bounded vocabulary
-    without the words in more than `max_word_share` of the texts; that needs no stop list for any
-    language. Every dataset then goes to its likeliest theme, and those that have none of the
-    model's words form a theme of their own.
+    There are `n_topics` at most, and one more for datasets that share no telling word with any
+    other. Common words weigh little, which needs no stop list for any language.
     """
     texts = materialize(_unmatched_datasets(staged, rules))
     n_texts = texts.count()
-    vocabulary = _vocabulary(texts, max(_NEVER_TOO_COMMON, max_word_share * n_texts))
-    themed = materialize(_with_theme(texts, vocabulary, _topic_model(n_topics, n_texts, seed)))
+    vectors = materialize(_unit_vectors(texts, n_texts))
+    nearest = _nearest_theme(vectors, _fit_centres(vectors, n_topics, seed))
+    themed = materialize(texts.join(nearest, "record_id", "left").fillna({"theme": -1, "fit": 0}))
 
     themes = themed.groupBy("theme").agg(
         F.count("*").alias("n_datasets"),
-        F.max_by("title", F.struct("weight", "title")).alias("sample_title"),
+        F.max_by("title", F.struct("fit", "title")).alias("sample_title"),
     )
     # There is one row per theme from here on.
     by_size = Window.orderBy(F.desc("n_datasets"), "theme")
@@ -65,7 +64,7 @@ def discover_topics(
 
 
 def _unmatched_datasets(staged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """`title` and distinct `words` of each address's latest unmatched record.
+    """`record_id`, `title` and distinct `words` of each address's latest unmatched record.
 
     Counting hits instead would make a theme of every dataset that is found often.
     """
@@ -81,45 +80,101 @@ def _unmatched_datasets(staged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.array_distinct(tokens(record_text())).alias("words"),
         )
     )
-    return latest_per(unmatched, ["dataset"], ["fetched_at", "record_id"]).select("title", "words")
-
-
-def _vocabulary(texts: DataFrame, max_texts: float) -> list[str]:
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = counts.where(F.col("count").between(MIN_TEXTS_PER_WORD, max_texts))
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(MAX_WORDS)]
-
-
-def _topic_model(n_topics: int, n_texts: int, seed: int) -> LDA:
-    return LDA(
-        k=n_topics,
-        seed=seed,
-        maxIter=LDA_ITERATIONS,
-        subsamplingRate=max(MIN_BATCH_SHARE, MIN_BATCH_TEXTS / max(n_texts, MIN_BATCH_TEXTS)),
-        # Batches this large are hardly noisy, so each may all but replace the estimate so far.
-        learningOffset=1.0,
-        learningDecay=0.01,
-        # Short texts need well smoothed themes, or rare words fix them at their random start.
-        topicConcentration=0.5,
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
+    latest = latest_per(unmatched, ["dataset"], ["fetched_at", "record_id"])
+    return latest.select("record_id", "title", "words")
+
+
+def _unit_vectors(texts: DataFrame, n_texts: int) -> DataFrame:
+    """Each text's `terms`: its features with their weights, scaled to one length.
+
+    A feature weighs nothing if all texts have it, or only one, since neither can tell a theme.
+    """
+    features = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), FEATURES)))
+    uses = texts.select("record_id", F.explode(features).alias("feature"))
+    rarity = F.expr(f"bigint({_TEXT_LENGTH} * ln({n_texts} / count) * (1 - 1 / count)) AS weight")
+    weights = uses.groupBy("feature").count().select("feature", rarity).where("weight > 0")
+
+    def scaled(term):
+        return term.withField("weight", F.ceil(term["weight"] * F.col("scale")))
+
+    return (
+        uses.join(F.broadcast(weights), "feature")
+        .groupBy("record_id")
+        .agg(
+            F.collect_list(F.struct("feature", "weight")).alias("terms"),
+            F.expr(f"{_TEXT_LENGTH} / sqrt(sum(weight * weight)) AS scale"),
+        )
+        .select("record_id", F.transform("terms", scaled).alias("terms"))
     )
 
 
-def _with_theme(texts: DataFrame, vocabulary: list[str], lda: LDA) -> DataFrame:
-    """Add each text's likeliest `theme`, from 1 or 0 for none, and that theme's `weight` in it."""
-    if not vocabulary:
-        return texts.withColumns({"theme": F.lit(0), "weight": F.lit(0.0)})
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", outputCol="features")
-    features = vectorizer.transform(spread_if_small(texts))
+def _fit_centres(vectors: DataFrame, n_topics: int, seed: int) -> np.ndarray:
+    """A row per theme with the sum of its texts' vectors."""
+    drawn = vectors.select("record_id").orderBy(F.xxhash64(F.lit(seed), "record_id"))
+    seeds = [(*row, theme) for theme, row in enumerate(drawn.take(SEEDS_PER_THEME * n_topics))]
+    centres = _sums(vectors, literal_table(vectors.sparkSession, seeds, "record_id long, theme int"))
+    centres = _merged(_refined(vectors, centres, PASSES_BEFORE_MERGING), n_topics)
+    return _refined(vectors, centres, PASSES_AFTER_MERGING)
+
+
+def _refined(vectors: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
+    for _ in range(passes):
+        before, centres = centres, _sums(vectors, _nearest_theme(vectors, centres))
+        if np.array_equal(before, centres):
+            break
+    return centres
+
+
+def _nearest_theme(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each text's closest `theme` from 1, and its `fit`; texts that touch none are theme 0."""
+    units = np.ceil(centres / np.linalg.norm(centres, axis=1, keepdims=True) * _CENTRE_LENGTH)
+    used = np.flatnonzero(units.any(axis=0))
+    model = literal_table(
+        vectors.sparkSession,
+        zip(used.tolist(), units.T[used].astype(np.int32)),
+        "feature int, centres array<int>",
+    )
+    fits = "".join(f", sum(weight * centres[{theme}])" for theme in range(len(centres)))
     return (
-        lda.fit(features)
-        .transform(features)
-        .select(*texts.columns, vector_to_array("topicDistribution").alias("weights"))
-        .withColumn("weight", F.array_max("weights"))
-        .withColumn("theme", F.expr("if(weight > 0, array_position(weights, weight), 0)"))
-        .drop("weights")
+        vectors.select("record_id", F.inline("terms"))
+        .join(F.broadcast(model), "feature", "left")
+        .groupBy("record_id")
+        .agg(F.expr(f"array(0 * count(*){fits}) AS fits"))
+        .withColumn("fit", F.array_max("fits"))
+        .selectExpr("record_id", "int(array_position(fits, fit)) - 1 AS theme", "fit")
+    )
+
+
+def _sums(vectors: DataFrame, members: DataFrame) -> np.ndarray:
+    totals = (
+        vectors.join(members, "record_id")
+        .select("theme", F.inline("terms"))
+        .groupBy("theme", "feature")
+        .sum("weight")
     )
+    themes, features, weights = (column.to_numpy() for column in totals.toArrow().columns)
+    occupied, rows = np.unique(themes, return_inverse=True)
+    centres = np.zeros((len(occupied), FEATURES))
+    centres[rows, features] = weights
+    return centres
+
+
+def _merged(centres: np.ndarray, n_topics: int) -> np.ndarray:
+    """Join the themes whose texts lose the least fit by it, until few are left and none are alike."""
+    products, groups = centres @ centres.T, np.eye(len(centres))
+    while len(groups) > 1:
+        dots = groups @ products @ groups.T
+        a, b = np.triu_indices(len(groups), k=1)
+        lengths = np.sqrt(dots.diagonal())
+        loss = lengths[a] + lengths[b] - np.sqrt(dots[a, a] + dots[b, b] + 2 * dots[a, b])
+        if len(groups) <= n_topics:
+            loss[dots[a, b] < SAME_THEME * lengths[a] * lengths[b]] = np.inf
+        pair = loss.argmin()
+        if np.isinf(loss[pair]):
+            break
+        groups[a[pair]] += groups[b[pair]]
+        groups = np.delete(groups, b[pair], axis=0)
+    return groups @ centres
 
 
 def _typical_words(themed: DataFrame, n_words: int) -> DataFrame:

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from gleanery.defaults import default_plan, default_scheme
+from gleanery.queries.registry import all_queries
+from gleanery.schemas import TABLES
 from gleanery.session import start_session
 from tests.awkward import awkward_tables
-from tests.builders import AS_IF_LARGE, session_settings, write_tables
+from tests.builders import AS_IF_LARGE, in_order, session_settings, write_tables
 
 # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
 QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -40,8 +42,22 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """A named query's rows over the given tables, the others empty; sorted unless it is `ordered`."""
+
+    def run(query: str, ordered: bool = False, **tables: list[dict]) -> list[tuple]:
+        folder = write_tables(tmp_path / query, dict.fromkeys(TABLES, ()) | tables)
+        rows = all_queries()[query](spark, folder).collect()
+        return [tuple(row) for row in rows] if ordered else in_order(rows)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -11,9 +11,9 @@ from gleanery.learning import classifiers
 from gleanery.learning.topics import discover_topics
 from gleanery.learning.word_vectors import suggest_search_terms
 from gleanery.queries import models
-from gleanery.settings import Rule
+from gleanery.settings import read_rules
 from gleanery.sources.tables import literal_table, read_table
-from tests.builders import children, project, record, rows_of, table
+from tests.builders import AS_IF_LARGE, children, project, record, rows_of, session_settings, table
 
 
 def test_learned_classes_beat_the_commonest_and_ignore_held_out_labels(spark, sample_dir, tmp_path):
@@ -48,22 +48,51 @@ def test_empty_texts_and_a_single_label_still_give_scores(spark, tmp_path):
     assert rows_of(scored) == [(5, True, 0.0)]
 
 
-def test_planted_themes_are_found_among_unmatched_datasets(spark):
+def test_datasets_that_are_all_held_out_still_get_a_row(spark, tmp_path):
+    projects = table(spark, "projects", [project(5, type="QDA_PROJECT", primary_class="a")])
+    scored = classifiers.predict_analysis_projects(projects, str(tmp_path / "types"))
+    assert rows_of(scored) == [(5, True, 0.0)]
+    predicted = classifiers.learn_primary_class(projects, str(tmp_path / "classes"))
+    assert rows_of(predicted) == [(5, "a", "", 0.0)]
+
+
+@pytest.mark.parametrize("absence_counts", [False, True])
+def test_every_telling_word_is_used_however_many_there_are(spark, tmp_path, absence_counts):
+    vocabulary = spark.range(12_000).selectExpr("id", "string(id % 2) AS label", "array(string(id)) AS words")
+    examples = spark.range(20).selectExpr(
+        "string(id % 2) AS label", "cast(sequence(id % 2, 11999, 2) AS array<string>) AS words"
+    )
+    classifiers.fit_classifier(examples, tmp_path, absence_counts)
+    scored = classifiers.apply_classifier(vocabulary, tmp_path)
+    assert scored.where("predicted = label AND chances[label] > 0.9").count() == 12_000
+
+
+def planted_themes(n_themes: int, n_texts: int) -> tuple[list[set[str]], list[dict]]:
+    """Texts that mix the words of one theme with words that all themes use."""
     rng = Random(5)
-    themes = [[f"{stem}{number}" for number in range(15)] for stem in ("sea", "loom", "bee")]
-    records = [
-        record(number, title="The", description=" ".join(rng.sample(themes[number % 3], 6)))
-        for number in range(150)
-    ]
-    records += records[:40] + [record(999, title="Ruled out", description="sea1 sea2")]
-    found = discover_topics(
-        table(spark, "staged_records", records),
-        [Rule(1, "72", ("ruled",))],
-        n_topics=3,
-        max_word_share=0.5,
-    ).collect()
-    assert [(row.topic_no, row.n_datasets) for row in found] == [(1, 50), (2, 50), (3, 50)]
-    assert all(sum(set(row.typical_words) < set(theme) for row in found) == 1 for theme in themes)
+    themes = [[f"theme{theme}word{number}" for number in range(30)] for theme in range(n_themes)]
+    common = [f"common{number}" for number in range(20)]
+    texts = [rng.sample(themes[n % n_themes], 8) + rng.sample(common, 6) for n in range(n_texts)]
+    records = [record(n, title="The", description=" ".join(words)) for n, words in enumerate(texts)]
+    return [set(theme) for theme in themes], records
+
+
+@pytest.mark.parametrize("n_themes, n_texts", [(3, 150), (12, 2400)])
+def test_planted_themes_are_found_at_the_defaults(answer, n_themes, n_texts):
+    themes, records = planted_themes(n_themes, n_texts)
+    records += records[:40] + [record(-1, title="Ruled out", description="theme0word1 theme0word2")]
+    rules = [{"rule_ord": 1, "division": "72", "cues": ["ruled"]}]
+    found = answer("discover_topics", staged_records=records, class_rules=rules)
+    assert [row[:2] for row in found] == [(n + 1, n_texts // n_themes) for n in range(n_themes)]
+    assert all(sum(set(row[3]) < theme for row in found) == 1 for theme in themes)
+
+
+def test_themes_do_not_depend_on_the_layout_of_the_rows(spark, sample_dir):
+    staged, rules = read_table(spark, sample_dir, "staged_records"), read_rules(spark, sample_dir)
+    as_stored = rows_of(discover_topics(staged, rules))
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_of(discover_topics(staged.repartition(7), rules)) == as_stored
+    assert len(as_stored) > 3
 
 
 def test_words_and_keywords_used_like_a_planned_term_are_suggested(spark):
