@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The output folders that this application has filled, with the names of what it put there.
+_own_output: dict[str, list[str]] = {}
+
 
 class Folder:
     """A folder on whatever file system its path names: HDFS, an object store or a local disk."""
@@ -60,7 +65,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a name of its own. Only such folders are ever removed by the library."""
+    """A new folder with a name of its own, which lasts no longer than the application."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
@@ -71,3 +76,30 @@ class TemporaryFolder(Folder):
         """Remove the folder now rather than when the application ends."""
         self._fs.delete(self._location, True)
         self._fs.cancelDeleteOnExit(self._location)
+
+
+@contextmanager
+def own_output(spark: SparkSession, new_path: str) -> Iterator[str]:
+    """Remember what the block writes to a folder that doesn't exist yet, even if it fails."""
+    folder = Folder(spark, new_path)
+    if folder._fs.exists(folder._location):
+        raise FileExistsError(f"{folder.path} is already taken")
+    try:
+        yield folder.path
+    finally:
+        _own_output[folder.path] = folder.names()
+
+
+def disown_output(path: str) -> None:
+    """Give up the right to remove a folder, because others now rely on it."""
+    _own_output.pop(path, None)
+
+
+def remove_own_output(spark: SparkSession, path: str) -> bool:
+    """Remove what this application wrote to a folder, and tell whether the folder is gone with it."""
+    if path not in _own_output:
+        return False
+    folder = Folder(spark, path)
+    for name in _own_output.pop(path):
+        folder._fs.delete(folder._entry(name), True)
+    return not folder.names() and folder._fs.delete(folder._location, False)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gleanery.operators.ordering import RANGE, Ordering
-from gleanery.sources.filesystem import Folder
-from gleanery.sources.store import StoredTable, open_store
+from gleanery.sources.filesystem import Folder, own_output
+from gleanery.sources.store import Snapshot, StoredTable, open_store
 
 SHEET = "sheet"
+# Where a sheet lies while it is being written, and again once a newer one has taken its place.
+SHEET_VERSIONS = "sheet_versions"
 # Spreadsheet programs stop at 2**20 lines, and a file with quoted line breaks can't be split.
 MAX_ROWS_PER_FILE = 1_000_000
 
+_WRITTEN_AT = "written_at"
+
 # RFC 4180 quoting, spelled out: left to its defaults, the parser rewrites line ends inside cells,
 # trims spaces, and takes a NUL beside a quote for an escape.
 _DIALECT = {
@@ -31,28 +36,48 @@ def write_sheet(
     """Publish rows without nulls, sorted by all columns, in place of the folder's earlier sheet.
 
     The column `row_id` isn't written. It breaks ties, so equal rows can go to different tasks.
-    Returns the folder of the CSV files. Each has a header, and their names sort in row order.
+    Returns the folder of the CSV files, which is always `folder/sheet`. Each has a header, and their
+    names sort in row order. The earlier sheet is set aside whole, once the new one is complete.
     """
     spark = rows.sparkSession
-    store = open_store(spark, Folder(spark, folder).create().path)
-    place = store.new_folder(SHEET)
+    root = Folder(spark, folder).create()
+    store = open_store(spark, root.path)
+    if SHEET in root.names() and SHEET not in store.tables:
+        raise FileExistsError(f"{root.path}/{SHEET} exists but is not an earlier export")
+    place = store.new_folder(SHEET_VERSIONS)
     ordered = rows.orderBy(*rows.drop(row_id).columns, row_id).drop(row_id)
-    writer = ordered.write.options(maxRecordsPerFile=rows_per_file, **_DIALECT)
-    writer.csv(f"{store.folder}/{place}", quoteAll=True)
-    published = store.commit(replace={SHEET: StoredTable(ordered.schema.jsonValue(), [place])})
+    with own_output(spark, f"{root.path}/{place}") as path:
+        ordered.write.options(maxRecordsPerFile=rows_per_file, **_DIALECT).csv(path, quoteAll=True)
+
+    current = StoredTable(ordered.schema.jsonValue(), [SHEET])
+    published = store.commit(replace={SHEET: current}, notes={_WRITTEN_AT: place})
+    if SHEET in root.names():
+        root.rename(SHEET, _resting_place(store))
+    root.rename(place, SHEET)
     return published.paths(SHEET)[0]
 
 
 def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's current sheet, with `line_no`: each row's place in it, headers not counted."""
     store = open_store(spark, folder)
-    paths = store.paths(SHEET)
+    (path,) = store.paths(SHEET)
     schema = store.tables[SHEET].struct()
     # One task reads each file from its start, so the files serve as ranges.
-    rows = (
-        spark.read.options(**_DIALECT)
-        .csv(paths, schema, multiLine=True, mode="FAILFAST")
-        .withColumns({RANGE: F.col("_metadata.file_name"), "_row": F.monotonically_increasing_id()})
-    )
+    place = {RANGE: F.col("_metadata.file_name"), "_row": F.monotonically_increasing_id()}
+    rows = read_csv(spark, path, schema).withColumns(place)
     counted = Ordering(by=["_row"]).with_totals_before(rows, {"_before": F.lit(1)})
     return counted.select((F.col("_before") + 1).alias("line_no"), *schema.names).fillna("")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of all CSV files in or under a folder that were written as sheets."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **_DIALECT)
+    return reader.csv(path, schema, multiLine=True, mode="FAILFAST")
+
+
+def _resting_place(store: Snapshot) -> str:
+    """Where the current sheet was written, unless a stop in mid-swap has left that place taken."""
+    place = store.notes.get(_WRITTEN_AT)
+    if place and not Folder(store.spark, f"{store.folder}/{place}").names():
+        return place
+    return store.new_folder(SHEET_VERSIONS)

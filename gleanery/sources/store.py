@@ -7,17 +7,19 @@ published last, names the folders that make up each table:
     store/_manifests/0000000002.json
     store/projects/0000000001-6f1c.../part-....parquet
 
-Readers follow the highest manifest and never see anything else. No file is changed or removed, so
-readers of an older snapshot are undisturbed; `Snapshot.unused_folders` lists what may be retired.
+Readers follow the highest manifest and never see anything else. A commit changes and removes no file,
+so readers of an older snapshot are undisturbed; `Snapshot.unused_folders` lists what may be retired.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from dataclasses import replace as changed
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,14 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gleanery.operators.joins import salted_lookup
 from gleanery.schemas import SchemaMismatch
-from gleanery.sources.filesystem import Folder
+from gleanery.sources.filesystem import Folder, disown_output, own_output
 
-# A table that has been added to this often, as by an endless stream, is rewritten as one folder.
+# A table with more folders than this, as from an endless stream, has its recent ones merged.
 MAX_FOLDERS = 256
 
 _MANIFESTS = "_manifests"
 _VERSION = "_version"
+_PART = "part"
+_WRITTEN_FOLDER = re.compile(r"(\d{10})-[0-9a-f]{32}")
 
 
 class UnfinishedStore(LookupError):
@@ -48,12 +53,15 @@ class StoredTable:
     """Where a table's rows lie.
 
     `folders` are relative to the store, or full URIs for files that belong to someone else. With a
-    `key`, the rows of a later folder take the place of all earlier rows with the same key.
+    `key`, the rows of a later folder take the place of all earlier rows with the same key. With a
+    `layout`, an SQL expression with a few integer values, each folder has a part for each value. Rows
+    with the same key must fall into the same part.
     """
 
     schema: dict
     folders: Sequence[str]
     key: Sequence[str] = ()
+    layout: str | None = None
 
     def struct(self) -> StructType:
         """The schema that the rows were stored under."""
@@ -64,7 +72,9 @@ class StoredTable:
         stored, offered = self.struct().simpleString(), more.struct().simpleString()
         if offered != stored:
             raise SchemaMismatch(f"rows of {offered} can't be added to a table of {stored}")
-        return StoredTable(self.schema, [*self.folders, *more.folders], more.key or self.key)
+        folders = [*self.folders, *more.folders]
+        layout = self.layout if self.layout == more.layout else None
+        return StoredTable(self.schema, folders, more.key or self.key, layout)
 
 
 Tables = Mapping[str, DataFrame | StoredTable]
@@ -106,17 +116,25 @@ class Snapshot:
             for folder in self.tables[name].folders
         ]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows, with the schema they were stored under."""
-        paths = self.paths(name)
-        schema, key = self.tables[name].struct(), self.tables[name].key
-        if not key or len(paths) == 1:
-            return self.spark.read.schema(schema).parquet(*paths)
-        reader = self.spark.read.schema(StructType([*schema, StructField(_VERSION, LongType())]))
-        newest = reader.parquet(*paths[1:]).groupBy(*key).agg(F.max(_VERSION).alias("_newest"))
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's current rows, with the schema they were stored under.
+
+        With `near`, only those parts of the table's layout are read that these rows fall into.
+        """
+        paths, table = self.paths(name), self.tables[name]
+        later = paths[1:]
+        if near is not None and table.layout:
+            parts = {part for (part,) in near.selectExpr(table.layout).distinct().collect()}
+            later = self._part_paths(later, parts)
+            paths = self._part_paths(paths[:1], parts) + later
+        schema = table.struct()
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if not (table.key and later):
+            return reader.schema(schema).parquet(*paths)
+        reader = reader.schema(StructType([*schema, StructField(_VERSION, LongType())]))
+        newest = reader.parquet(*later).groupBy(*table.key).agg(F.max(_VERSION).alias("_newest"))
         return (
-            reader.parquet(*paths)
-            .join(newest, list(key), "left")
+            salted_lookup(reader.parquet(*paths), newest, table.key, "left", schema.names[:1])
             .where(F.isnull("_newest") | (F.col(_VERSION) == F.col("_newest")))
             .select(*schema.names)
         )
@@ -127,14 +145,19 @@ class Snapshot:
 
     def linked(self, name: str) -> StoredTable:
         """One of the tables, in a form that another store can commit without copying it."""
-        return StoredTable(self.tables[name].schema, self.paths(name), self.tables[name].key)
+        for path in self.paths(name):
+            disown_output(path)
+        return changed(self.tables[name], folders=self.paths(name))
 
     def new_folder(self, name: str) -> str:
         """An unused place, relative to the store, for the next rows of a table."""
         return f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
 
     def write(
-        self, tables: Tables, keys: Mapping[str, Sequence[str]] | None = None
+        self,
+        tables: Tables,
+        keys: Mapping[str, Sequence[str]] | None = None,
+        layouts: Mapping[str, str | None] | None = None,
     ) -> dict[str, StoredTable]:
         """Write tables side by side. Nobody sees them until they are passed to `commit`."""
         Folder(self.spark, self.folder).create()
@@ -143,10 +166,15 @@ class Snapshot:
             rows, key = tables[name], tuple((keys or {}).get(name, ()))
             if isinstance(rows, StoredTable):
                 return rows
-            folder = self.new_folder(name)
-            stamped = rows.withColumn(_VERSION, F.lit(self.version + 1).cast("long"))
-            (stamped if key else rows).write.parquet(f"{self.folder}/{folder}")
-            return StoredTable(rows.schema.jsonValue(), [folder], key)
+            layout = (layouts or {}).get(name)
+            table = StoredTable(rows.schema.jsonValue(), [self.new_folder(name)], key, layout)
+            if key:
+                rows = rows.withColumn(_VERSION, F.lit(self.version + 1).cast("long"))
+            if layout:
+                rows = rows.withColumn(_PART, F.expr(layout)).hint("rebalance", _PART)
+            with own_output(self.spark, f"{self.folder}/{table.folders[0]}") as path:
+                rows.write.parquet(path, partitionBy=_PART if layout else None)
+            return table
 
         with ThreadPoolExecutor(max(len(tables), 1)) as pool:
             inherit = inheritable_thread_target(self.spark)
@@ -159,6 +187,7 @@ class Snapshot:
         replace: Tables | None = None,
         append: Tables | None = None,
         keys: Mapping[str, Sequence[str]] | None = None,
+        layouts: Mapping[str, str] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Snapshot:
         """Replace some tables and add rows to others in one step; the rest stay as they are.
@@ -167,7 +196,7 @@ class Snapshot:
         given rows, whatever the size of the table.
         """
         replace, append = replace or {}, append or {}
-        tables = {**self.tables, **self.write({**replace, **append}, keys)}
+        tables = {**self.tables, **self.write({**replace, **append}, keys, layouts)}
         for name in append.keys() & self.tables.keys():
             tables[name] = self._tidied(name, self.tables[name].followed_by(tables[name]))
         return self._publish(tables, {**self.notes, **(notes or {})})
@@ -181,23 +210,45 @@ class Snapshot:
         """This snapshot without tables and notes: a commit to it replaces all the store holds."""
         return Snapshot(self.spark, self.folder, self.version)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of this snapshot's tables that it doesn't read: superseded or half-written.
+    def unused_folders(self, idle: bool = False) -> list[str]:
+        """The written folders that this snapshot doesn't read: replaced, dropped or half-written.
 
-        Folders that a running job may still commit are left out.
+        Those that a running job may still commit are left out, unless the store is said to be `idle`.
         """
-        used = {folder for table in self.tables.values() for folder in table.folders}
-        return [
+        used = {path for name in self.tables for path in self.paths(name)}
+        last_version = self.version + 1 if idle else self.version
+        written = [
             f"{self.folder}/{name}/{entry}"
-            for name in sorted(self.tables)
+            for name in Folder(self.spark, self.folder).names()
             for entry in Folder(self.spark, f"{self.folder}/{name}").names()
-            if f"{name}/{entry}" not in used and entry < f"{self.version + 1:010d}"
+            if 0 < _version_of(entry) <= last_version
+        ]
+        return [path for path in written if path not in used]
+
+    def _part_paths(self, folders: Sequence[str], parts: Collection[int]) -> list[str]:
+        wanted = {f"{_PART}={part}" for part in parts}
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in Folder(self.spark, folder).names()
+            if name in wanted
         ]
 
     def _tidied(self, name: str, table: StoredTable) -> StoredTable:
+        """Merge from the oldest folder on that holds no more commits than all later ones together.
+
+        So a row is rewritten a logarithmic number of times. The first folder, which may be a whole
+        catalog, always stays.
+        """
         if len(table.folders) <= MAX_FOLDERS:
             return table
-        return self.write({name: self.preview({name: table}).read(name)}, {name: table.key})[name]
+        versions = [_version_of(folder) for folder in table.folders]
+        places = range(1, len(versions) - 1)
+        small = (n for n in places if versions[n] - versions[n - 1] <= versions[-1] - versions[n])
+        first = next(small, places[-1])
+        recent = self.preview({name: changed(table, folders=table.folders[first:])}).read(name)
+        merged = self.write({name: recent}, {name: table.key}, {name: table.layout})[name]
+        return changed(table, folders=[*table.folders[:first], *merged.folders])
 
     def _publish(self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]) -> Snapshot:
         version = self.version + 1
@@ -209,3 +260,9 @@ class Snapshot:
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.folder} already has a version {version}") from taken
         return Snapshot(self.spark, self.folder, version, tables, notes)
+
+
+def _version_of(folder: str) -> int:
+    """The version that a folder was written for; 0 if no store wrote it."""
+    named = _WRITTEN_FOLDER.fullmatch(folder.rpartition("/")[2])
+    return int(named[1]) if named else 0
