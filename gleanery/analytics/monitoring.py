@@ -53,7 +53,8 @@ def refetch_queue(replies: DataFrame, plan: HarvestPlan) -> DataFrame:
     of one pass over the replies and meet in one aggregation.
     """
     with_listings = tuple(api for api in plan.formats if api.listed_files) or plan.formats
-    events = decoded_rows(replies, replace(plan, formats=with_listings)).selectExpr(
+    listed_only = replace(plan, formats=with_listings, is_whole=False)
+    events = decoded_rows(replies, listed_only).selectExpr(
         "source",
         f"""stack(2,
             coalesce(hit_pos, 0) = 0,

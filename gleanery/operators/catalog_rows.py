@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.dates import whole_seconds
 from gleanery.functions.files import USUAL_KINDS, FileKinds, extension, file_class, file_names
 from gleanery.functions.text import UNKNOWN_PERSON, filled_or, keyword_list, project_folder
-from gleanery.operators.classify import classify
+from gleanery.operators.classify import classify, classify_matched, record_text, with_matched_rules
 from gleanery.schemas import CATALOG_TABLES, Catalog, enforce
 from gleanery.settings import ClassScheme
 from gleanery.sources.formats.api_format import UNKNOWN
@@ -35,13 +35,24 @@ def with_author_roles(records: DataFrame) -> DataFrame:
     )
 
 
-def project_rows(records: DataFrame, scheme: ClassScheme) -> DataFrame:
-    """One project per record. It is classified on its whole text, which is cut only afterwards."""
-    return classify(records, scheme).withColumns(
+def condensed(records: DataFrame, scheme: ClassScheme) -> DataFrame:
+    """Match the cues on each record's whole text, then cut it to what the catalog keeps.
+
+    This comes before any shuffle, so that none of them has to carry a long description.
+    """
+    return with_matched_rules(records, record_text(), scheme.rules).withColumns(
         {
-            "class": F.col("primary_class"),
             "title": F.substring("title", 1, TITLE_LENGTH),
             "description": F.substring(F.coalesce("description", F.lit("")), 1, DESCRIPTION_LENGTH),
+        }
+    )
+
+
+def project_rows(records: DataFrame, scheme: ClassScheme) -> DataFrame:
+    """One project per `condensed` record, with its type and classes."""
+    return classify_matched(records, scheme).withColumns(
+        {
+            "class": F.col("primary_class"),
             "doi": F.coalesce("doi", F.lit("")),
             "download_date": whole_seconds(F.col("fetched_at")),
             "download_repository_folder": F.col("source"),
@@ -85,7 +96,7 @@ def person_rows(records: DataFrame) -> DataFrame:
 
 
 def catalog_entries(numbered: DataFrame, scheme: ClassScheme) -> DataFrame:
-    """Classify records that carry the ids of `with_ids`, and store them for `catalog_tables`."""
+    """Classify `condensed` records that carry their ids, and store them for `catalog_tables`."""
     return materialize(project_rows(numbered, scheme))
 
 

@@ -115,5 +115,10 @@ def label_industry(coded: DataFrame, divisions: DataFrame) -> DataFrame:
 
 def classify(records: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Add each record's type, division codes and class labels."""
-    coded = classify_industry(records, scheme.rules, scheme.file_kinds)
+    return classify_matched(with_matched_rules(records, record_text(), scheme.rules), scheme)
+
+
+def classify_matched(matched: DataFrame, scheme: ClassScheme) -> DataFrame:
+    """`classify` for records that have their `matched_rules`, and so no longer need their text."""
+    coded = with_codes(with_project_type(matched, scheme.file_kinds), scheme.rules)
     return label_industry(coded, scheme.divisions)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.catalog_rows import condensed
 from gleanery.operators.hits import (
     HIT_KEY,
     harvest_totals,
@@ -20,9 +21,9 @@ from gleanery.operators.listings import (
     listed_files,
     with_placeholder,
 )
-from gleanery.operators.replies import LISTING, SEARCH, attach_source, is_ok, triage
+from gleanery.operators.replies import LISTING, SEARCH, is_ok, triage
 from gleanery.schemas import conform
-from gleanery.settings import HarvestPlan
+from gleanery.settings import ClassScheme, HarvestPlan
 from gleanery.sizing import broadcast_if_small
 from gleanery.sources.formats import RecordFields
 from gleanery.sources.scratch import materialize
@@ -40,9 +41,9 @@ class DecodedReplies:
     plan: HarvestPlan
 
     def records(self) -> DataFrame:
-        """The sound hits as records, with their provenance."""
+        """The sound hits as `condensed` records, with their provenance."""
         return self.rows.where(F.isnotnull("hit_pos") & F.isnull("reject_reason")).select(
-            *HIT_KEY, "source", "query_string", "fetched_at", *_PROVENANCE, *_RECORD
+            *HIT_KEY, "source", "query_string", "fetched_at", *_PROVENANCE, *_RECORD, "matched_rules"
         )
 
     def listings(self) -> DataFrame:
@@ -69,25 +70,28 @@ class DecodedReplies:
         return harvest_totals(self.rows, self.plan)
 
 
-def decode_replies(replies: DataFrame, plan: HarvestPlan) -> DecodedReplies:
-    """Scan and parse the replies a single time, and store the rows of `decoded_rows`.
+def decode_replies(replies: DataFrame, plan: HarvestPlan, scheme: ClassScheme) -> DecodedReplies:
+    """Scan and parse the replies a single time, and store the `decoded_rows`, `condensed`.
 
     Bodies are most of a harvest's bytes and parsing is most of its work, so all later steps read
     this smaller, columnar table instead.
     """
-    return DecodedReplies(materialize(decoded_rows(replies, plan)), plan)
+    return DecodedReplies(materialize(condensed(decoded_rows(replies, plan), scheme)), plan)
 
 
 def decoded_rows(replies: DataFrame, plan: HarvestPlan) -> DataFrame:
-    """Everything the replies of the plan's sources say, without a shuffle.
+    """Everything the replies say, without a shuffle.
 
     A hit's row has its reply's columns and its record or reason for rejection. A reply without
-    hits has one row, with `listed_files` if it is a listing.
+    hits has one row, with `listed_files` if it is a listing. Replies of unlisted sources are
+    only triaged.
     """
     searches = plan.terms.withColumn("kind", F.lit(SEARCH))
-    listed = attach_source(conform(replies, "api_responses"), plan.sources)
     placed = (
-        listed.join(broadcast_if_small(searches), ["source", "query_string", "kind"], "left")
+        conform(replies, "api_responses")
+        .join(broadcast_if_small(plan.sources), "source", "left" if plan.is_whole else "inner")
+        .join(broadcast_if_small(searches), ["source", "query_string", "kind"], "left")
+        .withColumn("term_ord", F.when(F.isnotnull("source_ord"), F.col("term_ord")))
         .transform(triage)
         .withColumnRenamed("lookup_key", "requested_key")
         .withColumn("listed_files", F.when(F.col("kind") == LISTING, listed_files()))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.catalog_rows import catalog_entries, catalog_tables
+from gleanery.operators.catalog_rows import catalog_entries, catalog_tables, condensed
 from gleanery.operators.ids import NO_IDS, RUN_ORDER, LastIds, with_ids, with_run_order
 from gleanery.operators.joins import stacked
 from gleanery.schemas import CATALOG_TABLES, Catalog, conform
 from gleanery.settings import ClassScheme, HarvestPlan
-from gleanery.sources.scratch import scratch_scope
+from gleanery.sizing import spread_if_small
+from gleanery.sources.scratch import materialize, scratch_scope
 from gleanery.sources.store import Snapshot, linked_table, open_store
 from gleanery.sources.tables import table_path
 
@@ -47,16 +48,12 @@ def copy_catalog(spark: SparkSession, tables_folder: str, folder: str) -> Snapsh
     return open_store(spark, folder).emptied().commit(replace=tables)
 
 
-def distinct_records(staged: DataFrame) -> DataFrame:
-    """Staged records, checked against their schema, with repeated deliveries counted once."""
-    return conform(staged, "staged_records").dropDuplicates(["record_id"])
-
-
 def staged_tables(
     staged: DataFrame, plan: HarvestPlan, scheme: ClassScheme, after: LastIds = NO_IDS
 ) -> Catalog:
-    """The catalog rows of staged records, numbered in the plan's run order."""
-    records = with_run_order(distinct_records(staged), plan)
+    """The catalog rows of staged records, numbered in the plan's run order; repeats count once."""
+    delivered = condensed(spread_if_small(conform(staged, "staged_records")), scheme)
+    records = materialize(with_run_order(delivered.dropDuplicates(["record_id"]), plan))
     numbered = with_ids(records, ["record_id"], RUN_ORDER, after)
     return catalog_tables(catalog_entries(numbered, scheme), scheme)
 
@@ -71,6 +68,12 @@ def write_catalog(
         return store.commit(replace=staged_tables(staged, plan, scheme))
 
 
+def replace_catalog(catalog: Catalog, folder: str) -> Snapshot:
+    """Store five tables, every row as it is, in place of whatever catalog the folder held."""
+    tables = {table: conform(catalog[table], table) for table in CATALOG_TABLES}
+    return open_store(catalog["projects"].sparkSession, folder).emptied().commit(replace=tables)
+
+
 def with_child_counts(projects: DataFrame, catalog: Catalog, *counts: str) -> DataFrame:
     """Add the named `CHILD_COUNTS` to rows whose `id` is a project's; 0 when it has no such rows.
 

@@ -11,17 +11,21 @@ from gleanery.operators.catalog_rows import catalog_entries, catalog_tables, wit
 from gleanery.operators.decoding import decode_replies
 from gleanery.operators.hits import HIT_KEY
 from gleanery.operators.ids import NO_IDS, RUN_ORDER, LastIds, with_ids
-from gleanery.operators.listings import attach_file_lists, fill_empty_files
+from gleanery.operators.joins import stacked
+from gleanery.operators.listings import attach_file_lists, fill_empty_files, has_listings
 from gleanery.plans.catalog import read_catalog
 from gleanery.plans.publish import export_classifications, write_report
 from gleanery.settings import ClassScheme, HarvestPlan
-from gleanery.sizing import collect_settings
 from gleanery.sources.filesystem import Folder
-from gleanery.sources.scratch import scratch_scope
+from gleanery.sources.formats import DATAVERSE, ZENODO
+from gleanery.sources.scratch import materialize, scratch_scope
 from gleanery.sources.store import Snapshot, open_store
 
 logger = logging.getLogger(__name__)
 
+# A regular harvest takes the data repositories, and leaves code hosts out.
+REGULAR_FORMATS = (ZENODO, DATAVERSE)
+
 
 @dataclass(frozen=True)
 class HarvestOutputs:
@@ -41,10 +45,11 @@ def harvest_tables(
     The account is `failed_replies`, `rejected_hits` and `harvest_totals`. Nothing in it stops the
     harvest: a source that is down or blocked merely contributes no projects.
     """
-    decoded = decode_replies(replies, plan)
+    decoded = decode_replies(replies, plan, scheme)
     records = decoded.records()
     if any(api.listed_files for api in plan.formats):
-        records = attach_file_lists(records, decoded.listings())
+        listed = attach_file_lists(records.where(has_listings()), decoded.listings())
+        records = stacked(materialize(listed), records.where(~has_listings()))
     numbered = with_ids(with_author_roles(fill_empty_files(records)), HIT_KEY, RUN_ORDER, after)
     return {
         **catalog_tables(catalog_entries(numbered, scheme), scheme),
@@ -83,7 +88,8 @@ def harvest_and_report(
 def _log_totals(built: Snapshot) -> None:
     if not logger.isEnabledFor(logging.INFO):
         return
-    for row in sorted(collect_settings(built.read("harvest_totals"), "planned searches")):
+    totals = built.read("harvest_totals").orderBy("level", "source", "query_string")
+    for row in totals.toLocalIterator():
         logger.info(
             "%s: %d hits found, %d projects stored, %d of %d searches failed",
             " / ".join(filter(None, (row.source, row.query_string))) or "all sources",

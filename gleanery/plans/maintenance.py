@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gleanery.analytics.datasets import LATEST_LAST, latest_projects
 from gleanery.functions.dates import whole_seconds
 from gleanery.functions.text import filled_or, is_filled
-from gleanery.operators.catalog_rows import catalog_entries, catalog_tables
+from gleanery.operators.catalog_rows import catalog_entries, catalog_tables, condensed
+from gleanery.operators.fingerprints import table_fingerprint
 from gleanery.operators.ids import LastIds, last_ids, with_ids
 from gleanery.operators.joins import latest_per, salted_lookup
 from gleanery.operators.reclassify import with_new_classes
@@ -25,14 +26,6 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 _APPENDED = "appended_batches"
 
 
-def batch_fingerprint(staged: DataFrame) -> str:
-    """A name for a batch of records that ignores their order and repeated deliveries."""
-    sighting = F.xxhash64("record_id", "source", "query_string", "fetched_at", "project_url")
-    sightings = staged.select(sighting.alias("sighting")).distinct()
-    count, digest = sightings.agg(F.count("*"), F.hex(F.bit_xor("sighting"))).first()
-    return f"{count}-{digest or 0}"
-
-
 def append_catalog(
     store: Snapshot,
     staged: DataFrame,
@@ -42,10 +35,10 @@ def append_catalog(
 ) -> Snapshot:
     """Add staged records as further projects, with ids that go on after the stored ones.
 
-    Only the new rows are written. The batch's name, by default its fingerprint, is committed with
-    them, so applying it again adds nothing.
+    Only the new rows are written. The batch's name, by default a fingerprint of all its values, is
+    committed with them, so applying it again adds nothing.
     """
-    batch = batch or batch_fingerprint(conform(staged, "staged_records"))
+    batch = batch or table_fingerprint(conform(staged, "staged_records"))
     appended = store.notes.get(_APPENDED, {})
     if batch in appended:
         return store
@@ -75,7 +68,8 @@ def upsert_catalog(store: Snapshot, staged: DataFrame, scheme: ClassScheme) -> S
         store.read_or_empty("records_without_url", like=staged)
     )
     with scratch_scope(store.spark):
-        changes = materialize(_newer_records(staged, catalog["projects"]))
+        records = condensed(spread_if_small(staged), scheme)
+        changes = materialize(_newer_records(records, catalog["projects"]))
         merged = {} if changes.isEmpty() else _merged_tables(catalog, changes, scheme)
         if not merged and unmatchable.isEmpty():
             return store

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.fingerprints import table_fingerprint
 from gleanery.operators.ids import NO_IDS, last_ids
+from gleanery.operators.joins import stacked
 from gleanery.plans.catalog import read_catalog, with_child_counts
 from gleanery.plans.harvest import harvest_tables
+from gleanery.schemas import conform
 from gleanery.settings import ClassScheme, HarvestPlan
 from gleanery.sizing import collect_settings
 from gleanery.sources.scratch import scratch_scope
@@ -26,6 +31,12 @@ FINISHED = "finished"
 _BUILD_FOLDER = "_build"
 # The note that maps each finished source to the number of the run that finished it.
 _FINISHED_IN_RUN = "finished_in_run"
+# The note that names the replies and the settings with which the build began.
+_BUILT_FROM = "built_from"
+
+
+class DifferentBuild(ValueError):
+    """The folder holds a build of other replies, or one under other settings."""
 
 
 def resume_build(
@@ -35,6 +46,7 @@ def resume_build(
     folder: str,
     sources_per_step: int = 1,
     on_progress: Callable[[list[str], str], None] = partial(logger.info, "%s: %s"),
+    input_name: str | None = None,
 ) -> Snapshot:
     """Build a catalog source by source, going on from whatever earlier runs left in the folder.
 
@@ -46,24 +58,39 @@ def resume_build(
     Larger steps scan the replies less often, and smaller ones lose less work in a stop. Replies
     that are laid out by source are read only once either way. `on_progress` is told a step's
     sources with `PROJECTS_WRITTEN`, and then with `FINISHED`.
+
+    Other replies or settings than the build began with raise `DifferentBuild`. The replies are known
+    by a fingerprint, which takes a scan in every run, or else by an `input_name` that you vouch for.
     """
     spark = replies.sparkSession
     build = open_store(spark, f"{folder}/{_BUILD_FOLDER}")
+    built_from = {
+        "replies": input_name or table_fingerprint(conform(replies, "api_responses")),
+        "settings": _settings_fingerprint(plan, scheme),
+    }
+    for what, name in build.notes.get(_BUILT_FROM, {}).items():
+        if built_from[what] != name:
+            raise DifferentBuild(f"the build in {folder} began with other {what}")
     finished = build.notes.get(_FINISHED_IN_RUN, {})
     run = max(finished.values(), default=0) + 1
-    waiting = [source for source in sources_in_order(plan) if source not in finished]
+    sources = sources_in_order(plan)
+    waiting = [source for source in sources if source not in finished]
 
     # Even a plan without sources takes one step, which gives the empty tables.
     while waiting or not build.tables:
         step, waiting = waiting[:sources_per_step], waiting[sources_per_step:]
-        own_replies = replies.where(F.col("source").isin(step))
+        # The last step also accounts for the replies of unlisted sources.
+        is_own, takes_unlisted = F.col("source").isin(step), plan.is_whole and not waiting
+        own_replies = replies.where(is_own | (~F.col("source").isin(sources) & F.lit(takes_unlisted)))
+        own_plan = replace(plan.for_sources(step), is_whole=takes_unlisted)
         after = last_ids(read_catalog(build)) if build.tables else NO_IDS
         with scratch_scope(spark):
-            tables = harvest_tables(own_replies, plan.for_sources(step), scheme, after)
+            tables = harvest_tables(own_replies, own_plan, scheme, after)
             tables |= build.write({"projects": tables["projects"]})
             on_progress(step, PROJECTS_WRITTEN)
             finished = finished | dict.fromkeys(step, run)
-            build = build.commit(append=tables, notes={_FINISHED_IN_RUN: finished})
+            notes = {_FINISHED_IN_RUN: finished, _BUILT_FROM: built_from}
+            build = build.commit(append=tables, notes=notes)
         on_progress(step, FINISHED)
     return _publish(build, folder)
 
@@ -94,6 +121,12 @@ def build_summary(built: Snapshot) -> DataFrame:
     return runs.join(stored, "source", "left").fillna(0, ["n_projects", *counts])
 
 
+def _settings_fingerprint(plan: HarvestPlan, scheme: ClassScheme) -> str:
+    tables = table_fingerprint(stacked(plan.sources, plan.terms, scheme.divisions))
+    formats = sorted(api.name for api in plan.formats)
+    return sha256(repr((tables, formats, scheme.rules, scheme.file_kinds)).encode()).hexdigest()
+
+
 def _publish(build: Snapshot, folder: str) -> Snapshot:
     catalog = open_store(build.spark, folder)
     if catalog.notes.get(_FINISHED_IN_RUN) == build.notes[_FINISHED_IN_RUN]:

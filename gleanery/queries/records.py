@@ -104,7 +104,8 @@ def projects_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as a row of the catalog's `projects`, keyed by its record id."""
     records, scheme = inputs.staged_texts(spark, data_dir), read_scheme(spark, data_dir)
     columns = [name for name in PROJECTS.names if name != "id"]
-    return _once(catalog_rows.project_rows(records, scheme), *columns)
+    projects = catalog_rows.project_rows(catalog_rows.condensed(records, scheme), scheme)
+    return _once(projects, *columns)
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,20 +17,26 @@ from gleanery.sources.tables import literal_table, read_table, table_path
 
 @dataclass(frozen=True)
 class HarvestPlan:
-    """The sources to harvest, the terms to search each for, and the API formats to decode."""
+    """The sources to harvest, the terms to search each for, and the API formats to decode.
+
+    A plan that `is_whole` also accounts for the failed replies of sources that it doesn't list. One
+    that has been narrowed to some formats or sources passes over all other replies unread.
+    """
 
     sources: DataFrame
     terms: DataFrame
     formats: tuple[ApiFormat, ...] = tuple(FORMATS.values())
+    is_whole: bool = True
 
     def for_formats(self, *formats: ApiFormat) -> HarvestPlan:
         """The plan narrowed to the sources that speak one of the given APIs."""
         chosen = F.col("api_format").isin([api.name for api in formats])
-        return replace(self, sources=self.sources.where(chosen), formats=formats)
+        return replace(self, sources=self.sources.where(chosen), formats=formats, is_whole=False)
 
     def for_sources(self, names: Iterable[str]) -> HarvestPlan:
         """The plan narrowed to the named sources."""
-        return replace(self, sources=self.sources.where(F.col("source").isin(list(names))))
+        chosen = F.col("source").isin(list(names))
+        return replace(self, sources=self.sources.where(chosen), is_whole=False)
 
     def searches(self) -> DataFrame:
         """The planned pairs of `source` and `query_string`."""

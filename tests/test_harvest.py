@@ -1,11 +1,15 @@
 """Whole harvests of a few made-up replies, with the built-in settings."""
 
+import logging
+from dataclasses import replace
+from functools import partial
+
 import pytest
 
 from gleanery.analytics.quality import validate_catalog
 from gleanery.plans import resume
 from gleanery.plans.catalog import read_catalog
-from gleanery.plans.harvest import harvest_and_report
+from gleanery.plans.harvest import build_catalog, harvest_and_report
 from gleanery.plans.publish import read_report
 from gleanery.schemas import SchemaMismatch
 from gleanery.sources.sheet import read_sheet
@@ -36,6 +40,8 @@ REPLIES = [
     listing(3, "AAA", "data.csv", "", source="dataverse-no"),
     listing(4, "BBB", "hidden.qdpx", source="dataverse-no", status=404),
     reply(5, "<html>Are you a robot?</html>", "uni-halle"),
+    reply(7, None, "unlisted", status=503),
+    page(8, "unlisted", SCHOOLS),
 ]
 
 
@@ -73,7 +79,7 @@ def test_the_catalog_holds_every_sound_hit_in_run_order(spark, scheme, outputs):
 def test_failures_are_set_aside_and_accounted_for(spark, outputs):
     stored = open_store(spark, outputs.catalog)
     failed = rows_of(stored.read("failed_replies"), "response_id", "lookup_key", "outcome")
-    assert failed == [(4, "BBB", "http_error"), (5, None, "challenge")]
+    assert failed == [(4, "BBB", "http_error"), (5, None, "challenge"), (7, None, "http_error")]
     assert rows_of(stored.read("rejected_hits")) == [
         (6, 1, "zenodo", "hit is not an object", '"not a hit"')
     ]
@@ -121,17 +127,38 @@ def test_a_resumed_build_equals_an_unbroken_one(spark, replies, plan, scheme, ou
         if (step, stage) == (["dataverse-no"], resume.PROJECTS_WRITTEN):
             raise InterruptedError
 
+    build = partial(resume.resume_build, plan=plan, scheme=scheme, folder=tmp_path, input_name="May")
     with pytest.raises(InterruptedError):
-        resume.resume_build(replies, plan, scheme, tmp_path, on_progress=stop_in_second_source)
+        build(replies, on_progress=stop_in_second_source)
     assert len(list(tmp_path.rglob("projects/*/_SUCCESS"))) == 2
     with pytest.raises(UnfinishedStore):
         read_catalog(open_store(spark, tmp_path))
 
     # The finished source's replies are no longer needed.
     rest = replies.where("source <> 'zenodo'")
-    built = resume.resume_build(rest, plan, scheme, tmp_path, sources_per_step=4)
+    built = build(rest, sources_per_step=4)
     assert contents(built) == contents(open_store(spark, outputs.catalog))
 
     files = sorted(tmp_path.rglob("*"))
-    assert resume.resume_build(replies, plan, scheme, tmp_path).version == built.version
+    assert build(replies).version == built.version
     assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_a_build_is_not_resumed_with_other_replies_or_settings(spark, replies, plan, scheme, tmp_path):
+    built = resume.resume_build(replies, plan, scheme, tmp_path, sources_per_step=9)
+    other_body = table(spark, "api_responses", [*REPLIES[1:], REPLIES[0] | {"body": "{}"}])
+    for arguments, what in [
+        ((other_body, plan, scheme), "replies"),
+        ((replies, replace(plan, terms=plan.terms.where("term_ord > 1")), scheme), "settings"),
+        ((replies, plan, replace(scheme, rules=scheme.rules[1:])), "settings"),
+    ]:
+        with pytest.raises(resume.DifferentBuild, match=what):
+            resume.resume_build(*arguments, tmp_path)
+    assert resume.resume_build(replies.repartition(3), plan, scheme, tmp_path).version == built.version
+
+
+def test_logging_the_totals_has_no_limit(replies, plan, scheme, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr("gleanery.sizing.MAX_SETTINGS_ROWS", 1)
+    with caplog.at_level(logging.INFO, "gleanery"):
+        build_catalog(replies, plan, scheme, tmp_path)
+    assert "all sources: 5 hits found, 4 projects stored, 1 of 3 searches failed" in caplog.messages
