@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,29 +38,40 @@ _HIT_COLUMNS = ("project_id", *HIT_KEY, *DATASET_KEY, "placeholder", "is_fallbac
 _LISTINGS = "listings"
 _LAST_IDS = "last_ids"
 _REVISED_BY = {"projects": ["id"], "project_files": ["project_id"]}
+_PROJECTS_PER_PART = 1 << 22
 
 
 def ingest_into_catalog(
-    replies: DataFrame, plan: HarvestPlan, scheme: ClassScheme, folder: str
+    replies: DataFrame, plan: HarvestPlan, scheme: ClassScheme, folder: str, buckets: int = 16
 ) -> DataStreamWriter:
     """Merge each batch of replies into the folder's catalog, all tables in one commit.
 
     A hit is stored at once, with its dataset's latest listing so far or a placeholder. A newer
     listing, however late, replaces the files of the dataset's projects, and with them the type and
     any class that rested on the type. A batch writes only new and revised rows.
+
+    Listings and hits are stored in `buckets` parts by dataset, and projects by ranges of ids. A batch
+    reads only the parts that it touches, so choose more buckets than a batch has datasets if you can.
     """
-    return into_store(replies, folder, partial(_merge_batch, plan=plan, scheme=scheme))
+    by_dataset = f"pmod(xxhash64({', '.join(DATASET_KEY)}), {buckets})"
+    by_id = f"id DIV {_PROJECTS_PER_PART}"
+    layouts = {_LISTINGS: by_dataset, PROJECT_HITS: by_dataset, "projects": by_id}
+    return into_store(replies, folder, partial(_merge_batch, plan, scheme, layouts))
 
 
 def _merge_batch(
-    store: Snapshot, replies: DataFrame, plan: HarvestPlan, scheme: ClassScheme
+    plan: HarvestPlan,
+    scheme: ClassScheme,
+    layouts: Mapping[str, str],
+    store: Snapshot,
+    replies: DataFrame,
 ) -> Changes:
-    decoded = decode_replies(replies, plan)
+    decoded = decode_replies(replies, plan, scheme)
     listings = materialize(_current_listings(store, decoded.records(), decoded.listings()))
     records = with_author_roles(with_listed_files(decoded.records(), listings))
     records = records.withColumn("stored_id", F.lit(None).cast("long"))
     if store.tables:
-        records = stacked(records, _outdated_projects(store.read(PROJECT_HITS), listings))
+        records = stacked(records, _outdated_projects(store, listings))
 
     last_ids = store.notes.get(_LAST_IDS, NO_IDS)
     entries = catalog_entries(with_ids(fill_empty_files(records), HIT_KEY, after=last_ids), scheme)
@@ -72,8 +84,8 @@ def _merge_batch(
         _LISTINGS: listings.where("is_new").select(*LISTING_COLUMNS),
     }
     if store.tables:
-        tables["projects"] = tables["projects"].union(_retyped(store.read("projects"), revised))
-    return Changes(tables, _REVISED_BY, {_LAST_IDS: last_ids_after(entries, last_ids)})
+        tables["projects"] = tables["projects"].union(_retyped(store, revised))
+    return Changes(tables, _REVISED_BY, layouts, {_LAST_IDS: last_ids_after(entries, last_ids)})
 
 
 def _current_listings(store: Snapshot, records: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -83,7 +95,8 @@ def _current_listings(store: Snapshot, records: DataFrame, arrived: DataFrame) -
     """
     arrived = arrived.where(F.isnotnull("lookup_key"))
     mentioned = records.select(*DATASET_KEY).union(arrived.select(*DATASET_KEY)).distinct()
-    known = lookup(store.read_or_empty(_LISTINGS, arrived), mentioned, DATASET_KEY, "left_semi")
+    stored = store.read(_LISTINGS, near=mentioned) if store.tables else arrived.limit(0)
+    known = lookup(stored, mentioned, DATASET_KEY, "left_semi")
     listing = F.struct("response_id", "fetched_at", "files", "is_new")
     recency = F.struct("fetched_at", "response_id")
     return (
@@ -97,14 +110,15 @@ def _current_listings(store: Snapshot, records: DataFrame, arrived: DataFrame) -
     )
 
 
-def _outdated_projects(project_hits: DataFrame, listings: DataFrame) -> DataFrame:
+def _outdated_projects(store: Snapshot, listings: DataFrame) -> DataFrame:
     """The stored projects whose dataset now lists other files, as records with a `stored_id`."""
     changed = listings.where("NOT (files <=> files_before)").select(*DATASET_KEY, "files")
+    project_hits = store.read(PROJECT_HITS, near=changed)
     outdated = salted_lookup(project_hits, changed, DATASET_KEY, "inner", ["project_id"])
     return outdated.withColumnsRenamed({"project_id": "stored_id", "is_fallback": "was_fallback"})
 
 
-def _retyped(projects: DataFrame, revised: DataFrame) -> DataFrame:
+def _retyped(store: Snapshot, revised: DataFrame) -> DataFrame:
     """The stored rows of revised projects, with the type that their new files give them.
 
     A revised entry has no text, so its class is the fallback for that type. It applies only where
@@ -114,6 +128,7 @@ def _retyped(projects: DataFrame, revised: DataFrame) -> DataFrame:
         "stored_id AS id", "type AS new_type", "if(was_fallback, primary_class, NULL) AS new_class"
     )
     primary_class = F.coalesce("new_class", "primary_class")
+    projects = store.read("projects", near=changes)
     # The semi join is pushed down to the scan, so only revised projects are shuffled.
     rows = projects.join(changes.select("id"), "id", "left_semi").join(changes, "id")
     retyped = rows.withColumns(

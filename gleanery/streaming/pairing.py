@@ -2,6 +2,7 @@
 
 A stream-to-stream outer join needs a watermark: it would drop late replies, and hold back the last
 hits for good. So hits and listings are stored, and each batch pairs again the hits it may affect.
+They are stored by day, and a batch reads only the days that it has replies of.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ WAIT_MINUTES = 10
 
 _EVENTS = "hits_and_listings"
 _SLOT = (*DATASET_KEY, "slot")
+_BY_DAY = f"slot DIV {24 * 60 // WAIT_MINUTES}"
 
 
 def pair_listings(replies: DataFrame, plan: HarvestPlan, folder: str) -> DataStreamWriter:
@@ -42,8 +44,9 @@ def _pair_batch(store: Snapshot, replies: DataFrame, plan: HarvestPlan) -> Chang
     events = arrived
     if _EVENTS in store.tables:
         touched = arrived.select(*_SLOT).distinct()
-        events = stacked(arrived, lookup(store.read(_EVENTS), touched, _SLOT, "left_semi"))
-    return Changes({_EVENTS: arrived, PAIRS: _paired(events)}, {PAIRS: HIT_KEY})
+        earlier = store.read(_EVENTS, near=arrived)
+        events = stacked(arrived, lookup(earlier, touched, _SLOT, "left_semi"))
+    return Changes({_EVENTS: arrived, PAIRS: _paired(events)}, {PAIRS: HIT_KEY}, {_EVENTS: _BY_DAY})
 
 
 def _events(replies: DataFrame, plan: HarvestPlan) -> DataFrame:

@@ -6,13 +6,16 @@ cut down to the columns a summary needs before they are shuffled there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gleanery.functions.text import is_filled
 from gleanery.operators.classify import classify_industry, with_label
-from gleanery.operators.joins import merge_lane
 from gleanery.settings import ClassScheme
 from gleanery.streaming.sink import upsert_into
 
@@ -69,8 +72,12 @@ def track_class_counts(records: DataFrame, scheme: ClassScheme, folder: str) ->
 def _first_deliveries(records: DataFrame) -> DataFrame:
     """Each record once, however often and however much later it is delivered again.
 
-    A stream drops duplicates only after its shuffle. Doing so per lane first keeps a flood of
-    copies of one record from all going to one task.
+    A stream drops duplicates only after its shuffle, with one entry of state per id. Each task thins
+    out its own rows first, so that a flood of copies of one record doesn't all go to one task.
     """
-    in_lanes = records.withColumn("lane", merge_lane()).dropDuplicates(["record_id", "lane"])
-    return in_lanes.drop("lane").dropDuplicates(["record_id"])
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
+
+    return records.mapInArrow(thinned, records.schema).dropDuplicates(["record_id"])

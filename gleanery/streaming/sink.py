@@ -23,6 +23,7 @@ class Changes:
 
     append: Mapping[str, DataFrame]
     keys: Mapping[str, Sequence[str]]
+    layouts: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -47,7 +48,9 @@ def into_store(
         with scratch_scope(spark):
             changes = changes_of(store, batch)
             notes = {**changes.notes, _LAST_BATCH: batch_id}
-            store = store.commit(append=changes.append, keys=changes.keys, notes=notes)
+            store = store.commit(
+                append=changes.append, keys=changes.keys, layouts=changes.layouts, notes=notes
+            )
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{folder}/{PROGRESS_FOLDER}")

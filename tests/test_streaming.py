@@ -6,7 +6,7 @@ import pytest
 
 from gleanery.analytics.quality import validate_catalog
 from gleanery.plans.catalog import read_catalog
-from gleanery.sources.store import open_store
+from gleanery.sources.store import Snapshot, open_store
 from gleanery.sources.tables import read_stream
 from gleanery.streaming import monitors, pairing, records
 from gleanery.streaming.catalog import ingest_into_catalog
@@ -57,6 +57,9 @@ def test_the_registry_ignores_repeats_and_older_records(feed):
     ]
     assert stored.version == 3
 
+    state = stream.spark.read.format("statestore").option("operatorId", 1)
+    assert rows_of(state.load(str(stream.output / PROGRESS_FOLDER)), "key.record_id") == [(1,), (3,), (5,)]
+
 
 def test_a_backlog_is_worked_off_in_several_batches_of_one_run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("gleanery.sources.store.MAX_FOLDERS", 2)
@@ -128,3 +131,36 @@ def test_late_listings_revise_stored_projects(feed, plan, scheme):
     for name in read_catalog(final):
         assert len({row[0] for row in tables[name]}) == len(tables[name])
     assert rows_of(validate_catalog(read_catalog(final), scheme.divisions)) == []
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """The number of rows in the files that the latest read of each stored table had to open."""
+    counts, read = {}, Snapshot.read
+
+    def counting_read(store, name, near=None):
+        rows = read(store, name, near)
+        counts[name] = store.spark.read.schema("id long").parquet(*rows.inputFiles()).count()
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", counting_read)
+    return counts
+
+
+def test_pairing_reads_only_the_days_of_its_batch(feed, plan, rows_read):
+    stream = feed("api_responses", partial(pairing.pair_listings, plan=plan))
+    stream.deliver(*(page(day * 24 * 60, "ada", {"global_id": "a"}) for day in range(10)))
+    stored = stream.deliver(listing(3, "a"))
+    assert rows_read == {"hits_and_listings": 1}
+    assert rows_of(stored.read(pairing.PAIRS).dropna(), "response_id", "listing_id") == [(0, 3)]
+
+
+def test_a_late_listing_reads_only_the_parts_of_its_dataset(feed, plan, scheme, rows_read, monkeypatch):
+    monkeypatch.setattr("gleanery.streaming.catalog._PROJECTS_PER_PART", 10)
+    stream = feed("api_responses", partial(ingest_into_catalog, plan=plan, scheme=scheme))
+    hits = [{"global_id": str(number)} for number in range(80)]
+    stream.deliver(page(100, "ada", *hits), *(listing(number, str(number), "a.pdf") for number in range(80)))
+    stored = stream.deliver(listing(200, "42", "a.qdpx"))
+    assert rows_read.keys() == {"listings", "project_hits", "projects"}
+    assert all(0 < count <= 10 for count in rows_read.values())
+    assert rows_of(stored.read("projects").where("type = 'QDA_PROJECT'"), "doi") == [("42",)]
