@@ -107,7 +107,8 @@ def dataset_clusters(projects: DataFrame) -> DataFrame:
     )
     citing = placed.where("doi IS NOT NULL").selectExpr("doi", "vertex AS a").distinct()
     edges = lookup(citing, citing.groupBy("doi").agg(F.min("a").alias("b")), "doi")
-    members = materialize(with_component(placed.drop("doi"), "vertex", connected_components(edges)))
+    components = connected_components(edges)
+    members = materialize(with_component(placed.drop("doi"), "vertex", components, ["id"]))
     clusters = members.groupBy("component").agg(
         F.min("id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),

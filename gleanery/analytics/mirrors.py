@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import latest_projects, with_source
 from gleanery.functions.text import tokens
-from gleanery.operators.joins import join_members, lookup
+from gleanery.operators.joins import join_members, lookup, salted_lookup
 from gleanery.sources.scratch import materialize
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -32,7 +32,7 @@ def mirror_candidates(projects: DataFrame, threshold: Fraction = MIN_SIMILARITY)
         .where(F.size("tokens") >= MIN_TOKENS)
     )
     # A source's datasets with the same tokens are compared once, as one title.
-    titles = datasets.groupBy("source", "tokens").agg(F.min("id").alias("title"))
+    titles = materialize(datasets.groupBy("source", "tokens").agg(F.min("id").alias("title")))
 
     pairs = _candidate_pairs(materialize(_signatures(titles, threshold)), threshold)
     for side in "ab":
@@ -56,7 +56,7 @@ def _signatures(titles: DataFrame, threshold: Fraction) -> DataFrame:
     """
     uses = titles.select("title", "source", F.explode("tokens").alias("token"))
     ordered = (
-        lookup(uses, uses.groupBy("token").count(), "token")
+        salted_lookup(uses, uses.groupBy("token").count(), "token", "inner", ["title"])
         .groupBy("title", "source")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
     )

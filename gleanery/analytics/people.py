@@ -14,7 +14,8 @@ from gleanery.analytics.report import most_frequent_class
 from gleanery.functions.files import QDA_PROJECT
 from gleanery.functions.text import filled_or, is_named
 from gleanery.operators.components import connected_components, with_component
-from gleanery.operators.joins import hot_keys, join_members, lookup, salted_lookup
+from gleanery.operators.joins import hot_keys, lookup, salted_lookup
+from gleanery.operators.ordering import Ordering
 from gleanery.sources.scratch import materialize
 
 # A project with more people than this is a crowd, whose members are counted and not paired.
@@ -23,6 +24,7 @@ DAMPING = 0.85
 INFLUENCE_ITERATIONS = 20
 
 _ITERATIONS_PER_CUT = 4
+_BIT_OF_PEOPLE = "getbit(int(conv(hex(substring(people, bit DIV 8 + 1, 1)), 16, 10)), bit % 8)"
 
 
 def memberships(roles: DataFrame) -> DataFrame:
@@ -61,23 +63,32 @@ def coauthor_counts(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFra
     """The exact `n_coauthors` of everyone who has any, without pairing up the people of a crowd.
 
     People who are in exactly the same crowds form a circle. A person's co-authors are then the
-    rest of their largest crowd, their `anchor`; the circles outside it that they meet in other
-    crowds; and the people of their small teams who belong to neither.
+    rest of their largest crowd, their `anchor`; those outside it in the union of the bitmaps of their
+    circle's other crowds; and the people of their small teams who belong to neither.
     """
     sizes = members.groupBy("project_id").agg(F.count("*").alias("size")).where("size > 1")
     is_crowd = F.col("size") > crowd_size
     teams = salted_lookup(members, sizes, "project_id", "inner", ["name"])
     teams = materialize(lookup(teams, _circles(teams.where(is_crowd)), "name", "left"))
 
-    seats = teams.where(is_crowd).groupBy("project_id", "circle", "anchor").count()
-    in_anchor = seats.selectExpr("project_id AS anchor", "circle AS other_circle")
-    met = materialize(lookup(_circles_met(seats), in_anchor, in_anchor.columns, "left_anti"))
+    crowds = teams.where(is_crowd)
+    bitmaps = materialize(
+        crowds.groupBy("project_id", "bucket").agg(F.bitmap_construct_agg("bit").alias("people"))
+    )
+    visits = crowds.where("project_id <> anchor").select("project_id", "circle", "anchor").distinct()
+    met = materialize(
+        lookup(visits, bitmaps, "project_id", "inner", ["circle"], hot_keys(crowds, "project_id"))
+        .groupBy("circle", "anchor", "bucket")
+        .agg(F.bitmap_or_agg("people").alias("people"))
+    )
+    in_anchor = bitmaps.withColumnRenamed("project_id", "anchor")
     mates = _teammates(teams.where(~is_crowd))
-    for counted in (in_anchor, met.select("circle", "other_circle")):
-        mates = lookup(mates, counted, counted.columns, "left_anti", spread_by=["name", "mate"])
+    for counted, owner in ((in_anchor, "anchor"), (met.drop("anchor"), "circle")):
+        mates = lookup(mates, counted, [owner, "bucket"], "left", spread_by=["name", "mate"])
+        mates = mates.where(f"people IS NULL OR {_BIT_OF_PEOPLE} = 0").drop("people")
 
     anchored = teams.where("project_id = anchor")
-    in_other_crowds = met.groupBy("circle").agg(F.sum("n").alias("n"))
+    in_other_crowds = _beyond_anchor(met, in_anchor)
     return (
         anchored.selectExpr("name", "size - 1 AS n")
         .union(lookup(anchored, in_other_crowds, "circle").select("name", "n"))
@@ -148,23 +159,41 @@ def author_influence(
 
 
 def _circles(crowds: DataFrame) -> DataFrame:
-    """Each crowd member's `circle`, a 128-bit fingerprint of their crowds, and their `anchor`."""
+    """Each crowd member's `circle`, a 128-bit fingerprint of their crowds, and their `anchor`.
+
+    `bucket` and `bit` are their place in bitmaps. People are numbered by anchor, so that a crowd
+    takes up few buckets.
+    """
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "project_id")) for half in range(2)]
-    return crowds.groupBy("name").agg(
+    people = crowds.groupBy("name").agg(
         F.concat_ws(":", *fingerprint).alias("circle"),
         F.max_by("project_id", F.struct("size", "project_id")).alias("anchor"),
     )
+    ordering = Ordering(by=["anchor", "name"])
+    numbered = ordering.with_totals_before(ordering.split(people), {"before": F.lit(1)})
+    return numbered.selectExpr(
+        *people.columns,
+        "bitmap_bucket_number(before + 1) AS bucket",
+        "int(bitmap_bit_position(before + 1)) AS bit",
+    )
 
 
-def _circles_met(seats: DataFrame) -> DataFrame:
-    """Each `other_circle`, of `n` people, that a circle meets in a crowd other than its anchor."""
-    others = seats.selectExpr("project_id", "circle AS other_circle", "count AS n")
-    met = join_members(seats.where("project_id <> anchor"), others, "project_id")
-    return met.select("circle", "anchor", "other_circle", "n").distinct()
+def _beyond_anchor(met: DataFrame, in_anchor: DataFrame) -> DataFrame:
+    """The number `n` of people whom each circle meets in other crowds but not in its anchor."""
+    known = in_anchor.withColumnRenamed("people", "known")
+    return (
+        lookup(met, known, ["anchor", "bucket"], "left")
+        .withColumn("n_known", F.zeroifnull(F.bitmap_count("known")))
+        .withColumn("either", F.explode(F.array("people", "known")))
+        .groupBy("circle", "bucket", "n_known")
+        .agg(F.expr("bitmap_count(bitmap_or_agg(either)) - n_known AS n"))
+        .groupBy("circle")
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def _teammates(small_teams: DataFrame) -> DataFrame:
-    """Each person's distinct `mate`s with their `other_circle`; a team gives a bounded number."""
-    mates = small_teams.selectExpr("project_id", "name AS mate", "circle AS other_circle")
-    paired = small_teams.join(mates, "project_id").where("name <> mate")
-    return paired.select("name", "circle", "anchor", "mate", "other_circle").distinct()
+    """Each person's distinct `mate`s with their place in bitmaps; a team gives a bounded number."""
+    mates = small_teams.selectExpr("project_id", "name AS mate", "bucket", "bit")
+    paired = small_teams.drop("bucket", "bit").join(mates, "project_id").where("name <> mate")
+    return paired.select("name", "circle", "anchor", "mate", "bucket", "bit").distinct()

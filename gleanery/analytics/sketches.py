@@ -15,6 +15,7 @@ SUMMARIES = "source_summaries"
 # 2**15 HyperLogLog buckets: at most 32 KB per sketch, for a standard error of 0.6%.
 SKETCH_BITS = 15
 
+_MERGED = "merged_harvests"
 _SKETCHES = ("datasets", "keywords", "people")
 
 
@@ -41,12 +42,18 @@ def source_summaries(catalog: Catalog) -> DataFrame:
     return _merged(partial.agg(F.sum("n_projects").alias("n_projects"), *sketches), "source")
 
 
-def merge_into_summaries(store: Snapshot, harvest: Catalog) -> Snapshot:
-    """Fold a harvest's catalog rows into the stored summaries, without reading earlier harvests."""
+def merge_into_summaries(store: Snapshot, harvest: Catalog, name: str) -> Snapshot:
+    """Fold a harvest's catalog rows into the stored summaries, without reading earlier harvests.
+
+    The harvest's name is committed with them, so merging it again changes nothing.
+    """
+    merged_before = store.notes.get(_MERGED, [])
+    if name in merged_before:
+        return store
     summaries = source_summaries(harvest)
     if SUMMARIES in store.tables:
         summaries = _merged(store.read(SUMMARIES).unionByName(summaries), "source")
-    return store.commit(replace={SUMMARIES: summaries})
+    return store.commit(replace={SUMMARIES: summaries}, notes={_MERGED: [*merged_before, name]})
 
 
 def distinct_counts(summaries: DataFrame) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import with_source
 from gleanery.functions.files import QDA_PROJECT
 from gleanery.functions.text import filled_or, is_filled
-from gleanery.sizing import collect_settings
+from gleanery.operators.joins import salted_lookup, stacked
 from gleanery.sources.scratch import materialize
 
 _SEARCH = ("source", "query_string")
@@ -57,33 +55,30 @@ def term_overlap(projects: DataFrame) -> DataFrame:
 def term_cover(projects: DataFrame) -> DataFrame:
     """Each source's terms in the order in which each adds the most datasets not yet found.
 
-    This is greedy set cover. One pass picks the next term of every source, and only those picks,
-    one short row per source, leave the cluster.
+    This is greedy set cover. One pass picks the next term of every source, from the datasets that
+    its earlier picks have left.
     """
-    term_sets = _term_sets(projects)
-    picked: dict[str, list[str]] = {}
-    while True:
-        placed = _with_first_pick(term_sets, picked)
-        best = (
-            placed.where("pick_no IS NULL")
-            .select("source", "n_datasets", F.explode("terms").alias("term"))
+    remaining, picks = _term_sets(projects), []
+    while not picks or not remaining.isEmpty():
+        best = materialize(
+            remaining.select("source", "n_datasets", F.explode("terms").alias("term"))
             .groupBy("source", "term")
             .agg(F.sum("n_datasets").alias("gain"))
             .groupBy("source")
-            .agg(F.min_by("term", F.struct(-F.col("gain"), "term")))
+            .agg(
+                F.lit(len(picks) + 1).alias("pick_no"),
+                F.min_by("term", F.struct(-F.col("gain"), "term")).alias("query_string"),
+                F.max("gain").alias("n_new"),
+            )
+        )
+        picks.append(best)
+        remaining = materialize(
+            salted_lookup(remaining, best, "source", "inner", ["terms"])
+            .where("NOT array_contains(terms, query_string)")
+            .select(remaining.columns)
         )
-        picks = collect_settings(best, "sources")
-        if not picks:
-            break
-        for source, term in picks:
-            picked.setdefault(source, []).append(term)
-
     so_far = Window.partitionBy("source").orderBy("pick_no")
-    return (
-        placed.groupBy("source", "pick_no", F.expr("element_at(picks, pick_no) AS query_string"))
-        .agg(F.sum("n_datasets").alias("n_new"))
-        .withColumn("n_covered", F.sum("n_new").over(so_far))
-    )
+    return stacked(*picks).withColumn("n_covered", F.sum("n_new").over(so_far))
 
 
 def _term_sets(projects: DataFrame) -> DataFrame:
@@ -100,10 +95,3 @@ def _term_sets(projects: DataFrame) -> DataFrame:
         .groupBy("source", "terms")
         .agg(F.count("*").alias("n_datasets"))
     )
-
-
-def _with_first_pick(term_sets: DataFrame, picked: dict[str, list[str]]) -> DataFrame:
-    """Add the source's `picks`, and the `pick_no` of the first that is in the set, if any."""
-    picks = F.from_json(F.lit(json.dumps(picked)), "map<string, array<string>>")[F.col("source")]
-    first_pick = "array_min(transform(terms, term -> nullif(array_position(picks, term), 0)))"
-    return term_sets.withColumn("picks", picks).withColumn("pick_no", F.expr(f"int({first_pick})"))

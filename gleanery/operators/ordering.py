@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from gleanery.sources.scratch import materialize
 
 RANGE = "_range"
+# Ranges are hashed to tasks, so they are small enough for each task to get many and an even share.
+ROWS_PER_RANGE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,9 @@ class Ordering:
         Spark samples `rows` to place the range bounds, so costly input is best materialized first.
         The result is materialized because another sample would give other ranges.
         """
-        ranges = rows.repartitionByRange(*map(F.asc_nulls_last, (*self.per, *self.by)))
-        return materialize(ranges.withColumn(RANGE, F.spark_partition_id()))
+        in_order = rows.orderBy(*map(F.asc_nulls_last, (*self.per, *self.by)))
+        place = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_RANGE}")
+        return materialize(in_order.withColumn(RANGE, place))
 
     def with_totals_before(self, ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add, under each given name, the sum of that amount over all earlier rows."""
@@ -80,7 +83,8 @@ class Ordering:
         return Window.partitionBy(RANGE, *self.per).orderBy(*map(F.asc_nulls_last, self.by))
 
     def _with_carried(self, ranged: DataFrame, carried: DataFrame) -> DataFrame:
-        return ranged.join(F.broadcast(carried), [RANGE, *self.per], "left")
+        """The window has already shuffled the rows by these columns, so they stay where they are."""
+        return ranged.join(carried, [RANGE, *self.per], "left")
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -142,6 +142,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = sketches.merge_into_summaries(
         open_store(spark, scratch_folder(spark, "summaries")),
         inputs.catalog(spark, data_dir, "project_keywords", "person_roles"),
+        name=str(data_dir),
     )
     return sketches.distinct_counts(store.read(sketches.SUMMARIES))
 

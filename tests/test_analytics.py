@@ -44,6 +44,15 @@ def test_huge_overlapping_crowds_are_never_paired_up(spark):
     assert rows_of(counts) == [(49_999, 50_000), (74_999, 50_000)]
 
 
+def test_crowds_in_which_nearly_everyone_is_a_circle_of_their_own_are_never_paired_up(spark):
+    # Person n is in the crowds of the bits of n, and so meets all who have one of these bits.
+    bits = 13
+    members = spark.range(1, 2**bits).selectExpr("string(id) AS name", f"explode(sequence(0, {bits - 1})) AS bit")
+    members = members.where("getbit(bigint(name), bit) = 1").selectExpr("name", "bigint(bit) AS project_id")
+    expected = f"{2**bits - 1} - shiftleft(1, {bits} - bit_count(bigint(name)))"
+    assert people.coauthor_counts(members).where(f"n_coauthors = {expected}").count() == 2**bits - 1
+
+
 def test_keyword_pairs_are_exact_when_long_lists_are_held_back(spark):
     lists = random_groups(2, [30, 25, 20, 20, 8, *[2, 3, 4] * 12], 40)
     shared = Counter(pair for held in lists for pair in combinations(sorted(held), 2))
@@ -118,8 +127,8 @@ def test_summaries_of_two_harvests_merge_into_distinct_counts(spark, tmp_path):
         }
 
     store = open_store(spark, tmp_path)
-    for part in (harvest(0, 120_000), harvest(80_000, 200_000)):
-        store = sketches.merge_into_summaries(store, part)
+    for first, last in ((0, 120_000), (80_000, 200_000), (0, 120_000)):
+        store = sketches.merge_into_summaries(store, harvest(first, last), name=f"from {first}")
     summaries = store.read(sketches.SUMMARIES)
     datasets = pytest.approx(100_000, rel=0.03)
     assert rows_of(sketches.distinct_counts(summaries)) == [

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery import sizing
+from gleanery.analytics import mirrors
 from gleanery.operators import joins
-from gleanery.operators.components import connected_components
+from gleanery.operators.components import connected_components, with_component
 from gleanery.operators.ordering import RANGE, Ordering
+from gleanery.sources.store import open_store
 from gleanery.sources.tables import literal_table
 from tests.builders import executed_plan, rows_of, session_settings
 
@@ -81,6 +83,53 @@ def test_an_ordering_reaches_across_the_ranges_of_a_hot_key(spark):
     assert largest_share(ranged, RANGE) < 0.4
 
 
+def test_numbering_gives_every_task_an_even_share(spark, monkeypatch):
+    monkeypatch.setattr("gleanery.operators.ordering.ROWS_PER_RANGE", 16)
+    ordering = Ordering(by=["id"])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        numbered = ordering.with_totals_before(ordering.split(spark.range(20_000).repartition(3)), {"n": F.lit(1)})
+        assert numbered.where("n <> id").isEmpty()
+        assert largest_share(numbered.where("n >= 0")) < 1.5 / 20
+
+
+@pytest.fixture
+def salting(monkeypatch):
+    """Look for hot keys in small tables too, and broadcast none."""
+    monkeypatch.setattr(joins, "SAMPLE_BYTES", 4000)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+
+
+def test_the_rows_of_a_hot_vertex_are_shared_out(spark, salting):
+    rows = spark.range(9000).selectExpr("if(id % 5 = 0, id, -1) AS vertex", "int(id)")
+    components = literal_table(spark, [(-1, 5), (5, 5)], "vertex bigint, component bigint")
+    placed = with_component(rows, "vertex", components, spread_by=["id"])
+    assert placed.where("component = 5").count() == 7201
+    assert largest_share(placed) < 0.45
+
+
+def test_reading_an_upserted_table_shares_out_its_hot_key(spark, tmp_path, salting):
+    stored, rows = open_store(spark, tmp_path), spark.range(9000).selectExpr("id", "if(id % 5 = 0, id, -1) AS key")
+    for batch in (rows, rows.where("key = -1 AND id > 1")):
+        stored = stored.commit(append={"files": batch}, keys={"files": ["key"]})
+    assert stored.read("files").count() == 8999
+    assert largest_share(stored.read("files")) < 0.45
+
+
+def test_a_token_of_every_title_is_shared_out(spark, salting, monkeypatch):
+    joined = []
+    monkeypatch.setattr(mirrors, "salted_lookup", lambda *args: joined.append(joins.salted_lookup(*args)) or joined[0])
+    projects = spark.range(3000).selectExpr(
+        "id",
+        "string(id) AS project_url",
+        "0 AS download_date",
+        "string(id % 2) AS download_repository_folder",
+        "concat('Data a', id DIV 2, ' b', id DIV 2, ' c', id DIV 2) AS title",
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert mirrors.mirror_candidates(projects).count() == 1500
+        assert largest_share(joined[0]) < 0.15
+
+
 def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
     chain = list(range(-300, 0))
     star = [5000, *range(1000, 1400)]
