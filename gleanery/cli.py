@@ -11,8 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from gleanery import defaults, settings
+from gleanery.analytics.comparison import compare_catalogs
 from gleanery.analytics.quality import validate_catalog
-from gleanery.plans import catalog, harvest, maintenance, publish, resume
+from gleanery.plans import catalog, harvest, maintenance, publish, repair, resume, retention
 from gleanery.queries.registry import all_queries
 from gleanery.schemas import SchemaMismatch
 from gleanery.session import start_session
@@ -29,9 +30,11 @@ Arguments = argparse.Namespace
 _REFUSALS = (
     AnalysisException,
     ConcurrentChange,
+    FileExistsError,
     NotADirectoryError,
     SchemaMismatch,
     UnfinishedStore,
+    resume.DifferentBuild,
 )
 
 _ARGUMENT_HELP = {
@@ -40,6 +43,8 @@ _ARGUMENT_HELP = {
     "records": "Parquet table of staged records",
     "inbox": "folder in which Parquet files of replies or staged records arrive",
     "catalog": "folder of a stored catalog",
+    "other": "folder of another stored catalog",
+    "outputs": "folder that earlier commands wrote to",
     "output": "folder to write to; created if missing",
 }
 
@@ -107,6 +112,25 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     maintenance.compact_catalog(open_store(spark, args.catalog))
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Mend a catalog's broken rules, setting aside the rows that can't be mended."""
+    changes = repair.changes_of_repair(repair.repair_catalog(open_store(spark, args.catalog)))
+    for table, action, count in sorted(changes.groupBy("table_name", "action").count().collect()):
+        print(f"{table}: {count} x {action}")
+
+
+def _compare(spark: SparkSession, args: Arguments) -> None:
+    """Write which datasets the other catalog adds to a catalog, loses or changes."""
+    old, new = (catalog.read_catalog(open_store(spark, one)) for one in (args.catalog, args.other))
+    compare_catalogs(old, new).write.parquet(args.output)
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that no current output needs, one per line, for your retention policy."""
+    for path in retention.superseded_outputs(spark, args.outputs, args.idle):
+        print(path)
+
+
 def _validate(spark: SparkSession, args: Arguments) -> int:
     """Count a catalog's broken rules; the exit status is 1 if there are any."""
     stored = catalog.read_catalog(open_store(spark, args.catalog))
@@ -184,17 +208,23 @@ def _parser() -> argparse.ArgumentParser:
         if steered:
             command.add_argument("--settings", help="folder of settings tables; default: built in")
         if "replies" in arguments:
-            command.add_argument("--formats", nargs="+", choices=FORMATS, help="default: all")
+            usual = "default: the data repositories for harvest, else all"
+            command.add_argument("--formats", nargs="+", choices=FORMATS, help=usual)
         return command
 
     add("load", _load, "landing", "output")
-    add("harvest", _harvest, "replies", "output", steered=True)
+    regular = add("harvest", _harvest, "replies", "output", steered=True)
+    regular.set_defaults(formats=[api.name for api in harvest.REGULAR_FORMATS])
     add("resume", _resume, "replies", "catalog", steered=True)
     add("write", _write, "records", "catalog", steered=True)
     add("append", _append, "records", "catalog", steered=True)
     add("upsert", _upsert, "records", "catalog", steered=True)
     add("reclassify", _reclassify, "catalog", steered=True)
     add("compact", _compact, "catalog")
+    add("repair", _repair, "catalog")
+    add("compare", _compare, "catalog", "other", "output")
+    superseded = add("superseded", _superseded, "outputs")
+    superseded.add_argument("--idle", action="store_true", help="no job is writing there now")
     add("validate", _validate, "catalog", steered=True)
     add("export", _export, "catalog", "output")
     add("report", _report, "catalog", "output")

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.analytics import comparison
 from gleanery.analytics.datasets import with_source
-from gleanery.plans import catalog, harvest, maintenance, resume
+from gleanery.operators.joins import stacked
+from gleanery.plans import catalog, harvest, maintenance, publish, repair, resume, retention
 from gleanery.queries import inputs
-from gleanery.schemas import Catalog
+from gleanery.schemas import CATALOG_TABLES, Catalog
 from gleanery.settings import HarvestPlan, read_plan, read_scheme
 from gleanery.sources.formats import DATAVERSE, GITHUB, ZENODO, ApiFormat
 from gleanery.sources.scratch import scratch_folder
-from gleanery.sources.sheet import read_sheet
-from gleanery.sources.store import Snapshot
+from gleanery.sources.sheet import SHEET, read_csv, read_sheet
+from gleanery.sources.store import Snapshot, open_store
+from gleanery.sources.tables import literal_table
 
 
 class _PlannedStop(Exception):
@@ -28,7 +33,7 @@ def harvest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     outputs = harvest.harvest_and_report(
         inputs.replies(spark, data_dir, verified=True),
-        read_plan(spark, data_dir).for_formats(ZENODO, DATAVERSE),
+        read_plan(spark, data_dir).for_formats(*harvest.REGULAR_FORMATS),
         read_scheme(spark, data_dir),
         scratch_folder(spark, "harvest"),
     )
@@ -78,13 +83,7 @@ def resume_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the staged records and store them as a fresh catalog; return its table sizes."""
-    written = catalog.write_catalog(
-        inputs.staged(spark, data_dir, verified=True),
-        read_plan(spark, data_dir),
-        read_scheme(spark, data_dir),
-        scratch_folder(spark, "catalog"),
-    )
-    return catalog.table_sizes(catalog.read_catalog(written))
+    return catalog.table_sizes(_written(spark, data_dir, scratch_folder(spark, "catalog")))
 
 
 def append_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +126,60 @@ def compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.with_child_counts(sighted, compacted, *catalog.CHILD_COUNTS)
 
 
+def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a copy of the catalog, setting aside what can't be mended; return every change made."""
+    return repair.changes_of_repair(repair.repair_catalog(_copy(spark, data_dir)))
+
+
+def compare_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datasets that a catalog rebuilt from the staged records would add, lose or change."""
+    rebuilt = catalog.staged_tables(
+        inputs.staged(spark, data_dir), read_plan(spark, data_dir), read_scheme(spark, data_dir)
+    )
+    return comparison.compare_catalogs(inputs.catalog(spark, data_dir), rebuilt)
+
+
+def retire_old_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a catalog and its sheet, replace both, and clear the old ones away; return row counts.
+
+    The first catalog is that of the staged records, and the second is the stored one. `rows_stored`
+    counts the rows of all data files that are left, whether a manifest names them or not.
+    """
+    folder = scratch_folder(spark, "outputs")
+    stored, export = f"{folder}/catalog", f"{folder}/export"
+
+    def current_rows() -> Counter:
+        tables = catalog.read_catalog(open_store(spark, stored))
+        return _row_counts({**tables, SHEET: read_csv(spark, f"{export}/{SHEET}", "first string")})
+
+    publish.export_classifications(_written(spark, data_dir, stored), export)
+    before = current_rows()
+    replaced = catalog.replace_catalog(inputs.catalog(spark, data_dir), stored)
+    publish.export_classifications(catalog.read_catalog(replaced), export)
+    retention.retire_old_outputs(spark, folder, idle=True)
+    after = current_rows()
+
+    all_files = spark.read.schema("id bigint").option("recursiveFileLookup", True)
+    on_disk = {table: all_files.parquet(f"{stored}/{table}") for table in CATALOG_TABLES}
+    left = _row_counts({**on_disk, SHEET: read_csv(spark, folder, "first string")})
+    return literal_table(
+        spark,
+        [(name, before[name], after[name], left[name]) for name in (*CATALOG_TABLES, SHEET)],
+        "output_name string, rows_before bigint, rows_after bigint, rows_stored bigint",
+    )
+
+
+def _row_counts(tables: Mapping[str, DataFrame]) -> Counter:
+    named = stacked(*(rows.selectExpr(f"'{name}' AS name") for name, rows in tables.items()))
+    return Counter(dict(named.groupBy("name").count().collect()))
+
+
+def _written(spark: SparkSession, data_dir: str, folder: str) -> Catalog:
+    staged = inputs.staged(spark, data_dir, verified=True)
+    plan, scheme = read_plan(spark, data_dir), read_scheme(spark, data_dir)
+    return catalog.read_catalog(catalog.write_catalog(staged, plan, scheme, folder))
+
+
 def _copy(spark: SparkSession, data_dir: str) -> Snapshot:
     return catalog.copy_catalog(spark, data_dir, scratch_folder(spark, "catalog"))
 

@@ -15,7 +15,7 @@ def test_landed_files_become_a_valid_catalog_and_a_sheet(spark, tmp_path, capsys
     (tmp_path / "landing" / "day.jsonl").write_text("\n".join(lines))
 
     assert main(["load", landing, replies]) == 0
-    assert main(["harvest", replies, output, "--formats", "zenodo", "dataverse"]) == 0
+    assert main(["harvest", replies, output]) == 0
     assert main(["validate", f"{output}/catalog"]) == 0
     (sheet,) = tmp_path.rglob("*.csv")
     assert str(sheet.parent) in capsys.readouterr().out
@@ -41,6 +41,19 @@ def test_a_stored_catalog_can_be_kept_up_and_queried(spark, tmp_path, capsys):
     assert main(["settings", catalog]) == 2
 
 
+def test_a_catalog_can_be_repaired_and_compared_and_its_old_tables_listed(spark, tmp_path, capsys):
+    before, after, differences = (str(tmp_path / name) for name in ("before", "after", "differences"))
+    write_tables(tmp_path, {"staged_records": [record(1), record(2, files=["a.pdf"])]})
+    for catalog in (before, after):
+        assert main(["write", str(tmp_path / "staged_records.parquet"), catalog]) == 0
+    assert main(["repair", after]) == 0
+    assert "projects: 1 x set_aside" in capsys.readouterr().out
+    assert main(["compare", before, after, differences]) == 0
+    assert sorted(row.status for row in spark.read.parquet(differences).collect()) == ["lost", "same"]
+    assert main(["superseded", after]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 5
+
+
 def test_a_streaming_job_takes_what_has_arrived_and_stops(spark, tmp_path):
     inbox = write_tables(tmp_path / "inbox", {"staged_records": [record(1), record(1), record(2)]})
     assert main(["stream", inbox, str(tmp_path / "live"), "--job", "classes"]) == 0

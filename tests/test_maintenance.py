@@ -4,10 +4,12 @@ from dataclasses import replace
 
 import pytest
 
+from gleanery.analytics.quality import validate_catalog
 from gleanery.functions.files import FileKinds
+from gleanery.operators.fingerprints import table_fingerprint
 from gleanery.operators.reclassify import with_new_classes
-from gleanery.plans import maintenance
-from gleanery.plans.catalog import copy_catalog, write_catalog
+from gleanery.plans import maintenance, repair
+from gleanery.plans.catalog import copy_catalog, read_catalog, write_catalog
 from gleanery.schemas import CATALOG_TABLES, SchemaMismatch
 from gleanery.settings import ClassScheme, Rule
 from gleanery.sources.store import open_store
@@ -71,6 +73,38 @@ def test_appending_goes_on_after_every_known_id_and_happens_once(spark, stored,
         maintenance.append_catalog(reopened, again.drop("title"), plan, scheme)
 
 
+def test_a_batch_that_differs_in_any_value_is_another_batch(spark, stored, plan, scheme):
+    versions = [
+        {"files": ["a", "b"]},
+        {"files": ["a", None, "b"]},
+        {"files": ["b"], "keywords_raw": "a"},
+        {"doi": "a"},
+        {"language": "a"},
+        {"language": "a", "fetched_at": at(1 + 1 / 60e6)},
+    ]
+    batches = [table(spark, "staged_records", [record(1, **fields)]) for fields in versions]
+    assert len(set(map(table_fingerprint, batches))) == len(versions)
+    for batch in batches[:2]:
+        stored = maintenance.append_catalog(stored, batch, plan, scheme)
+    assert stored.read("projects").count() == 4 + 2
+
+
+def test_a_repair_keeps_what_it_sets_aside_and_leaves_nothing_to_repair(stored, scheme):
+    before = contents(stored)
+    repaired = repair.repair_catalog(stored)
+    tables = contents(repaired)
+    assert tables["projects_set_aside"] == [(*row, "no_files") for row in before["projects"][2:]]
+    assert tables["project_files_set_aside"] == [(*before["project_files"][2], "orphan")]
+    assert tables["project_licenses"] == [(1, 2, "old"), (3, 1, "unknown")]
+    problems = validate_catalog(read_catalog(repaired), scheme.divisions)
+    assert set(rows_of(problems, "problem")) == {("unknown_label",)}
+    assert contents(stored) == before
+
+    again = repair.repair_catalog(repaired)
+    assert rows_of(repair.changes_of_repair(again)) == []
+    assert contents(again) == tables
+
+
 def test_upserting_replaces_only_outdated_projects_and_happens_once(spark, stored, scheme):
     staged = table(
         spark,
