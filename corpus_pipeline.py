@@ -39,9 +39,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and drop the documents that held nothing else.
 
-    `n_chars` follows the new text. Texts that were null or blank to begin with pass unchanged.
+    Each line is spared once, so that a widely copied article keeps its first copy. `n_chars` follows
+    the new text. Texts that were null or blank to begin with pass unchanged.
     """
-    cleaned = remove_boilerplate(_set_aside(docs, "doc_id", "text", "source"))
+    cleaned = remove_boilerplate(_set_aside(docs, "doc_id", "text", "source"), spare_first=True)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\S"))
     n_chars = F.length("kept_text").cast("long")
     return unpacked(left, {"text": F.col("kept_text"), "n_chars": n_chars})

@@ -17,11 +17,16 @@ from gleanery.operators.joins import salted_lookup
 # Estimates within this many standard errors of the threshold are not trusted.
 DOUBT_IN_STANDARD_ERRORS = 6
 
+_PLACE = [*ROW_KEY, "line_no"]
 _BLANKS = " \t\r\x0b\x0c"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 10,
+    spare_first: bool = False,
+    sketch_bits: int = 12,
 ) -> DataFrame:
     """Add `kept_text`, without the lines found on `min_sites` or more sites, and `n_removed`.
 
@@ -29,8 +34,11 @@ def remove_boilerplate(
     stay, and so does a null text. A row whose site is null counts for no site but is cleaned like any
     other, and repeated rows add nothing to a line's spread. A text of nothing but boilerplate, which
     includes one copied whole to that many sites, ends up empty.
+
+    With `spare_first`, each such line stays where it first occurs by `doc_id`, nulls last. An article
+    that many sites have copied then survives once.
     """
-    removals = _removals(docs, site, min_sites, sketch_bits)
+    removals = _removals(docs, site, min_sites, spare_first, sketch_bits)
     return with_facts(
         docs,
         removals,
@@ -71,22 +79,25 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = 12
 
 
 @stored_result
-def _removals(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
+def _removals(
+    docs: DataFrame, site: str, min_sites: int, spare_first: bool, sketch_bits: int
+) -> DataFrame:
     """The `line_nos` to remove from each row that has any. No text is stored or shuffled."""
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
     lines = store(
-        docs.select(*row_key(), site_hash, "text")
-        .select(*ROW_KEY, "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        docs.select(*row_key(), "doc_id", site_hash, "text")
+        .select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .drop("text")
         .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
         .where(F.col("line") != "")
         .withColumn("line", F.unhex(F.md5("line")))
     )
     widespread = widespread_lines(lines, min_sites, sketch_bits).select("line")
-    return (
-        salted_lookup(lines, widespread, "line", "left_semi", [*ROW_KEY, "line_no"])
-        .groupBy(ROW_KEY)
-        .agg(F.collect_set("line_no").alias("line_nos"))
-    )
+    found = salted_lookup(lines, widespread, "line", "left_semi", _PLACE)
+    if spare_first:
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", *_PLACE)).alias("first")
+        found = found.join(found.groupBy("line").agg(first).select("first.*"), _PLACE, "left_anti")
+    return found.groupBy(ROW_KEY).agg(F.collect_set("line_no").alias("line_nos"))
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

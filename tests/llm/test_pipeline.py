@@ -34,7 +34,7 @@ def test_each_stage_drops_what_was_planted_for_it(spark, folder):
     planted = {
         "language_id": [(20, None), (21, ""), (22, "404"), (23, "ภาษาไทย ภาษาไทย ภาษาไทย the")],
         "line_dedup": [(30, f"{FOOTER}\n")],
-        "near_duplicates": [(0, clean[0]), (40, clean[1]), (41, edited(rng, clean[2], 1))],
+        "near_duplicates": [(3, clean[3]), (40, clean[1]), (41, edited(rng, clean[2], 1))],
         "decontamination": [(50, f"{prose(rng, 80)} {QUESTION.upper()}")],
         "bpe_encoding": [],
     }
@@ -49,6 +49,7 @@ def test_each_stage_drops_what_was_planted_for_it(spark, folder):
             left.remove(row[:1])
         assert rows_of(docs, "doc_id") == in_order(left), name
 
+    clean[0] += f"\n{FOOTER}"
     ids_of = byte_encoding(vocabulary_path(BYTE_RANKS)).encode_ordinary
     assert rows_of(docs, "doc_id", "text", "n_chars", "token_ids", "round_trip") == in_order(
         (doc_id, text, len(text), ids_of(text), True) for doc_id, text in clean.items()

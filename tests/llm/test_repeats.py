@@ -89,6 +89,12 @@ def test_a_line_goes_by_its_sites_and_not_by_its_copies(spark):
     ]
 
 
+def test_a_copied_article_can_be_spared_once(spark):
+    rows = [(None, "One\nTwo", "a"), (7, "One\nTwo\nOwn", "b"), (3, "One\nTwo\nOne", "c")]
+    cleaned = remove_boilerplate(sited(spark, rows), min_sites=3, spare_first=True)
+    assert rows_of(cleaned, "doc_id", "kept_text") == [(None, ""), (3, "One\nTwo"), (7, "Own")]
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_line_removal_equals_counting_every_site(spark):
     rng = Random(8)
