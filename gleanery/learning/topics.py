@@ -25,8 +25,8 @@ from gleanery.sources.tables import literal_table
 # Words share this many features, which bounds a theme's centre whatever the vocabulary.
 FEATURES = 1 << 15
 SEEDS_PER_THEME = 8
-# Themes whose centres have at least this cosine are one theme.
-SAME_THEME = 0.6
+# Two themes are one if what sets each apart from all texts together has at least this cosine.
+SAME_THEME = 0.3
 PASSES_BEFORE_MERGING = 2
 PASSES_AFTER_MERGING = 4
 
@@ -168,7 +168,8 @@ def _merged(centres: np.ndarray, n_topics: int) -> np.ndarray:
         lengths = np.sqrt(dots.diagonal())
         loss = lengths[a] + lengths[b] - np.sqrt(dots[a, a] + dots[b, b] + 2 * dots[a, b])
         if len(groups) <= n_topics:
-            loss[dots[a, b] < SAME_THEME * lengths[a] * lengths[b]] = np.inf
+            apart = dots - np.outer(dots.sum(axis=0), dots.sum(axis=0)) / dots.sum()
+            loss[apart[a, b] < SAME_THEME * np.sqrt(np.abs(apart[a, a] * apart[b, b]))] = np.inf
         pair = loss.argmin()
         if np.isinf(loss[pair]):
             break
