@@ -8,42 +8,49 @@ on every run, and never has to fit into one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import latest_projects
 from gleanery.analytics.keywords import keyword_uses
 from gleanery.functions.text import tokens
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import hot_keys, lookup, salted_lookup
+from gleanery.sizing import collect_settings, spread_if_small
 from gleanery.sources.scratch import materialize
 
-# Words at most this far apart are neighbours.
-WINDOW = 3
-# Fewer meetings of two words are taken for chance.
-MIN_MEETINGS = 2
-# A word is proposed only if it has this many neighbours in common with the planned term.
-MIN_SHARED_NEIGHBOURS = 2
-
 _WORTH_SEARCHING = r"\p{L}{3}"
 
 
-def word_vectors(projects: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Sparse unit vectors as rows of `word`, `context` and `weight`, from each dataset once.
+@dataclass(frozen=True)
+class Evidence:
+    """How much it takes for words to count as related."""
 
-    A keyword counts as one word, and its neighbours are the words of its dataset's title.
-    """
+    # Words at most this far apart are neighbours.
+    window: int = 3
+    # Fewer meetings of two words are taken for chance.
+    min_meetings: int = 2
+    # A word is proposed only if it has this many neighbours in common with the planned term.
+    min_shared_neighbours: int = 2
+
+
+def word_vectors(neighbours: DataFrame, min_meetings: int) -> DataFrame:
+    """Sparse unit vectors as rows of `word`, `context` and `weight`, from a row `a`, `b` per meeting."""
     meetings = materialize(
-        _neighbours(latest_projects(projects, "title", "description"), keywords)
-        .where("a <> b")
+        neighbours.where("a <> b")
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .count()
     ).selectExpr("stack(2, a, b, b, a) AS (word, context)", "count")
     totals = materialize(meetings.groupBy("word").agg(F.sum("count").alias("n_word")))
 
-    repeated = lookup(meetings.where(F.col("count") >= MIN_MEETINGS), totals, "word")
+    repeated = meetings.where(F.col("count") >= min_meetings)
+    # Meetings go both ways, so the hot words are the hot contexts too.
+    hot = hot_keys(repeated, "word")
+    with_total = lookup(repeated, totals, "word", "inner", ["context"], hot)
     everything = totals.agg(F.sum("n_word")).scalar()
     weights = materialize(
-        lookup(repeated, totals.toDF("context", "n_context"), "context")
+        lookup(with_total, totals.toDF("context", "n_context"), "context", "inner", ["word"], hot)
         .withColumn("weight", F.log(F.expr("count / n_word / n_context") * everything))
         .where("weight > 0")
         .select("word", "context", "weight")
@@ -52,15 +59,52 @@ def word_vectors(projects: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def suggest_search_terms(
-    projects: DataFrame, keywords: DataFrame, terms: DataFrame, k: int = 10
+    projects: DataFrame,
+    keywords: DataFrame,
+    terms: DataFrame,
+    k: int = 10,
+    evidence: Evidence = Evidence(),
 ) -> DataFrame:
     """Per planned term, the `k` closest words and keywords that the plan doesn't have yet.
 
-    A term's vector is the sum of its words' vectors, and `similarity` is the cosine. Words meet a
-    term only through the contexts they share with it, so no pairs of words are ever listed.
+    Each dataset counts once. A keyword is one word, whose neighbours are the words of its dataset's
+    title. A term's vector is the sum of its words' vectors, and `similarity` is the cosine.
+    """
+    datasets = latest_projects(projects, "title", "description")
+    texts = datasets.select(tokens(F.concat_ws(" ", "title", "description")).alias("words"))
+    titles = datasets.select(F.col("id").alias("project_id"), tokens("title").alias("words"))
+    tagged = keyword_uses(keywords, titles).select("keyword", F.explode_outer("words"))
+    vectors = word_vectors(_neighbours(texts, evidence.window).union(tagged), evidence.min_meetings)
+    return _closest(vectors, terms, F.explode(tokens("query_string")), k, evidence)
+
+
+def find_term_aliases(
+    notes: DataFrame, terms: DataFrame, k: int = 5, evidence: Evidence = Evidence(window=2)
+) -> DataFrame:
+    """Per planned term, the `k` words that method notes use most like it: its likely other names.
+
+    Each distinct note counts once. A planned term is read as one word however it is spelled, the
+    longest first, so that its neighbours are those of the whole name.
     """
-    vectors = word_vectors(projects, keywords)
-    planned = terms.select("query_string", F.explode(tokens("query_string")).alias("word"))
+    spelled = terms.select(F.array_join(tokens("query_string"), " ").alias("name")).distinct()
+    names = sorted((row.name for row in collect_settings(spelled, "terms")), key=len, reverse=True)
+    word = "|".join([*(f"{name}(?!\\S)" for name in names if name), r"\S+"])
+    found = F.regexp_extract_all(F.array_join(tokens("note"), " "), F.lit(word), 0)
+    words = F.transform(found, lambda one: F.replace(one, F.lit(" "), F.lit("-"))).alias("words")
+    texts = spread_if_small(notes.select("note").distinct()).select(words)
+    vectors = word_vectors(_neighbours(texts, evidence.window), evidence.min_meetings)
+    return _closest(vectors, terms, _as_one_word(), k, evidence)
+
+
+def _as_one_word() -> Column:
+    return F.array_join(tokens("query_string"), "-")
+
+
+def _closest(
+    vectors: DataFrame, terms: DataFrame, term_words: Column, k: int, evidence: Evidence
+) -> DataFrame:
+    """Words meet a term only through the contexts they share with it, so no pairs are ever listed."""
+    planned = terms.select("query_string", term_words.alias("word"))
     summed = (
         vectors.join(planned.distinct(), "word")
         .groupBy("query_string", "context")
@@ -70,17 +114,17 @@ def suggest_search_terms(
         _unit_length(summed, "query_string").withColumnRenamed("weight", "term_weight")
     )
 
-    as_keywords = terms.select(F.array_join(tokens("query_string"), "-").alias("word"))
-    known = planned.select("word").union(as_keywords)
+    known = terms.select(F.explode(F.array_append(tokens("query_string"), _as_one_word())).alias("word"))
+    candidates = vectors.where(F.col("word").rlike(_WORTH_SEARCHING))
     ranking = Window.partitionBy("query_string").orderBy(F.desc("similarity"), "word")
     return (
-        lookup(vectors.where(F.col("word").rlike(_WORTH_SEARCHING)), term_vectors, "context")
+        salted_lookup(candidates, term_vectors, "context", "inner", ["word"])
         .groupBy("query_string", "word")
         .agg(
             F.round(F.sum(F.col("weight") * F.col("term_weight")), 9).alias("similarity"),
             F.count("*").alias("n_shared_neighbours"),
         )
-        .where(F.col("n_shared_neighbours") >= MIN_SHARED_NEIGHBOURS)
+        .where(F.col("n_shared_neighbours") >= evidence.min_shared_neighbours)
         .join(known, "word", "left_anti")
         .withColumn("suggestion_rank", F.row_number().over(ranking))
         .where(F.col("suggestion_rank") <= k)
@@ -94,16 +138,10 @@ def suggest_search_terms(
     )
 
 
-def _neighbours(datasets: DataFrame, keywords: DataFrame) -> DataFrame:
-    """One row `a`, `b` per meeting of two words; a text gives `WINDOW` rows per word at most."""
-    in_texts = (
-        datasets.select(tokens(F.concat_ws(" ", "title", "description")).alias("words"))
-        .selectExpr("words", "posexplode_outer(words) AS (place, a)")
-        .selectExpr("a", f"explode(slice(words, place + 2, {WINDOW})) AS b")
-    )
-    titles = datasets.select(F.col("id").alias("project_id"), tokens("title").alias("words"))
-    tagged = keyword_uses(keywords, titles)
-    return in_texts.union(tagged.select("keyword", F.explode_outer("words")))
+def _neighbours(texts: DataFrame, window: int) -> DataFrame:
+    """One row `a`, `b` per meeting of two of a text's `words`; `window` rows per word at most."""
+    placed = texts.selectExpr("words", "posexplode_outer(words) AS (place, a)")
+    return placed.selectExpr("a", f"explode(slice(words, place + 2, {window})) AS b")
 
 
 def _unit_length(vectors: DataFrame, owner: str) -> DataFrame:

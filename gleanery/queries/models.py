@@ -37,5 +37,12 @@ def suggest_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_term_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other names under which method notes speak of the planned tools and methods."""
+    return word_vectors.find_term_aliases(
+        read_table(spark, data_dir, "project_notes"), read_table(spark, data_dir, "search_terms")
+    )
+
+
 def _model_folder(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'model')}/model"

@@ -130,6 +130,7 @@ TABLES = {
     "api_responses": REPLIES,
     "staged_records": STAGED_RECORDS,
     **CATALOG_TABLES,
+    "project_notes": _child_table(_optional("note")),
     **SETTINGS_TABLES,
 }
 

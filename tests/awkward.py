@@ -82,6 +82,7 @@ def awkward_tables(seed: int, size: int = 120) -> dict[str, list[dict]]:
         "project_keywords": keywords,
         "project_licenses": child_rows(size, license=LICENSES),
         "person_roles": child_rows(size // 2, name=NAMES, role=["AUTHOR", "EDITOR"]),
+        "project_notes": child_rows(size, note=[None, "", *(_text(rng) for _ in range(40))]),
         **_settings(),
     }
 

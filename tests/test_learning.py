@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.learning import classifiers
 from gleanery.learning.topics import discover_topics
-from gleanery.learning.word_vectors import suggest_search_terms
+from gleanery.learning.word_vectors import find_term_aliases, suggest_search_terms
 from gleanery.queries import models
 from gleanery.settings import read_rules
 from gleanery.sources.tables import literal_table, read_table
@@ -122,6 +122,25 @@ def test_words_and_keywords_used_like_a_planned_term_are_suggested(spark):
     ]
 
 
+def test_an_alias_keeps_the_company_of_the_whole_name(spark):
+    rng = Random(7)
+    settings = {
+        ('"Open-Coding"', "open coding", "tagwright"): "coded export memos segments nodes".split(),
+        ("OPEN", "ajar"): "door window hatch gate lid".split(),
+    }
+    notes = []
+    for number in range(400):
+        names, company = rng.choice(list(settings.items()))
+        before, after = rng.sample(company, 2)
+        notes.append((number, f"Note{number}: {before} {rng.choice(names)} {after}."))
+    found = find_term_aliases(
+        table(spark, "project_notes", children("note", [*notes, (0, None)])),
+        literal_table(spark, [("open coding",), ("open",), ("--",)], "query_string string"),
+        k=1,
+    )
+    assert rows_of(found, "query_string", "suggestion") == [("open", "ajar"), ("open coding", "tagwright")]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -129,6 +148,7 @@ def test_words_and_keywords_used_like_a_planned_term_are_suggested(spark):
         models.predict_analysis_projects,
         models.discover_topics,
         models.suggest_search_terms,
+        models.find_term_aliases,
     ],
 )
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, query):
