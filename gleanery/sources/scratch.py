@@ -21,9 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gleanery-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "gleanery").path)
     return context.getCheckpointDir()
 
 
