@@ -148,9 +148,12 @@ def retire_old_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "outputs")
     stored, export = f"{folder}/catalog", f"{folder}/export"
 
+    def csv_rows(path: str) -> DataFrame:
+        return read_csv(spark, path, open_store(spark, export).tables[SHEET].struct())
+
     def current_rows() -> Counter:
         tables = catalog.read_catalog(open_store(spark, stored))
-        return _row_counts({**tables, SHEET: read_csv(spark, f"{export}/{SHEET}", "first string")})
+        return _row_counts({**tables, SHEET: csv_rows(f"{export}/{SHEET}")})
 
     publish.export_classifications(_written(spark, data_dir, stored), export)
     before = current_rows()
@@ -161,7 +164,7 @@ def retire_old_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     all_files = spark.read.schema("id bigint").option("recursiveFileLookup", True)
     on_disk = {table: all_files.parquet(f"{stored}/{table}") for table in CATALOG_TABLES}
-    left = _row_counts({**on_disk, SHEET: read_csv(spark, folder, "first string")})
+    left = _row_counts({**on_disk, SHEET: csv_rows(folder)})
     return literal_table(
         spark,
         [(name, before[name], after[name], left[name]) for name in (*CATALOG_TABLES, SHEET)],

@@ -69,7 +69,7 @@ def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select((F.col("_before") + 1).alias("line_no"), *schema.names).fillna("")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all CSV files in or under a folder that were written as sheets."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **_DIALECT)
     return reader.csv(path, schema, multiLine=True, mode="FAILFAST")
