@@ -27,8 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gleanery.llm.execution import batch_function, share, store, stored_result
-from gleanery.llm.linking import BOTH, LEFT, RIGHT, assign_tiles, links_in_tiles, with_groups
+from gleanery.llm.execution import batch_function, share, store, store_thin, stored_result
+from gleanery.llm.linking import (
+    BOTH,
+    LEFT,
+    RIGHT,
+    assign_tiles,
+    links_in_tiles,
+    spanning_links,
+    with_groups,
+)
 from gleanery.llm.rows import ROW_KEY, row_key, rows_among, rows_except, with_facts
 from gleanery.llm.shingles import Frequencies, shingle_frequencies, shingle_set, utf8
 from gleanery.operators.joins import lookup, salted_lookup
@@ -36,6 +44,7 @@ from gleanery.operators.joins import lookup, salted_lookup
 # Prefixes are lengthened so that similar sets share this many shingles in them, which chance doesn't.
 REQUIRED_MATCHES = 4
 
+_CELL = ("low_bundle", "high_bundle")
 _MAX_SETS_PER_SIDE = 1024
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -64,16 +73,22 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
-def link_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add `n_shingles`, `n_links` to other rows, and `component_id`: the least id that links reach.
+def link_similar(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
+    """Add `n_shingles`, `component_id`, the least id that links reach, and `n_links` to other rows.
+
+    Counting links compares all members of a family of near copies with each other, in tiles. Without
+    `count_links` there is no `n_links`, and the same components take about linear time.
 
     A text's set holds its distinct shingles with A to Z lower-cased, or its whole sequence of words
     if that is shorter than a shingle. Shingles are compared by 64-bit hashes. A text that is null or
     has no words is linked with nothing. Repeated rows are linked like any copies. A row without an id
     carries links, but a component has a null id only if all its rows do.
     """
-    names = ("n_shingles", "component_id", "n_links")
-    return with_facts(docs, _groups(docs, similarity), lambda row: {name: row[name] for name in names})
+    names = ["n_shingles", "component_id", *["n_links"] * count_links]
+    groups = _groups(docs, similarity, count_links)
+    return with_facts(docs, groups, lambda row: {name: row[name] for name in names})
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -82,16 +97,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Ties between ids go by a hash of the text, and one of several equal rows stays. Rows that are
     linked with nothing all stay, those without words too.
     """
-    linked = _groups(docs, similarity).where("n_links > 0")
+    linked = _groups(docs, similarity, count_links=False).where("n_links > 0")
     precedence = F.struct(F.isnull("doc_id"), "doc_id", *ROW_KEY, "repeats")
-    keepers = store(linked.groupBy("component").agg(F.min(precedence).alias("row")).select("row.*"))
-    surplus = store(linked.join(keepers.where("repeats = 1"), ROW_KEY, "left_anti").select(ROW_KEY))
+    keepers = store_thin(linked.groupBy("component").agg(F.min(precedence).alias("row")).select("row.*"))
+    surplus = store_thin(linked.join(keepers.where("repeats = 1"), ROW_KEY, "left_anti").select(ROW_KEY))
     repeated = rows_among(docs, keepers.where("repeats > 1")).dropDuplicates(["doc_id", "text"])
     return rows_except(docs, surplus).unionByName(repeated)
 
 
 @stored_result
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Each `ROW_KEY` with its number of `repeats`, its set's size, its links and its component."""
     texts = docs.select("doc_id", "text")
     order = shingle_frequencies(texts, similarity.shingle_words, similarity.order_bits)
@@ -106,7 +121,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("group", F.xxhash64("size", "prefix"))
     )
     groups = store(rows.select("group", "size", "prefix").distinct())
-    links = _verified_links(texts, rows, _candidate_cells(groups, similarity), similarity)
+    members = _members(rows, _candidate_cells(groups, similarity), similarity)
+    links = _verified_links(texts, members, similarity, count_links)
     return (
         with_groups(rows.select(*ROW_KEY, "doc_id", "vertex", "size"), links)
         .withColumnRenamed("size", "n_shingles")
@@ -123,25 +139,26 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
     enough_matches = F.col("matches") >= F.least(F.lit(REQUIRED_MATCHES), least_overlap)
 
     postings = groups.select("group", "size", F.posexplode("prefix").alias("position", "shingle"))
-    shared = store(postings.groupBy("shingle").agg(F.count("*").alias("sharers")).where("sharers > 1"))
-    postings = store(salted_lookup(postings, shared, "shingle", "inner", ["group"]))
+    shared = store_thin(postings.groupBy("shingle").agg(F.count("*").alias("sharers")).where("sharers > 1"))
+    postings = store_thin(salted_lookup(postings, shared, "shingle", "inner", ["group"]))
     bundles = (
         postings.groupBy("group", "size")
         .agg(
             F.max(F.struct("sharers", "shingle"))["shingle"].alias("bundle"),
             F.count("*").alias("matches"),
+            F.expr("float(sum(sharers) / size) AS centrality"),
         )
         .where(enough_matches)
     )
     # Were this one of a pair's first matches, it would bound their overlap, and so the partner's size.
     overlap = f"least(size, size - position + {REQUIRED_MATCHES - 1})"
     largest_partner = F.expr(f"{overlap} * {whole + part} DIV {part} - size").alias("largest_partner")
-    postings = store(
+    postings = store_thin(
         postings.join(bundles, ["group", "size"]).select(
-            "shingle", "group", "size", "bundle", largest_partner
+            "shingle", "group", "size", "bundle", "centrality", largest_partner
         )
     )
-    offers = store(
+    offers = store_thin(
         postings.groupBy("shingle", F.col("bundle").alias("other")).agg(
             F.count("*").alias("n_groups"),
             F.min("size").alias("least_size"),
@@ -152,17 +169,15 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
         salted_lookup(postings, offers, "shingle", "inner", ["group"])
         .where("other <> bundle OR n_groups > 1")
         .where("least_size <= largest_partner AND size <= largest_accepted")
-        .groupBy("group", "size", "bundle", "other")
+        .groupBy("group", "size", "bundle", "centrality", "other")
         .agg(F.count("*").alias("matches"))
         .where(enough_matches)
         .drop("matches")
     )
 
 
-def _verified_links(
-    texts: DataFrame, rows: DataFrame, candidates: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Expand the groups to their distinct sets, and compare one text of each in its cells."""
+def _members(rows: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Expand the groups to their distinct sets, each with the key of one row that has it."""
     sets = rows.groupBy("group", "size", "vertex").agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY)).alias("example")
     )
@@ -175,12 +190,24 @@ def _verified_links(
         F.greatest("size", F.lit(least_weight)).alias("weight"),
         "vertex",
         "copies",
+        "centrality",
         "example.*",
     )
-    members, cell = store(members), ["low_bundle", "high_bundle"]
-    contents = rows_among(texts, members).select(*row_key(), utf8("text").alias("content")).distinct()
-    placed = lookup(assign_tiles(members, cell, similarity.tile_shingles), contents, ROW_KEY)
-    return links_in_tiles(placed, cell, partial(_similar, similarity))
+    return store_thin(members)
+
+
+def _verified_links(
+    texts: DataFrame, members: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
+    contents = rows_among(texts, members).select(*row_key(), utf8("text").alias("content"))
+    contents = store(contents.distinct())
+
+    def link(placed: DataFrame) -> DataFrame:
+        return links_in_tiles(lookup(placed, contents, ROW_KEY), partial(_similar, similarity))
+
+    if count_links:
+        return link(assign_tiles(members, _CELL, similarity.tile_shingles))
+    return spanning_links(members, _CELL, similarity.tile_shingles, link)
 
 
 def _describer(

@@ -3,11 +3,13 @@
 A *vertex* stands for all documents that are equal for the comparison. Candidates meet in *cells*:
 either all members of a cell are compared, or its left side with its right. A heavy cell is cut into
 tiles, which go to different tasks. A tile reports a spanning forest and a count of links for each
-member, so a family of near copies never yields a row per pair.
+member, so a family of near copies never yields a row per pair. Where only the groups are wanted, most
+of such a family's pairs are not even compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.execution import map_batches, shuffle_partitions, store_thin, tuples_of
 from gleanery.operators.components import connected_components, with_component
-from gleanery.operators.joins import lookup, salted_lookup, stacked
+from gleanery.operators.joins import hot_keys, lookup, salted_lookup, stacked
 
 LEFT, RIGHT, BOTH = 1, 2, 3
 
+# Comparing with one pivot repeats no other member, so those tiles can be this many times smaller.
+_PIVOT_TILE_DIVISOR = 8
+
 # Gets a cell's key and the contents of a tile's two sides; gives the matrix of their links.
 Compare = Callable[[tuple, Sequence, Sequence], np.ndarray]
 
@@ -36,7 +41,7 @@ class _Member(NamedTuple):
 
 
 def assign_tiles(members: DataFrame, cell: Sequence[str], capacity: int) -> DataFrame:
-    """Repeat each member for the tiles it is in, as `tile_row`, `tile_column` and its `side` there.
+    """Repeat each member for the tiles it is in, with that `tile` and its `side` there.
 
     Members have the `cell` columns, a `side`, a `vertex` and a `weight`, and are cheap to read twice.
     A side of a tile weighs about `capacity` at most. Cells that hold no pair are left out.
@@ -73,21 +78,24 @@ def assign_tiles(members: DataFrame, cell: Sequence[str], capacity: int) -> Data
         .withColumn("side", side_in_tile)
         .select(
             *members.drop("weight").columns,
-            by_side("own_slice", "other_slice").alias("tile_row"),
-            by_side("other_slice", "own_slice").alias("tile_column"),
+            F.struct(
+                *cell,
+                by_side("own_slice", "other_slice").alias("tile_row"),
+                by_side("other_slice", "own_slice").alias("tile_column"),
+            ).alias("tile"),
         )
     )
 
 
-def links_in_tiles(placed: DataFrame, cell: Sequence[str], compare: Compare) -> DataFrame:
+def links_in_tiles(placed: DataFrame, compare: Compare) -> DataFrame:
     """For each linked member of each tile: its `vertex`, a `root` that it reaches, and `n_links`.
 
     Beyond what `assign_tiles` gives, members have their `content` and their number of `copies`.
     """
-    tile = [*cell, "tile_row", "tile_column"]
+    tile = placed.schema["tile"].dataType.names
     vertex_type = placed.schema["vertex"].dataType.simpleString()
     by_tile = (
-        placed.select(*tile, *_Member._fields)
+        placed.select("tile.*", *_Member._fields)
         .repartition(shuffle_partitions(placed), *tile)
         .sortWithinPartitions(*tile, "vertex")
     )
@@ -95,6 +103,35 @@ def links_in_tiles(placed: DataFrame, cell: Sequence[str], compare: Compare) ->
     return store_thin(map_batches(by_tile, partial(_compare_tiles, len(tile), compare), columns))
 
 
+def spanning_links(
+    members: DataFrame, cell: Sequence[str], capacity: int, link: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Enough of the links to give the same groups as all of them, though not their number.
+
+    Each cell is first compared with one pivot, its member of the highest `centrality`. Two members
+    that both link to it need no comparison, which makes a family of near copies take linear time.
+    All other pairs are then compared as usual. `link` gives the links of placed members.
+    """
+    pivots = members.groupBy(*cell).agg(F.max(F.struct("centrality", "vertex")).vertex.alias("root"))
+    members = store_thin(lookup(members, pivots, cell, "inner", ["vertex"], hot_keys(members, cell)))
+    is_pivot = F.col("vertex") == F.col("root")
+    stars = members.withColumn("side", F.when(is_pivot, LEFT).otherwise(RIGHT))
+    to_pivots = link(assign_tiles(stars, cell, math.ceil(capacity / _PIVOT_TILE_DIVISOR)))
+
+    # A cell falls into parts: its loose members among themselves, and those of each side against
+    # the settled members of the side that faces them.
+    facing = f"CASE side WHEN {LEFT} THEN {RIGHT} WHEN {RIGHT} THEN {LEFT} ELSE {BOTH} END"
+    places = f"if(settled, array(array({facing}, {RIGHT})), array(array(0, side), array(side, {LEFT})))"
+    settled = to_pivots.selectExpr("vertex", "root", "true AS settled").distinct()
+    rest = store_thin(
+        members.where(~is_pivot)
+        .join(settled, ["vertex", "root"], "left")
+        .withColumn("place", F.explode(F.expr(places)))
+        .withColumns({"part": F.col("place")[0], "side": F.col("place")[1]})
+    )
+    return to_pivots.union(link(assign_tiles(rest, [*cell, "part"], capacity)))
+
+
 def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add each row's `n_links`, a label for its `component`, and its least id as `component_id`.
 
@@ -111,7 +148,7 @@ def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("vertex AS a", "root AS b"), store_thin)
     linked = store_thin(with_component(vertices, "vertex", components))
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = store_thin(lookup(linked.drop("least_id"), names, "component"))
+    named = store_thin(salted_lookup(linked, names, "component", "inner", ["vertex"]))
     return salted_lookup(rows, named, "vertex", "left", ["doc_id"]).withColumns(
         {
             "component_id": F.coalesce("component_id", "doc_id"),

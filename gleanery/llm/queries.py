@@ -56,8 +56,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90% alike."""
-    linked = link_similar(read_corpus_table(spark, data_dir), Similarity(3, 0.9))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    docs = read_corpus_table(spark, data_dir)
+    linked = link_similar(docs, Similarity(3, 0.9), count_links=False)
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.llm import linking
+from gleanery.llm import jaccard, linking
 from gleanery.llm.jaccard import Similarity, drop_near_duplicates, link_similar
 from gleanery.llm.simhash import fingerprint, likeness, near_fingerprints
 from gleanery.sources.tables import literal_table
@@ -31,20 +31,32 @@ def families() -> list[tuple]:
     return [*odd_rows(), *enumerate(made, start=100)]
 
 
-def assert_links_are_exact(spark, rows, length, threshold, **costs):
-    similarity = Similarity(length, float(threshold), **costs)
-    found = link_similar(texts(spark, rows), similarity).drop("text")
-    assert rows_of(found) == in_order(brute_force.similar(rows, length, threshold))
+def assert_links_are_exact(spark, length, threshold, count_links, **costs):
+    similarity, rows = Similarity(length, float(threshold), **costs), families()
+    found = link_similar(texts(spark, rows), similarity, count_links).drop("text")
+    expected = brute_force.similar(rows, length, threshold)
+    assert rows_of(found) == in_order(row if count_links else row[:-1] for row in expected)
 
 
-@pytest.mark.parametrize("length, threshold", [(3, "0.9"), (5, "0.8")])
-def test_the_join_equals_a_comparison_of_all_pairs(spark, length, threshold):
-    assert_links_are_exact(spark, families(), length, threshold)
+@pytest.mark.parametrize("length, threshold, count_links", [(3, "0.9", True), (5, "0.8", False)])
+def test_the_join_equals_a_comparison_of_all_pairs(spark, length, threshold, count_links):
+    assert_links_are_exact(spark, length, threshold, count_links)
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_small_tiles_a_crowded_order_and_shuffled_joins_change_nothing(spark):
-    assert_links_are_exact(spark, families(), 2, "0.55", order_bits=12, tile_shingles=600)
+@pytest.mark.parametrize("threshold, count_links", [("0.55", True), ("0.75", False)])
+def test_small_tiles_a_crowded_order_and_shuffled_joins_change_nothing(spark, threshold, count_links):
+    assert_links_are_exact(spark, 2, threshold, count_links, order_bits=12, tile_shingles=600)
+
+
+def test_a_large_family_of_near_copies_is_grouped_without_pairing_it_up(spark, monkeypatch):
+    original = prose(Random(3), 150).split()
+    rows = [(n, " ".join([*original[: n % 150], f"edit{n}", *original[n % 150 + 1 :]])) for n in range(6000)]
+    placed, link = [], linking.links_in_tiles
+    monkeypatch.setattr(jaccard, "links_in_tiles", lambda *args: placed.append(args[0].count()) or link(*args))
+    linked = link_similar(texts(spark, rows), count_links=False)
+    assert rows_of(linked.select("component_id").distinct()) == [(0,)]
+    assert sum(placed) < 4 * len(rows)
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
@@ -68,7 +80,7 @@ def test_a_heavy_cell_is_cut_into_bounded_tiles(spark):
         "id AS vertex", "if(id % 3 = 0, -1, id) AS cell", f"{linking.BOTH} AS side", "1 AS weight"
     )
     tiles = linking.assign_tiles(members, ["cell"], capacity=100)
-    sizes = rows_of(tiles.groupBy("cell", "tile_row", "tile_column").count(), "cell", "count")
+    sizes = rows_of(tiles.groupBy("cell", "tile").count(), "cell", "count")
     assert len(sizes) == 10 * 11 // 2
     assert all(cell == -1 and size < 280 for cell, size in sizes)
 

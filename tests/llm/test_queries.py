@@ -16,7 +16,7 @@ from tests.llm import brute_force
 
 
 def read(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=columns).to_pydict().values()))
+    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pydict().values()))
 
 
 def digest(value: str | bytes) -> str:
@@ -46,7 +46,8 @@ def test_token_counts(spark, sample_dir, rows):
 
 
 def test_similar_documents(spark, sample_dir, rows):
-    assert rows_of(queries.similar_documents(spark, sample_dir)) == in_order(brute_force.similar(rows, 3, "0.9"))
+    expected = in_order(row[:3] for row in brute_force.similar(rows, 3, "0.9"))
+    assert rows_of(queries.similar_documents(spark, sample_dir)) == expected
 
 
 def test_document_languages(spark, sample_dir):
