@@ -7,13 +7,13 @@ the seams then encode to exactly the ids of the whole text.
 
 from __future__ import annotations
 
+import json
 import unicodedata
-from base64 import b64decode
+from base64 import b64decode, b64encode
 from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.chunks import Chunking, aligned_chunks, boundary, position_of, with_chunked_result
 from gleanery.llm.execution import batch_function
-from gleanery.llm.vocabularies import broadcast_vocabulary
+from gleanery.llm.rows import let
+from gleanery.llm.vocabularies import read_vocabulary
 
 # The pre-tokens: English contractions, runs of letters, digits or signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +38,7 @@ def encode(docs: DataFrame, ranks_path: str, chunking: Chunking = Chunking()) ->
     longer than a chunk are shuffled. Each row is encoded on its own, whatever its id.
     """
     spark = docs.sparkSession
-    ranks = broadcast_vocabulary(spark, ranks_path)
+    ranks = spark.sparkContext.broadcast(read_vocabulary(ranks_path))
     ids_of = batch_function(spark, partial(_encoder, ranks), "array<int>")
     return with_chunked_result(docs, "token_ids", chunking, ids_of, partial(_stitch, ids_of, chunking))
 
@@ -48,10 +49,16 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They are bytes because a cut through a list of ids may fall inside a character. The result is
     null where the list is null, or holds a null or an id that the ranks lack.
     """
-    spark = encoded.sparkSession
-    ranks = broadcast_vocabulary(spark, ranks_path)
-    bytes_of = batch_function(spark, partial(_decoder, ranks), "binary")
-    return encoded.withColumn("decoded", bytes_of("token_ids"))
+    by_id = {rank: token for token, rank in _parse_ranks(read_vocabulary(ranks_path)).items()}
+    listed = [b64encode(by_id[n]).decode() if n in by_id else None for n in range(max(by_id) + 1)]
+    # One constant for the whole table. Spark joins strings bytewise, so half characters are safe.
+    tokens = F.from_json(F.lit(json.dumps(listed)), "array<binary>").cast("array<string>")
+
+    def concatenated(parts: Column) -> Column:
+        return F.when(F.forall(parts, F.isnotnull), F.array_join(parts, "").cast("binary"))
+
+    parts = F.transform("token_ids", lambda token_id: F.get(tokens, token_id))
+    return encoded.withColumn("decoded", let(parts, concatenated))
 
 
 def with_packed_ids(encoded: DataFrame) -> DataFrame:
@@ -115,19 +122,5 @@ def _encoder(ranks: Broadcast) -> Callable[[pa.Array], list]:
     return lambda texts: [ids_of(text) for text in texts.to_pylist()]
 
 
-def _decoder(ranks: Broadcast) -> Callable[[pa.Array], pa.Array]:
-    by_id = {rank: token for token, rank in _parse_ranks(ranks.value).items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def concatenate(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        parts = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null())
-        return pc.binary_join(parts, b"")
-
-    return concatenate
-
-
 def _pack(lists: pa.Array) -> list[bytes | None]:
     return [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.chunks import Chunking, aligned_chunks, boundary, with_chunked_result
 from gleanery.llm.execution import batch_function
-from gleanery.llm.vocabularies import broadcast_vocabulary
+from gleanery.llm.vocabularies import read_vocabulary
 
 # A task forgets the counts of single words when it holds this many.
 REMEMBERED_WORDS = 600_000
@@ -106,7 +106,7 @@ def count_tokens(
     the same everywhere, so a task encodes it once. It is refused if a sample text shows otherwise.
     """
     spark = docs.sparkSession
-    content = broadcast_vocabulary(spark, tokenizer_path)
+    content = spark.sparkContext.broadcast(read_vocabulary(tokenizer_path))
     kind = _PieceTokenizer if str(tokenizer_path).endswith(".model") else _JsonTokenizer
 
     def load() -> _JsonTokenizer | _PieceTokenizer:

@@ -5,9 +5,6 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
-
 MAX_VOCABULARY_BYTES = 64 << 20
 
 
@@ -19,8 +16,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """The bytes of a tokenizer file, so that executors need no copy of it."""
+def read_vocabulary(path: str) -> bytes:
+    """The bytes of a tokenizer file, which must be small enough to be broadcast."""
     if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer file")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    return Path(path).read_bytes()
