@@ -27,6 +27,8 @@ from gleanery.llm.vocabularies import read_vocabulary
 
 # The pre-tokens: English contractions, runs of letters, digits or signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same pre-tokens, with long white space taken in blocks so that it can't overflow the matcher.
+_STACK_SAFE_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*+\s+(?!\S)")
 # The pattern reads at most this many characters beyond a match to decide where it ends.
 _LOOKAHEAD = 2
 
@@ -115,8 +117,9 @@ def _parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 def _encoder(ranks: Broadcast) -> Callable[[pa.Array], list]:
+    merges = _parse_ranks(ranks.value)
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_parse_ranks(ranks.value), special_tokens={}
+        "ranks", pat_str=_STACK_SAFE_PATTERN, mergeable_ranks=merges, special_tokens={}
     )
     ids_of = partial(encoding.encode_to_numpy, disallowed_special=())
     return lambda texts: [ids_of(text) for text in texts.to_pylist()]

@@ -41,6 +41,15 @@ def test_stitched_ids_equal_those_of_the_whole_text_and_decode_to_it(spark, rows
     )
 
 
+def test_white_space_of_any_length_is_encoded(spark, ranks):
+    lengths = [*range(254, 260), *range(511, 516)]
+    rows = [(n, f"a{space * n}{end}") for n in lengths for space in " \n" for end in ("", "b")]
+    decoded = bpe.decode(bpe.encode(texts(spark, [*rows, (0, "\n" * 1_100_000)]), ranks), ranks)
+    endless, *others = rows_of(decoded)
+    assert endless[-1] == b"\n" * 1_100_000
+    assert all(ids == byte_encoding(ranks).encode_ordinary(text) for _, text, ids, _ in others)
+
+
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, ranks):
     lone_byte = byte_encoding(ranks).encode_single_token(b"\xf0")
     lists = enumerate([[lone_byte], [], None, [5, 10**6], [-1], [5, None]])
