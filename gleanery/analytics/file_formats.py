@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleanery.analytics.datasets import with_source
 from gleanery.functions.text import filled_or
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, salted_lookup
 from gleanery.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -69,7 +69,7 @@ def file_type_bundles(
 
     common = held.groupBy("file_type").count().where(F.col("count") >= min_count)
     baskets = materialize(
-        lookup(held, common, "file_type", "left_semi")
+        salted_lookup(held, common, "file_type", "left_semi", ["project_id"])
         .groupBy("project_id")
         .agg(F.collect_list("file_type").alias("items"))
     )

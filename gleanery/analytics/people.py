@@ -103,9 +103,8 @@ def coauthor_groups(roles: DataFrame) -> DataFrame:
 
     The graph's vertices are projects, and each person links their projects to their first.
     """
-    members = memberships(roles)
-    people = materialize(members.groupBy("name").agg(F.min("project_id").alias("home")))
-    edges = lookup(members, people, "name").selectExpr("home AS a", "project_id AS b")
+    people = materialize(memberships(roles).groupBy("name").agg(F.min("project_id").alias("home")))
+    edges = _with_people(roles, people).selectExpr("home AS a", "project_id AS b")
     components = materialize(connected_components(edges))
     placed = materialize(with_component(people, "home", components))
     groups = (
@@ -133,9 +132,9 @@ def author_influence(
             F.min("id").alias("person"), F.count_distinct("project_id").alias("n_projects")
         )
     )
-    members = memberships(roles)
+    sizes, crowds = memberships(roles).groupBy("project_id").count(), hot_keys(roles, "project_id")
     links = materialize(
-        lookup(lookup(members, people, "name"), members.groupBy("project_id").count(), "project_id")
+        lookup(_with_people(roles, people), sizes, "project_id", "inner", ["name"], crowds)
         .selectExpr("person", "project_id", "1 / n_projects AS given", "1 / count AS received")
     )
     hot = {side: hot_keys(links, side) for side in ("person", "project_id")}
@@ -158,6 +157,12 @@ def author_influence(
     return people.join(scores, "person").select("name", "n_projects", score.alias("score"))
 
 
+def _with_people(roles: DataFrame, people: DataFrame) -> DataFrame:
+    """The memberships with their person's columns; those of prolific people are salted."""
+    prolific = hot_keys(roles, "name")
+    return lookup(memberships(roles), people, "name", "inner", ["project_id"], prolific)
+
+
 def _circles(crowds: DataFrame) -> DataFrame:
     """Each crowd member's `circle`, a 128-bit fingerprint of their crowds, and their `anchor`.
 
