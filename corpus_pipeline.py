@@ -6,20 +6,20 @@ on all that the stage before it kept. All but the last return the columns that t
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm import bpe
 from gleanery.llm.boilerplate import remove_boilerplate
 from gleanery.llm.decontamination import decontaminate
-from gleanery.llm.execution import store, stored_result
 from gleanery.llm.jaccard import drop_near_duplicates
 from gleanery.llm.language import fit_languages, identify_languages
 from gleanery.llm.queries import BYTE_RANKS, read_corpus_table
 from gleanery.llm.rows import unpacked
 from gleanery.llm.vocabularies import vocabulary_path
+from gleanery.sources.filesystem import TemporaryFolder
+from gleanery.sources.scratch import scratch_scope, shared_folder
+from gleanery.sources.tables import table_path
 
 # Low enough for a text that is evenly in two or three known languages.
 MIN_LANGUAGE_SCORE = 0.3
@@ -91,10 +91,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored_result(partial(stage, spark), keep=store)(docs, sf_dir)
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet to the shared folder, and removed once the next is complete.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark), name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(table_path(folder.path, "documents"))
+        if earlier:
+            earlier.remove()
+        docs, earlier = read_corpus_table(spark, folder.path), folder
     return docs
 
 

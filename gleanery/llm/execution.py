@@ -95,16 +95,14 @@ def store_thin(rows: DataFrame) -> DataFrame:
     return store(rows.repartition(max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_THIN_FILE)))
 
 
-def stored_result(
-    build: Callable[..., DataFrame], keep: Callable[[DataFrame], DataFrame] = store_thin
-) -> Callable[..., DataFrame]:
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store what a function of a table returns, then remove the tables it stored on the way."""
 
     @wraps(build)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         outside = copy_context()
         with scratch_scope(rows.sparkSession):
-            return outside.run(keep, build(rows, *args, **kwargs))
+            return outside.run(store_thin, build(rows, *args, **kwargs))
 
     return run
 
