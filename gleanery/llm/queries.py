@@ -17,10 +17,10 @@ from gleanery.llm.jaccard import Similarity, link_similar
 from gleanery.llm.language import fit_languages, identify_languages
 from gleanery.llm.substrings import remove_repeats
 from gleanery.llm.token_counts import count_tokens
-from gleanery.llm.url_reputation import RULES_SCHEMA, judge_urls, path_of
+from gleanery.llm.url_reputation import judge_urls, path_of
 from gleanery.llm.vocabularies import vocabulary_path
 from gleanery.operators.joins import lookup
-from gleanery.sources.tables import literal_table, table_path
+from gleanery.sources.tables import table_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -75,8 +75,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("bool_or(quality = 0 OR toxic = 1)").alias("bad"))
     )
     outcomes = lookup(pages.withColumn("doc_id", number), labels, "doc_id")
-    judged = judge_urls(pages, outcomes, literal_table(spark, URL_RULES, RULES_SCHEMA))
-    return judged.drop("url")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
+    return judge_urls(pages, outcomes, rules).drop("url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

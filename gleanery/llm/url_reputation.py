@@ -26,8 +26,6 @@ COMPOUND_SUFFIXES = (
 # The least and the most labelled pages that a prior can be worth.
 PRIOR_STRENGTHS = (1.0, 1000.0)
 
-RULES_SCHEMA = "host string, path string, verdict string"
-
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _LEVELS = ("crawl", "suffix", "domain", "name")
 _MAX_LABELS = 127

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gleanery.sources.tables import literal_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+RULES = "host string, path string, verdict string"
 
 # The syllables of invented languages: three in Latin letters and one in Cyrillic.
 SYLLABLES = {

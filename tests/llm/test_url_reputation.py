@@ -3,16 +3,17 @@
 import pytest
 
 from gleanery.llm.queries import URL_RULES
-from gleanery.llm.url_reputation import RULES_SCHEMA, judge_urls
+from gleanery.llm.url_reputation import judge_urls
 from gleanery.sources.tables import literal_table
 from tests.builders import in_order, rows_of
+from tests.llm.corpus import RULES
 
 
 def judge(spark, urls, outcomes=(), rules=()):
     return judge_urls(
         literal_table(spark, zip(urls), "url string"),
         literal_table(spark, outcomes, "url string, bad boolean"),
-        literal_table(spark, rules, RULES_SCHEMA),
+        literal_table(spark, rules, RULES),
     )
 
 
