@@ -96,12 +96,12 @@ def person_rows(records: DataFrame) -> DataFrame:
 
 
 def catalog_entries(numbered: DataFrame, scheme: ClassScheme) -> DataFrame:
-    """Classify `condensed` records that carry their ids, and store them for `catalog_tables`."""
+    """Classify `condensed` records and store them, so that each table reads only its own columns."""
     return materialize(project_rows(numbered, scheme))
 
 
 def catalog_table(entries: DataFrame, table: str, scheme: ClassScheme) -> DataFrame:
-    """One catalog table's rows, made without a shuffle and checked against its declared schema."""
+    """One catalog table's rows, checked against its declared schema."""
     rows_of, row_id = {
         "projects": (lambda projects: projects, "project_id"),
         "project_files": (partial(file_rows, kinds=scheme.file_kinds), "first_file_id + file_pos"),
@@ -113,7 +113,7 @@ def catalog_table(entries: DataFrame, table: str, scheme: ClassScheme) -> DataFr
 
 
 def catalog_tables(entries: DataFrame, scheme: ClassScheme) -> Catalog:
-    """All five catalog tables of the rows of `catalog_entries`."""
+    """All five catalog tables of `catalog_entries` that carry the ids of `with_ids`."""
     return {table: catalog_table(entries, table, scheme) for table in CATALOG_TABLES}
 
 

@@ -11,7 +11,7 @@ from gleanery.operators.joins import stacked
 from gleanery.schemas import CATALOG_TABLES, Catalog, conform
 from gleanery.settings import ClassScheme, HarvestPlan
 from gleanery.sizing import spread_if_small
-from gleanery.sources.scratch import materialize, scratch_scope
+from gleanery.sources.scratch import scratch_scope
 from gleanery.sources.store import Snapshot, linked_table, open_store
 from gleanery.sources.tables import table_path
 
@@ -53,9 +53,8 @@ def staged_tables(
 ) -> Catalog:
     """The catalog rows of staged records, numbered in the plan's run order; repeats count once."""
     delivered = condensed(spread_if_small(conform(staged, "staged_records")), scheme)
-    records = materialize(with_run_order(delivered.dropDuplicates(["record_id"]), plan))
-    numbered = with_ids(records, ["record_id"], RUN_ORDER, after)
-    return catalog_tables(catalog_entries(numbered, scheme), scheme)
+    entries = catalog_entries(with_run_order(delivered.dropDuplicates(["record_id"]), plan), scheme)
+    return catalog_tables(with_ids(entries, ["record_id"], RUN_ORDER, after), scheme)
 
 
 def write_catalog(

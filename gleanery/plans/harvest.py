@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from gleanery.operators.catalog_rows import catalog_entries, catalog_tables, with_author_roles
@@ -18,7 +20,7 @@ from gleanery.plans.publish import export_classifications, write_report
 from gleanery.settings import ClassScheme, HarvestPlan
 from gleanery.sources.filesystem import Folder
 from gleanery.sources.formats import DATAVERSE, ZENODO
-from gleanery.sources.scratch import materialize, scratch_scope
+from gleanery.sources.scratch import scratch_scope
 from gleanery.sources.store import Snapshot, open_store
 
 logger = logging.getLogger(__name__)
@@ -49,10 +51,10 @@ def harvest_tables(
     records = decoded.records()
     if any(api.listed_files for api in plan.formats):
         listed = attach_file_lists(records.where(has_listings()), decoded.listings())
-        records = stacked(materialize(listed), records.where(~has_listings()))
-    numbered = with_ids(with_author_roles(fill_empty_files(records)), HIT_KEY, RUN_ORDER, after)
+        records = stacked(listed, records.where(~has_listings()))
+    entries = catalog_entries(with_author_roles(fill_empty_files(records)), scheme)
     return {
-        **catalog_tables(catalog_entries(numbered, scheme), scheme),
+        **catalog_tables(with_ids(entries, HIT_KEY, RUN_ORDER, after), scheme),
         **decoded.set_aside(),
         "harvest_totals": decoded.totals(),
     }
@@ -80,9 +82,11 @@ def harvest_and_report(
     root = Folder(replies.sparkSession, folder).create().path
     catalog, export, report = (f"{root}/{name}" for name in ("catalog", "export", "report"))
     stored = read_catalog(build_catalog(replies, plan, scheme, catalog))
-    sheet_files = export_classifications(stored, export)
-    write_report(stored["projects"], report)
-    return HarvestOutputs(catalog, export, report, sheet_files)
+    with ThreadPoolExecutor(1) as pool:
+        inherit = inheritable_thread_target(replies.sparkSession)
+        sheet_files = pool.submit(inherit(export_classifications), stored, export)
+        write_report(stored["projects"], report)
+    return HarvestOutputs(catalog, export, report, sheet_files.result())
 
 
 def _log_totals(built: Snapshot) -> None:
