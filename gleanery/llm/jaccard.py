@@ -37,9 +37,9 @@ from gleanery.llm.linking import (
     spanning_links,
     with_groups,
 )
-from gleanery.llm.rows import ROW_KEY, row_key, rows_among, rows_except, with_facts
+from gleanery.llm.rows import ROW_KEY, row_key, rows_among, rows_except, salted_join, with_facts
 from gleanery.llm.shingles import Frequencies, shingle_frequencies, shingle_set, utf8
-from gleanery.operators.joins import lookup, salted_lookup
+from gleanery.operators.joins import lookup
 
 # Prefixes are lengthened so that similar sets share this many shingles in them, which chance doesn't.
 REQUIRED_MATCHES = 4
@@ -140,7 +140,7 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
     postings = groups.select("group", "size", F.posexplode("prefix").alias("position", "shingle"))
     shared = store_thin(postings.groupBy("shingle").agg(F.count("*").alias("sharers")).where("sharers > 1"))
-    postings = store_thin(salted_lookup(postings, shared, "shingle", "inner", ["group"]))
+    postings = store_thin(salted_join(postings, shared, "shingle", "inner", ["group"]))
     bundles = (
         postings.groupBy("group", "size")
         .agg(
@@ -166,7 +166,7 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     return (
-        salted_lookup(postings, offers, "shingle", "inner", ["group"])
+        salted_join(postings, offers, "shingle", "inner", ["group"])
         .where("other <> bundle OR n_groups > 1")
         .where("least_size <= largest_partner AND size <= largest_accepted")
         .groupBy("group", "size", "bundle", "centrality", "other")

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.execution import map_batches, shuffle_partitions, store_thin, tuples_of
+from gleanery.llm.rows import salted_join
 from gleanery.operators.components import connected_components, with_component
-from gleanery.operators.joins import hot_keys, lookup, salted_lookup, stacked
+from gleanery.operators.joins import stacked
 
 LEFT, RIGHT, BOTH = 1, 2, 3
 
@@ -44,11 +45,12 @@ def assign_tiles(members: DataFrame, cell: Sequence[str], capacity: int) -> Data
     """Repeat each member for the tiles it is in, with that `tile` and its `side` there.
 
     Members have the `cell` columns, a `side`, a `vertex` and a `weight`, and are cheap to read twice.
-    A side of a tile weighs about `capacity` at most. Cells that hold no pair are left out.
+    A side of a tile weighs about `capacity`, or holds about one member that is heavier. Cells that hold no pair are left out.
     """
 
     def slices_without(side: int) -> Column:
-        return F.ceil(F.sum(F.when(F.col("side") != side, F.col("weight"))) / capacity)
+        weight = F.when(F.col("side") != side, F.least("weight", F.lit(capacity)))
+        return F.ceil(F.sum(weight) / capacity)
 
     grids = store_thin(
         members.groupBy(*cell)
@@ -72,7 +74,7 @@ def assign_tiles(members: DataFrame, cell: Sequence[str], capacity: int) -> Data
         .otherwise(RIGHT)
     )
     return (
-        salted_lookup(members, grids, cell, "inner", ["vertex"])
+        salted_join(members, grids, cell, "inner", ["vertex"])
         .withColumn("own_slice", F.pmod(F.xxhash64("vertex"), by_side("n_rows", "n_columns")))
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), by_side("n_columns", "n_rows") - 1)))
         .withColumn("side", side_in_tile)
@@ -113,7 +115,7 @@ def spanning_links(
     All other pairs are then compared as usual. `link` gives the links of placed members.
     """
     pivots = members.groupBy(*cell).agg(F.max(F.struct("centrality", "vertex")).vertex.alias("root"))
-    members = store_thin(lookup(members, pivots, cell, "inner", ["vertex"], hot_keys(members, cell)))
+    members = store_thin(salted_join(members, pivots, cell, "inner", ["vertex"]))
     is_pivot = F.col("vertex") == F.col("root")
     stars = members.withColumn("side", F.when(is_pivot, LEFT).otherwise(RIGHT))
     to_pivots = link(assign_tiles(stars, cell, math.ceil(capacity / _PIVOT_TILE_DIVISOR)))
@@ -148,8 +150,8 @@ def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("vertex AS a", "root AS b"), store_thin)
     linked = store_thin(with_component(vertices, "vertex", components))
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = store_thin(salted_lookup(linked, names, "component", "inner", ["vertex"]))
-    return salted_lookup(rows, named, "vertex", "left", ["doc_id"]).withColumns(
+    named = store_thin(salted_join(linked, names, "component", "inner", ["vertex"]))
+    return salted_join(rows, named, "vertex", "left", ["doc_id"]).withColumns(
         {
             "component_id": F.coalesce("component_id", "doc_id"),
             "n_links": F.coalesce("n_links", F.lit(0)),

@@ -1,17 +1,22 @@
-"""Work on narrow tables of facts about documents, and bring the facts back to the full rows."""
+"""Work on narrow tables of facts about documents, and bring the facts back to the full rows.
+
+Such tables grow with the corpus, so they are never broadcast: every size gets the same plan.
+"""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.sizing import is_small
+from gleanery.operators.joins import Keys, hot_keys, lookup
 
 # Identifies a row even where ids are null or repeated. Rows equal in id and text share a key.
 ROW_KEY = ["id_hash", "text_hash"]
+# The size of the filter of `probably_among`, in words of 64 bits.
+FILTER_WORDS = 1 << 20
 
 Results = Callable[[Column], Mapping[str, Column]]
 
@@ -61,12 +66,41 @@ def with_facts(docs: DataFrame, facts: DataFrame, results: Results) -> DataFrame
 
 def rows_among(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose `ROW_KEY` is in a stored table."""
-    return _join(docs, keys.select(ROW_KEY), unused_name(docs), "left_semi")
+    suspects, _ = probably_among(docs, keys, row_key())
+    return _join(suspects, keys.select(ROW_KEY), unused_name(docs), "left_semi")
 
 
 def rows_except(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose `ROW_KEY` is not in a stored table."""
-    return _join(docs, keys.select(ROW_KEY), unused_name(docs), "left_anti")
+    suspects, others = probably_among(docs, keys, row_key())
+    return others.union(_join(suspects, keys.select(ROW_KEY), unused_name(docs), "left_anti"))
+
+
+def probably_among(
+    rows: DataFrame, keys: DataFrame, own_key: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows that may have a `ROW_KEY` of the table, and those that can't.
+
+    The keys set bits in a filter of a fixed size, which lets more rows through the more there are.
+    """
+
+    def place(key: Sequence[Column | str]) -> tuple[Column, Column]:
+        bit = F.pmod(F.hash(*key), 64 * FILTER_WORDS)
+        return F.shiftright(bit, 6), F.call_function("shiftleft", F.expr("1L"), bit % 64)
+
+    word_no, bits = (unused_name(rows) + part for part in ("word_no", "bits"))
+    (word, mask), (own_word, own_mask) = place(ROW_KEY), place(own_key)
+    words = keys.groupBy(word.alias(word_no)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.join(F.broadcast(words), own_word == F.col(word_no), "left")
+    is_set = F.zeroifnull(bits).bitwiseAND(own_mask) != 0
+    return probed.where(is_set).drop(word_no, bits), probed.where(~is_set).drop(word_no, bits)
+
+
+def salted_join(
+    stored: DataFrame, facts: DataFrame, on: Keys, how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join a stored table to few facts per key, with its hot keys salted by `spread_by`."""
+    return lookup(stored, facts.hint("merge"), on, how, spread_by, hot_keys(stored, on))
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
@@ -102,6 +136,6 @@ def _join(docs: DataFrame, facts: DataFrame, name: str, how: str) -> DataFrame:
     packed = facts.select(*ROW_KEY, F.struct(*facts.columns)).toDF(*keys, name)
     return (
         docs.withColumns(dict(zip(keys, row_key())))
-        .join(F.broadcast(packed) if is_small(facts) else packed, keys, how)
+        .join(packed.hint("merge"), keys, how)
         .drop(*keys)
     )
