@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.execution import store, store_thin, stored_result
-from gleanery.llm.rows import ROW_KEY, ascii_lower, row_key
+from gleanery.llm.rows import ROW_KEY, ascii_lower, probably_among, row_key
 from gleanery.operators.joins import lookup, salted_lookup
 from gleanery.sizing import is_small
 
@@ -53,7 +53,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
         .select(*_CANDIDATE, F.lit(0).alias("displacement"))
     )
     candidates = store_thin(_intersect(postings, candidates, slots, slop, first_rank=2, last_rank=2))
-    nearby = _narrowed(postings, store_thin(candidates.select(ROW_KEY).distinct()))
+    nearby, _ = probably_among(postings, candidates, ROW_KEY)
     return _intersect(nearby, candidates, slots, slop, first_rank=3).distinct()
 
 
