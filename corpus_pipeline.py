@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of the training-data pipeline.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the stage before it kept. All but the last return the columns that they were
+given.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language of the corpus, and set `lang` to the one found.
 
-    The model learns from the documents that have a `lang`. Texts that are null or have no letter go,
-    and so does everything if no document is labelled.
+    The model learns from the documents that have a `lang`. Texts that are null or have no letter
+    go, and so does everything if no document is labelled.
     """
     identified = identify_languages(_set_aside(docs, "text"), fit_languages(docs))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -39,8 +40,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and drop the documents that held nothing else.
 
-    Each line is spared once, so that a widely copied article keeps its first copy. `n_chars` follows
-    the new text. Texts that were null or blank to begin with pass unchanged.
+    Each line is spared once, so that a widely copied article keeps its first copy. `n_chars`
+    follows the new text. Texts that were null or blank to begin with pass unchanged.
     """
     cleaned = remove_boilerplate(_set_aside(docs, "doc_id", "text", "source"), spare_first=True)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\S"))

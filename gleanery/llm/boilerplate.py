@@ -1,8 +1,8 @@
 """Remove boilerplate: lines that occur on many different sites.
 
-A line's spread is its number of distinct sites, not of copies, so what one site repeats stays. Every
-line gets a HyperLogLog sketch of its sites, merged within each task before the shuffle. Only lines
-whose estimate is too close to the threshold to tell have their sites counted exactly.
+A line's spread is its number of distinct sites, not of copies, so what one site repeats stays.
+Every line gets a HyperLogLog sketch of its sites, merged within each task before the shuffle. Only
+lines whose estimate is too close to the threshold to tell have their sites counted exactly.
 """
 
 from __future__ import annotations
@@ -31,12 +31,12 @@ def remove_boilerplate(
     """Add `kept_text`, without the lines found on `min_sites` or more sites, and `n_removed`.
 
     Lines end at line feeds and are compared without the white space around them. Blank lines always
-    stay, and so does a null text. A row whose site is null counts for no site but is cleaned like any
-    other, and repeated rows add nothing to a line's spread. A text of nothing but boilerplate, which
-    includes one copied whole to that many sites, ends up empty.
+    stay, and so does a null text. A row whose site is null counts for no site but is cleaned like
+    any other, and repeated rows add nothing to a line's spread. A text of nothing but boilerplate,
+    which includes one copied whole to that many sites, ends up empty.
 
-    With `spare_first`, each such line stays where it first occurs by `doc_id`, nulls last. An article
-    that many sites have copied then survives once.
+    With `spare_first`, each such line stays where it first occurs by `doc_id`, nulls last. An
+    article that many sites have copied then survives once.
     """
     removals = _removals(docs, site, min_sites, spare_first, sketch_bits)
     return with_facts(

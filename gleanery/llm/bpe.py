@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with long texts encoded in parallel chunks.
 
 Merges never cross a pre-token, and the split pattern never looks back. So overlapping chunks are
-pre-tokenised on their own and stitched where their pre-token boundaries coincide; the pieces between
-the seams then encode to exactly the ids of the whole text.
+pre-tokenised on their own and stitched where their pre-token boundaries coincide; the pieces
+between the seams then encode to exactly the ids of the whole text.
 """
 
 from __future__ import annotations
@@ -42,7 +42,9 @@ def encode(docs: DataFrame, ranks_path: str, chunking: Chunking = Chunking()) ->
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_vocabulary(ranks_path))
     ids_of = batch_function(spark, partial(_encoder, ranks), "array<int>")
-    return with_chunked_result(docs, "token_ids", chunking, ids_of, partial(_stitch, ids_of, chunking))
+    return with_chunked_result(
+        docs, "token_ids", chunking, ids_of, partial(_stitch, ids_of, chunking)
+    )
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -126,4 +128,6 @@ def _encoder(ranks: Broadcast) -> Callable[[pa.Array], list]:
 
 
 def _pack(lists: pa.Array) -> list[bytes | None]:
-    return [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists]
+    return [
+        ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists
+    ]

@@ -88,7 +88,9 @@ def aligned_chunks(texts: DataFrame, chunking: Chunking, scan: Scan, keep_text:
     """
     finished = []
     while True:
-        chunks = map_batches(texts, partial(_cut, chunking), "text_no long, start long, text string")
+        chunks = map_batches(
+            texts, partial(_cut, chunking), "text_no long, start long, text string"
+        )
         scanned = chunks.repartition(shuffle_partitions(texts), "text_no", "start").withColumn(
             "scan", scan(F.struct("start", "text"), chunking)
         )
@@ -111,6 +113,7 @@ def _seams(scanned: DataFrame) -> DataFrame:
     """The first boundary each chunk shares with either neighbour, and if its text has them all."""
     whole_text = Window.partitionBy("text_no")
     in_order = whole_text.orderBy("start")
+    meets_next = F.isnull("following") | F.isnotnull("end")
     return (
         scanned.select("text_no", "start", "scan.boundaries")
         .withColumn("following", F.lead("boundaries").over(in_order))
@@ -120,6 +123,6 @@ def _seams(scanned: DataFrame) -> DataFrame:
             "start",
             F.lag("end").over(in_order).alias("begin"),
             "end",
-            F.bool_and(F.isnull("following") | F.isnotnull("end")).over(whole_text).alias("aligned"),
+            F.bool_and(meets_next).over(whole_text).alias("aligned"),
         )
     )

@@ -1,9 +1,9 @@
 """Find credentials in texts, and tell live ones from examples by who holds them.
 
 Patterns yield candidates. Each candidate's hash is then counted over the whole corpus by distinct
-repositories and owners: a value that many owners hold is an example copied from documentation, while
-a random-looking value that one owner holds is probably live. Only hashes of the values are ever
-shuffled or stored. Everything runs on Spark's built-in functions.
+repositories and owners: a value that many owners hold is an example copied from documentation,
+while a random-looking value that one owner holds is probably live. Only hashes of the values are
+ever shuffled or stored. Everything runs on Spark's built-in functions.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ class Detector:
 DETECTORS = (
     Detector(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         min_length=6,
         value_group=2,
         certain=True,
@@ -76,9 +77,9 @@ def find_credentials(
 ) -> DataFrame:
     """Add `findings`: the credentials in `text`, by start and then in the order of the detectors.
 
-    A finding has the `kind`, `start` and `end` of a whole match, in characters from 0 and without the
-    end. A detector's matches are leftmost and don't overlap; those of different detectors may. It
-    also has the `n_owners` and `n_repositories` that hold its value, and a `verdict`:
+    A finding has the `kind`, `start` and `end` of a whole match, in characters from 0 and without
+    the end. A detector's matches are leftmost and don't overlap; those of different detectors may.
+    It also has the `n_owners` and `n_repositories` that hold its value, and a `verdict`:
 
     - `example`: `example_owners` or more owners hold it;
     - `weak`: it reads like a placeholder, or has few distinct characters;
@@ -90,7 +91,9 @@ def find_credentials(
     """
     findings = _findings(docs, owner, repository, example_owners, detectors)
     nothing = F.array().cast(findings.schema["findings"].dataType)
-    return with_facts(docs, findings, lambda row: {"findings": F.coalesce(row["findings"], nothing)})
+    return with_facts(
+        docs, findings, lambda row: {"findings": F.coalesce(row["findings"], nothing)}
+    )
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -169,7 +172,7 @@ def _matches(rank: int, detector: Detector) -> Column:
 
 
 def _located(matches: DataFrame) -> DataFrame:
-    """Add `start` and `end` as running sums, which takes linear time however many matches there are."""
+    """Add `start` and `end` as running sums, in linear time however many matches there are."""
     so_far = Window.partitionBy(*ROW_KEY, "rank").orderBy("match_no")
     return (
         matches.drop("owner", "repository")

@@ -1,4 +1,4 @@
-"""Find the passages of a benchmark in a training corpus, through a positional index of the corpus."""
+"""Find the passages of a benchmark in a training corpus, through a positional index."""
 
 from __future__ import annotations
 
@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.execution import store, store_thin, stored_result
 from gleanery.llm.phrase_index import find_phrases, postings_of, terms_of
-from gleanery.llm.rows import ROW_KEY, let, merged_spans, or_no_spans, rows_except, total_length, with_facts
+from gleanery.llm.rows import (
+    ROW_KEY,
+    let,
+    merged_spans,
+    or_no_spans,
+    rows_except,
+    total_length,
+    with_facts,
+)
 from gleanery.operators.joins import salted_lookup
 
 
@@ -17,9 +25,9 @@ def mark_contamination(
     """Add `n_words`, `hit_spans` in words, their total `n_hit`, `item_ids` and `contaminated`.
 
     A window is `window_words` consecutive words of the `text` of a benchmark item, or all the words
-    of a shorter item. A word of a document is hit if it lies in an occurrence of a window; with `slop`
-    that includes proximity matches, as `find_phrases` defines them. `item_ids` are the distinct values
-    of `item_id` that have such a window, in order.
+    of a shorter item. A word of a document is hit if it lies in an occurrence of a window; with
+    `slop` that includes proximity matches, as `find_phrases` defines them. `item_ids` are the
+    distinct values of `item_id` that have such a window, in order.
 
     Null texts have no words, in either table. An item without an id hits words but isn't listed.
     Repeated items count once, and repeated documents each get the same result.

@@ -73,7 +73,7 @@ def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def share(spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast a value of bounded size along with its classes; a task calls the result to get it."""
+    """Broadcast a value of bounded size with its classes; a task calls the result to get it."""
     pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: cloudpickle.loads(pickled.value)
 
@@ -90,9 +90,10 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def store_thin(rows: DataFrame) -> DataFrame:
-    """`store` for a table far smaller than the corpus, of which each task would write a tiny file."""
+    """`store` for a table far smaller than the corpus, to avoid a tiny file per task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return store(rows.repartition(max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_THIN_FILE)))
+    n_files = max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_THIN_FILE)
+    return store(rows.repartition(n_files))
 
 
 def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -41,7 +41,7 @@ from gleanery.llm.rows import ROW_KEY, row_key, rows_among, rows_except, salted_
 from gleanery.llm.shingles import Frequencies, shingle_frequencies, shingle_set, utf8
 from gleanery.operators.joins import lookup
 
-# Prefixes are lengthened so that similar sets share this many shingles in them, which chance doesn't.
+# Prefixes are so long that similar sets share this many shingles in them, and others seldom do.
 REQUIRED_MATCHES = 4
 
 _CELL = ("low_bundle", "high_bundle")
@@ -78,13 +78,13 @@ def link_similar(
 ) -> DataFrame:
     """Add `n_shingles`, `component_id`, the least id that links reach, and `n_links` to other rows.
 
-    Counting links compares all members of a family of near copies with each other, in tiles. Without
-    `count_links` there is no `n_links`, and the same components take about linear time.
+    Counting links compares all members of a family of near copies with each other, in tiles.
+    Without `count_links` there is no `n_links`, and the same components take about linear time.
 
     A text's set holds its distinct shingles with A to Z lower-cased, or its whole sequence of words
-    if that is shorter than a shingle. Shingles are compared by 64-bit hashes. A text that is null or
-    has no words is linked with nothing. Repeated rows are linked like any copies. A row without an id
-    carries links, but a component has a null id only if all its rows do.
+    if that is shorter than a shingle. Shingles are compared by 64-bit hashes. A text that is null
+    or has no words is linked with nothing. Repeated rows are linked like any copies. A row without
+    an id carries links, but a component has a null id only if all its rows do.
     """
     names = ["n_shingles", "component_id", *["n_links"] * count_links]
     groups = _groups(docs, similarity, count_links)
@@ -99,8 +99,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     linked = _groups(docs, similarity, count_links=False).where("n_links > 0")
     precedence = F.struct(F.isnull("doc_id"), "doc_id", *ROW_KEY, "repeats")
-    keepers = store_thin(linked.groupBy("component").agg(F.min(precedence).alias("row")).select("row.*"))
-    surplus = store_thin(linked.join(keepers.where("repeats = 1"), ROW_KEY, "left_anti").select(ROW_KEY))
+    keepers = store_thin(
+        linked.groupBy("component").agg(F.min(precedence).alias("row")).select("row.*")
+    )
+    surplus = store_thin(
+        linked.join(keepers.where("repeats = 1"), ROW_KEY, "left_anti").select(ROW_KEY)
+    )
     repeated = rows_among(docs, keepers.where("repeats > 1")).dropDuplicates(["doc_id", "text"])
     return rows_except(docs, surplus).unionByName(repeated)
 
@@ -133,13 +137,15 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
 
 @stored_result
 def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `group` with its own `bundle` and every `other` bundle that may hold a partner for it."""
+    """Each `group` with its `bundle` and every `other` bundle that may hold a partner for it."""
     part, whole = similarity.ratio.as_integer_ratio()
     least_overlap = F.expr(f"(size * {part} + {whole - 1}) DIV {whole}")
     enough_matches = F.col("matches") >= F.least(F.lit(REQUIRED_MATCHES), least_overlap)
 
     postings = groups.select("group", "size", F.posexplode("prefix").alias("position", "shingle"))
-    shared = store_thin(postings.groupBy("shingle").agg(F.count("*").alias("sharers")).where("sharers > 1"))
+    shared = store_thin(
+        postings.groupBy("shingle").agg(F.count("*").alias("sharers")).where("sharers > 1")
+    )
     postings = store_thin(salted_join(postings, shared, "shingle", "inner", ["group"]))
     bundles = (
         postings.groupBy("group", "size")
@@ -150,9 +156,9 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .where(enough_matches)
     )
-    # Were this one of a pair's first matches, it would bound their overlap, and so the partner's size.
+    # As one of a pair's first matches, a position bounds their overlap, and so the partner's size.
     overlap = f"least(size, size - position + {REQUIRED_MATCHES - 1})"
-    largest_partner = F.expr(f"{overlap} * {whole + part} DIV {part} - size").alias("largest_partner")
+    largest_partner = F.expr(f"{overlap} * {whole + part} DIV {part} - size AS largest_partner")
     postings = store_thin(
         postings.join(bundles, ["group", "size"]).select(
             "shingle", "group", "size", "bundle", "centrality", largest_partner
@@ -248,7 +254,7 @@ def _incidence(sets: Sequence[np.ndarray], shingles: np.ndarray) -> Iterator[np.
         some = shingles[first : first + _SHINGLES_PER_PRODUCT]
         matrix = np.zeros((len(sets), len(some)), np.float32)
         for row, members in zip(matrix, sets):
-            members = members[members.searchsorted(some[0]) : members.searchsorted(some[-1], "right")]
-            columns = some.searchsorted(members)
-            row[columns[some[columns] == members]] = 1
+            near = members[members.searchsorted(some[0]) : members.searchsorted(some[-1], "right")]
+            columns = some.searchsorted(near)
+            row[columns[some[columns] == near]] = 1
         yield matrix

@@ -1,8 +1,8 @@
 """Language identification that also labels the spans of a text in several languages.
 
-A word's script narrows its candidates to the languages written in that script. Its character n-grams
-score those. A Viterbi pass then picks the best sequence of languages, paying a penalty for each
-switch, so that a single foreign-looking word doesn't open a span but a foreign sentence does.
+A word's script narrows its candidates to the languages written in that script. Its character
+n-grams score those. A Viterbi pass then picks the best sequence of languages, paying a penalty for
+each switch, so that a single foreign-looking word doesn't open a span but a foreign sentence does.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from the `text` and `lang` of all rows; those without a label or letters are skipped."""
+    """Learn from the `text` and `lang` of all rows; those without label or letters are skipped."""
     spark = labelled.sparkSession
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
     count = partial(_count_features, share(spark, _alphabet()))
@@ -66,20 +66,24 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     counts = np.zeros((len(learned), _N_GRAMS + N_SCRIPTS))
     for row, features, numbers in zip(counts, learned["feature"], learned["n"]):
         row[features.values.to_numpy()] = numbers.values.to_numpy()
-    n_grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_N_GRAMS]))
+    n_grams, scripts = (
+        part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_N_GRAMS])
+    )
     background = (n_grams.sum(axis=0) + 1 / _N_GRAMS) / (len(learned) + 1)
     weights = np.log((1 - _SMOOTHING) * n_grams + _SMOOTHING * background).astype(np.float32)
     return LanguageModel(learned["lang"].to_pylist(), weights, scripts >= MIN_SCRIPT_SHARE)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 8.0) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, switch_penalty: float = 8.0
+) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1, and `lang_spans`, all from `text` alone.
 
     A span has a `lang` and its `start` and `end` in characters. `lang_pred` is the language whose
-    spans hold the most letters, each span weighed by the confidence in it, and `score` is their share
-    of all letters. Letters in a script that no language uses count for none. A tie goes to the
-    language that sorts first. A text that is null or has no letter is `und` with score 0 and no spans,
-    and so is every text if the model has learned no language.
+    spans hold the most letters, each span weighed by the confidence in it, and `score` is their
+    share of all letters. Letters in a script that no language uses count for none. A tie goes to
+    the language that sorts first. A text that is null or has no letter is `und` with score 0 and no
+    spans, and so is every text if the model has learned no language.
     """
     spark = docs.sparkSession
     shared = share(spark, (_alphabet(), model))
@@ -182,7 +186,7 @@ def _word_scores(model: LanguageModel, words: Words) -> np.ndarray:
 
 
 def _spans(model: LanguageModel, words: Words, penalty: float) -> Iterator[tuple]:
-    """Each span's text, start, end and language, its letters, and how many of them it is sure of."""
+    """Each span's text, start, end and language, its letters, and how many it is sure of."""
     if not (model.languages and len(words.starts)):
         return iter(())
     scores = _word_scores(model, words)

@@ -72,7 +72,8 @@ class Alphabet:
     def words(self, texts: Sequence[str]) -> Words:
         """Cut the texts into words, with `starts` in characters from the start of their text."""
         codes = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-        scripts, folded = self._scripts.take(codes, mode="clip"), self._folded.take(codes, mode="clip")
+        scripts = self._scripts.take(codes, mode="clip")
+        folded = self._folded.take(codes, mode="clip")
         changes = 1 + np.flatnonzero(scripts[1:] != scripts[:-1])
         opens_word = scripts[changes[:-1]] > 0
         starts, ends = changes[:-1][opens_word], changes[1:][opens_word]
@@ -83,4 +84,6 @@ class Alphabet:
         for neighbour, mixer in zip((folded[1:-1], folded[:-2], folded[2:]), _MIXERS):
             mixed = (mixed + neighbour[in_word]) * mixer
             n_grams.append((mixed >> np.uint32(32 - N_GRAM_BITS)).astype(np.uint16))
-        return Words(text_nos, starts - text_starts[text_nos], ends - starts, scripts[starts], n_grams)
+        return Words(
+            text_nos, starts - text_starts[text_nos], ends - starts, scripts[starts], n_grams
+        )

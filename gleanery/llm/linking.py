@@ -3,8 +3,8 @@
 A *vertex* stands for all documents that are equal for the comparison. Candidates meet in *cells*:
 either all members of a cell are compared, or its left side with its right. A heavy cell is cut into
 tiles, which go to different tasks. A tile reports a spanning forest and a count of links for each
-member, so a family of near copies never yields a row per pair. Where only the groups are wanted, most
-of such a family's pairs are not even compared.
+member, so a family of near copies never yields a row per pair. Where only the groups are wanted,
+most of such a family's pairs are not even compared.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ class _Member(NamedTuple):
 def assign_tiles(members: DataFrame, cell: Sequence[str], capacity: int) -> DataFrame:
     """Repeat each member for the tiles it is in, with that `tile` and its `side` there.
 
-    Members have the `cell` columns, a `side`, a `vertex` and a `weight`, and are cheap to read twice.
-    A side of a tile weighs about `capacity`, or holds about one member that is heavier. Cells that hold no pair are left out.
+    Members have the `cell` columns, a `side`, a `vertex` and a `weight`, and are cheap to read
+    twice. A side of a tile weighs about `capacity`, or holds about one member that is heavier.
+    Cells that hold no pair are left out.
     """
 
     def slices_without(side: int) -> Column:
@@ -76,7 +77,9 @@ def assign_tiles(members: DataFrame, cell: Sequence[str], capacity: int) -> Data
     return (
         salted_join(members, grids, cell, "inner", ["vertex"])
         .withColumn("own_slice", F.pmod(F.xxhash64("vertex"), by_side("n_rows", "n_columns")))
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), by_side("n_columns", "n_rows") - 1)))
+        .withColumn(
+            "other_slice", F.explode(F.sequence(F.lit(0), by_side("n_columns", "n_rows") - 1))
+        )
         .withColumn("side", side_in_tile)
         .select(
             *members.drop("weight").columns,
@@ -114,7 +117,8 @@ def spanning_links(
     that both link to it need no comparison, which makes a family of near copies take linear time.
     All other pairs are then compared as usual. `link` gives the links of placed members.
     """
-    pivots = members.groupBy(*cell).agg(F.max(F.struct("centrality", "vertex")).vertex.alias("root"))
+    most_central = F.max(F.struct("centrality", "vertex"))["vertex"]
+    pivots = members.groupBy(*cell).agg(most_central.alias("root"))
     members = store_thin(salted_join(members, pivots, cell, "inner", ["vertex"]))
     is_pivot = F.col("vertex") == F.col("root")
     stars = members.withColumn("side", F.when(is_pivot, LEFT).otherwise(RIGHT))
@@ -123,7 +127,8 @@ def spanning_links(
     # A cell falls into parts: its loose members among themselves, and those of each side against
     # the settled members of the side that faces them.
     facing = f"CASE side WHEN {LEFT} THEN {RIGHT} WHEN {RIGHT} THEN {LEFT} ELSE {BOTH} END"
-    places = f"if(settled, array(array({facing}, {RIGHT})), array(array(0, side), array(side, {LEFT})))"
+    loose = f"array(array(0, side), array(side, {LEFT}))"
+    places = f"if(settled, array(array({facing}, {RIGHT})), {loose})"
     settled = to_pivots.selectExpr("vertex", "root", "true AS settled").distinct()
     rest = store_thin(
         members.where(~is_pivot)

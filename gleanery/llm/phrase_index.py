@@ -2,9 +2,9 @@
 
 The index is a table of postings: a term, and the document and position where it stands. A phrase's
 candidates are the postings of its rarest term, shifted back by that term's offset in the phrase.
-They are intersected with the shifted postings of the next rarest term, and the few that are left with
-those of the others. So the long lists of common words are shuffled last, if at all. Everything runs
-on Spark's built-in functions.
+They are intersected with the shifted postings of the next rarest term, and the few that are left
+with those of the others. So the long lists of common words are shuffled last, if at all. Everything
+runs on Spark's built-in functions.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def terms_of(text: Column | str) -> Column:
 
 
 def postings_of(docs: DataFrame) -> DataFrame:
-    """The index: `ROW_KEY`, `doc_id`, `position` and `term` of every word. Store it to search it."""
+    """The index: `ROW_KEY`, `doc_id`, `position` and `term` of each word. Store it to search it."""
     return docs.select(*row_key(), "doc_id", "text").select(
         *ROW_KEY, "doc_id", F.posexplode(terms_of("text")).alias("position", "term")
     )
@@ -39,10 +39,10 @@ def postings_of(docs: DataFrame) -> DataFrame:
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of the phrases, which have a unique `phrase_id` and their `terms`.
 
-    A match has the document's `ROW_KEY` and `doc_id`, the `phrase_id`, its `n_terms`, the `start` in
-    words and a `displacement`. That is 0 for the exact phrase. With `slop`, each term may stand that
-    many places from where the rarest term puts it, and the displacement is the farthest any does.
-    A phrase without terms matches nothing, and repeated rows give their matches once.
+    A match has the document's `ROW_KEY` and `doc_id`, the `phrase_id`, its `n_terms`, the `start`
+    in words and a `displacement`. That is 0 for the exact phrase. With `slop`, each term may stand
+    that many places from where the rarest term puts it, and the displacement is the farthest any
+    does. A phrase without terms matches nothing, and repeated rows give their matches once.
     """
     if slop < 0:
         raise ValueError("the slop must not be negative")
@@ -52,16 +52,20 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
         .withColumn("start", F.col("position") - F.col("offset"))
         .select(*_CANDIDATE, F.lit(0).alias("displacement"))
     )
-    candidates = store_thin(_intersect(postings, candidates, slots, slop, first_rank=2, last_rank=2))
+    candidates = store_thin(
+        _intersect(postings, candidates, slots, slop, first_rank=2, last_rank=2)
+    )
     nearby, _ = probably_among(postings, candidates, ROW_KEY)
     return _intersect(nearby, candidates, slots, slop, first_rank=3).distinct()
 
 
 def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
-    """A row per term of each phrase that could occur, with its `offset` and its `rank` by rarity."""
+    """A row per term of each phrase that could occur, with its `offset` and `rank` by rarity."""
     slots = store_thin(
         phrases.select(
-            "phrase_id", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("offset", "term")
+            "phrase_id",
+            F.size("terms").alias("n_terms"),
+            F.posexplode("terms").alias("offset", "term"),
         )
     )
     frequencies = _narrowed(postings, slots.select("term")).groupBy("term").count()
@@ -85,7 +89,7 @@ def _intersect(
 ) -> DataFrame:
     """The candidates that have their phrase's terms of these ranks in the right places."""
     last = F.least("n_terms", F.lit(last_rank))
-    slots = slots.where(F.col("rank").between(first_rank, last)).select("phrase_id", "offset", "term")
+    slots = slots.where(F.col("rank").between(first_rank, last)).drop("rank", "n_terms")
     probes = (
         salted_lookup(candidates, slots, "phrase_id", "inner", [*ROW_KEY, "start"])
         .withColumn("shift", F.explode(F.lit(list(range(-slop, slop + 1)))))

@@ -64,8 +64,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by `URL_RULES`, or else by its host's reputation.
 
-    Pages have no labels of their own. One whose path ends in the number of a labelled document takes
-    that document's label, and counts as bad if it is toxic or of low quality.
+    Pages have no labels of their own. One whose path ends in the number of a labelled document
+    takes that document's label, and counts as bad if it is toxic or of low quality.
     """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     number = F.regexp_extract(path_of("url"), r"/([0-9]+)(?:/|\.html?)?$", 1).try_cast("long")
@@ -107,7 +107,7 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of every document lie in ten-word windows of which benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return mark_contamination(read_corpus_table(spark, data_dir), benchmark).select(

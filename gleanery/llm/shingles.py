@@ -81,7 +81,9 @@ def shingle_frequencies(docs: DataFrame, length: int, counter_bits: int) -> Freq
         raise ValueError(f"counters take {_STRIPE_BITS} to {MAX_COUNTER_BITS} bits")
     columns = "stripe int, counts binary"
     counted = map_batches(docs.select(utf8("text")), partial(_count, length, counter_bits), columns)
-    totals = map_batches(counted.repartition("stripe").sortWithinPartitions("stripe"), _add, columns)
+    totals = map_batches(
+        counted.repartition("stripe").sortWithinPartitions("stripe"), _add, columns
+    )
     counters = np.zeros(1 << counter_bits, np.uint32)
     for stripe, counts in totals.collect():
         _stripes(counters)[stripe] = _unpacked(counts)

@@ -75,11 +75,11 @@ def remove_repeats(
     """Add `n_words`, `removed_spans` in words, their total `n_removed`, and the `kept_text`.
 
     A word goes if it lies in a window of `window_words` words that also starts anywhere else in the
-    input, its own text included; no occurrence is spared. Words are separated by ASCII white space and
-    compared exactly. What stays keeps its spacing.
+    input, its own text included; no occurrence is spared. Words are separated by ASCII white space
+    and compared exactly. What stays keeps its spacing.
 
-    A null text has no words and stays null. A text shorter than a window loses nothing. Repeated rows
-    are occurrences like any other, so they remove each other's windows.
+    A null text has no words and stays null. A text shorter than a window loses nothing. Repeated
+    rows are occurrences like any other, so they remove each other's windows.
     """
     if window_words < 1:
         raise ValueError("a window needs a word at least")
@@ -161,7 +161,7 @@ def _overloaded_buckets(texts: DataFrame, layout: _Layout) -> dict[int, int]:
 
 
 def _compression_dictionary(docs: DataFrame) -> bytes:
-    """Lets even a parcel of one string compress well. It comes from a sample and changes no result."""
+    """Lets even a tiny parcel compress well. It comes from a sample and changes no result."""
     openings = docs.select(utf8(F.left("text", F.lit(_SAMPLE_CHARACTERS))))
     samples = [bytes(text) for (text,) in openings.take(_DICTIONARY_SAMPLES)]
     try:
@@ -220,7 +220,7 @@ def _weigh(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple
 
 
 def _pack(layout: _Layout, dictionary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """A parcel per batch and bucket. Places beyond its strings are those already known to repeat."""
+    """A parcel per batch and bucket. Places beyond its strings are already known to repeat."""
     compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     for batch in batches:
         tally = _deal(layout, batch)
@@ -235,7 +235,9 @@ def _pack(layout: _Layout, dictionary: bytes, batches: Iterator[pa.RecordBatch])
             yield bucket, b"".join(own), compressor.compress(b"\n".join(strings[bucket]))
 
 
-def _count(window_words: int, dictionary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _count(
+    window_words: int, dictionary: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
     """The places of all repeated windows, bucket by bucket. Only distinct strings are held."""
     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     for _, parcels in groupby(tuples_of(batches), key=itemgetter(0)):

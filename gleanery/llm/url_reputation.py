@@ -19,9 +19,9 @@ from gleanery.llm.rows import ascii_lower, unpacked
 from gleanery.operators.joins import salted_lookup
 
 # Common public suffixes of two labels. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = (
-    "ac.jp", "ac.uk", "blogspot.com", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar",
-    "com.au", "com.br", "com.cn", "com.mx", "com.tr", "edu.au", "github.io", "gov.uk", "org.uk",
+COMPOUND_SUFFIXES = tuple(
+    "ac.jp ac.uk blogspot.com co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn"
+    " com.mx com.tr edu.au github.io gov.uk org.uk".split()
 )
 # The least and the most labelled pages that a prior can be worth.
 PRIOR_STRENGTHS = (1.0, 1000.0)
@@ -53,8 +53,8 @@ def judge_urls(
 
     `outcomes` has the `url` of labelled pages and whether they were `bad`. `rules` has a `host`, a
     `path` and a `verdict` of allow or block. A rule fits its host and all subdomains, on paths that
-    start with its own. The longest rule wins, and block wins a tie. Without a rule, a page is blocked
-    if its host's bad rate exceeds `max_bad_rate` with the given posterior `confidence`.
+    start with its own. The longest rule wins, and block wins a tie. Without a rule, a page is
+    blocked if its host's bad rate exceeds `max_bad_rate` with the given posterior `confidence`.
 
     A url that is null or has no `://` has an empty host and path, and the crawl's reputation. An
     outcome without a host or a label is ignored; repeated outcomes all count. With no outcomes at
@@ -102,7 +102,9 @@ def host_reputation(
         # Pages of one child are alike, so even a huge child tells only so much about its parent.
         weight = (strength + 1) / (strength + F.col("n"))
 
-    rated = _with_levels(hosts, suffixes).withColumns({"bad_rate": F.lit(0.5), "variance": F.lit(0.0)})
+    rated = _with_levels(hosts, suffixes).withColumns(
+        {"bad_rate": F.lit(0.5), "variance": F.lit(0.0)}
+    )
     for keys, evidence, strength in reversed(levels):
         rated = _updated(salted_lookup(rated, evidence, keys, "left", ["host"]), strength)
     return rated.select("host", "bad_rate", "variance")
@@ -133,7 +135,7 @@ def _host_facts(
 
 
 def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add a host's `name` without user and port, its registered `domain` and its public `suffix`."""
+    """Add a host's `name` without user and port, its registered `domain` and public `suffix`."""
     name = F.col("name")
     is_address = name.rlike(r"^(?:[0-9.]+|\[.*\])$")
     suffix, domain = F.when(is_address, ""), F.when(is_address, name)
@@ -155,8 +157,8 @@ def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 def _prior_strength(evidence: DataFrame, parent: Sequence[str]) -> float:
     """How many pages a parent's rate is worth to a child, by the method of moments.
 
-    The more siblings differ beyond binomial noise, the less it is worth. Where there are no siblings
-    to learn from, it is worth the least.
+    The more siblings differ beyond binomial noise, the less it is worth. Where there are no
+    siblings to learn from, it is worth the least.
     """
     families = evidence.groupBy(*parent).agg(
         F.expr("count(*) - 1").alias("freedom"),

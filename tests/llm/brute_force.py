@@ -40,7 +40,9 @@ def runs_or_whole(words: Sequence[str], length: int) -> set[tuple]:
 def byte_encoding(path: str) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def groups(ids: Sequence, linked: Callable[[int, int], bool]) -> list[tuple]:
@@ -54,7 +56,9 @@ def groups(ids: Sequence, linked: Callable[[int, int], bool]) -> list[tuple]:
                 members[a] |= members[b]
                 for row in members[a]:
                     members[row] = members[a]
-    least = [min((ids[row] for row in rows if ids[row] is not None), default=None) for rows in members]
+    least = [
+        min((ids[row] for row in rows if ids[row] is not None), default=None) for rows in members
+    ]
     return [(least[row], n_links[row]) for row in range(len(ids))]
 
 
@@ -68,7 +72,9 @@ def similar(rows: Sequence[tuple], length: int, threshold: str) -> list[tuple]:
         return common > 0 and Fraction(common, len(sets[a]) + len(sets[b]) - common) >= least
 
     ids = [doc_id for doc_id, _ in rows]
-    return [(doc_id, len(own), *group) for doc_id, own, group in zip(ids, sets, groups(ids, linked))]
+    return [
+        (doc_id, len(own), *group) for doc_id, own, group in zip(ids, sets, groups(ids, linked))
+    ]
 
 
 def contamination(rows: Sequence[tuple], items: Sequence[tuple], length: int) -> list[tuple]:
@@ -119,8 +125,13 @@ def without_boilerplate(rows: Sequence[tuple], min_sites: int) -> list[tuple]:
 
 def plain_credentials(text: str | None) -> list[tuple]:
     """The kind, start and end of assignments, access key ids and long hexadecimal strings."""
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    assign += "([A-Za-z0-9+/_.=-]+)"
+    rules = [
+        ("assign", f"(?ai){assign}", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules

@@ -23,8 +23,23 @@ SYLLABLES = {
 
 # Bits of text that split, normalise or lower-case in surprising ways.
 AWKWARD_BITS = [
-    *"a B é e\u0301 \u0323\u0301 İ ß ﬁ Σ 中文 한 \u1112\u1161 😀 👩‍👩‍👧 7 ٣ ½ 's 'll 'L ' . !? <| |>".split(),
-    *[" ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", "\x0b", "\x00", "\x1c", "\x85", "\xa0", "\u2028"],
+    *"a B é e\u0301 \u0323\u0301 İ ß ﬁ Σ 中文 한 \u1112\u1161 😀 👩‍👩‍👧".split(),
+    *"7 ٣ ½ 's 'll 'L ' . !? <| |>".split(),
+    *[
+        " ",
+        "  ",
+        "\n",
+        "\n\n",
+        " \n ",
+        "\t",
+        "\r\n",
+        "\x0b",
+        "\x00",
+        "\x1c",
+        "\x85",
+        "\xa0",
+        "\u2028",
+    ],
     "<|endoftext|>",
     "<|startoftext|>",
 ]
@@ -87,7 +102,8 @@ def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 
 CLASHING_NAMES = (
-    *"row id_hash text_hash text_no start end count line site term vertex size spans _route".split(),
+    *"row id_hash text_hash text_no start end count line site term vertex size spans".split(),
+    "_route",
     "a.b c",
     "_" * 12,
 )

@@ -25,7 +25,10 @@ def test_hits_equal_a_scan_for_every_window(request, spark, joins):
     items += [(9, None), (10, "?!"), (11, "never seen anywhere"), (None, "12 30"), (12, "ONE")]
     leaks = [*questions, "La-la, " * 8, *(edited(rng, questions[-1], 1) for _ in range(5))]
     made = [
-        ", ".join(rng.choice([prose(rng, 20), rng.choice(leaks).title()]) for _ in range(rng.randint(1, 4)))
+        ", ".join(
+            rng.choice([prose(rng, 20), rng.choice(leaks).title()])
+            for _ in range(rng.randint(1, 4))
+        )
         for _ in range(80)
     ]
     rows = [*odd_rows(), *enumerate(made, start=100), (100, made[0]), (None, questions[-1])]
@@ -63,7 +66,13 @@ def test_proximity_hits_stay_within_their_document(spark):
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    rows = [(1, "What is two plus two?"), (1, "Two plus three"), (2, None), (2, None), (None, "two PLUS two")]
+    rows = [
+        (1, "What is two plus two?"),
+        (1, "Two plus three"),
+        (2, None),
+        (2, None),
+        (None, "two PLUS two"),
+    ]
     clean = decontaminate(texts(spark, rows), benchmark(spark, [(1, "two plus two")]))
     assert rows_of(clean) == [(1, "Two plus three"), (2, None), (2, None)]
 

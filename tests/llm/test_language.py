@@ -16,7 +16,9 @@ from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, texts
 def model(spark):
     rng = Random(10)
     rows = [(0, prose(rng, 60, lang), lang, "a") for lang in SYLLABLES for _ in range(15)]
-    rows += [(None, None, "silent", None), (1, "123", "silent", None), (2, "unlabelled", None, None)]
+    rows += [
+        (None, None, "silent", None), (1, "123", "silent", None), (2, "unlabelled", None, None)
+    ]
     return fit_languages(documents(spark, rows))
 
 

@@ -16,7 +16,7 @@ from tests.llm.corpus import edited, odd_rows, prose, texts
 
 
 def families() -> list[tuple]:
-    """Copies, near copies on both sides of a threshold, a chain, short texts and shared passages."""
+    """Copies, near copies around a threshold, a chain, short texts and shared passages."""
     rng = Random(2)
     made = []
     for size in (4, 12, 40, 150):
@@ -45,22 +45,35 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, length, threshold, cou
 
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("threshold, count_links", [("0.55", True), ("0.75", False)])
-def test_small_tiles_a_crowded_order_and_shuffled_joins_change_nothing(spark, threshold, count_links):
+def test_small_tiles_a_crowded_order_and_shuffled_joins_change_nothing(
+    spark, threshold, count_links
+):
     assert_links_are_exact(spark, 2, threshold, count_links, order_bits=12, tile_shingles=600)
 
 
 def test_a_large_family_of_near_copies_is_grouped_without_pairing_it_up(spark, monkeypatch):
     original = prose(Random(3), 150).split()
-    rows = [(n, " ".join([*original[: n % 150], f"edit{n}", *original[n % 150 + 1 :]])) for n in range(6000)]
+    rows = [
+        (n, " ".join([*original[: n % 150], f"edit{n}", *original[n % 150 + 1 :]]))
+        for n in range(6000)
+    ]
     placed, link = [], linking.links_in_tiles
-    monkeypatch.setattr(jaccard, "links_in_tiles", lambda *args: placed.append(args[0].count()) or link(*args))
+    monkeypatch.setattr(
+        jaccard, "links_in_tiles", lambda *args: placed.append(args[0].count()) or link(*args)
+    )
     linked = link_similar(texts(spark, rows), count_links=False)
     assert rows_of(linked.select("component_id").distinct()) == [(0,)]
     assert sum(placed) < 4 * len(rows)
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
-    rows = [(1, "a b c d e f g h i j"), (2, "A B c d e f g h i"), (3, "b c d e f g h j"), (4, "É"), (5, "é")]
+    rows = [
+        (1, "a b c d e f g h i j"),
+        (2, "A B c d e f g h i"),
+        (3, "b c d e f g h j"),
+        (4, "É"),
+        (5, "é"),
+    ]
     linked = link_similar(texts(spark, rows), Similarity(shingle_words=1, threshold=0.9))
     assert rows_of(linked, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5)]
 
@@ -71,7 +84,15 @@ def test_one_row_of_each_family_stays(spark):
     rows = [(7, first), (3, f"{first} more"), (None, first), (5, second), (5, second), (6, second)]
     rows += [(None, third), (None, third), (8, None), (9, ""), (9, ""), (10, "alone")]
     assert rows_of(drop_near_duplicates(texts(spark, rows))) == in_order(
-        [(3, f"{first} more"), (5, second), (None, third), (8, None), (9, ""), (9, ""), (10, "alone")]
+        [
+            (3, f"{first} more"),
+            (5, second),
+            (None, third),
+            (8, None),
+            (9, ""),
+            (9, ""),
+            (10, "alone"),
+        ]
     )
 
 
@@ -88,7 +109,10 @@ def test_a_heavy_cell_is_cut_into_bounded_tiles(spark):
 def test_fingerprints_are_closer_the_more_texts_share(spark):
     rng = Random(4)
     originals = [prose(rng, 300) for _ in range(40)]
-    rows = [(text, text.upper().replace(" ", "\n "), edited(rng, text, 3), prose(rng, 300)) for text in originals]
+    rows = [
+        (text, text.upper().replace(" ", "\n "), edited(rng, text, 3), prose(rng, 300))
+        for text in originals
+    ]
     table = literal_table(spark, rows, "original string, shouted string, near string, other string")
     for name in table.columns:
         table = fingerprint(table, name, name)
@@ -122,5 +146,6 @@ def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, bloc
 
     table = literal_table(spark, zip(ids, values), "doc_id long, fingerprint long")
     assert rows_of(near_fingerprints(table, radius, blocks, tile_size)) == in_order(
-        (doc_id, value, *group) for doc_id, value, group in zip(ids, values, brute_force.groups(ids, linked))
+        (doc_id, value, *group)
+        for doc_id, value, group in zip(ids, values, brute_force.groups(ids, linked))
     )

@@ -16,7 +16,9 @@ from tests.llm import brute_force
 
 
 def read(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pydict().values())
+    )
 
 
 def digest(value: str | bytes) -> str:
@@ -25,7 +27,9 @@ def digest(value: str | bytes) -> str:
 
 @pytest.fixture(scope="module")
 def rows(sample_dir):
-    return [(doc_id, text or "") for doc_id, text in read(sample_dir, "documents", "doc_id", "text")]
+    return [
+        (doc_id, text or "") for doc_id, text in read(sample_dir, "documents", "doc_id", "text")
+    ]
 
 
 def test_bpe_round_trip(spark, sample_dir, rows):
@@ -41,7 +45,8 @@ def test_token_counts(spark, sample_dir, rows):
     tokenizer = tokenizers.Tokenizer.from_file(vocabulary_path(queries.WORD_TOKENIZER))
     encodings = tokenizer.encode_batch([text for _, text in rows], add_special_tokens=False)
     assert rows_of(queries.token_counts(spark, sample_dir)) == in_order(
-        (doc_id, len(text.encode()), len(ids), len(ids) > 2048) for (doc_id, text), ids in zip(rows, encodings)
+        (doc_id, len(text.encode()), len(ids), len(ids) > 2048)
+        for (doc_id, text), ids in zip(rows, encodings)
     )
 
 
@@ -53,7 +58,9 @@ def test_similar_documents(spark, sample_dir, rows):
 def test_document_languages(spark, sample_dir):
     labels = dict(read(sample_dir, "documents", "doc_id", "lang"))
     found = queries.document_languages(spark, sample_dir).collect()
-    assert in_order(row[:2] for row in found) == in_order((n, crc32(b"%d" % n) % 5 == 0) for n in labels)
+    assert in_order(row[:2] for row in found) == in_order(
+        (n, crc32(b"%d" % n) % 5 == 0) for n in labels
+    )
     assert mean(row.lang_pred == labels[row.doc_id] for row in found if row.held_out) > 0.95
 
 
@@ -66,7 +73,9 @@ def test_benchmark_overlap(spark, sample_dir, rows):
 
 
 def test_boilerplate_removal(spark, sample_dir):
-    expected = brute_force.without_boilerplate(read(sample_dir, "documents", "doc_id", "text", "source"), 10)
+    expected = brute_force.without_boilerplate(
+        read(sample_dir, "documents", "doc_id", "text", "source"), 10
+    )
     found = queries.boilerplate_removal(spark, sample_dir)
     assert rows_of(found, "doc_id", "kept_text", "n_removed") == in_order(expected)
 
@@ -82,7 +91,9 @@ def test_credential_findings(spark, sample_dir, rows):
     for doc_id, text in rows:
         spans = brute_force.plain_credentials(text)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
-        expected.append((doc_id, *counts, digest(",".join(":".join(map(str, span)) for span in spans))))
+        expected.append(
+            (doc_id, *counts, digest(",".join(":".join(map(str, span)) for span in spans)))
+        )
     found = queries.credential_findings(spark, sample_dir)
     assert rows_of(found, *found.columns[:5]) == in_order(expected)
     assert "Python" not in executed_plan(found)
@@ -91,7 +102,9 @@ def test_credential_findings(spark, sample_dir, rows):
 def test_url_verdicts(spark, sample_dir):
     expected = []
     for page_id, url in read(sample_dir, "pages", "page_id", "url"):
-        host, slash, rest = (url or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")
+        host, slash, rest = (url or "").partition("://")[2].split("#")[0].split("?")[0].partition(
+            "/"
+        )
         host, path = brute_force.lower(host), slash + rest
         fitting = [
             ending + start

@@ -19,18 +19,23 @@ def passages() -> list[tuple]:
     rng = Random(6)
     shared = [prose(rng, size) for size in (4, 34, 35, 36, 90)]
     made = [
-        " ".join(rng.choice([prose(rng, rng.randrange(50)), *shared]) for _ in range(rng.randint(1, 4)))
+        " ".join(
+            rng.choice([prose(rng, rng.randrange(50)), *shared]) for _ in range(rng.randint(1, 4))
+        )
         for _ in range(60)
     ]
     twice, article = prose(rng, 40), prose(rng, 400)
-    made += [f"{twice} and\n{twice}", "echo " * 900, "tick tock " * 18, article, edited(rng, article, 4)]
+    made += [
+        f"{twice} and\n{twice}", "echo " * 900, "tick tock " * 18, article, edited(rng, article, 4)
+    ]
     return [*odd_rows(), *enumerate(made, start=100)]
 
 
 def assert_repeats_are_exact(spark, rows, length, **costs):
     found = remove_repeats(texts(spark, rows), length, **costs).collect()
     assert in_order(
-        (row.doc_id, row.n_words, row.n_removed, brute_force.spaced_words(row.kept_text)) for row in found
+        (row.doc_id, row.n_words, row.n_removed, brute_force.spaced_words(row.kept_text))
+        for row in found
     ) == in_order(brute_force.without_repeats(rows, length))
 
 
@@ -50,7 +55,9 @@ def test_a_phrase_in_every_text_does_not_fill_one_bucket(spark, monkeypatch):
     phrase = prose(rng, 33)
     rows = [(number, f"first{number} {phrase} last{number}") for number in range(600)]
     steps, run_step = [], substrings.map_batches
-    monkeypatch.setattr(substrings, "map_batches", lambda *args: steps.append(run_step(*args)) or steps[-1])
+    monkeypatch.setattr(
+        substrings, "map_batches", lambda *args: steps.append(run_step(*args)) or steps[-1]
+    )
     remove_repeats(texts(spark, rows), bucket_bytes=4000)
 
     planned, parcels = steps[0], steps[1].select("bucket", F.length("places"))
@@ -63,7 +70,9 @@ def test_a_phrase_in_every_text_does_not_fill_one_bucket(spark, monkeypatch):
 
 def test_kept_text_keeps_its_spacing(spark):
     rows = [(1, "One  two\nx y z\tthree x y z"), (2, "X y z"), (3, None)]
-    assert rows_of(remove_repeats(texts(spark, rows), 3), "doc_id", "kept_text", "removed_spans") == [
+    assert rows_of(
+        remove_repeats(texts(spark, rows), 3), "doc_id", "kept_text", "removed_spans"
+    ) == [
         (1, "One  two\nthree ", [(2, 5), (6, 9)]),
         (2, "X y z", []),
         (3, None, []),
@@ -81,7 +90,9 @@ def test_a_line_goes_by_its_sites_and_not_by_its_copies(spark):
         (3, "Accept cookies", "b"),
         (4, "\nAccept cookies\nOur motto\naccept cookies", None),
     ]
-    assert rows_of(remove_boilerplate(sited(spark, rows), min_sites=2), "doc_id", "kept_text", "n_removed") == [
+    assert rows_of(
+        remove_boilerplate(sited(spark, rows), min_sites=2), "doc_id", "kept_text", "n_removed"
+    ) == [
         (1, "Our motto\n\nStory one", 1),
         (2, "Our motto\nStory two\nOur motto", 1),
         (3, "", 1),
@@ -100,7 +111,10 @@ def test_line_removal_equals_counting_every_site(spark):
     rng = Random(8)
     lines = ["", " ", *(prose(rng, 3) for _ in range(120))]
     made = ["\n".join(rng.choices(lines, k=rng.randrange(14))) for _ in range(200)]
-    rows = [(*row, rng.choice([None, *"abcdefghijklmnopqrst"])) for row in (*odd_rows(), *enumerate(made))]
+    rows = [
+        (*row, rng.choice([None, *"abcdefghijklmnopqrst"]))
+        for row in (*odd_rows(), *enumerate(made))
+    ]
     cleaned = remove_boilerplate(sited(spark, rows), min_sites=9)
     expected = brute_force.without_boilerplate(rows, 9)
     assert rows_of(cleaned, "doc_id", "kept_text", "n_removed") == in_order(expected)
@@ -109,7 +123,9 @@ def test_line_removal_equals_counting_every_site(spark):
 def test_lines_near_the_threshold_are_counted_where_the_sketch_is_only_approximate(spark):
     spreads = [3, 900, *range(1990, 2011), 6000]
     lines = literal_table(spark, zip(spreads), "line long")
-    sightings = lines.select("line", F.explode(F.expr("sequence(line * line, line * line + line - 1)")))
+    sightings = lines.select(
+        "line", F.explode(F.expr("sequence(line * line, line * line + line - 1)"))
+    )
     found = widespread_lines(sightings.toDF("line", "site"), min_sites=2000, sketch_bits=9)
     *near, (far, estimate, exact) = rows_of(found)
     assert near == [(spread, spread, True) for spread in range(2000, 2011)]

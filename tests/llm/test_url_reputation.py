@@ -1,4 +1,4 @@
-"""Rules decide first; elsewhere a host is blocked only on enough evidence, its own or its family's."""
+"""Rules decide first; elsewhere a host is blocked only on enough evidence."""
 
 import pytest
 
@@ -29,7 +29,13 @@ def test_the_longest_fitting_rule_decides(spark):
         ("http://example.net?to=/en/", "example.net", "", None, "allow"),
         ("http://example.net:80/", "example.net:80", "/", None, "allow"),
         ("http://internet/", "internet", "/", None, "allow"),
-        ("x://example.com/de/://org/fr/", "example.com", "/de/://org/fr/", "example.com/de/", "block"),
+        (
+            "x://example.com/de/://org/fr/",
+            "example.com",
+            "/de/://org/fr/",
+            "example.com/de/",
+            "block",
+        ),
         ("://É.org/fr/\n", "É.org", "/fr/\n", "org/fr/", "allow"),
         ("example.net/en/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
@@ -42,16 +48,27 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_block_wins_between_rules_of_one_length(spark):
-    rules = [("a.test", "/", "allow"), ("test", "/ab", "block"), ("test", "/ab", "block"), (None, None, None)]
-    assert rows_of(judge(spark, ["http://a.test/abc"], rules=rules), "rule", "verdict") == [("test/ab", "block")]
+    rules = [
+        ("a.test", "/", "allow"),
+        ("test", "/ab", "block"),
+        ("test", "/ab", "block"),
+        (None, None, None),
+    ]
+    assert rows_of(judge(spark, ["http://a.test/abc"], rules=rules), "rule", "verdict") == [
+        ("test/ab", "block")
+    ]
 
 
 @pytest.mark.parametrize("joins", ["as_if_large", "without_broadcasts"])
-def test_reputation_is_shrunk_towards_the_domain_and_judged_by_its_lower_bound(request, spark, joins):
+def test_reputation_is_shrunk_towards_the_domain_and_judged_by_its_lower_bound(
+    request, spark, joins
+):
     request.getfixturevalue(joins)
     outcomes = [(None, True), ("https://new.fine0.co.uk/", None)]
     for number in range(8):
-        outcomes += labelled(f"h{number}.spam.co.uk", 19, 1) + labelled(f"www.fine{number}.co.uk", 1, 19)
+        outcomes += labelled(f"h{number}.spam.co.uk", 19, 1) + labelled(
+            f"www.fine{number}.co.uk", 1, 19
+        )
         outcomes += labelled(f"h{number}.mixed.test", 1, 19)
     outcomes += labelled("unlucky.fine0.co.uk", 1, 0) + labelled("huge.mixed.test", 2700, 300)
     expected = {
@@ -64,7 +81,10 @@ def test_reputation_is_shrunk_towards_the_domain_and_judged_by_its_lower_bound(r
         "192.0.2.1": "allow",
     }
     hosts = [*expected, "new.spam.co.uk", "new.fine0.co.uk"]
-    found = {row.host: row for row in judge(spark, [f"http://{host}/" for host in hosts], outcomes).collect()}
+    found = {
+        row.host: row
+        for row in judge(spark, [f"http://{host}/" for host in hosts], outcomes).collect()
+    }
     assert {host: found[host].verdict for host in expected} == expected
     assert found["new.spam.co.uk"].bad_rate > 0.75
     assert found["new.mixed.test"].bad_rate < 0.3, "one huge host must not speak for its domain"
