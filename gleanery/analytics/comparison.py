@@ -11,7 +11,9 @@ from gleanery.schemas import Catalog
 from gleanery.sources.scratch import materialize
 
 _LONG_FIELDS = ("title", "description")
-_FIELDS = (*_LONG_FIELDS, "doi", "upload_date", "language", "type", "primary_class", "secondary_class")
+_FIELDS = (
+    *_LONG_FIELDS, "doi", "upload_date", "language", "type", "primary_class", "secondary_class"
+)
 # The parts that are compared as sets, with their child table and its column.
 _SETS = {
     "files": ("project_files", "file_name"),
@@ -39,7 +41,10 @@ def compare_catalogs(old: Catalog, new: Catalog) -> DataFrame:
         .groupBy("project_url")
         .agg(
             *(F.bool_or(F.col("part") == part).alias(part) for part in _SETS),
-            *(F.expr(f"count_if(part = 'files' AND {way}) AS n_{way}") for way in ("added", "lost")),
+            *(
+                F.expr(f"count_if(part = 'files' AND {way}) AS n_{way}")
+                for way in ("added", "lost")
+            ),
         )
     )
     differs = {name: F.expr(f"NOT (old.{name} <=> new.{name})") for name in _FIELDS}

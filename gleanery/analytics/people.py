@@ -62,8 +62,8 @@ def author_profiles(roles: DataFrame, projects: DataFrame) -> DataFrame:
 def coauthor_counts(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """The exact `n_coauthors` of everyone who has any, without pairing up the people of a crowd.
 
-    People who are in exactly the same crowds form a circle. A person's co-authors are then the
-    rest of their largest crowd, their `anchor`; those outside it in the union of the bitmaps of their
+    People who are in exactly the same crowds form a circle. A person's co-authors are then the rest
+    of their largest crowd, their `anchor`; those outside it in the union of the bitmaps of their
     circle's other crowds; and the people of their small teams who belong to neither.
     """
     sizes = members.groupBy("project_id").agg(F.count("*").alias("size")).where("size > 1")
@@ -75,7 +75,8 @@ def coauthor_counts(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFra
     bitmaps = materialize(
         crowds.groupBy("project_id", "bucket").agg(F.bitmap_construct_agg("bit").alias("people"))
     )
-    visits = crowds.where("project_id <> anchor").select("project_id", "circle", "anchor").distinct()
+    seats = crowds.select("project_id", "circle", "anchor")
+    visits = seats.where("project_id <> anchor").distinct()
     met = materialize(
         lookup(visits, bitmaps, "project_id", "inner", ["circle"], hot_keys(crowds, "project_id"))
         .groupBy("circle", "anchor", "bucket")

@@ -78,7 +78,9 @@ def fit_classifier(examples: DataFrame, model_folder: str, absence_counts: bool)
         boost = (F.log1p(count / SMOOTHING) - more_absent).alias("boost")
         words = counts.groupBy("word").agg(F.collect_list(F.struct("label", boost)).alias("boosts"))
 
-        seen = counts.groupBy("label").agg(F.sum(count).alias("uses"), F.sum(more_absent).alias("less"))
+        seen = counts.groupBy("label").agg(
+            F.sum(count).alias("uses"), F.sum(more_absent).alias("less")
+        )
         multinomial_draws = F.zeroifnull("uses") + SMOOTHING * max(n_words, 1)
         draws = size + 2 * SMOOTHING if absence_counts else multinomial_draws
         labels = sizes.join(seen, "label", "left").select(
@@ -110,6 +112,7 @@ def apply_classifier(rows: DataFrame, model_folder: str) -> DataFrame:
     )
     labels = model.read("labels").agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
     score = "one.bias + zeroifnull(n_telling) * one.per_word + zeroifnull(boosts[one.label])"
+    shares = "aggregate(odds, 0D, (a, b) -> a + b, total -> transform(odds, one -> one / total))"
     return (
         lookup(rows, evidence, "id", "left")
         .withColumn("labels", labels)
@@ -119,8 +122,7 @@ def apply_classifier(rows: DataFrame, model_folder: str) -> DataFrame:
         .selectExpr(
             *rows.columns,
             "get(labels.label, int(array_position(scores, best)) - 1) AS predicted",
-            "map_from_arrays(labels.label, aggregate("
-            "odds, 0D, (sum, one) -> sum + one, sum -> transform(odds, one -> one / sum))) AS chances",
+            f"map_from_arrays(labels.label, {shares}) AS chances",
         )
     )
 
@@ -137,7 +139,7 @@ def _fit_and_score(
 
 
 def _telling_words(examples: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The `count` per label of the words that some label has far more or less often than the rest."""
+    """The `count` per label of the words that some label has unusually often or rarely."""
 
     def surprise(observed: str, expected: str) -> str:
         return f"if({observed} > 0, ({observed}) * ln(({observed}) / ({expected})), 0)"

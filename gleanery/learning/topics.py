@@ -1,9 +1,9 @@
 """Find the themes of the records that no rule matches, as leads for new rules.
 
-Texts become unit vectors of hashed words, weighted by rarity, and are clustered by spherical k-means.
-It starts from many more themes than are wanted and merges the closest, so that no theme hangs on a
-lucky start. Every pass reads every text, and all sums are of integers, so the result doesn't depend
-on how the rows are split among tasks.
+Texts become unit vectors of hashed words, weighted by rarity, and are clustered by spherical
+k-means. It starts from many more themes than are wanted and merges the closest, so that no theme
+hangs on a lucky start. Every pass reads every text, and all sums are of integers, so the result
+doesn't depend on how the rows are split among tasks.
 """
 
 from __future__ import annotations
@@ -112,7 +112,9 @@ def _fit_centres(vectors: DataFrame, n_topics: int, seed: int) -> np.ndarray:
     """A row per theme with the sum of its texts' vectors."""
     drawn = vectors.select("record_id").orderBy(F.xxhash64(F.lit(seed), "record_id"))
     seeds = [(*row, theme) for theme, row in enumerate(drawn.take(SEEDS_PER_THEME * n_topics))]
-    centres = _sums(vectors, literal_table(vectors.sparkSession, seeds, "record_id long, theme int"))
+    centres = _sums(
+        vectors, literal_table(vectors.sparkSession, seeds, "record_id long, theme int")
+    )
     centres = _merged(_refined(vectors, centres, PASSES_BEFORE_MERGING), n_topics)
     return _refined(vectors, centres, PASSES_AFTER_MERGING)
 
@@ -160,7 +162,7 @@ def _sums(vectors: DataFrame, members: DataFrame) -> np.ndarray:
 
 
 def _merged(centres: np.ndarray, n_topics: int) -> np.ndarray:
-    """Join the themes whose texts lose the least fit by it, until few are left and none are alike."""
+    """Join the themes that lose the least fit by it, until few are left and none are alike."""
     products, groups = centres @ centres.T, np.eye(len(centres))
     while len(groups) > 1:
         dots = groups @ products @ groups.T

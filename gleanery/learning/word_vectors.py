@@ -36,7 +36,7 @@ class Evidence:
 
 
 def word_vectors(neighbours: DataFrame, min_meetings: int) -> DataFrame:
-    """Sparse unit vectors as rows of `word`, `context` and `weight`, from a row `a`, `b` per meeting."""
+    """Sparse unit vectors as rows of `word`, `context` and `weight`, from pairs `a`, `b`."""
     meetings = materialize(
         neighbours.where("a <> b")
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -103,7 +103,7 @@ def _as_one_word() -> Column:
 def _closest(
     vectors: DataFrame, terms: DataFrame, term_words: Column, k: int, evidence: Evidence
 ) -> DataFrame:
-    """Words meet a term only through the contexts they share with it, so no pairs are ever listed."""
+    """Words meet a term only through shared contexts, so no pairs of words are ever listed."""
     planned = terms.select("query_string", term_words.alias("word"))
     summed = (
         vectors.join(planned.distinct(), "word")
@@ -114,7 +114,9 @@ def _closest(
         _unit_length(summed, "query_string").withColumnRenamed("weight", "term_weight")
     )
 
-    known = terms.select(F.explode(F.array_append(tokens("query_string"), _as_one_word())).alias("word"))
+    known = terms.select(
+        F.explode(F.array_append(tokens("query_string"), _as_one_word())).alias("word")
+    )
     candidates = vectors.where(F.col("word").rlike(_WORTH_SEARCHING))
     ranking = Window.partitionBy("query_string").orderBy(F.desc("similarity"), "word")
     return (

@@ -96,7 +96,7 @@ def person_rows(records: DataFrame) -> DataFrame:
 
 
 def catalog_entries(numbered: DataFrame, scheme: ClassScheme) -> DataFrame:
-    """Classify `condensed` records and store them, so that each table reads only its own columns."""
+    """Classify `condensed` records and store them, so that each table reads only its columns."""
     return materialize(project_rows(numbered, scheme))
 
 

@@ -43,7 +43,13 @@ class DecodedReplies:
     def records(self) -> DataFrame:
         """The sound hits as `condensed` records, with their provenance."""
         return self.rows.where(F.isnotnull("hit_pos") & F.isnull("reject_reason")).select(
-            *HIT_KEY, "source", "query_string", "fetched_at", *_PROVENANCE, *_RECORD, "matched_rules"
+            *HIT_KEY,
+            "source",
+            "query_string",
+            "fetched_at",
+            *_PROVENANCE,
+            *_RECORD,
+            "matched_rules",
         )
 
     def listings(self) -> DataFrame:

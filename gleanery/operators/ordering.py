@@ -83,7 +83,7 @@ class Ordering:
         return Window.partitionBy(RANGE, *self.per).orderBy(*map(F.asc_nulls_last, self.by))
 
     def _with_carried(self, ranged: DataFrame, carried: DataFrame) -> DataFrame:
-        """The window has already shuffled the rows by these columns, so they stay where they are."""
+        """The window has shuffled the rows by these columns, so they stay where they are."""
         return ranged.join(carried, [RANGE, *self.per], "left")
 
 

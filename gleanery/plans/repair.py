@@ -28,10 +28,10 @@ def set_aside_table(table: str) -> str:
 def repair_catalog(store: Snapshot) -> Snapshot:
     """Make the catalog keep its rules, in one commit.
 
-    Child rows without a project, projects without files with their child rows, and all but the first
-    licence of a project are set aside. The other projects get the type that their files imply, their
-    primary class as `class`, no secondary class that repeats it, and a licence if they have none.
-    Every change is added to `repair_log`, under the store's new `version`.
+    Child rows without a project, projects without files with their child rows, and all but the
+    first licence of a project are set aside. The other projects get the type that their files
+    imply, their primary class as `class`, no secondary class that repeats it, and a licence if they
+    have none. Every change is added to `repair_log`, under the store's new `version`.
     """
     catalog = read_catalog(store)
     with scratch_scope(store.spark):
@@ -57,7 +57,8 @@ def repair_catalog(store: Snapshot) -> Snapshot:
 
 def changes_of_repair(repaired: Snapshot) -> DataFrame:
     """The log of the repair that gave this snapshot."""
-    return repaired.read(REPAIR_LOG).where(F.col("version") == repaired.version).select(*_LOG_COLUMNS)
+    log = repaired.read(REPAIR_LOG)
+    return log.where(F.col("version") == repaired.version).select(*_LOG_COLUMNS)
 
 
 def _project_facts(catalog: Catalog) -> DataFrame:
@@ -105,7 +106,11 @@ def _missing_licenses(sound: DataFrame, licenses: DataFrame) -> DataFrame:
 
 def _changes(unfit: Catalog, added_licenses: DataFrame, projects: DataFrame) -> DataFrame:
     edits = [
-        F.struct(F.lit(f"set_{name}").alias("action"), F.col(name).alias("old_value"), new.alias("new_value"))
+        F.struct(
+            F.lit(f"set_{name}").alias("action"),
+            F.col(name).alias("old_value"),
+            new.alias("new_value"),
+        )
         for name, new in _mended_values().items()
     ]
     edited = projects.select("id", F.inline(F.array(*edits))).where("NOT (old_value <=> new_value)")

@@ -59,8 +59,9 @@ def resume_build(
     that are laid out by source are read only once either way. `on_progress` is told a step's
     sources with `PROJECTS_WRITTEN`, and then with `FINISHED`.
 
-    Other replies or settings than the build began with raise `DifferentBuild`. The replies are known
-    by a fingerprint, which takes a scan in every run, or else by an `input_name` that you vouch for.
+    Other replies or settings than the build began with raise `DifferentBuild`. The replies are
+    known by a fingerprint, which takes a scan in every run, or else by an `input_name` that you
+    vouch for.
     """
     spark = replies.sparkSession
     build = open_store(spark, f"{folder}/{_BUILD_FOLDER}")
@@ -81,7 +82,9 @@ def resume_build(
         step, waiting = waiting[:sources_per_step], waiting[sources_per_step:]
         # The last step also accounts for the replies of unlisted sources.
         is_own, takes_unlisted = F.col("source").isin(step), plan.is_whole and not waiting
-        own_replies = replies.where(is_own | (~F.col("source").isin(sources) & F.lit(takes_unlisted)))
+        own_replies = replies.where(
+            is_own | (~F.col("source").isin(sources) & F.lit(takes_unlisted))
+        )
         own_plan = replace(plan.for_sources(step), is_whole=takes_unlisted)
         after = last_ids(read_catalog(build)) if build.tables else NO_IDS
         with scratch_scope(spark):

@@ -96,7 +96,7 @@ def disown_output(path: str) -> None:
 
 
 def remove_own_output(spark: SparkSession, path: str) -> bool:
-    """Remove what this application wrote to a folder, and tell whether the folder is gone with it."""
+    """Remove what this application wrote to a folder, and tell whether the folder is gone too."""
     if path not in _own_output:
         return False
     folder = Folder(spark, path)

@@ -36,8 +36,9 @@ def write_sheet(
     """Publish rows without nulls, sorted by all columns, in place of the folder's earlier sheet.
 
     The column `row_id` isn't written. It breaks ties, so equal rows can go to different tasks.
-    Returns the folder of the CSV files, which is always `folder/sheet`. Each has a header, and their
-    names sort in row order. The earlier sheet is set aside whole, once the new one is complete.
+    Returns the folder of the CSV files, which is always `folder/sheet`. Each has a header, and
+    their names sort in row order. The earlier sheet is set aside whole, once the new one is
+    complete.
     """
     spark = rows.sparkSession
     root = Folder(spark, folder).create()

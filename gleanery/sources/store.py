@@ -7,8 +7,9 @@ published last, names the folders that make up each table:
     store/_manifests/0000000002.json
     store/projects/0000000001-6f1c.../part-....parquet
 
-Readers follow the highest manifest and never see anything else. A commit changes and removes no file,
-so readers of an older snapshot are undisturbed; `Snapshot.unused_folders` lists what may be retired.
+Readers follow the highest manifest and never see anything else. A commit changes and removes no
+file, so readers of an older snapshot are undisturbed; `Snapshot.unused_folders` lists what may be
+retired.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ class StoredTable:
 
     `folders` are relative to the store, or full URIs for files that belong to someone else. With a
     `key`, the rows of a later folder take the place of all earlier rows with the same key. With a
-    `layout`, an SQL expression with a few integer values, each folder has a part for each value. Rows
-    with the same key must fall into the same part.
+    `layout`, an SQL expression with a few integer values, each folder has a part for each value.
+    Rows with the same key must fall into the same part.
     """
 
     schema: dict
@@ -213,7 +214,8 @@ class Snapshot:
     def unused_folders(self, idle: bool = False) -> list[str]:
         """The written folders that this snapshot doesn't read: replaced, dropped or half-written.
 
-        Those that a running job may still commit are left out, unless the store is said to be `idle`.
+        Those that a running job may still commit are left out, unless the store is said to be
+        `idle`.
         """
         used = {path for name in self.tables for path in self.paths(name)}
         last_version = self.version + 1 if idle else self.version

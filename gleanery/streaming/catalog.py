@@ -50,8 +50,9 @@ def ingest_into_catalog(
     listing, however late, replaces the files of the dataset's projects, and with them the type and
     any class that rested on the type. A batch writes only new and revised rows.
 
-    Listings and hits are stored in `buckets` parts by dataset, and projects by ranges of ids. A batch
-    reads only the parts that it touches, so choose more buckets than a batch has datasets if you can.
+    Listings and hits are stored in `buckets` parts by dataset, and projects by ranges of ids. A
+    batch reads only the parts that it touches, so choose more buckets than a batch has datasets if
+    you can.
     """
     by_dataset = f"pmod(xxhash64({', '.join(DATASET_KEY)}), {buckets})"
     by_id = f"id DIV {_PROJECTS_PER_PART}"

@@ -72,8 +72,9 @@ def track_class_counts(records: DataFrame, scheme: ClassScheme, folder: str) ->
 def _first_deliveries(records: DataFrame) -> DataFrame:
     """Each record once, however often and however much later it is delivered again.
 
-    A stream drops duplicates only after its shuffle, with one entry of state per id. Each task thins
-    out its own rows first, so that a flood of copies of one record doesn't all go to one task.
+    A stream drops duplicates only after its shuffle, with one entry of state per id. Each task
+    thins out its own rows first, so that a flood of copies of one record doesn't all go to one
+    task.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

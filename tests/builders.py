@@ -155,8 +155,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
-    """After the block, the list holds the size of each shuffle file that the local session wrote."""
-    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    """After the block, the list holds the size of each shuffle file that the session wrote."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    folders = blocks.diskBlockManager().localDirs()
 
     def shuffle_files() -> dict[Path, int]:
         found = {}

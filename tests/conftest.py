@@ -44,7 +44,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def answer(spark, tmp_path):
-    """A named query's rows over the given tables, the others empty; sorted unless it is `ordered`."""
+    """A named query's rows over the given tables, the others empty; sorted unless `ordered`."""
 
     def run(query: str, ordered: bool = False, **tables: list[dict]) -> list[tuple]:
         folder = write_tables(tmp_path / query, dict.fromkeys(TABLES, ()) | tables)

@@ -47,8 +47,12 @@ def test_huge_overlapping_crowds_are_never_paired_up(spark):
 def test_crowds_in_which_nearly_everyone_is_a_circle_of_their_own_are_never_paired_up(spark):
     # Person n is in the crowds of the bits of n, and so meets all who have one of these bits.
     bits = 13
-    members = spark.range(1, 2**bits).selectExpr("string(id) AS name", f"explode(sequence(0, {bits - 1})) AS bit")
-    members = members.where("getbit(bigint(name), bit) = 1").selectExpr("name", "bigint(bit) AS project_id")
+    members = spark.range(1, 2**bits).selectExpr(
+        "string(id) AS name", f"explode(sequence(0, {bits - 1})) AS bit"
+    )
+    members = members.where("getbit(bigint(name), bit) = 1").selectExpr(
+        "name", "bigint(bit) AS project_id"
+    )
     expected = f"{2**bits - 1} - shiftleft(1, {bits} - bit_count(bigint(name)))"
     assert people.coauthor_counts(members).where(f"n_coauthors = {expected}").count() == 2**bits - 1
 

@@ -42,14 +42,18 @@ def test_a_stored_catalog_can_be_kept_up_and_queried(spark, tmp_path, capsys):
 
 
 def test_a_catalog_can_be_repaired_and_compared_and_its_old_tables_listed(spark, tmp_path, capsys):
-    before, after, differences = (str(tmp_path / name) for name in ("before", "after", "differences"))
+    before, after, differences = (
+        str(tmp_path / name) for name in ("before", "after", "differences")
+    )
     write_tables(tmp_path, {"staged_records": [record(1), record(2, files=["a.pdf"])]})
     for catalog in (before, after):
         assert main(["write", str(tmp_path / "staged_records.parquet"), catalog]) == 0
     assert main(["repair", after]) == 0
     assert "projects: 1 x set_aside" in capsys.readouterr().out
     assert main(["compare", before, after, differences]) == 0
-    assert sorted(row.status for row in spark.read.parquet(differences).collect()) == ["lost", "same"]
+    assert sorted(
+        row.status for row in spark.read.parquet(differences).collect()
+    ) == ["lost", "same"]
     assert main(["superseded", after]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 5
 

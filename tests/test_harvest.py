@@ -127,7 +127,9 @@ def test_a_resumed_build_equals_an_unbroken_one(spark, replies, plan, scheme, ou
         if (step, stage) == (["dataverse-no"], resume.PROJECTS_WRITTEN):
             raise InterruptedError
 
-    build = partial(resume.resume_build, plan=plan, scheme=scheme, folder=tmp_path, input_name="May")
+    build = partial(
+        resume.resume_build, plan=plan, scheme=scheme, folder=tmp_path, input_name="May"
+    )
     with pytest.raises(InterruptedError):
         build(replies, on_progress=stop_in_second_source)
     assert len(list(tmp_path.rglob("projects/*/_SUCCESS"))) == 2
@@ -144,7 +146,9 @@ def test_a_resumed_build_equals_an_unbroken_one(spark, replies, plan, scheme, ou
     assert sorted(tmp_path.rglob("*")) == files
 
 
-def test_a_build_is_not_resumed_with_other_replies_or_settings(spark, replies, plan, scheme, tmp_path):
+def test_a_build_is_not_resumed_with_other_replies_or_settings(
+    spark, replies, plan, scheme, tmp_path
+):
     built = resume.resume_build(replies, plan, scheme, tmp_path, sources_per_step=9)
     other_body = table(spark, "api_responses", [*REPLIES[1:], REPLIES[0] | {"body": "{}"}])
     for arguments, what in [
@@ -154,7 +158,8 @@ def test_a_build_is_not_resumed_with_other_replies_or_settings(spark, replies, p
     ]:
         with pytest.raises(resume.DifferentBuild, match=what):
             resume.resume_build(*arguments, tmp_path)
-    assert resume.resume_build(replies.repartition(3), plan, scheme, tmp_path).version == built.version
+    reordered = replies.repartition(3)
+    assert resume.resume_build(reordered, plan, scheme, tmp_path).version == built.version
 
 
 def test_logging_the_totals_has_no_limit(replies, plan, scheme, tmp_path, caplog, monkeypatch):

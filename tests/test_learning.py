@@ -58,7 +58,9 @@ def test_datasets_that_are_all_held_out_still_get_a_row(spark, tmp_path):
 
 @pytest.mark.parametrize("absence_counts", [False, True])
 def test_every_telling_word_is_used_however_many_there_are(spark, tmp_path, absence_counts):
-    vocabulary = spark.range(12_000).selectExpr("id", "string(id % 2) AS label", "array(string(id)) AS words")
+    vocabulary = spark.range(12_000).selectExpr(
+        "id", "string(id % 2) AS label", "array(string(id)) AS words"
+    )
     examples = spark.range(20).selectExpr(
         "string(id % 2) AS label", "cast(sequence(id % 2, 11999, 2) AS array<string>) AS words"
     )
@@ -138,7 +140,9 @@ def test_an_alias_keeps_the_company_of_the_whole_name(spark):
         literal_table(spark, [("open coding",), ("open",), ("--",)], "query_string string"),
         k=1,
     )
-    assert rows_of(found, "query_string", "suggestion") == [("open", "ajar"), ("open coding", "tagwright")]
+    assert rows_of(found, "query_string", "suggestion") == [
+        ("open", "ajar"), ("open coding", "tagwright")
+    ]
 
 
 @pytest.mark.parametrize(

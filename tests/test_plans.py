@@ -55,19 +55,27 @@ def test_texts_are_searched_once_and_never_shuffled(plan_of, name):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("build, name", [(build_catalog, "api_responses"), (write_catalog, "staged_records")])
-def test_no_shuffle_carries_an_uncut_description(spark, plan, scheme, tmp_path, monkeypatch, build, name):
+@pytest.mark.parametrize(
+    "build, name", [(build_catalog, "api_responses"), (write_catalog, "staged_records")]
+)
+def test_no_shuffle_carries_an_uncut_description(
+    spark, plan, scheme, tmp_path, monkeypatch, build, name
+):
     monkeypatch.setattr("gleanery.sizing.SPLIT_BYTES", 0)
     monkeypatch.setattr("gleanery.operators.joins.is_small", lambda table: False)
     length = 500_000
     text = f"{Random(0).randbytes(length // 2).hex()} school"
     replies = [page(1, "ada", {"description": text, "global_id": "a"}), listing(2, "a", "a.pdf")]
     replies.append(page(3, "zenodo", {"metadata": {"description": text}}))
-    write_tables(tmp_path, {"api_responses": replies, "staged_records": [record(1, description=text)]})
+    write_tables(
+        tmp_path, {"api_responses": replies, "staged_records": [record(1, description=text)]}
+    )
     with shuffled_bytes(spark) as sizes:
         built = build(read_table(spark, tmp_path, name), plan, scheme, tmp_path / "catalog")
     assert 0 < sum(sizes) < length / 10
-    assert {row.primary_class for row in built.read("projects").collect()} == {"Sec P / Div 85 - Education"}
+    assert {row.primary_class for row in built.read("projects").collect()} == {
+        "Sec P / Div 85 - Education"
+    }
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(plan_of):

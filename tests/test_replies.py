@@ -31,7 +31,9 @@ def test_triage_gives_the_first_outcome_that_applies(spark):
 def test_json_beyond_the_limits_of_the_parser_is_set_aside(spark, plan):
     bodies = ["[" * 900 + "]" * 900, "[" * 1100 + "]" * 1100, f"[{'9' * 1100}]", {"k" * 60_000: 1}]
     triaged = replies.triage(table(spark, "api_responses", map(reply, range(4), bodies)))
-    assert [row[1] for row in rows_of(triaged, "response_id", "outcome")] == ["ok", *["bad_json"] * 3]
+    assert [row[1] for row in rows_of(triaged, "response_id", "outcome")] == [
+        "ok", *["bad_json"] * 3
+    ]
     long_ids = table(spark, "api_responses", [page(1, "zenodo", {"id": 10**37}, {"id": 10**38})])
     assert rows_of(hits.rejected_hits(long_ids, plan), "hit_pos") == [(1,)]
 

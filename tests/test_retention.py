@@ -40,7 +40,9 @@ def test_a_folder_that_is_no_earlier_sheet_is_not_moved(spark, tmp_path):
 
 
 def test_replaced_dropped_and_half_written_tables_are_retired_once(spark, tmp_path):
-    old = open_store(spark, tmp_path / "catalog").commit(replace=dict.fromkeys("ab", cells(spark, "old")))
+    old = open_store(spark, tmp_path / "catalog").commit(
+        replace=dict.fromkeys("ab", cells(spark, "old"))
+    )
     current = old.emptied().commit(replace={"a": cells(spark, "new")})
     pending = current.preview(current.write({"c": cells(spark, "never committed")})).paths("c")
     assert superseded_outputs(spark, tmp_path) == old.paths("a") + old.paths("b")
@@ -55,7 +57,9 @@ def test_replaced_dropped_and_half_written_tables_are_retired_once(spark, tmp_pa
 def test_foreign_linked_and_earlier_files_are_never_removed(spark, tmp_path):
     rows = cells(spark, "old")
     rows.write.parquet(f"{tmp_path}/given")
-    tables = {"noted": rows, "shared": rows, "given": linked_table(spark, tmp_path / "given", rows.schema)}
+    tables = {
+        "noted": rows, "shared": rows, "given": linked_table(spark, tmp_path / "given", rows.schema)
+    }
     old = open_store(spark, tmp_path / "catalog").commit(replace=tables)
     copy = open_store(spark, tmp_path / "copy").commit(replace={"shared": old.linked("shared")})
     noted = local(old.paths("noted")[0])
@@ -66,4 +70,6 @@ def test_foreign_linked_and_earlier_files_are_never_removed(spark, tmp_path):
     untouched = {path for path in tmp_path.rglob("*") if path.parent != noted}
     retired = retire_old_outputs(spark, tmp_path)
     assert set(tmp_path.rglob("*")) == untouched | {noted / "part-00009-by-hand.parquet"}
-    assert set(map(local, retired.left)) == {noted, of_earlier_application, local(copy.paths("shared")[0])}
+    assert set(map(local, retired.left)) == {
+        noted, of_earlier_application, local(copy.paths("shared")[0])
+    }

@@ -87,7 +87,9 @@ def test_numbering_gives_every_task_an_even_share(spark, monkeypatch):
     monkeypatch.setattr("gleanery.operators.ordering.ROWS_PER_RANGE", 16)
     ordering = Ordering(by=["id"])
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
-        numbered = ordering.with_totals_before(ordering.split(spark.range(20_000).repartition(3)), {"n": F.lit(1)})
+        numbered = ordering.with_totals_before(
+            ordering.split(spark.range(20_000).repartition(3)), {"n": F.lit(1)}
+        )
         assert numbered.where("n <> id").isEmpty()
         assert largest_share(numbered.where("n >= 0")) < 1.5 / 20
 
@@ -108,7 +110,9 @@ def test_the_rows_of_a_hot_vertex_are_shared_out(spark, salting):
 
 
 def test_reading_an_upserted_table_shares_out_its_hot_key(spark, tmp_path, salting):
-    stored, rows = open_store(spark, tmp_path), spark.range(9000).selectExpr("id", "if(id % 5 = 0, id, -1) AS key")
+    stored, rows = open_store(spark, tmp_path), spark.range(9000).selectExpr(
+        "id", "if(id % 5 = 0, id, -1) AS key"
+    )
     for batch in (rows, rows.where("key = -1 AND id > 1")):
         stored = stored.commit(append={"files": batch}, keys={"files": ["key"]})
     assert stored.read("files").count() == 8999
@@ -117,7 +121,11 @@ def test_reading_an_upserted_table_shares_out_its_hot_key(spark, tmp_path, salti
 
 def test_a_token_of_every_title_is_shared_out(spark, salting, monkeypatch):
     joined = []
-    monkeypatch.setattr(mirrors, "salted_lookup", lambda *args: joined.append(joins.salted_lookup(*args)) or joined[0])
+    monkeypatch.setattr(
+        mirrors,
+        "salted_lookup",
+        lambda *args: joined.append(joins.salted_lookup(*args)) or joined[0],
+    )
     projects = spark.range(3000).selectExpr(
         "id",
         "string(id) AS project_url",

@@ -67,7 +67,9 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_rewrites(spark, tmp_path
         snapshot = snapshot.commit(append={"a": pairs(spark, *rows)}, keys={"a": ["key"]})
         expected |= {key: [row for row in rows if row[0] == key] for key in keys}
         assert rows_of(snapshot.read("a")) == sorted(sum(expected.values(), []))
-    assert [local(path).name[:10] for path in snapshot.paths("a")] == [f"{n:010d}" for n in (1, 4, 5)]
+    assert [local(path).name[:10] for path in snapshot.paths("a")] == [
+        f"{n:010d}" for n in (1, 4, 5)
+    ]
 
 
 def test_a_read_near_some_rows_opens_only_their_parts(spark, tmp_path, monkeypatch):
@@ -75,7 +77,9 @@ def test_a_read_near_some_rows_opens_only_their_parts(spark, tmp_path, monkeypat
     snapshot = open_store(spark, tmp_path)
     for batch, keys in enumerate([(1, 2, 11, 21), (), (2, 21), (31,)]):
         rows = pairs(spark, *((key, f"batch {batch}") for key in keys))
-        snapshot = snapshot.commit(append={"a": rows}, keys={"a": ["key"]}, layouts={"a": "key DIV 10"})
+        snapshot = snapshot.commit(
+            append={"a": rows}, keys={"a": ["key"]}, layouts={"a": "key DIV 10"}
+        )
     near = snapshot.read("a", near=pairs(spark, (5, "")))
     assert rows_of(near) == [(1, "batch 0"), (2, "batch 2")]
     assert {local(path).parent.name for path in near.inputFiles()} == {"part=0"}

@@ -58,7 +58,9 @@ def test_the_registry_ignores_repeats_and_older_records(feed):
     assert stored.version == 3
 
     state = stream.spark.read.format("statestore").option("operatorId", 1)
-    assert rows_of(state.load(str(stream.output / PROGRESS_FOLDER)), "key.record_id") == [(1,), (3,), (5,)]
+    assert rows_of(state.load(str(stream.output / PROGRESS_FOLDER)), "key.record_id") == [
+        (1,), (3,), (5,)
+    ]
 
 
 def test_a_backlog_is_worked_off_in_several_batches_of_one_run(spark, tmp_path, monkeypatch):
@@ -155,11 +157,15 @@ def test_pairing_reads_only_the_days_of_its_batch(feed, plan, rows_read):
     assert rows_of(stored.read(pairing.PAIRS).dropna(), "response_id", "listing_id") == [(0, 3)]
 
 
-def test_a_late_listing_reads_only_the_parts_of_its_dataset(feed, plan, scheme, rows_read, monkeypatch):
+def test_a_late_listing_reads_only_the_parts_of_its_dataset(
+    feed, plan, scheme, rows_read, monkeypatch
+):
     monkeypatch.setattr("gleanery.streaming.catalog._PROJECTS_PER_PART", 10)
     stream = feed("api_responses", partial(ingest_into_catalog, plan=plan, scheme=scheme))
     hits = [{"global_id": str(number)} for number in range(80)]
-    stream.deliver(page(100, "ada", *hits), *(listing(number, str(number), "a.pdf") for number in range(80)))
+    stream.deliver(
+        page(100, "ada", *hits), *(listing(number, str(number), "a.pdf") for number in range(80))
+    )
     stored = stream.deliver(listing(200, "42", "a.qdpx"))
     assert rows_read.keys() == {"listings", "project_hits", "projects"}
     assert all(0 < count <= 10 for count in rows_read.values())

@@ -9,7 +9,9 @@ from tests.builders import at, children, project, record
 QDA = "QDA_PROJECT"
 DIVISIONS = [
     {"division": division, "section": section, "name": name}
-    for division, section, name in [("01", "A", "Crops"), ("02", "A", "Trees"), ("85", "P", "Schools")]
+    for division, section, name in [
+        ("01", "A", "Crops"), ("02", "A", "Trees"), ("85", "P", "Schools")
+    ]
 ]
 CROPS, TREES = "Sec A / Div 01 - Crops", "Sec A / Div 02 - Trees"
 
@@ -28,7 +30,9 @@ def files(*rows):
 
 def test_class_pairs_are_ordered_and_their_shares_add_up(answer):
     pairs = [("a", "b", "u"), ("a", "b", "u"), ("a", None, ""), ("a", "a", None), ("b", "a", "u")]
-    assert answer("class_pairs", projects=projects("primary_class secondary_class project_url", *pairs)) == [
+    assert answer(
+        "class_pairs", projects=projects("primary_class secondary_class project_url", *pairs)
+    ) == [
         ("a", "", 1, 0, 0.25),
         ("a", "a", 1, 0, 0.25),
         ("a", "b", 2, 1, 0.5),
@@ -137,8 +141,15 @@ def test_returning_to_an_earlier_state_starts_a_new_version(answer):
     def seen(record_id, minute, **state):
         return record(record_id, project_url="u", title="T", fetched_at=at(minute), **state)
 
-    records = [seen(1, 0, files=["a", None]), seen(2, 1, files=["a", None]), seen(3, 5, files=["a", None])]
-    records += [seen(9, 2, files=[None, "a"]), seen(4, 5, license="MIT"), records[0], record(7, project_url="")]
+    records = [
+        seen(1, 0, files=["a", None]), seen(2, 1, files=["a", None]), seen(3, 5, files=["a", None])
+    ]
+    records += [
+        seen(9, 2, files=[None, "a"]),
+        seen(4, 5, license="MIT"),
+        records[0],
+        record(7, project_url=""),
+    ]
     assert answer("dataset_history", staged_records=records) == [
         ("u", 1, "T", None, 1, at(0), at(2), 2),
         ("u", 2, "T", None, 1, at(2), at(5), 1),
@@ -148,7 +159,13 @@ def test_returning_to_an_earlier_state_starts_a_new_version(answer):
 
 
 def test_clusters_follow_chains_of_addresses_and_dois(answer):
-    links = [("s", "a", ""), ("s", "a", "doi:10/X"), ("t", "b", "10/x"), ("t", "b", "10/y"), ("u", None, "DOI:10/Y")]
+    links = [
+        ("s", "a", ""),
+        ("s", "a", "doi:10/X"),
+        ("t", "b", "10/x"),
+        ("t", "b", "10/y"),
+        ("u", None, "DOI:10/Y"),
+    ]
     links += [("s", "A", " 10/x"), ("s", "", "doi:"), ("s", "", "doi:")]
     assert answer("dataset_clusters", projects=projects("source project_url doi", *links)) == [
         *((number, 1, 5, 3) for number in (1, 2, 3, 4, 5)),
@@ -157,7 +174,13 @@ def test_clusters_follow_chains_of_addresses_and_dois(answer):
 
 
 def test_a_format_names_the_first_of_its_largest_holders(answer):
-    held = files(*[(3, "P", "pdf")] * 2, *[(2, "P", "pdf")] * 2, (1, "P", "pdf"), (3, "X", "pdf"), (9, "P", "pdf"))
+    held = files(
+        *[(3, "P", "pdf")] * 2,
+        *[(2, "P", "pdf")] * 2,
+        (1, "P", "pdf"),
+        (3, "X", "pdf"),
+        (9, "P", "pdf"),
+    )
     stored = projects("source project_url", ("s", "a"), ("t", "a"), ("t", ""))
     assert answer("file_type_profile", project_files=held, projects=stored) == [
         ("P", "pdf", 5, 3, 1, 2, 2, 2),
@@ -167,7 +190,9 @@ def test_a_format_names_the_first_of_its_largest_holders(answer):
 
 def test_a_bundle_needs_one_percent_of_the_projects(answer):
     sets = ["aab", "abc", "abc", "c", *"z" * 296]
-    held = files(*((number, "", file_type) for number, types in enumerate(sets) for file_type in types))
+    held = files(
+        *((number, "", file_type) for number, types in enumerate(sets) for file_type in types)
+    )
     assert answer("file_type_bundles", project_files=held) == [
         (["a"], 1, 3),
         (["a", "b"], 2, 3),
@@ -178,7 +203,9 @@ def test_a_bundle_needs_one_percent_of_the_projects(answer):
 
 
 def test_a_typical_keyword_needs_three_projects_and_twice_its_usual_share(answer):
-    uses = {"own": [1, 2, 3, 99], "just": [1, 2, 3, 4, 5, 6], "wide": range(1, 8), "rare": [1, 1, 2]}
+    uses = {
+        "own": [1, 2, 3, 99], "just": [1, 2, 3, 4, 5, 6], "wide": range(1, 8), "rare": [1, 1, 2]
+    }
     keywords = children("keyword", [(number, word) for word, ids in uses.items() for number in ids])
     stored = projects("primary_class", *"aaabbbbbbbbb")
     assert answer("class_keywords", projects=stored, project_keywords=keywords) == [
@@ -190,7 +217,18 @@ def test_a_typical_keyword_needs_three_projects_and_twice_its_usual_share(answer
 # A chain of three people over two projects, one loner, and names that stand for nobody.
 ROLES = children(
     "name",
-    [(1, "b"), (1, "b"), (1, "hub"), (2, "hub"), (2, "C"), (3, "B"), (3, "Unknown"), (1, "Unknown"), (3, None), (4, "")],
+    [
+        (1, "b"),
+        (1, "b"),
+        (1, "hub"),
+        (2, "hub"),
+        (2, "C"),
+        (3, "B"),
+        (3, "Unknown"),
+        (1, "Unknown"),
+        (3, None),
+        (4, ""),
+    ],
 )
 
 
@@ -216,7 +254,11 @@ def test_influence_settles_where_giving_and_receiving_balance(answer):
 
 def test_stand_ins_count_as_missing_metadata(answer):
     fields = "title description doi project_url upload_date language"
-    stored = projects(fields, ("Untitled", " ", "", None, None, "unknown"), ("untitled", "d", "x", "", "2020", "en"))
+    stored = projects(
+        fields,
+        ("Untitled", " ", "", None, None, "unknown"),
+        ("untitled", "d", "x", "", "2020", "en"),
+    )
     assert answer(
         "metadata_completeness",
         projects=stored,
@@ -237,7 +279,9 @@ def test_stand_ins_count_as_missing_metadata(answer):
 
 
 def test_search_scores_the_latest_text_of_each_dataset(answer):
-    texts = [("a", "Tide", "outdated"), ("a", "Kelp", "kelp, tide"), ("b", "Tide", ""), ("c", "tide", "")]
+    texts = [
+        ("a", "Tide", "outdated"), ("a", "Kelp", "kelp, tide"), ("b", "Tide", ""), ("c", "tide", "")
+    ]
     texts += [("d", "Salt", "and sand"), (None, "Kelp", "")]
     terms = [{"source": source, "query_string": "Kelp tide TIDE", "term_ord": 1} for source in "st"]
     # Four datasets have two tokens on average; one of them holds 'kelp' and three hold 'tide'.
@@ -259,7 +303,11 @@ BROKEN = {
         ("OTHER_PROJECT", CROPS, "by hand", CROPS),
     ),
     "project_files": files(
-        (1, "PRIMARY_DATA", ""), (3, "PRIMARY_DATA", ""), (3, "ANALYSIS_DATA", ""), (4, "odd", ""), (9, "", "")
+        (1, "PRIMARY_DATA", ""),
+        (3, "PRIMARY_DATA", ""),
+        (3, "ANALYSIS_DATA", ""),
+        (4, "odd", ""),
+        (9, "", ""),
     ),
     "project_licenses": children("license", [(1, "MIT"), (2, "MIT"), (3, "MIT"), (3, "MIT")]),
     "person_roles": children("name", [(1, None), (9, "gone")]),
@@ -298,7 +346,9 @@ def test_a_repair_logs_each_change_once(answer):
 def test_catalogs_are_compared_by_the_latest_project_of_each_address(answer):
     same = ("T", "OTHER_PROJECT", "Div 82 - Unknown", None, None)
     fields = "project_url title type primary_class upload_date language"
-    stored = projects(fields, ["same", "Outdated"], ["same", *same], ["changed", *same], ["lost"], [None])
+    stored = projects(
+        fields, ["same", "Outdated"], ["same", *same], ["changed", *same], ["lost"], [None]
+    )
     staged = [
         record(1, project_url="same", title="T", files=["b", "a", "a"], creators=[{"name": None}]),
         record(2, project_url="changed", title="T", language="", files=["A"], keywords_raw="k"),
@@ -307,7 +357,9 @@ def test_catalogs_are_compared_by_the_latest_project_of_each_address(answer):
     assert answer(
         "compare_catalogs",
         projects=stored,
-        project_files=children("file_name", [(1, "old"), (2, "a"), (2, "b"), (3, "a"), (4, "z"), (4, "z")]),
+        project_files=children(
+            "file_name", [(1, "old"), (2, "a"), (2, "b"), (3, "a"), (4, "z"), (4, "z")]
+        ),
         project_licenses=children("license", [(2, "unknown"), (3, "unknown")]),
         staged_records=staged,
     ) == [

@@ -34,7 +34,9 @@ def entry(name, kind="file"):
 
 
 def test_only_plain_files_of_sound_root_listings_are_named(answer):
-    mixed = [entry("b"), entry("docs", "dir"), entry("c", "File"), entry(7), "d", entry(""), entry("b")]
+    mixed = [
+        entry("b"), entry("docs", "dir"), entry("c", "File"), entry(7), "d", entry(""), entry("b")
+    ]
     replies = [
         root_listing(1, "o/r", mixed),
         root_listing(2, "o/r", entry("alone")),
@@ -51,9 +53,14 @@ def test_only_plain_files_of_sound_root_listings_are_named(answer):
 
 
 def test_only_replies_to_planned_searches_get_their_provenance(answer):
-    asked = [("ada", "b"), ("ada", "b"), ("github", "a"), ("github", "b"), ("ada", "B"), ("ada", "b ")]
+    asked = [
+        ("ada", "b"), ("ada", "b"), ("github", "a"), ("github", "b"), ("ada", "B"), ("ada", "b ")
+    ]
     asked += [("ada", None), ("unlisted", "a")]
-    replies = [reply(n, None, source, query_string=term, status=None) for n, (source, term) in enumerate(asked)]
+    replies = [
+        reply(n, None, source, query_string=term, status=None)
+        for n, (source, term) in enumerate(asked)
+    ]
     replies.append(reply(9, "{}", "ada", query_string="a", kind="files"))
     plan = settings(("ada", "a"), ("ada", "b"), ("github", "a"), ("unlisted", "a"))
     assert answer("attach_provenance", api_responses=replies, **plan) == [
@@ -64,8 +71,12 @@ def test_only_replies_to_planned_searches_get_their_provenance(answer):
 
 
 def test_totals_add_up_from_terms_to_sources(answer):
-    replies = [page(1, "ada", {}, {}, "malformed"), page(2, "ada"), reply(3, None, "ada", status=429)]
-    replies += [page(4, "ada", {}, query_string="other"), page(5, "ada", {}, query_string="unplanned")]
+    replies = [
+        page(1, "ada", {}, {}, "malformed"), page(2, "ada"), reply(3, None, "ada", status=429)
+    ]
+    replies += [
+        page(4, "ada", {}, query_string="other"), page(5, "ada", {}, query_string="unplanned")
+    ]
     plan = settings(("ada", "refi-qda"), ("ada", "other"), ("zenodo", "never asked"))
     assert answer("harvest_totals", api_responses=replies, **plan) == [
         ("source", "ada", "", 4, 1, 4, 3),
@@ -83,7 +94,13 @@ def repository(name, **fields):
 
 def test_assumed_licences_and_files_are_counted_per_source(answer):
     replies = [
-        page(1, "ada", {"global_id": "full", "license": "CC0"}, {"global_id": "bare"}, {"global_id": "x"}),
+        page(
+            1,
+            "ada",
+            {"global_id": "full", "license": "CC0"},
+            {"global_id": "bare"},
+            {"global_id": "x"},
+        ),
         listing(2, "full", "a.pdf"),
         listing(3, "bare"),
         page(4, "github", repository("qdpx-reader"), repository("plain")),
@@ -106,7 +123,9 @@ def test_a_code_host_is_harvested_with_listed_or_guessed_files(answer):
     first, second = answer("harvest_github", api_responses=replies, class_rules=rules, **settings())
     assert first[:8] == (1, "github", "u", "tools", "QD_PROJECT", "Div 62 - Unknown", None, "MIT")
     assert first[8:] == (["z.py", "a.csv"], ["open-coding"], ["o"])
-    assert second[:8] == (2, "github", "", "reader", "QDA_PROJECT", "Div 72 - Unknown", None, "unknown")
+    assert second[:8] == (
+        2, "github", "", "reader", "QDA_PROJECT", "Div 72 - Unknown", None, "unknown"
+    )
     assert second[8:] == (["data.qdpx"], ["refi-qda"], ["o"])
 
 
