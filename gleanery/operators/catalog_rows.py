@@ -49,8 +49,12 @@ def condensed(records: DataFrame, scheme: ClassScheme) -> DataFrame:
 
 
 def project_rows(records: DataFrame, scheme: ClassScheme) -> DataFrame:
-    """One project per `condensed` record, with its type and classes."""
-    return classify_matched(records, scheme).withColumns(
+    """One project per record. It is classified on its whole text, which is cut only afterwards."""
+    return _as_projects(condensed(records, scheme), scheme)
+
+
+def _as_projects(condensed_records: DataFrame, scheme: ClassScheme) -> DataFrame:
+    return classify_matched(condensed_records, scheme).withColumns(
         {
             "class": F.col("primary_class"),
             "doi": F.coalesce("doi", F.lit("")),
@@ -95,9 +99,9 @@ def person_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def catalog_entries(numbered: DataFrame, scheme: ClassScheme) -> DataFrame:
+def catalog_entries(records: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Classify `condensed` records and store them, so that each table reads only its columns."""
-    return materialize(project_rows(numbered, scheme))
+    return materialize(_as_projects(records, scheme))
 
 
 def catalog_table(entries: DataFrame, table: str, scheme: ClassScheme) -> DataFrame:
