@@ -15,12 +15,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.chunks import Chunking, aligned_chunks, boundary, with_chunked_result
+from gleanery.llm.chunks import Chunking, Scan, aligned_chunks, boundary, with_chunked_result
 from gleanery.llm.execution import batch_function
 from gleanery.llm.vocabularies import read_vocabulary
 
@@ -30,7 +31,7 @@ REMEMBERED_WORDS = 600_000
 # A cut can change the pre-token it falls in and, through a combining accent, the one next to that.
 _UNSTABLE_PRE_TOKENS = 2
 _CONTEXT_TOKENS = 2
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
 _SPACING_SAMPLE = "It's  a test,\n\tof 12 spaced-out w\u00f6rds . \r\n End "
 
 
@@ -56,8 +57,9 @@ class _JsonTokenizer:
         return self._encode(text).ids
 
     def count_words(self, words: list[str]) -> list[int]:
-        owners = self._encode(words, is_pretokenized=True).word_ids
-        return np.bincount(np.array(owners, np.int64), minlength=len(words)).tolist()
+        starts = [start for start, _ in self._encode(" ".join(words)).offsets]
+        owners = np.cumsum([len(word) + 1 for word in words]).searchsorted(starts, "right")
+        return np.bincount(owners, minlength=len(words)).tolist()
 
     def with_offsets(self, text: str) -> _Encoding:
         encoded = self._encode(text)
@@ -91,11 +93,38 @@ class _PieceTokenizer:
         return _Encoding(np.array(encoded["ids"], np.int32), openers, offsets)
 
 
+class _WordMemo:
+    """A tokenizer that drops white space, with each word encoded only when it is first seen."""
+
+    def __init__(self, tokenizer: _JsonTokenizer | _PieceTokenizer):
+        self._tokenizer = tokenizer
+        self._costs: dict[str, int] = {}
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        costs = self._costs_of(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        so_far = np.append(0, np.cumsum(costs[numbered.indices.to_numpy()]))
+        return np.diff(so_far[words.offsets.to_numpy()])
+
+    def _costs_of(self, words: list[str]) -> np.ndarray:
+        if len(self._costs) > REMEMBERED_WORDS:
+            self._costs.clear()
+        unseen = [word for word in words if word not in self._costs]
+        for first in range(0, len(unseen), _WORDS_PER_CALL):
+            some = unseen[first : first + _WORDS_PER_CALL]
+            self._costs.update(zip(some, self._tokenizer.count_words(some)))
+        return np.fromiter(map(self._costs.get, words), np.int64, len(words))
+
+
 _Load = Callable[[], _JsonTokenizer | _PieceTokenizer]
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, chunking: Chunking = Chunking(), drops_spaces: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    chunking: Chunking = Chunking(),
+    drops_spaces: bool = False,
 ) -> DataFrame:
     """Add `n_tokens`: the length of `text` under a `.json` or `.model` tokenizer file.
 
@@ -114,18 +143,17 @@ def count_tokens(
 
     if drops_spaces and not _ignores_spacing(load):
         raise ValueError(f"the tokens of {tokenizer_path} depend on white space")
-    counter = _remembering_counter if drops_spaces else _counter
-    count = batch_function(spark, partial(counter, load), "long")
-    return with_chunked_result(docs, "n_tokens", chunking, count, partial(_splice, load, chunking))
-
-
-def _splice(load: _Load, chunking: Chunking, texts: DataFrame) -> DataFrame:
-    """Add up the tokens that each chunk has between its two seams."""
 
     def scan(chunk: Column, cut: Chunking) -> Column:
         fields = "boundaries array<long>, tokens_before array<long>, n_tokens long"
-        return batch_function(texts.sparkSession, partial(_scanner, load, cut), fields)(chunk)
+        return batch_function(spark, partial(_scanner, load, drops_spaces, cut), fields)(chunk)
+
+    count = batch_function(spark, partial(_counter, load, drops_spaces), "long")
+    return with_chunked_result(docs, "n_tokens", chunking, count, partial(_splice, scan, chunking))
 
+
+def _splice(scan: Scan, chunking: Chunking, texts: DataFrame) -> DataFrame:
+    """Add up the tokens that each chunk has between its two seams."""
     before = F.map_from_arrays("scan.boundaries", "scan.tokens_before")
     first = F.coalesce(before[F.col("begin")], F.lit(0))
     last = F.coalesce(before[F.col("end")], "scan.n_tokens")
@@ -133,44 +161,42 @@ def _splice(load: _Load, chunking: Chunking, texts: DataFrame) -> DataFrame:
     return chunks.groupBy("text_no").agg(F.sum(last - first))
 
 
-def _scanner(load: _Load, chunking: Chunking) -> Callable[[pa.Array], list]:
+def _scanner(load: _Load, drops_spaces: bool, chunking: Chunking) -> Callable[[pa.Array], list]:
     tokenizer = load()
+    memo = _WordMemo(tokenizer)
 
     def scan(start: int, text: str) -> dict:
-        ids, openers, offsets = tokenizer.with_offsets(text)
+        first, last = _inner_words(text, chunking) if drops_spaces else (0, 0)
+        n_inner = int(memo.count(pa.array([text[first:last]]))[0])
+        ids, openers, offsets = tokenizer.with_offsets(text[:first] + text[last:])
+        offsets = np.where(offsets < first, offsets, offsets + last - first)
+
         margin = tokenizer.longest_special
         clear = np.flatnonzero((margin <= offsets) & (offsets <= len(text) - margin))
         clear = clear[_UNSTABLE_PRE_TOKENS:-_UNSTABLE_PRE_TOKENS]
         stable = {}
         for number, offset in zip(openers[clear].tolist(), offsets[clear].tolist()):
             if not chunking.overlap < offset < chunking.stride:
-                around = ids[number - _CONTEXT_TOKENS : number + _CONTEXT_TOKENS]
-                stable[boundary(start + offset, crc32(around))] = number
-        return {"boundaries": [*stable], "tokens_before": [*stable.values()], "n_tokens": len(ids)}
+                around = crc32(ids[number - _CONTEXT_TOKENS : number + _CONTEXT_TOKENS])
+                stable[boundary(start + offset, around)] = number + n_inner * (offset >= last)
+        total = len(ids) + n_inner
+        return {"boundaries": [*stable], "tokens_before": [*stable.values()], "n_tokens": total}
 
     return lambda chunks: [scan(**chunk) for chunk in chunks.to_pylist()]
 
 
-def _counter(load: _Load) -> Callable[[pa.Array], list]:
-    tokenizer = load()
-    return lambda texts: [len(tokenizer.ids(text)) for text in texts.to_pylist()]
+def _inner_words(text: str, chunking: Chunking) -> tuple[int, int]:
+    """The stretch between two spaces that is so far from both overlaps that it needs no offsets."""
+    inside = 2 * chunking.overlap, chunking.stride - chunking.overlap
+    first = text.find(" ", *inside)
+    return (first, text.rfind(" ", *inside)) if first >= 0 else (0, 0)
 
 
-def _remembering_counter(load: _Load) -> Callable[[pa.Array], list]:
+def _counter(load: _Load, drops_spaces: bool) -> Callable[[pa.Array], list]:
     tokenizer = load()
-    costs: dict[bytes, int] = {}
-
-    def count(batch: pa.Array) -> list[int]:
-        if len(costs) > REMEMBERED_WORDS:
-            costs.clear()
-        texts = batch.cast(pa.large_binary()).to_pylist()
-        unseen = list({word for text in texts for word in text.split()}.difference(costs))
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            words = unseen[first : first + _WORDS_PER_CALL]
-            costs.update(zip(words, tokenizer.count_words([word.decode() for word in words])))
-        return [sum(map(costs.__getitem__, text.split())) for text in texts]
-
-    return count
+    if drops_spaces:
+        return _WordMemo(tokenizer).count
+    return lambda texts: [len(tokenizer.ids(text)) for text in texts.to_pylist()]
 
 
 def _ignores_spacing(load: _Load) -> bool:

@@ -22,7 +22,9 @@ TINY_CHUNKS = Chunking(stride=80, overlap=60)
 def rows():
     """Hundreds of seams in awkward places, and runs that no narrow overlap can get across."""
     rng = Random(1)
-    runs = [f"start {bit * 450} end {awkward_text(rng, 40)}" for bit in ("a", " ", "7", "\u0301", "'s")]
+    runs = [
+        f"start {bit * 450} end {awkward_text(rng, 40)}" for bit in ("a", " ", "7", "\u0301", "'s")
+    ]
     made = [*runs, *(awkward_text(rng, rng.randrange(400)) for _ in range(60))]
     return [*odd_rows(), *enumerate(made, start=100)]
 
@@ -58,7 +60,9 @@ def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, ranks):
 
 
 def test_ids_are_packed_little_endian(spark):
-    lists = literal_table(spark, enumerate([[1, 258], [], None]), "doc_id long, token_ids array<int>")
+    lists = literal_table(
+        spark, enumerate([[1, 258], [], None]), "doc_id long, token_ids array<int>"
+    )
     packed = [row[-1] for row in rows_of(bpe.with_packed_ids(lists))]
     assert packed == [b"\x01\x00\x00\x00\x02\x01\x00\x00", b"", None]
 
@@ -67,6 +71,7 @@ def test_ids_are_packed_little_endian(spark):
     "name, chunking, drops_spaces",
     [
         ("word_bpe_49k.json", Chunking(), True),
+        ("word_bpe_49k.json", Chunking(stride=300, overlap=60), True),
         ("word_bpe_49k.json", TINY_CHUNKS, False),
         ("byte_bpe_50k.json", TINY_CHUNKS, False),
         ("piece_bpe_32k.model", TINY_CHUNKS, False),
@@ -78,7 +83,9 @@ def test_spliced_counts_equal_those_of_the_whole_text(spark, rows, name, chunkin
     if name.endswith(".model"):
         encodings = sentencepiece.SentencePieceProcessor(model_file=path).encode(whole)
     else:
-        encodings = tokenizers.Tokenizer.from_file(path).encode_batch(whole, add_special_tokens=False)
+        encodings = tokenizers.Tokenizer.from_file(path).encode_batch(
+            whole, add_special_tokens=False
+        )
     counted = count_tokens(texts(spark, rows), path, chunking, drops_spaces)
     assert rows_of(counted) == in_order((*row, len(ids)) for row, ids in zip(rows, encodings))
 
