@@ -7,9 +7,8 @@ between the seams then encode to exactly the ids of the whole text.
 
 from __future__ import annotations
 
-import json
 import unicodedata
-from base64 import b64decode, b64encode
+from base64 import b64decode
 from collections.abc import Callable
 from functools import partial
 
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.chunks import Chunking, aligned_chunks, boundary, position_of, with_chunked_result
 from gleanery.llm.execution import batch_function
-from gleanery.llm.rows import let
+from gleanery.llm.rows import let, with_results
 from gleanery.llm.vocabularies import read_vocabulary
+from gleanery.sources.tables import literal_table
 
 # The pre-tokens: English contractions, runs of letters, digits or signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,15 +54,19 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     null where the list is null, or holds a null or an id that the ranks lack.
     """
     by_id = {rank: token for token, rank in _parse_ranks(read_vocabulary(ranks_path)).items()}
-    listed = [b64encode(by_id[n]).decode() if n in by_id else None for n in range(max(by_id) + 1)]
-    # One constant for the whole table. Spark joins strings bytewise, so half characters are safe.
-    tokens = F.from_json(F.lit(json.dumps(listed)), "array<binary>").cast("array<string>")
+    in_order = [by_id.get(rank) for rank in range(max(by_id) + 1)]
+    listed = literal_table(encoded.sparkSession, [(in_order,)], "tokens array<binary>")
+    # Spark joins strings bytewise, so tokens that are half a character are safe.
+    vocabulary = listed.select(F.col("tokens").cast("array<string>")).scalar()
 
     def concatenated(parts: Column) -> Column:
         return F.when(F.forall(parts, F.isnotnull), F.array_join(parts, "").cast("binary"))
 
-    parts = F.transform("token_ids", lambda token_id: F.get(tokens, token_id))
-    return encoded.withColumn("decoded", let(parts, concatenated))
+    def decoded(tokens: Column) -> dict[str, Column]:
+        parts = F.transform("token_ids", lambda token_id: F.get(tokens, token_id))
+        return {"decoded": let(parts, concatenated)}
+
+    return with_results(encoded, vocabulary, decoded)
 
 
 def with_packed_ids(encoded: DataFrame) -> DataFrame:
