@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 from gleanery.sources.scratch import materialize, scratch_scope
 
 # A task's working memory is a multiple of its batch, so batches are cut by bytes and not by rows.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
