@@ -9,7 +9,6 @@ most of such a family's pairs are not even compared.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -27,8 +26,7 @@ from gleanery.operators.joins import stacked
 
 LEFT, RIGHT, BOTH = 1, 2, 3
 
-# Comparing with one pivot repeats no other member, so those tiles can be this many times smaller.
-_PIVOT_TILE_DIVISOR = 8
+_FINEST_CUT = 16
 
 # Gets a cell's key and the contents of a tile's two sides; gives the matrix of their links.
 Compare = Callable[[tuple, Sequence, Sequence], np.ndarray]
@@ -45,19 +43,24 @@ def assign_tiles(members: DataFrame, cell: Sequence[str], capacity: int) -> Data
     """Repeat each member for the tiles it is in, with that `tile` and its `side` there.
 
     Members have the `cell` columns, a `side`, a `vertex` and a `weight`, and are cheap to read
-    twice. A side of a tile weighs about `capacity`, or holds about one member that is heavier.
+    twice. A side of a tile weighs about `capacity` at most, or holds about one heavier member.
     Cells that hold no pair are left out.
     """
 
-    def slices_without(side: int) -> Column:
-        weight = F.when(F.col("side") != side, F.least("weight", F.lit(capacity)))
-        return F.ceil(F.sum(weight) / capacity)
+    def weight_without(side: int) -> Column:
+        return F.sum(F.when(F.col("side") != side, F.least("weight", F.lit(capacity))))
 
+    def slices(own: Column, facing: Column) -> Column:
+        # A side that faces a light one is cut finer, since repeating that one costs little.
+        step = F.least(F.greatest(facing, F.lit(capacity / _FINEST_CUT)), F.lit(capacity))
+        return F.ceil(own / step)
+
+    left, right = weight_without(RIGHT), weight_without(LEFT)
     grids = store_thin(
         members.groupBy(*cell)
         .agg(
-            slices_without(RIGHT).alias("n_rows"),
-            slices_without(LEFT).alias("n_columns"),
+            slices(left, right).alias("n_rows"),
+            slices(right, left).alias("n_columns"),
             F.count("*").alias("n_members"),
         )
         .where("n_rows > 0 AND n_columns > 0 AND n_members > 1")
@@ -122,7 +125,7 @@ def spanning_links(
     members = store_thin(salted_join(members, pivots, cell, "inner", ["vertex"]))
     is_pivot = F.col("vertex") == F.col("root")
     stars = members.withColumn("side", F.when(is_pivot, LEFT).otherwise(RIGHT))
-    to_pivots = link(assign_tiles(stars, cell, math.ceil(capacity / _PIVOT_TILE_DIVISOR)))
+    to_pivots = link(assign_tiles(stars, cell, capacity))
 
     # A cell falls into parts: its loose members among themselves, and those of each side against
     # the settled members of the side that faces them.
