@@ -129,7 +129,8 @@ class Snapshot:
             later = self._part_paths(later, parts)
             paths = self._part_paths(paths[:1], parts) + later
         schema = table.struct()
-        reader = self.spark.read.option("recursiveFileLookup", True)
+        may_have_parts = bool(table.layout) or len(table.folders) > 1
+        reader = self.spark.read.option("recursiveFileLookup", may_have_parts)
         if not (table.key and later):
             return reader.schema(schema).parquet(*paths)
         reader = reader.schema(StructType([*schema, StructField(_VERSION, LongType())]))
