@@ -124,7 +124,8 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
         .select(*ROW_KEY, "doc_id", "set.*")
         .withColumn("group", F.xxhash64("size", "prefix"))
     )
-    groups = store(rows.select("group", "size", "prefix").distinct())
+    several_sets = (F.min("vertex") != F.max("vertex")).alias("several_sets")
+    groups = store(rows.groupBy("group", "size", "prefix").agg(several_sets))
     members = _members(rows, _candidate_cells(groups, similarity), similarity)
     links = _verified_links(texts, members, similarity, count_links)
     return (
@@ -137,14 +138,20 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
 
 @stored_result
 def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `group` with its `bundle` and every `other` bundle that may hold a partner for it."""
+    """Each `group` with its `bundle` and every `other` bundle that may hold a partner for it.
+
+    A group of `several_sets` counts twice, since its members are possible partners of each other.
+    """
     part, whole = similarity.ratio.as_integer_ratio()
     least_overlap = F.expr(f"(size * {part} + {whole - 1}) DIV {whole}")
     enough_matches = F.col("matches") >= F.least(F.lit(REQUIRED_MATCHES), least_overlap)
+    holders = F.sum(F.when(F.col("several_sets"), 2).otherwise(1))
 
-    postings = groups.select("group", "size", F.posexplode("prefix").alias("position", "shingle"))
+    postings = groups.select(
+        "group", "size", "several_sets", F.posexplode("prefix").alias("position", "shingle")
+    )
     shared = store_thin(
-        postings.groupBy("shingle").agg(F.count("*").alias("sharers")).where("sharers > 1")
+        postings.groupBy("shingle").agg(holders.alias("sharers")).where("sharers > 1")
     )
     postings = store_thin(salted_join(postings, shared, "shingle", "inner", ["group"]))
     bundles = (
@@ -161,19 +168,19 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
     largest_partner = F.expr(f"{overlap} * {whole + part} DIV {part} - size AS largest_partner")
     postings = store_thin(
         postings.join(bundles, ["group", "size"]).select(
-            "shingle", "group", "size", "bundle", "centrality", largest_partner
+            "shingle", "group", "size", "several_sets", "bundle", "centrality", largest_partner
         )
     )
     offers = store_thin(
         postings.groupBy("shingle", F.col("bundle").alias("other")).agg(
-            F.count("*").alias("n_groups"),
+            holders.alias("holders"),
             F.min("size").alias("least_size"),
             F.max("largest_partner").alias("largest_accepted"),
         )
     )
     return (
         salted_join(postings, offers, "shingle", "inner", ["group"])
-        .where("other <> bundle OR n_groups > 1")
+        .where("other <> bundle OR holders > 1")
         .where("least_size <= largest_partner AND size <= largest_accepted")
         .groupBy("group", "size", "bundle", "centrality", "other")
         .agg(F.count("*").alias("matches"))

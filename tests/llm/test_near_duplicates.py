@@ -51,6 +51,30 @@ def test_small_tiles_a_crowded_order_and_shuffled_joins_change_nothing(
     assert_links_are_exact(spark, 2, threshold, count_links, order_bits=12, tile_shingles=600)
 
 
+def isolated_pairs() -> list[tuple]:
+    """Made-up articles, each with two common endings; only the long ones are near copies."""
+    rng = Random(6)
+    articles = [prose(rng, size) for size in (200, 16) * 30]
+    endings = ("posted in news", "filed under sport")
+    return list(enumerate(f"{article} {ending}" for article in articles for ending in endings))
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_two_texts_of_one_size_and_prefix_are_compared_without_a_third(spark, count_links):
+    rows = isolated_pairs()
+    found = link_similar(texts(spark, rows), Similarity(order_bits=12), count_links).drop("text")
+    expected = brute_force.similar(rows, 5, "0.8")
+    assert rows_of(found) == in_order(row if count_links else row[:-1] for row in expected)
+
+
+def test_one_of_two_near_copies_of_one_size_and_prefix_is_dropped(spark):
+    rows = isolated_pairs()
+    kept = drop_near_duplicates(texts(spark, rows), Similarity(order_bits=12))
+    firsts = {(component,) for _, _, component, _ in brute_force.similar(rows, 5, "0.8")}
+    assert len(firsts) == 90
+    assert rows_of(kept, "doc_id") == in_order(firsts)
+
+
 def test_a_large_family_of_near_copies_is_grouped_without_pairing_it_up(spark, monkeypatch):
     original = prose(Random(3), 150).split()
     rows = [
