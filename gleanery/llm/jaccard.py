@@ -39,7 +39,7 @@ from gleanery.llm.linking import (
 )
 from gleanery.llm.rows import ROW_KEY, row_key, rows_among, rows_except, salted_join, with_facts
 from gleanery.llm.shingles import Frequencies, shingle_frequencies, shingle_set, utf8
-from gleanery.operators.joins import lookup
+from gleanery.operators.joins import lookup, stacked
 
 # Prefixes are so long that similar sets share this many shingles in them, and others seldom do.
 REQUIRED_MATCHES = 4
@@ -53,19 +53,23 @@ _SHINGLES_PER_PRODUCT = 4096
 class Similarity:
     """Texts are linked when the Jaccard similarity of their shingle sets reaches `threshold`.
 
-    The other two fields change the cost and never the result. Shingles are ordered by a table of
+    The other fields change the cost and never the result. Shingles are ordered by a table of
     2 ** `order_bits` counters, which is broadcast at four bytes each; more of them tell rare from
-    common in a larger corpus. A task verifies two times `tile_shingles` at a time.
+    common in a larger corpus. A task verifies two times `tile_shingles` at a time. Prefixes are
+    shuffled in `waves`, each freed before the next; more of them need less disk.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     order_bits: int = 22
     tile_shingles: int = 1 << 19
+    waves: int = 1
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need a word at least, and the threshold must be in (0, 1]")
+        if self.waves < 1:
+            raise ValueError("the prefixes need a wave at least")
 
     @property
     def ratio(self) -> Fraction:
@@ -147,13 +151,16 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
     enough_matches = F.col("matches") >= F.least(F.lit(REQUIRED_MATCHES), least_overlap)
     holders = F.sum(F.when(F.col("several_sets"), 2).otherwise(1))
 
+    def only_shared(postings: DataFrame) -> DataFrame:
+        shared = store_thin(
+            postings.groupBy("shingle").agg(holders.alias("sharers")).where("sharers > 1")
+        )
+        return store_thin(salted_join(postings, shared, "shingle", "inner", ["group"]))
+
     postings = groups.select(
         "group", "size", "several_sets", F.posexplode("prefix").alias("position", "shingle")
     )
-    shared = store_thin(
-        postings.groupBy("shingle").agg(holders.alias("sharers")).where("sharers > 1")
-    )
-    postings = store_thin(salted_join(postings, shared, "shingle", "inner", ["group"]))
+    postings = _in_waves(postings, similarity.waves, only_shared)
     bundles = (
         postings.groupBy("group", "size")
         .agg(
@@ -189,6 +196,14 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _in_waves(postings: DataFrame, waves: int, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a step that stores its result on one share of the shingles after another."""
+    if waves == 1:
+        return step(postings)
+    wave = F.pmod("shingle", waves)
+    return stacked(*(step(postings.where(wave == number)) for number in range(waves)))
+
+
 def _members(rows: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Expand the groups to their distinct sets, each with the key of one row that has it."""
     sets = rows.groupBy("group", "size", "vertex").agg(

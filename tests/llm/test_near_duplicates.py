@@ -51,6 +51,10 @@ def test_small_tiles_a_crowded_order_and_shuffled_joins_change_nothing(
     assert_links_are_exact(spark, 2, threshold, count_links, order_bits=12, tile_shingles=600)
 
 
+def test_shuffling_the_prefixes_in_waves_changes_nothing(spark):
+    assert_links_are_exact(spark, 5, "0.8", True, waves=3)
+
+
 def isolated_pairs() -> list[tuple]:
     """Made-up articles, each with two common endings; only the long ones are near copies."""
     rng = Random(6)
