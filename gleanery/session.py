@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +44,23 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
         }
     )
+
+
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Give a session that was started elsewhere those of the settings that it doesn't name."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`with_defaults` for the length of a block, for settings that change costs but no result."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    with_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

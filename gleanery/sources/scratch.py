@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,15 +34,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables materialized inside the block when it ends.
 
-    For work that stores its result elsewhere, above all the batches of an endless stream.
+    For work that stores its result elsewhere, above all the batches of an endless stream. The block
+    is given a `materialize` for the tables that are to outlast it.
     """
+    outside = copy_context()
     folder = TemporaryFolder(spark, shared_folder(spark), "work")
     token = _scope.set(folder)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _scope.reset(token)
         folder.remove()
