@@ -41,7 +41,7 @@ def encode(docs: DataFrame, ranks_path: str, chunking: Chunking = Chunking()) ->
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_vocabulary(ranks_path))
-    ids_of = batch_function(spark, partial(_encoder, ranks), "array<int>")
+    ids_of = batch_function(partial(_encoder, ranks), "array<int>")
     return with_chunked_result(
         docs, "token_ids", chunking, ids_of, partial(_stitch, ids_of, chunking)
     )
@@ -71,7 +71,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def with_packed_ids(encoded: DataFrame) -> DataFrame:
     """Add `packed_ids`: `token_ids` as little-endian 32-bit integers, as trainers read them."""
-    packed = batch_function(encoded.sparkSession, lambda: _pack, "binary")
+    packed = batch_function(lambda: _pack, "binary")
     return encoded.withColumn("packed_ids", packed("token_ids"))
 
 
@@ -80,7 +80,7 @@ def _stitch(ids_of: Callable[[Column], Column], chunking: Chunking, texts: DataF
 
     def scan(chunk: Column, cut: Chunking) -> Column:
         prepare = partial(_pre_tokeniser, cut)
-        return batch_function(texts.sparkSession, prepare, "boundaries array<long>")(chunk)
+        return batch_function(prepare, "boundaries array<long>")(chunk)
 
     first = F.coalesce(position_of("begin") - F.col("start"), F.lit(0))
     last = F.coalesce(position_of("end") - F.col("start"), F.length("text"))

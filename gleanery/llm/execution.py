@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextvars import copy_context
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 from itertools import islice
 from typing import Any, TypeVar
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from gleanery.session import temporary_settings, with_defaults
 from gleanery.sources.scratch import materialize, scratch_scope
 
 # A task's working memory is a multiple of its batch, so batches are cut by bytes and not by rows.
@@ -26,22 +26,38 @@ _ROWS_PER_RESULT_BATCH = 1024
 _PARTITIONS_PER_THIN_FILE = 32
 
 T = TypeVar("T")
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
+
+def corpus_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Tune the session for a whole job, which takes it first; operators never touch settings.
+
+    While the job is called, shuffle files are freed as soon as their step is stored. Python gets
+    small batches from then on, unless the session names a size, since the result is computed later.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with_defaults(spark, {_BATCH_BYTES_SETTING: str(BATCH_BYTES)})
+        with temporary_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            return job(spark, *args, **kwargs)
+
+    return run
 
 
 def batch_function(
-    spark: SparkSession, prepare: Callable[[], Callable[[pa.Array], Any]], result_type: str
+    prepare: Callable[[], Callable[[pa.Array], Any]], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that runs in Python, on a batch of values at a time.
 
     A task calls `prepare` once, if it has any rows, to get the function from a batch to a list.
     """
-    _limit_batches(spark)
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
-        for batch in batches:
+        for batch in _small(batches):
             compute = compute or prepare()
             yield pa.array(compute(batch), arrow_type)
 
@@ -53,12 +69,11 @@ def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], columns: str
 ) -> DataFrame:
     """Run a Python step over each partition; it reads Arrow batches and yields tuples."""
-    _limit_batches(rows.sparkSession)
     schema = DataType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(step(batches))
+        results = iter(step(_small(batches)))
         while some := list(islice(results, _ROWS_PER_RESULT_BATCH)):
             yield pa.record_batch([list(values) for values in zip(*some)], schema=arrow_schema)
 
@@ -66,6 +81,26 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_arrays(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], columns: str
+) -> DataFrame:
+    """Like `map_batches`, for a step that yields many rows at a time, as an array per column."""
+    schema = DataType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrays in step(_small(batches)):
+            yield from arrow_table(arrays, arrow_schema).to_batches()
+
+    run.__name__ = getattr(step, "func", step).__name__
+    return rows.mapInArrow(run, schema)
+
+
+def arrow_table(columns: Sequence, schema: pa.Schema) -> pa.Table:
+    """A table from Arrow arrays, NumPy arrays or lists, cast to a schema."""
+    return pa.Table.from_arrays(list(columns), schema=schema)
+
+
 def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches, one batch in memory at a time."""
     for batch in batches:
@@ -79,21 +114,13 @@ def share(spark: SparkSession, value: T) -> Callable[[], T]:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back, freeing the shuffles that made them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    """Write rows to the shared folder and read them back; a `corpus_job` frees their shuffles."""
+    return materialize(rows)
 
 
 def store_thin(rows: DataFrame) -> DataFrame:
     """`store` for a table far smaller than the corpus, to avoid a tiny file per task."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_files = max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_THIN_FILE)
-    return store(rows.repartition(n_files))
+    return store(_in_few_files(rows))
 
 
 def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -101,9 +128,8 @@ def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(build)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        outside = copy_context()
-        with scratch_scope(rows.sparkSession):
-            return outside.run(store_thin, build(rows, *args, **kwargs))
+        with scratch_scope(rows.sparkSession) as keep:
+            return keep(_in_few_files(build(rows, *args, **kwargs)))
 
     return run
 
@@ -113,6 +139,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_THIN_FILE))
+
+
+def _small(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Cut up the batches of a session that sends far larger ones than `BATCH_BYTES`."""
+    for batch in batches:
+        if len(batch) > 1 and batch.nbytes > 2 * BATCH_BYTES:
+            yield from _small([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        else:
+            yield batch

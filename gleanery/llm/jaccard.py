@@ -119,7 +119,6 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
     texts = docs.select("doc_id", "text")
     order = shingle_frequencies(texts, similarity.shingle_words, similarity.order_bits)
     describe = batch_function(
-        docs.sparkSession,
         partial(_describer, similarity, share(docs.sparkSession, order)),
         "vertex binary, size long, prefix array<long>",
     )

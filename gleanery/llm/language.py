@@ -87,7 +87,7 @@ def identify_languages(
     """
     spark = docs.sparkSession
     shared = share(spark, (_alphabet(), model))
-    identify = batch_function(spark, partial(_identifier, shared, switch_penalty), _RESULT)
+    identify = batch_function(partial(_identifier, shared, switch_penalty), _RESULT)
     return with_results(
         docs,
         identify(F.coalesce("text", F.lit(""))),

@@ -13,9 +13,12 @@ from gleanery.llm import bpe
 from gleanery.llm.boilerplate import remove_boilerplate
 from gleanery.llm.credentials import DETECTORS, find_credentials
 from gleanery.llm.decontamination import mark_contamination
+from gleanery.llm.execution import corpus_job
 from gleanery.llm.jaccard import Similarity, link_similar
 from gleanery.llm.language import fit_languages, identify_languages
+from gleanery.llm.ngram_model import fit_ngram_model, score_texts
 from gleanery.llm.substrings import remove_repeats
+from gleanery.llm.token_alignment import align_tokens, group_count, rate_links, with_group_listing
 from gleanery.llm.token_counts import count_tokens
 from gleanery.llm.url_reputation import judge_urls, path_of
 from gleanery.llm.vocabularies import vocabulary_path
@@ -24,8 +27,11 @@ from gleanery.sources.tables import table_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 LANGUAGE_FOLDS = 5
+SCORING_FOLDS, HELD_OUT_SCORING_FOLD = 7, 2
 
 # The hosts and paths whose verdict is fixed, whatever their reputation.
 URL_RULES = (
@@ -41,6 +47,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(table_path(data_dir, table))
 
 
+@corpus_job
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded bytes."""
     ranks = vocabulary_path(BYTE_RANKS)
@@ -54,6 +61,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90% alike."""
     docs = read_corpus_table(spark, data_dir)
@@ -61,6 +69,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
+@corpus_job
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by `URL_RULES`, or else by its host's reputation.
 
@@ -80,6 +89,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, outcomes, rules).drop("url")
 
 
+@corpus_job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen a fifth of them."""
     fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
@@ -89,6 +99,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", n_spans)
 
 
+@corpus_job
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens, and flag those that don't fit a model's context."""
     texts = read_corpus_table(spark, data_dir).select("doc_id", "text")
@@ -100,12 +111,14 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that ten or more sources have."""
     cleaned = remove_boilerplate(read_corpus_table(spark, data_dir))
     return cleaned.select("doc_id", "n_removed", "kept_text")
 
 
+@corpus_job
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of which benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -120,6 +133,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in 35-word windows that occur twice; a digest of the rest."""
     kept_words = F.regexp_extract_all(F.coalesce("kept_text", F.lit("")), F.lit(r"\S+"), 0)
@@ -131,6 +145,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document by kind, and how many look live or are copied examples."""
     certain_kinds = [detector.kind for detector in DETECTORS if detector.certain]
@@ -154,5 +169,36 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual their links are."""
+    texts = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    aligned = align_tokens(texts, vocabulary_path(BYTE_TOKENIZER), vocabulary_path(PIECE_MODEL))
+    return with_group_listing(rate_links(aligned.drop("text"))).select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        group_count("steps").cast("long").alias("n_groups"),
+        F.octet_length("steps").cast("long").alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") != "", _sha256("groups")).otherwise("").alias("groups_sha256"),
+    )
+
+
+@corpus_job
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a trigram model that has not seen a seventh of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % SCORING_FOLDS
+    docs = read_corpus_table(spark, data_dir).withColumn(
+        "held_out", fold.eqNullSafe(HELD_OUT_SCORING_FOLD)
+    )
+    model = fit_ngram_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

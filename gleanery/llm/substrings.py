@@ -85,7 +85,7 @@ def remove_repeats(
         raise ValueError("a window needs a word at least")
     repeats = _repeated_spans(docs, window_words, bucket_bytes)
     marked = with_facts(docs, repeats, lambda row: {"removed_spans": or_no_spans(row["spans"])})
-    cut = batch_function(docs.sparkSession, lambda: _cut_batch, "n_words long, kept string")
+    cut = batch_function(lambda: _cut_batch, "n_words long, kept string")
     return with_results(
         marked,
         cut(F.struct(utf8("text").alias("text"), F.col("removed_spans").alias("spans"))),

@@ -146,9 +146,9 @@ def count_tokens(
 
     def scan(chunk: Column, cut: Chunking) -> Column:
         fields = "boundaries array<long>, tokens_before array<long>, n_tokens long"
-        return batch_function(spark, partial(_scanner, load, drops_spaces, cut), fields)(chunk)
+        return batch_function(partial(_scanner, load, drops_spaces, cut), fields)(chunk)
 
-    count = batch_function(spark, partial(_counter, load, drops_spaces), "long")
+    count = batch_function(partial(_counter, load, drops_spaces), "long")
     return with_chunked_result(docs, "n_tokens", chunking, count, partial(_splice, scan, chunking))
 
 

@@ -8,12 +8,22 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from hashlib import sha256
+from itertools import accumulate, combinations, groupby
+from math import log10
 from pathlib import Path
 
+import sentencepiece
 import tiktoken
+import tokenizers
 
 from gleanery.llm.bpe import SPLIT_PATTERN
+from gleanery.llm.queries import BYTE_TOKENIZER, PIECE_MODEL
+from gleanery.llm.vocabularies import vocabulary_path
+
+
+def digest(value: str | bytes) -> str:
+    return sha256(value.encode() if isinstance(value, str) else value).hexdigest()
 
 
 def lower(text: str | None) -> str:
@@ -139,3 +149,124 @@ def plain_credentials(text: str | None) -> list[tuple]:
         if len(match[group]) >= least
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def periodic_runs(words: Sequence, min_length: int = 24, min_repeats: int = 3) -> list[tuple]:
+    """The start, length and smallest period of each run, by start and then period."""
+    found = []
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for agrees, stretch in groupby(a == b for a, b in zip(words, words[period:])):
+            length = len(list(stretch)) + period
+            if agrees and length >= max(min_length, min_repeats * period):
+                run = words[start : start + length]
+                if all(run[:-shorter] != run[shorter:] for shorter in range(1, period)):
+                    found.append((start, length, period))
+            start += length - period
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def run_summary(text: str | None) -> tuple:
+    """A text's number of runs, its strongest with the exponent, two digests and words dropped."""
+    words = spaced_words(text)
+    found = periodic_runs(words)
+    dropped = {start + n for start, length, period in found for n in range(period, length)}
+    best = max(found, key=lambda run: Fraction(run[1], run[2]), default=None)
+    return (
+        len(found),
+        *((*best, 1000 * best[1] // best[2]) if best else [None] * 4),
+        digest("".join(f"{start},{length},{period}\n" for start, length, period in found)),
+        digest(" ".join(word for place, word in enumerate(words) if place not in dropped)),
+        len(dropped),
+    )
+
+
+@cache
+def tokenizer(name: str):
+    if name.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(model_file=vocabulary_path(name))
+    loaded = tokenizers.Tokenizer.from_file(vocabulary_path(name))
+    loaded.encode_special_tokens = True
+    return loaded
+
+
+def spelled_tokens(name: str, text: str) -> list[tuple[int, bytes]]:
+    """The id and bytes of each token of a text with a space before it."""
+    if name.endswith(".model"):
+        pieces = [(n, tokenizer(name).id_to_piece(n)) for n in tokenizer(name).encode(text)]
+        return [
+            (n, bytes([int(piece[1:-1], 16)]))
+            if re.fullmatch("<0x..>", piece)
+            else (n, piece.replace("\u2581", " ").encode())
+            for n, piece in pieces
+        ]
+    ranks = byte_encoding(vocabulary_path(name.replace(".json", ".tiktoken")))
+    ids = tokenizer(name).encode(f" {text}", add_special_tokens=False).ids
+    return [(n, ranks.decode_single_token_bytes(n)) for n in ids]
+
+
+def alignments(rows: Sequence[tuple]) -> list[tuple]:
+    """Each row's id, tokens of either kind, groups, links, best links, count sum and listing."""
+    aligned = []
+    for doc_id, text in rows:
+        sides = [spelled_tokens(name, text or "") for name in (BYTE_TOKENIZER, PIECE_MODEL)]
+        spellings = {b"".join(own for _, own in side) for side in sides}
+        if not text or spellings != {f" {text}".encode()}:
+            sides = [[], []]
+        by_byte = [[(at, n) for at, (n, own) in enumerate(side) for _ in own] for side in sides]
+        links = [(a, b) for (_, a), (_, b) in set(zip(*by_byte))]
+        ends = [list(accumulate(len(own) for _, own in side)) for side in sides]
+        groups = {end: ([], []) for end in sorted(set(ends[0]) & set(ends[1]))}
+        for place in (0, 1):
+            waiting = []
+            for (n, _), end in zip(sides[place], ends[place]):
+                waiting.append(str(n))
+                if end in groups:
+                    groups[end][place].extend(waiting)
+                    waiting = []
+        listing = ";".join("|".join(map(",".join, group)) for group in groups.values())
+        aligned.append(((doc_id, *map(len, sides), len(groups), len(links)), links, listing))
+
+    counts = Counter(link for _, links, _ in aligned for link in set(links))
+    highest = {a: count for (a, _), count in reversed(counts.most_common())}
+    return [
+        (*sizes, sum(counts[a, b] == highest[a] for a, b in own), sum(map(counts.get, own)), text)
+        for sizes, own, text in aligned
+    ]
+
+
+def ngram_scores(
+    training: Sequence[tuple], rows: Sequence[tuple], order: int, step: float | None = None
+) -> list[tuple]:
+    """Each row's id, tokens, known tokens and two scores; `step` quantises the log10 weights."""
+
+    def events(text: str | None) -> list[tuple]:
+        tokens = ["<text start>", *spaced_words(lower(text)), "<text end>"]
+        return [
+            (tokens[at], [tuple(tokens[at - n : at]) for n in range(min(order - 1, at) + 1)])
+            for at in range(1, len(tokens))
+        ]
+
+    def stored(weight: float) -> float:
+        return 10 ** (round(log10(weight) / step) * step) if step and weight else weight
+
+    followers, totals = defaultdict(Counter), Counter()
+    for _, text in training:
+        for token, contexts in events(text):
+            totals.update(contexts)
+            for context in contexts:
+                followers[context][token] += 1
+    results = []
+    for doc_id, text in rows:
+        n_known = base_score = score = 0
+        for token, contexts in events(text):
+            probability = (followers[()][token] + 1) / (totals[()] + len(followers[()]) + 1)
+            n_known += token in followers[()]
+            base_score += log10(probability)
+            for context in filter(totals.get, contexts[1:]):
+                share = max(followers[context][token] - 0.75, 0) / totals[context]
+                backoff = 0.75 * len(followers[context]) / totals[context]
+                probability = stored(share) + stored(backoff) * probability
+            score += log10(probability)
+        results.append((doc_id, len(events(text)), n_known, base_score, score))
+    return results

@@ -1,7 +1,6 @@
 """On the sample tables, each query's counts and digests equal those worked out by brute force."""
 
 import struct
-from hashlib import sha256
 from statistics import mean
 from zlib import crc32
 
@@ -10,9 +9,11 @@ import pytest
 import tokenizers
 
 from gleanery.llm import queries
+from gleanery.llm.ngram_trie import WEIGHT_STEP
 from gleanery.llm.vocabularies import vocabulary_path
 from tests.builders import executed_plan, in_order, rows_of
 from tests.llm import brute_force
+from tests.llm.brute_force import digest
 
 
 def read(folder, table, *columns):
@@ -21,10 +22,6 @@ def read(folder, table, *columns):
     )
 
 
-def digest(value: str | bytes) -> str:
-    return sha256(value.encode() if isinstance(value, str) else value).hexdigest()
-
-
 @pytest.fixture(scope="module")
 def rows(sample_dir):
     return [
@@ -115,3 +112,20 @@ def test_url_verdicts(spark, sample_dir):
     found = queries.url_verdicts(spark, sample_dir)
     assert rows_of(found, "page_id", "host", "path", "rule") == in_order(expected)
     assert "Python" not in executed_plan(found)
+
+
+def test_token_alignments(spark, sample_dir, rows):
+    assert rows_of(queries.token_alignments(spark, sample_dir)) == in_order(
+        (*counts, listing and digest(listing)) for *counts, listing in brute_force.alignments(rows)
+    )
+
+
+def test_language_model_scores(spark, sample_dir, rows):
+    held_out = {doc_id: crc32(b"%d" % doc_id) % 7 == 2 for doc_id, _ in rows}
+    training = [row for row in rows if not held_out[row[0]]]
+    expected = in_order(brute_force.ngram_scores(training, rows, 3, WEIGHT_STEP))
+    train_tokens = sum(n_tokens for doc_id, n_tokens, *_ in expected if not held_out[doc_id])
+    assert rows_of(queries.language_model_scores(spark, sample_dir)) == [
+        (doc_id, held_out[doc_id], n_tokens, n_known, train_tokens, *map(pytest.approx, scores))
+        for doc_id, n_tokens, n_known, *scores in expected
+    ]
