@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gleanery.llm import bpe
 from gleanery.llm.boilerplate import remove_boilerplate
 from gleanery.llm.decontamination import decontaminate
+from gleanery.llm.execution import corpus_job
 from gleanery.llm.jaccard import drop_near_duplicates
 from gleanery.llm.language import fit_languages, identify_languages
 from gleanery.llm.queries import BYTE_RANKS, read_corpus_table
@@ -26,6 +27,7 @@ from gleanery.sources.tables import table_path
 MIN_LANGUAGE_SCORE = 0.3
 
 
+@corpus_job
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language of the corpus, and set `lang` to the one found.
 
@@ -37,6 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return unpacked(accepted, {"lang": F.col("lang_pred")})
 
 
+@corpus_job
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and drop the documents that held nothing else.
 
@@ -49,6 +52,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return unpacked(left, {"text": F.col("kept_text"), "n_chars": n_chars})
 
 
+@corpus_job
 def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by five-word shingles that are 80% alike, keep the one with the least id.
 
@@ -57,6 +61,7 @@ def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_duplicates(docs)
 
 
+@corpus_job
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have ten consecutive words of a `benchmark` item, or a whole shorter one.
 
@@ -65,6 +70,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@corpus_job
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and whether they decode to the text again, as `round_trip`.
 
