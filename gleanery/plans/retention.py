@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from gleanery.sources.filesystem import Folder, remove_own_output
+from gleanery.sources.sheet import finish_publishing, pending_folder
 from gleanery.sources.store import Snapshot, open_store
 
 # A harvest keeps its stores one level down, and a stepwise build keeps one inside the catalog's.
@@ -25,10 +26,20 @@ class Retirement:
 def superseded_outputs(spark: SparkSession, folder: str, idle: bool = False) -> list[str]:
     """The folders that no store in or under `folder` reads: replaced, dropped or half-written.
 
-    Say `idle` if no job is writing there, to include what the latest attempt left uncommitted.
+    Say `idle` if no job is writing there, to include what the latest attempt left uncommitted. A
+    committed sheet that has yet to be swapped in is current, and is never listed.
     """
-    stores = _stores(spark, Folder(spark, folder).path, _STORE_DEPTH)
-    return [path for store in stores for path in store.unused_folders(idle)]
+    superseded = []
+    for store in _stores(spark, Folder(spark, folder).path, _STORE_DEPTH):
+        pending = pending_folder(store)
+        superseded += [path for path in store.unused_folders(idle) if path != pending]
+    return superseded
+
+
+def recover_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """Finish the sheet swaps that a stop has cut short in or under a folder; list their stores."""
+    stores = list(_stores(spark, Folder(spark, folder).path, _STORE_DEPTH))
+    return [finish_publishing(store).folder for store in stores if pending_folder(store)]
 
 
 def retire_old_outputs(spark: SparkSession, folder: str, idle: bool = False) -> Retirement:
@@ -37,6 +48,7 @@ def retire_old_outputs(spark: SparkSession, folder: str, idle: bool = False) ->
     Nothing else is ever removed: neither what earlier applications wrote, nor files that someone
     has put among the output, nor files that another store links to.
     """
+    recover_outputs(spark, folder)
     superseded = superseded_outputs(spark, folder, idle)
     removed = [path for path in superseded if remove_own_output(spark, path)]
     return Retirement(removed, sorted(set(superseded) - set(removed)))

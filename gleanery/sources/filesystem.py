@@ -36,6 +36,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The length in bytes of each file directly in the folder; none when it doesn't exist."""
+        if not self._fs.isDirectory(self._location):
+            return {}
+        entries = self._fs.listStatus(self._location)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+    def has(self, name: str) -> bool:
+        """Whether a path within the folder is taken."""
+        return self._fs.exists(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

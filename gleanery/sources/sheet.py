@@ -1,14 +1,22 @@
-"""Sorted CSV sheets that keep every character of their cells."""
+"""Sorted CSV sheets that keep every character of their cells, at a path that never changes.
+
+A sheet is written to a new folder, committed with a list of its files, and then swapped in. A stop
+before the commit leaves the earlier sheet as it was. From the commit on, the manifest says all that
+is left to do, so whoever comes next finishes the swap, even from the middle of a rename that an
+object store carries out file by file.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.operators.ordering import RANGE, Ordering
 from gleanery.sources.filesystem import Folder, own_output
-from gleanery.sources.store import Snapshot, StoredTable, open_store
+from gleanery.sources.store import Snapshot, StoredTable, UnfinishedStore, open_store
 
 SHEET = "sheet"
 # Where a sheet lies while it is being written, and again once a newer one has taken its place.
@@ -16,7 +24,8 @@ SHEET_VERSIONS = "sheet_versions"
 # Spreadsheet programs stop at 2**20 lines, and a file with quoted line breaks can't be split.
 MAX_ROWS_PER_FILE = 1_000_000
 
-_WRITTEN_AT = "written_at"
+# Notes on the current sheet: where it was written, its files' sizes, and where the last one goes.
+_WRITTEN_AT, _FILES, _EARLIER_GOES_TO = "written_at", "files", "earlier_goes_to"
 
 # RFC 4180 quoting, spelled out: left to its defaults, the parser rewrites line ends inside cells,
 # trims spaces, and takes a NUL beside a quote for an escape.
@@ -38,11 +47,11 @@ def write_sheet(
     The column `row_id` isn't written. It breaks ties, so equal rows can go to different tasks.
     Returns the folder of the CSV files, which is always `folder/sheet`. Each has a header, and
     their names sort in row order. The earlier sheet is set aside whole, once the new one is
-    complete.
+    complete; a stop in between is mended by the next read or write, or by `finish_publishing`.
     """
     spark = rows.sparkSession
     root = Folder(spark, folder).create()
-    store = open_store(spark, root.path)
+    store = finish_publishing(open_store(spark, root.path))
     if SHEET in root.names() and SHEET not in store.tables:
         raise FileExistsError(f"{root.path}/{SHEET} exists but is not an earlier export")
     place = store.new_folder(SHEET_VERSIONS)
@@ -51,17 +60,46 @@ def write_sheet(
         ordered.write.options(maxRecordsPerFile=rows_per_file, **_DIALECT).csv(path, quoteAll=True)
 
     current = StoredTable(ordered.schema.jsonValue(), [SHEET])
-    published = store.commit(replace={SHEET: current}, notes={_WRITTEN_AT: place})
-    if SHEET in root.names():
-        root.rename(SHEET, _resting_place(store))
-    root.rename(place, SHEET)
-    return published.paths(SHEET)[0]
+    notes = {
+        _WRITTEN_AT: place,
+        _FILES: _csv_files(store, place),
+        _EARLIER_GOES_TO: store.notes.get(_WRITTEN_AT),
+    }
+    return finish_publishing(store.commit(replace={SHEET: current}, notes=notes)).paths(SHEET)[0]
+
+
+def finish_publishing(store: Snapshot) -> Snapshot:
+    """Bring a committed sheet to its fixed path if a stop has kept it from there; else do nothing.
+
+    It can itself be stopped and run again, and it removes no file.
+    """
+    root = Folder(store.spark, store.folder)
+    while renames := _next_renames(store):
+        try:
+            for name, new_name in renames:
+                root.rename(name, new_name)
+        except FileExistsError:
+            # A reader and the writer may both be at it; go on from where the other has got to.
+            if not root.has(new_name) or _next_renames(store) == renames:
+                raise
+    return store
+
+
+def pending_folder(store: Snapshot) -> str | None:
+    """The folder in which files of the current sheet wait for `finish_publishing`, if any do."""
+    return f"{store.folder}/{store.notes[_WRITTEN_AT]}" if _files_to_move(store) else None
 
 
 def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's current sheet, with `line_no`: each row's place in it, headers not counted."""
-    store = open_store(spark, folder)
+    """The folder's current sheet, with `line_no`: each row's place in it, headers not counted.
+
+    A sheet whose files have since been removed, cut or added to raises `UnfinishedStore`.
+    """
+    store = finish_publishing(open_store(spark, folder))
     (path,) = store.paths(SHEET)
+    found = _csv_files(store, SHEET)
+    if found != store.notes.get(_FILES, found):
+        raise UnfinishedStore(f"{path} holds other files than were published there")
     schema = store.tables[SHEET].struct()
     # One task reads each file from its start, so the files serve as ranges.
     place = {RANGE: F.col("_metadata.file_name"), "_row": F.monotonically_increasing_id()}
@@ -76,9 +114,31 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path, schema, multiLine=True, mode="FAILFAST")
 
 
-def _resting_place(store: Snapshot) -> str:
-    """Where the current sheet was written, unless a stop in mid-swap has left that place taken."""
-    place = store.notes.get(_WRITTEN_AT)
-    if place and not Folder(store.spark, f"{store.folder}/{place}").names():
-        return place
-    return store.new_folder(SHEET_VERSIONS)
+def _csv_files(store: Snapshot, place: str) -> dict[str, int]:
+    sizes = Folder(store.spark, f"{store.folder}/{place}").file_sizes()
+    return {name: size for name, size in sizes.items() if name.endswith(".csv")}
+
+
+def _files_to_move(store: Snapshot) -> list[str]:
+    """The files that lie only where they were written, as long as no later sheet has followed."""
+    waiting = _csv_files(store, store.notes[_WRITTEN_AT]) if _WRITTEN_AT in store.notes else {}
+    if not waiting or open_store(store.spark, store.folder).version != store.version:
+        return []
+    return sorted(waiting.keys() - _csv_files(store, SHEET).keys())
+
+
+def _next_renames(store: Snapshot) -> list[tuple[str, str]]:
+    """The step that the swap has come to, told from the files alone."""
+    root, place = Folder(store.spark, store.folder), store.notes.get(_WRITTEN_AT)
+    # Chosen first: if someone else sets the earlier sheet aside meanwhile, the rename is refused.
+    resting_place = store.notes.get(_EARLIER_GOES_TO)
+    if not resting_place or root.has(resting_place):
+        resting_place = replace(store, version=store.version - 1).new_folder(SHEET_VERSIONS)
+    missing = _files_to_move(store)
+    if not missing:
+        return []
+    if not root.has(SHEET):
+        return [(place, SHEET)]
+    if _csv_files(store, SHEET).keys().isdisjoint(store.notes.get(_FILES, ())):
+        return [(SHEET, resting_place)]
+    return [(f"{place}/{name}", f"{SHEET}/{name}") for name in missing]
