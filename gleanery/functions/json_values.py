@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Lets a session parse objects that repeat a key; the last value counts.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the session parse objects that repeat a key; the last value counts."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def require_parser_settings(spark: SparkSession) -> None:
+    """Refuse a session that would take sound replies for broken ones."""
+    for name, value in PARSER_SETTINGS.items():
+        if spark.conf.get(name).lower() != value:
+            raise RuntimeError(f"set {name} to {value} to parse replies, as start_session does")
 
 
 def parse_document(body: Column | str) -> Column:

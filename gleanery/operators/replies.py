@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.evaluation import computed_once
-from gleanery.functions.json_values import accept_repeated_keys, is_whole_document, parse_document
+from gleanery.functions.json_values import (
+    is_whole_document,
+    parse_document,
+    require_parser_settings,
+)
 from gleanery.functions.text import has_challenge_marker
 from gleanery.settings import HarvestPlan
 from gleanery.sizing import broadcast_if_small
@@ -49,7 +53,7 @@ def triage(replies: DataFrame) -> DataFrame:
     A reply is ok when its status is 200 and its body is exactly one JSON object or array. Bot
     checks often come with status 200, but a marker inside sound JSON is just text.
     """
-    accept_repeated_keys(replies.sparkSession)
+    require_parser_settings(replies.sparkSession)
     status, body = F.col("status"), F.col("body")
     outcome = (
         F.when(is_whole_document("document", body), OK)

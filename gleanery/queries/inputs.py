@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.functions.json_values import PARSER_SETTINGS
 from gleanery.schemas import CATALOG_TABLES, Catalog
+from gleanery.session import with_defaults
 from gleanery.sizing import spread_if_small
 from gleanery.sources.tables import read_table, read_verified
 
 
 def replies(spark: SparkSession, data_dir: str, verified: bool = False) -> DataFrame:
-    """The stored HTTP replies, ready to be parsed on all cores."""
+    """The stored HTTP replies, ready to be parsed on all cores and in any session."""
+    with_defaults(spark, PARSER_SETTINGS)
     read = read_verified if verified else read_table
     return spread_if_small(read(spark, data_dir, "api_responses"))
 

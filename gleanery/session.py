@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from gleanery.functions.json_values import PARSER_SETTINGS
+
 RECOMMENDED_SETTINGS = {
+    **PARSER_SETTINGS,
     # Joins on hot keys are written so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

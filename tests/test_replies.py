@@ -4,10 +4,21 @@ import json
 
 import pytest
 
+from gleanery.functions.json_values import PARSER_SETTINGS
 from gleanery.operators import hits, listings, replies
 from gleanery.queries.definitions import definition
 from gleanery.queries.replies import quarantine_records
-from tests.builders import at, in_order, listing, page, reply, rows_of, run_sql, table
+from tests.builders import (
+    at,
+    in_order,
+    listing,
+    page,
+    reply,
+    rows_of,
+    run_sql,
+    session_settings,
+    table,
+)
 
 
 def test_triage_gives_the_first_outcome_that_applies(spark):
@@ -166,3 +177,11 @@ def test_the_latest_good_listing_wins_even_when_empty(spark, plan):
         (2, None, []),
         (3, None, []),
     ]
+
+
+def test_a_session_that_cannot_parse_repeated_keys_is_refused_and_left_alone(spark):
+    (setting,) = PARSER_SETTINGS
+    with session_settings(spark, {setting: "false"}):
+        with pytest.raises(RuntimeError, match=setting):
+            replies.triage(table(spark, "api_responses", []))
+        assert spark.conf.get(setting) == "false"
