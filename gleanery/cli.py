@@ -13,10 +13,21 @@ from pyspark.sql import SparkSession
 from gleanery import defaults, settings
 from gleanery.analytics.comparison import compare_catalogs
 from gleanery.analytics.quality import validate_catalog
-from gleanery.plans import catalog, harvest, maintenance, publish, repair, resume, retention
+from gleanery.functions.json_values import PARSER_SETTINGS
+from gleanery.plans import (
+    archive,
+    catalog,
+    contributors,
+    harvest,
+    maintenance,
+    publish,
+    repair,
+    resume,
+    retention,
+)
 from gleanery.queries.registry import all_queries
 from gleanery.schemas import SchemaMismatch
-from gleanery.session import start_session
+from gleanery.session import start_session, with_defaults
 from gleanery.sources import landing
 from gleanery.sources.formats import FORMATS
 from gleanery.sources.store import ConcurrentChange, UnfinishedStore, open_store
@@ -34,6 +45,7 @@ _REFUSALS = (
     NotADirectoryError,
     SchemaMismatch,
     UnfinishedStore,
+    archive.DamagedArchive,
     resume.DifferentBuild,
 )
 
@@ -44,6 +56,7 @@ _ARGUMENT_HELP = {
     "inbox": "folder in which Parquet files of replies or staged records arrive",
     "catalog": "folder of a stored catalog",
     "other": "folder of another stored catalog",
+    "archive": "folder of an archive, or of its JSON files alone",
     "outputs": "folder that earlier commands wrote to",
     "output": "folder to write to; created if missing",
 }
@@ -58,8 +71,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:26} {query.__doc__.splitlines()[0]}")
         return 0
+    spark = with_defaults(SparkSession.getActiveSession() or start_session(), PARSER_SETTINGS)
     try:
-        return args.run(SparkSession.getActiveSession() or start_session(), args) or 0
+        return args.run(spark, args) or 0
     except _REFUSALS as refusal:
         print(f"gleanery: {refusal}", file=sys.stderr)
         return 2
@@ -147,6 +161,32 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     print(publish.export_classifications(stored, args.output))
 
 
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Bring sheets to their fixed paths after an export was stopped in the middle of its swap."""
+    for path in retention.recover_outputs(spark, args.outputs):
+        print(path)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Write a catalog as nested JSON documents, from which it can be restored."""
+    stored = catalog.read_catalog(open_store(spark, args.catalog))
+    print(archive.write_archive(stored, args.output).paths(archive.DOCUMENTS)[0])
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Restore a catalog's five tables from its JSON documents."""
+    archive.restore_catalog(archive.read_documents(spark, args.archive), args.catalog)
+
+
+def _people(spark: SparkSession, args: Arguments) -> None:
+    """Write the register of a catalog's contributors, with their spellings and projects."""
+    store = open_store(spark, args.catalog)
+    roles, projects = store.read("person_roles"), store.read("projects")
+    register = contributors.resolve_contributors(roles, projects, args.output)
+    for table in register.tables:
+        print(f"{table}: {register.paths(table)[0]}")
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Write the tables of a catalog's repository report."""
     report = publish.write_report(open_store(spark, args.catalog).read("projects"), args.output)
@@ -227,6 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     superseded.add_argument("--idle", action="store_true", help="no job is writing there now")
     add("validate", _validate, "catalog", steered=True)
     add("export", _export, "catalog", "output")
+    add("recover", _recover, "outputs")
+    add("archive", _archive, "catalog", "output")
+    add("restore", _restore, "archive", "catalog")
+    add("people", _people, "catalog", "output")
     add("report", _report, "catalog", "output")
     add("settings", _write_settings, "output")
     stream = add("stream", _stream, "inbox", "output", steered=True)

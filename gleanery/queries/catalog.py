@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.analytics import comparison
 from gleanery.analytics.datasets import with_source
 from gleanery.operators.joins import stacked
-from gleanery.plans import catalog, harvest, maintenance, publish, repair, resume, retention
+from gleanery.plans import (
+    archive,
+    catalog,
+    contributors,
+    harvest,
+    maintenance,
+    publish,
+    repair,
+    resume,
+    retention,
+)
 from gleanery.queries import inputs
 from gleanery.schemas import CATALOG_TABLES, Catalog
 from gleanery.settings import HarvestPlan, read_plan, read_scheme
@@ -172,6 +182,34 @@ def retire_old_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the catalog as JSON documents and restore it from them; return each document."""
+    folder = scratch_folder(spark, "archive")
+    archive.write_archive(inputs.catalog(spark, data_dir), folder)
+    documents = archive.read_documents(spark, folder)
+    archive.restore_catalog(documents, scratch_folder(spark, "catalog"))
+    return documents.selectExpr(
+        "id AS project_id",
+        "part_no",
+        "n_parts",
+        "project_url",
+        "title",
+        "files.file_name AS files",
+        "licenses.license AS licenses",
+        "keywords.keyword AS keywords",
+        "people.name AS people",
+    )
+
+
+def resolve_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each contributor's spellings and logins into a stored register; return its people."""
+    stored = inputs.catalog(spark, data_dir, "person_roles")
+    register = contributors.resolve_contributors(
+        stored["person_roles"], stored["projects"], scratch_folder(spark, "people")
+    )
+    return register.read(contributors.PEOPLE)
+
+
 def _row_counts(tables: Mapping[str, DataFrame]) -> Counter:
     named = stacked(*(rows.selectExpr(f"'{name}' AS name") for name, rows in tables.items()))
     return Counter(dict(named.groupBy("name").count().collect()))
