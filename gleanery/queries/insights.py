@@ -12,6 +12,7 @@ from gleanery.analytics import (
     mirrors,
     people,
     quality,
+    related,
     search,
     sketches,
     terms,
@@ -120,6 +121,12 @@ def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_pairs(inputs.projects(spark, data_dir), uses)
 
 
+def related_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's ten most similar ones by shared keywords, with rare keywords counting most."""
+    uses = read_table(spark, data_dir, "project_keywords")
+    return related.related_datasets(inputs.projects(spark, data_dir), uses)
+
+
 def file_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's file formats, with the projects, datasets and sources that hold them."""
     files = read_table(spark, data_dir, "project_files")
