@@ -13,13 +13,6 @@ import numpy as np
 from gleanery.llm.words import offsets_of
 
 _HEADER_BYTES = 24
-# For each value of a byte, the places of its set bits in order.
-_SET_BITS = np.argsort(
-    1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"),
-    kind="stable",
-).ravel()
-_EACH_BYTE = np.uint64(0x0101010101010101)
-_TOP_BITS = np.uint64(0x8080808080808080)
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -35,7 +28,10 @@ def encode(values: np.ndarray) -> bytes:
 
 
 class EliasFano:
-    """A view of the bytes that `encode` made. Every method takes many questions at once."""
+    """A view of the bytes that `encode` made. Every method takes many questions at once.
+
+    The view indexes the vector's bits when first asked; low bits are read only where needed.
+    """
 
     def __init__(self, data: bytes | memoryview):
         self.count, self._largest, self._width = np.frombuffer(data, "<i8", 3).tolist()
@@ -47,14 +43,11 @@ class EliasFano:
 
     def unpack(self) -> np.ndarray:
         """All numbers."""
-        indexes = np.arange(self.count)
-        high_bits = np.unpackbits(self._high.view(np.uint8), bitorder="little")
-        ones = np.flatnonzero(high_bits.view(bool))
-        return (ones - indexes) << self._width | self._low(indexes)
+        return self.at(np.arange(self.count))
 
     def at(self, indexes: np.ndarray) -> np.ndarray:
         """The numbers at the given indexes."""
-        return (self._ones.places(indexes) - indexes) << self._width | self._low(indexes)
+        return (self._ones[indexes] - indexes) << self._width | self._low(indexes)
 
     def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first number that reaches each target, and whether it equals it.
@@ -64,9 +57,7 @@ class EliasFano:
         in_range = targets <= self._largest
         high = np.minimum(targets, self._largest) >> self._width
         low = np.where(in_range, targets & ((1 << self._width) - 1), 1 << self._width)
-        # The numbers with these high bits lie between two neighbouring zeros of the vector.
-        ends = self._zeros.places(high) - high
-        firsts = np.where(high > 0, self._zeros.places(np.maximum(high - 1, 0)) + 1 - high, 0)
+        firsts, ends = self._bucket_starts[high], self._bucket_starts[high + 1]
         is_equal = np.zeros(len(targets), bool)
         undecided = np.flatnonzero(firsts < ends)
         while len(undecided):
@@ -84,32 +75,18 @@ class EliasFano:
         return self._low_words[bits >> 3] >> (bits & 7) & ((1 << self._width) - 1)
 
     @cached_property
-    def _ones(self) -> _SetBits:
-        return _SetBits(self._high)
+    def _ones(self) -> np.ndarray:
+        return _set_bits(self._high)
 
     @cached_property
-    def _zeros(self) -> _SetBits:
-        return _SetBits(~self._high)
-
-
-class _SetBits:
-    """Finds the n-th set bit of a vector: its word by counts, then its byte, then its place."""
-
-    def __init__(self, words: np.ndarray):
-        self._bytes = words.view(np.uint8)
-        self._before_word = offsets_of(np.bitwise_count(words))
-        # In each byte of a word, the number of bits set up to and including that byte.
-        self._up_to_byte = np.bitwise_count(self._bytes).view("<u8") * _EACH_BYTE
-
-    def places(self, ranks: np.ndarray) -> np.ndarray:
-        word_nos = self._before_word.searchsorted(ranks, "right") - 1
-        ranks = (ranks - self._before_word[word_nos]).view(np.uint64)
-        totals = self._up_to_byte[word_nos]
-        passed = np.bitwise_count(((ranks * _EACH_BYTE | _TOP_BITS) - totals) & _TOP_BITS)
-        ranks -= totals << 8 >> (passed << 3) & 0xFF
-        byte_nos = (word_nos << 3) + passed
-        octets = self._bytes[byte_nos].astype(np.int64)
-        return (byte_nos << 3) + _SET_BITS[(octets << 3) + ranks.view(np.int64)]
+    def _bucket_starts(self) -> np.ndarray:
+        """The numbers with the same high bits lie between two neighbouring zeros of the vector."""
+        zeros = _set_bits(~self._high)
+        return np.append(0, zeros - np.arange(len(zeros)))
+
+
+def _set_bits(words: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
 
 
 def _in_words(bits: np.ndarray) -> bytes:

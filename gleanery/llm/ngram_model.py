@@ -40,6 +40,7 @@ from gleanery.llm.word_ids import (
     ids_and_counts,
     with_word_ids,
     word_blocks,
+    word_numbers,
 )
 from gleanery.llm.words import bytes_of, cut_bytes, offsets_of, sums_by
 from gleanery.operators.joins import stacked
@@ -55,7 +56,7 @@ _DESCRIPTION = "model.json"
 _SAMPLES_PER_SHARD = 200
 _GRAMS_PER_SEARCH = 1 << 15
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
-_SCORE_COLUMNS = (
+_COLUMNS = (
     "id_hash long, text_hash long, n_tokens long, n_known long, base_score double, score double"
 )
 _EDGE_COLUMNS = (
@@ -125,34 +126,34 @@ def open_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(vocabulary, **described)
 
 
-def score_texts(docs: DataFrame, model: NgramModel, waves: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, waves: int = 2) -> DataFrame:
     """Add `score`, the log10 probability of the whole text, and `base_score`, that by unigrams.
 
     Also add `n_tokens`, and `n_known` for those that the model has seen. A null or empty text is
     one token, its end, and equal texts get equal scores. Quantisation moves a token's log10
     probability by half of `WEIGHT_STEP` per word of context at most.
 
-    The n-grams are shuffled in `waves`, each freed before the next; more of them need less disk.
+    The texts are scored in `waves`, each freed before the next; more of them need less disk.
     """
     if waves < 1:
-        raise ValueError("the n-grams need a wave at least")
+        raise ValueError("the texts need a wave at least")
     scores = _scores(docs, model, waves)
     return with_facts(docs, scores, lambda found: {name: found[name] for name in _SCORES})
 
 
 @stored_result
 def _scores(docs: DataFrame, model: NgramModel, waves: int) -> DataFrame:
-    with scratch_scope(docs.sparkSession) as keep:
-        blocks = keep(with_word_ids(word_blocks(docs), model.vocabulary))
     cuts, n_shards = _shared_cuts(docs.sparkSession, model)
+    ask = partial(_gram_parcels, model.order, cuts, False)
 
     def score_wave(wave: int) -> DataFrame:
-        some = blocks.where(F.pmod(F.xxhash64("block"), waves) == wave)
-        asked = parcels.map_blocks(some, partial(_gram_parcels, model.order, cuts, False), PARCEL)
-        answers = parcels.at_shard_copies(asked, n_shards, partial(_search, model))
-        return store_thin(
-            parcels.with_answers(some, answers, partial(_score, model), _SCORE_COLUMNS)
-        )
+        texts = docs.where(F.pmod(F.xxhash64("doc_id", "text"), waves) == wave)
+        with scratch_scope(docs.sparkSession) as keep:
+            with scratch_scope(docs.sparkSession) as keep_for_wave:
+                blocks = keep_for_wave(with_word_ids(word_blocks(texts), model.vocabulary))
+            asked = parcels.map_blocks(blocks, ask, PARCEL)
+            answers = parcels.at_shard_copies(asked, n_shards, partial(_search, model))
+            return keep(parcels.with_answers(blocks, answers, partial(_score, model), _COLUMNS))
 
     return stacked(*map(score_wave, range(waves))).dropDuplicates(ROW_KEY)
 
@@ -217,7 +218,7 @@ def _grams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
     """
     ids, ranks = np.unique(np.append(ids_and_counts(block)[0], BOUNDARY), return_inverse=True)
     text_ends = np.cumsum(from_varints(block["lengths"]))
-    tokens = np.insert(ranks[from_varints(block["numbers"])], text_ends, BOUNDARY)
+    tokens = np.insert(ranks[word_numbers(block)], text_ends, BOUNDARY)
     grams = [np.roll(tokens, 1), tokens]
     while len(grams) < order:
         grams.append(np.where(grams[-1] == BOUNDARY, BOUNDARY, np.roll(grams[-1], -1)))
@@ -232,7 +233,7 @@ def _comparable(grams: np.ndarray) -> np.ndarray:
 def _gram_parcels(order: int, cuts: Callable[[], np.ndarray], counted: bool, block: dict) -> list:
     ids, grams = _grams(block, order)
     examples, ranks = distinct_rows(grams)
-    grams = ids[grams[:, examples]]
+    grams = ids[grams.take(examples, axis=1)]
     firsts = np.concatenate([[0], _comparable(grams).searchsorted(cuts()), [len(examples)]])
     fields = np.vstack([grams, np.bincount(ranks)]) if counted else grams
     data, offsets = to_varints(fields.T.ravel())
@@ -256,9 +257,11 @@ def _write_levels(
 
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
     """The distinct n-grams in order, with the sums of their counts as the last field."""
-    counted = np.hstack(parts)
+    counted = np.ascontiguousarray(np.hstack(parts))
     examples, ranks = distinct_rows(counted[:-1])
-    return np.vstack([counted[:-1, examples], np.bincount(ranks, counted[-1]).astype(np.int64)])
+    merged = counted.take(examples, axis=1)
+    merged[-1] = np.bincount(ranks, counted[-1])
+    return merged
 
 
 def _write_weights(
@@ -286,16 +289,16 @@ def _search(model: NgramModel, shard: int, batches: Iterator[pa.RecordBatch]) ->
 def _score(model: NgramModel, block: dict, answers: np.ndarray) -> list:
     lengths = from_varints(block["lengths"])
     firsts = offsets_of(lengths + 1)[:-1]
-    counts = ids_and_counts(block)[1][from_varints(block["numbers"])]
+    counts = ids_and_counts(block)[1][word_numbers(block)]
     counts = np.insert(counts, np.cumsum(lengths), model.n_texts)
     _, ranks = distinct_rows(_grams(block, model.order)[1])
-    codes = answers.reshape(-1, model.order - 1, 2)
+    codes = answers.reshape(-1, model.order - 1, 2).take(ranks, axis=0)
     places = np.arange(len(counts)) - np.repeat(firsts, lengths + 1)
 
     probabilities = base = model.unigram_probabilities(counts)
     for back in range(model.order - 1):
         # The n-gram that starts this much further back holds the token after a longer context.
-        share, backoff = (WEIGHTS[codes[:, back, part][np.roll(ranks, back)]] for part in (0, 1))
+        share, backoff = (WEIGHTS.take(np.roll(codes[:, back, part], back)) for part in (0, 1))
         probabilities = np.where(places >= back, share + backoff * probabilities, probabilities)
     scores = (np.add.reduceat(np.log10(values), firsts) for values in (base, probabilities))
     n_known = sums_by(counts > 0, lengths + 1)

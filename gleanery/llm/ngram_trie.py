@@ -37,18 +37,17 @@ class Edge(NamedTuple):
 
 def distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of one of each distinct row, in ascending order, and each row's rank among them."""
-    keys, span = np.zeros(columns.shape[1], np.int64), 1
-    for column in columns:
-        highest = int(column.max(initial=0))
-        lowest = int(column.min(initial=highest))
-        width = highest - lowest + 1
-        if span * width >= 1 << 63:
-            keys, span = np.unique(keys, return_inverse=True)[1], len(keys)
-        keys, span = keys * width + (column - lowest), span * width
-    distinct, ranks = np.unique(keys, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[ranks] = np.arange(len(ranks))
-    return examples, ranks
+    n_rows = columns.shape[1]
+    places = order = np.arange(n_rows)
+    # Sorting plain numbers is fastest. With its place in the low bits, each sort is stable too.
+    place_bits = n_rows.bit_length()
+    for digits in _digits(columns, 63 - place_bits):
+        order = order[np.sort(digits[order] << place_bits | places) & ((1 << place_bits) - 1)]
+    in_order, is_new = columns.take(order, axis=1), np.ones(n_rows, bool)
+    is_new[1:] = (in_order[:, 1:] != in_order[:, :-1]).any(axis=0)
+    ranks = np.empty(n_rows, np.int64)
+    ranks[order] = np.cumsum(is_new) - 1
+    return order[is_new], ranks
 
 
 def build_levels(grams: np.ndarray, counts: np.ndarray) -> tuple[pa.Table, list[Edge]]:
@@ -139,6 +138,19 @@ class Trie:
         return nodes
 
 
+def _digits(columns: np.ndarray, digit_bits: int) -> Iterator[np.ndarray]:
+    """Each row's bits, all columns in a row, cut into digits; the least significant comes first."""
+    digits, filled = 0, 0
+    for column in columns[::-1]:
+        left = int(column.max(initial=0)).bit_length()
+        while filled + left > digit_bits:
+            room = digit_bits - filled
+            yield digits | (column & ((1 << room) - 1)) << filled
+            column, left, digits, filled = column >> room, left - room, 0, 0
+        digits, filled = digits | column << filled, filled + left
+    yield digits
+
+
 def _node_offsets(grams: np.ndarray) -> Iterator[np.ndarray]:
     """For each level, the places where an n-gram starts otherwise than the one before; the end."""
     is_new = np.zeros(grams.shape[1] + 1, bool)

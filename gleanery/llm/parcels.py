@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from gleanery.llm.execution import arrow_table, map_arrays, shuffle_partitions, store
-from gleanery.llm.words import bytes_of, cut_bytes, offsets_of, sums_by
+from gleanery.llm.words import bytes_of, cut_bytes, offsets_of
 
 PARCEL = "shard int, block long, payload binary"
 
@@ -60,6 +60,11 @@ def parcels_of(block: int, cuts: np.ndarray, *payloads: tuple[np.ndarray, np.nda
     return [shards, np.full(len(shards), block), *packed]
 
 
+def hash_cuts(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The cuts that deal ascending 64-bit hashes evenly to the shards, by their upper halves."""
+    return offsets_of(np.bincount(((hashes >> 32) * n_shards >> 32).view(np.int64)))
+
+
 def to_every_shard(parcels: DataFrame, n_shards: int) -> DataFrame:
     """The parcels, and an empty one for each shard, so that no shard is passed over."""
     nothing = [F.lit(b"")] * (len(parcels.columns) - 2)
@@ -101,37 +106,36 @@ def with_answers(
 
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers from 0 on in seven bits a byte, low bits first, and the offsets between them."""
+    widest = max(1, math.ceil(int(values.max(initial=0)).bit_length() / 7))
+    values = values.astype(np.uint32 if widest < 5 else np.uint64)
     widths = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+    for bits in range(7, 7 * widest, 7):
         widths += values >= 1 << bits
     offsets = offsets_of(widths)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        data[places] = values.astype(np.uint8) | 0x80
-        longer = np.flatnonzero(values > 0x7F)
-        values, places = values[longer] >> 7, places[longer] + 1
-    data[offsets[1:] - 1] &= 0x7F
-    return data, offsets
+    data = np.empty(offsets[-1] + widest, np.uint8)
+    # The bytes that a short number spills over its end are overwritten in a later pass.
+    for place in reversed(range(widest)):
+        digits = (values >> 7 * place).astype(np.uint8) & 0x7F
+        data[place:][offsets[:-1]] = digits | (widths > place + 1).view(np.uint8) * 0x80
+    return data[:-widest], offsets
 
 
 def from_varints(data: np.ndarray | bytes) -> np.ndarray:
     """The numbers that `to_varints` packed."""
     data = np.frombuffer(data, np.uint8)
-    places = np.flatnonzero(data < 0x80)
-    values = data[places].astype(np.int64)
-    # Before the first number lies, by wrapping around, the last byte, which ends a number.
-    longer = np.flatnonzero(data[places - 1] > 0x7F)
-    places = places[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[places] & 0x7F
-        goes_on = np.flatnonzero(data[places - 1] > 0x7F)
-        longer, places = longer[goes_on], places[goes_on] - 1
+    goes_on = data > 0x7F
+    starts = np.flatnonzero(np.append(True, ~goes_on)[:-1])
+    values, is_open, place = np.zeros(len(starts), np.int64), np.ones(len(starts), bool), 0
+    while is_open.any():
+        octets = data[place:].take(starts, mode="clip") * is_open
+        values |= (octets & 0x7F).astype(np.int64) << 7 * place
+        is_open, place = octets > 0x7F, place + 1
     return values
 
 
 def varint_counts(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many numbers each of consecutive stretches of packed bytes holds."""
-    return sums_by(data < 0x80, sizes)
+    return np.diff(np.flatnonzero(data < 0x80).searchsorted(offsets_of(sizes)))
 
 
 def packed(values: np.ndarray) -> bytes:

@@ -1,7 +1,7 @@
 """A corpus's vocabulary in shards, and texts as blocks of its word ids.
 
-Words are dealt to shards by a hash and compared exactly. A shard numbers its words by falling count
-and the shards' numbers interleave, so common words get small ids without a global sort.
+Words are known, and dealt to shards, by their 64-bit hashes. A shard numbers its words by falling
+count and the shards' numbers interleave, so common words get small ids without a global sort.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from gleanery.llm.mapped_files import read_mapped, write_mapped
 from gleanery.llm.parcels import PARCEL, from_varints, packed, to_varints
 from gleanery.llm.rows import row_key
 from gleanery.llm.shingles import word_hashes
-from gleanery.llm.words import add_counts, bytes_of, cut_bytes, number_words, offsets_of
+from gleanery.llm.words import add_counts, bytes_of, cut_bytes, number_words, offsets_of, sums_by
 
 # The ids of a text's start or end, and of any word that the vocabulary lacks.
 BOUNDARY, UNKNOWN = 0, 1
@@ -47,7 +48,7 @@ class Vocabulary:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """Store the texts in blocks, as numbers of the block's distinct words, A to Z lower-cased.
+    """Store the texts in blocks, as numbers of the block's distinct `words`, A to Z lower-cased.
 
     A block's `n_tokens` counts its words and the end of each text. A null text has no words.
     """
@@ -59,7 +60,8 @@ def count_words(blocks: DataFrame, folder: str) -> Vocabulary:
     """Write the vocabulary of `word_blocks` to a folder."""
     (n_entries,) = blocks.agg(F.zeroifnull(F.sum("n_distinct"))).first()
     n_shards = max(shuffle_partitions(blocks), math.ceil(n_entries / ENTRIES_PER_SHARD))
-    counted = parcels.map_blocks(blocks, partial(_counted_words, n_shards), f"{PARCEL}, n binary")
+    count = partial(_word_parcels, n_shards, True)
+    counted = parcels.map_blocks(blocks, count, f"{PARCEL}, n binary")
     write = partial(_write_shard, folder)
     sizes = parcels.at_shards(parcels.to_every_shard(counted, n_shards), n_shards, write, "n long")
     return Vocabulary(folder, n_shards, store_thin(sizes).agg(F.sum("n")).first()[0])
@@ -68,11 +70,11 @@ def count_words(blocks: DataFrame, folder: str) -> Vocabulary:
 def with_word_ids(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The blocks with the `entries` of their distinct words in place of the words."""
     asked = parcels.map_blocks(
-        blocks.select("block", "words"), partial(_asked_words, vocabulary.n_shards), PARCEL
+        blocks.select("block", "words"), partial(_word_parcels, vocabulary.n_shards, False), PARCEL
     )
     answers = parcels.at_shard_copies(asked, vocabulary.n_shards, partial(_look_up, vocabulary))
     columns = f"block long, {_KEPT_COLUMNS}, entries binary"
-    return parcels.with_answers(blocks, answers, partial(_entered, vocabulary.n_shards), columns)
+    return parcels.with_answers(blocks.drop("words"), answers, _entered, columns)
 
 
 def ids_and_counts(block: dict) -> np.ndarray:
@@ -80,72 +82,71 @@ def ids_and_counts(block: dict) -> np.ndarray:
     return from_varints(block["entries"]).reshape(-1, 2).T
 
 
+def word_numbers(block: dict) -> np.ndarray:
+    """For each word of a block's texts, its place among the block's distinct words."""
+    width, data = block["numbers"][-1], block["numbers"]
+    overlapping = np.ndarray((len(data) - 8) // width, "<i8", data, strides=(width,))
+    return overlapping & ((1 << 8 * width) - 1)
+
+
 def _pack(batch: pa.RecordBatch) -> tuple:
     distinct, numbers, lengths = number_words(pc.ascii_lower(batch["text"]))
+    hashes, ranks = np.unique(word_hashes(distinct.to_numpy(False)), return_inverse=True)
+    width = len(hashes).bit_length() // 8 + 1
+    narrow = np.ndarray(len(ranks), f"V{width}", ranks.astype("<i8"), strides=(8,))
     return (
         batch["id_hash"].to_numpy(),
         batch["text_hash"].to_numpy(),
         len(numbers) + len(lengths),
         packed(lengths),
-        packed(numbers),
-        len(distinct),
-        b" ".join([*distinct.to_numpy(zero_copy_only=False), b""]),
+        narrow.take(numbers).tobytes() + width.to_bytes(8, "big"),
+        len(hashes),
+        hashes.tobytes(),
     )
 
 
-def _dealt(words: bytes, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block's words go to the shards, and the cuts between the shards."""
-    shards = (word_hashes(words.split()) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    return np.argsort(shards, kind="stable"), offsets_of(np.bincount(shards))
-
-
-def _spelled(words: bytes, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ends = 1 + np.flatnonzero(np.frombuffer(words, np.uint8) == ord(" "))
-    data, sizes = bytes_of(cut_bytes(words, np.append(0, ends)).take(order))
-    return data, offsets_of(sizes)
-
-
-def _asked_words(n_shards: int, block: dict) -> list:
-    order, cuts = _dealt(block["words"], n_shards)
-    return parcels.parcels_of(block["block"], cuts, _spelled(block["words"], order))
+def _word_parcels(n_shards: int, counted: bool, block: dict) -> list:
+    hashes = np.frombuffer(block["words"], np.uint64)
+    payloads = [(hashes.view(np.uint8), 8 * np.arange(len(hashes) + 1))]
+    if counted:
+        payloads.append(to_varints(np.bincount(word_numbers(block))))
+    return parcels.parcels_of(block["block"], parcels.hash_cuts(hashes, n_shards), *payloads)
 
 
-def _counted_words(n_shards: int, block: dict) -> list:
-    order, cuts = _dealt(block["words"], n_shards)
-    counts = to_varints(np.bincount(from_varints(block["numbers"]))[order])
-    return parcels.parcels_of(block["block"], cuts, _spelled(block["words"], order), counts)
+def _hashes_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    data, sizes = bytes_of(batch["payload"])
+    return np.frombuffer(data, np.uint64), sizes // 8
 
 
 def _write_shard(folder: str, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    words, counts = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+    tallies = []
     for batch in batches:
-        distinct, numbers, _ = number_words(batch["payload"])
-        arrived = distinct.take(numbers), from_varints(bytes_of(batch["n"])[0])
-        words, counts = add_counts((words, counts), arrived)
-    counted = pa.table({"word": words, "n": counts})
-    by_count = counted.sort_by([("n", "descending"), ("word", "ascending")])
-    write_mapped(_path(folder, shard), by_count)
-    yield [[len(counted)]]
+        tallies.append((pa.array(_hashes_in(batch)[0]), from_varints(bytes_of(batch["n"])[0])))
+        if sum(len(counts) for _, counts in tallies[1:]) > ENTRIES_PER_SHARD:
+            tallies = [add_counts(*tallies)]
+    words, counts = add_counts(*tallies)
+    by_hash = np.argsort(words.to_numpy())
+    by_count = by_hash[np.argsort(-counts[by_hash], kind="stable")]
+    write_mapped(_path(folder, shard), pa.table({"word": words, "n": counts}).take(by_count))
+    yield [[len(words)]]
 
 
 def _look_up(
     vocabulary: Vocabulary, shard: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
     known = read_mapped(_path(vocabulary.folder, shard))
+    ranks = pd.Index(known["word"].to_numpy())
     ids = np.append(_FIRST_WORD_ID + np.arange(len(known)) * vocabulary.n_shards + shard, UNKNOWN)
-    entries = np.column_stack([ids, np.append(known["n"].to_numpy(), 0)])
+    data, offsets = to_varints(np.column_stack([ids, np.append(known["n"].to_numpy(), 0)]).ravel())
+    entries = cut_bytes(data, offsets[::2])
     for batch in batches:
-        distinct, numbers, lengths = number_words(batch["payload"])
-        ranks = pc.index_in(distinct, value_set=known["word"]).fill_null(-1).to_numpy()
-        data, offsets = to_varints(entries[ranks[numbers]].ravel())
-        yield batch["shard"], batch["block"], cut_bytes(data, offsets[2 * offsets_of(lengths)])
+        hashes, lengths = _hashes_in(batch)
+        data, sizes = bytes_of(entries.take(ranks.get_indexer(hashes) % len(entries)))
+        yield batch["shard"], batch["block"], cut_bytes(data, offsets_of(sums_by(sizes, lengths)))
 
 
-def _entered(n_shards: int, block: dict, answers: np.ndarray) -> list:
-    order, _ = _dealt(block["words"], n_shards)
-    entries = np.empty((len(order), 2), np.int64)
-    entries[order] = from_varints(answers).reshape(-1, 2)
-    return [*([block[name]] for name in ("block", *_KEPT)), [packed(entries.ravel())]]
+def _entered(block: dict, answers: np.ndarray) -> list:
+    return [*([block[name]] for name in ("block", *_KEPT)), [answers.tobytes()]]
 
 
 def _path(folder: str, shard: int) -> str:
