@@ -45,7 +45,7 @@ def copy_catalog(spark: SparkSession, tables_folder: str, folder: str) -> Snapsh
         else linked_table(spark, table_path(tables_folder, table), schema)
         for table, schema in CATALOG_TABLES.items()
     }
-    return open_store(spark, folder).emptied().commit(replace=tables)
+    return open_store(spark, folder).emptied().ahead_of(original).commit(replace=tables)
 
 
 def staged_tables(

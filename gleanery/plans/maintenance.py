@@ -14,11 +14,11 @@ from gleanery.operators.ids import LastIds, last_ids, with_ids
 from gleanery.operators.joins import latest_per, salted_lookup
 from gleanery.operators.reclassify import with_new_classes
 from gleanery.plans.catalog import read_catalog, staged_tables
-from gleanery.schemas import CHILD_TABLES, Catalog, conform
+from gleanery.schemas import CHILD_TABLES, PROJECT_KEYS, Catalog, conform
 from gleanery.settings import ClassScheme, HarvestPlan
-from gleanery.sizing import spread_if_small
+from gleanery.sizing import is_small, spread_if_small
 from gleanery.sources.scratch import materialize, scratch_scope
-from gleanery.sources.store import Snapshot
+from gleanery.sources.store import Snapshot, clearing
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -62,6 +62,8 @@ def upsert_catalog(store: Snapshot, staged: DataFrame, scheme: ClassScheme) -> S
     address's latest project and its child rows if it is more recent, and is ignored otherwise. So
     merging a batch again changes no table. `merge_log` lists the projects of the last merge that
     changed any, and `records_without_url` collects the records that can't be matched.
+
+    Only the rows of inserted and updated projects are written, whatever the size of the catalog.
     """
     staged, catalog = conform(staged, "staged_records"), read_catalog(store)
     unmatchable = staged.where(~is_filled("project_url")).subtract(
@@ -70,10 +72,18 @@ def upsert_catalog(store: Snapshot, staged: DataFrame, scheme: ClassScheme) -> S
     with scratch_scope(store.spark):
         records = condensed(spread_if_small(staged), scheme)
         changes = materialize(_newer_records(records, catalog["projects"]))
-        merged = {} if changes.isEmpty() else _merged_tables(catalog, changes, scheme)
-        if not merged and unmatchable.isEmpty():
-            return store
-        return store.commit(replace=merged, append={"records_without_url": unmatchable})
+        set_aside = {"records_without_url": unmatchable}
+        if changes.isEmpty():
+            return store if unmatchable.isEmpty() else store.commit(append=set_aside)
+        entries = catalog_entries(with_ids(changes, ["record_id"], after=last_ids(catalog)), scheme)
+        updated = entries.where("stored_id IS NOT NULL").select("project_id")
+        merged = {
+            table: clearing(rows, updated) if table in CHILD_TABLES else rows
+            for table, rows in catalog_tables(entries, scheme).items()
+        }
+        action = F.nvl2("stored_id", F.lit(UPDATED), F.lit(INSERTED)).alias("action")
+        log = {"merge_log": entries.select(F.col("project_id").alias("id"), action)}
+        return store.commit(replace=log, append=merged | set_aside, keys=PROJECT_KEYS)
 
 
 def with_merge_action(projects: DataFrame, store: Snapshot) -> DataFrame:
@@ -125,16 +135,15 @@ def compact_catalog(store: Snapshot) -> Snapshot:
     )
     with scratch_scope(store.spark):
         kept = materialize(sightings)
-        return store.commit(
-            replace={**_rows_of_projects(catalog, kept, "left_semi"), "dataset_sightings": kept}
-        )
+        return store.commit(replace={**_rows_of_projects(catalog, kept), "dataset_sightings": kept})
 
 
 def _newer_records(staged: DataFrame, projects: DataFrame) -> DataFrame:
     """Each address's latest record unless the catalog's is as recent, with that `stored_id`."""
-    incoming = latest_per(
-        staged.where(is_filled("project_url")), ["project_url"], ["fetched_at", "record_id"]
-    )
+    addressed = staged.where(is_filled("project_url"))
+    incoming = materialize(latest_per(addressed, ["project_url"], ["fetched_at", "record_id"]))
+    if is_small(addresses := incoming.select("project_url")):
+        projects = projects.join(F.broadcast(addresses), "project_url", "left_semi")
     targets = latest_projects(projects).selectExpr(
         "project_url", "id AS stored_id", "download_date AS stored_at"
     )
@@ -142,23 +151,12 @@ def _newer_records(staged: DataFrame, projects: DataFrame) -> DataFrame:
     return incoming.join(targets, "project_url", "left").where(F.isnull("stored_id") | is_newer)
 
 
-def _merged_tables(
-    catalog: Catalog, changes: DataFrame, scheme: ClassScheme
-) -> dict[str, DataFrame]:
-    entries = catalog_entries(with_ids(changes, ["record_id"], after=last_ids(catalog)), scheme)
-    replaced = entries.where("stored_id IS NOT NULL").selectExpr("stored_id AS id")
-    untouched = _rows_of_projects(catalog, replaced, "left_anti")
-    new = catalog_tables(entries, scheme)
-    merged = {table: rows.union(new[table]) for table, rows in untouched.items()}
-    action = F.nvl2("stored_id", F.lit(UPDATED), F.lit(INSERTED)).alias("action")
-    return {**merged, "merge_log": entries.select(F.col("project_id").alias("id"), action)}
-
-
-def _rows_of_projects(catalog: Catalog, projects: DataFrame, how: str) -> Catalog:
-    """Each table with only ('left_semi') or without ('left_anti') the rows of some projects."""
-    owners = projects.selectExpr("id AS project_id")
+def _rows_of_projects(catalog: Catalog, projects: DataFrame) -> Catalog:
+    """Each table with only the rows of some projects."""
+    ids, how = projects.select("id"), "left_semi"
+    owners = ids.toDF("project_id")
     children = {
         table: conform(salted_lookup(catalog[table], owners, "project_id", how, ["id"]), table)
         for table in CHILD_TABLES
     }
-    return {"projects": catalog["projects"].join(projects.select("id"), "id", how), **children}
+    return {"projects": catalog["projects"].join(ids, "id", how), **children}

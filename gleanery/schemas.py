@@ -104,6 +104,8 @@ CHILD_TABLES = {
 }
 
 CATALOG_TABLES = {"projects": PROJECTS, **CHILD_TABLES}
+# The column of each catalog table that says which project a row belongs to.
+PROJECT_KEYS = {"projects": ("id",), **dict.fromkeys(CHILD_TABLES, ("project_id",))}
 
 SETTINGS_TABLES = {
     "harvest_sources": StructType(

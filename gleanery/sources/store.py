@@ -24,19 +24,33 @@ from dataclasses import replace as changed
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from gleanery.operators.joins import salted_lookup
+from gleanery.operators.joins import salted_lookup, stacked
 from gleanery.schemas import SchemaMismatch
 from gleanery.sources.filesystem import Folder, disown_output, own_output
 
 # A table with more folders than this, as from an endless stream, has its recent ones merged.
 MAX_FOLDERS = 256
 
+# A read near at most so many values of a table's locator opens only the pages that hold them.
+MAX_SOUGHT_VALUES = 4096
+
+_ROWS_PER_PAGE = 100
+_VALUES_PER_LIST = 128
+# Of a longer list than this setting allows, Parquet looks only at the least and greatest value.
+SEEKING_SETTINGS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_VALUES_PER_LIST)}
+_SMALL_PAGES = {"parquet.page.row.count.limit": _ROWS_PER_PAGE, "parquet.enable.dictionary": False}
+
 _MANIFESTS = "_manifests"
-_VERSION = "_version"
+_VERSION, _CLEARED, _LOCATOR = "_version", "_cleared", "_locator"
+_OWN_FIELDS = (
+    StructField(_VERSION, LongType()),
+    StructField(_CLEARED, BooleanType()),
+    StructField(_LOCATOR, LongType()),
+)
 _PART = "part"
 _WRITTEN_FOLDER = re.compile(r"(\d{10})-[0-9a-f]{32}")
 
@@ -56,13 +70,15 @@ class StoredTable:
     `folders` are relative to the store, or full URIs for files that belong to someone else. With a
     `key`, the rows of a later folder take the place of all earlier rows with the same key. With a
     `layout`, an SQL expression with a few integer values, each folder has a part for each value.
-    Rows with the same key must fall into the same part.
+    With a `locator`, an SQL expression of type bigint, files are sorted by it in small pages. Rows
+    with the same key must agree in both.
     """
 
     schema: dict
     folders: Sequence[str]
     key: Sequence[str] = ()
     layout: str | None = None
+    locator: str | None = None
 
     def struct(self) -> StructType:
         """The schema that the rows were stored under."""
@@ -75,7 +91,8 @@ class StoredTable:
             raise SchemaMismatch(f"rows of {offered} can't be added to a table of {stored}")
         folders = [*self.folders, *more.folders]
         layout = self.layout if self.layout == more.layout else None
-        return StoredTable(self.schema, folders, more.key or self.key, layout)
+        locator = self.locator if self.locator == more.locator else None
+        return StoredTable(self.schema, folders, more.key or self.key, layout, locator)
 
 
 Tables = Mapping[str, DataFrame | StoredTable]
@@ -98,6 +115,11 @@ def linked_table(spark: SparkSession, path: str, schema: StructType) -> StoredTa
     return StoredTable(schema.jsonValue(), [Folder(spark, path).path])
 
 
+def clearing(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows for an upsert that ends the earlier rows of these keys too, though it may bring none."""
+    return stacked(rows, keys.withColumn(_CLEARED, F.lit(True)))
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One consistent state of a store. `notes` are small facts committed along with the tables."""
@@ -120,26 +142,11 @@ class Snapshot:
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """A table's current rows, with the schema they were stored under.
 
-        With `near`, only those parts of the table's layout are read that these rows fall into.
+        With `near`, only those parts of the table's layout are read that these rows fall into, and
+        if they are few, only the rows that share a locator with them.
         """
-        paths, table = self.paths(name), self.tables[name]
-        later = paths[1:]
-        if near is not None and table.layout:
-            parts = {part for (part,) in near.selectExpr(table.layout).distinct().collect()}
-            later = self._part_paths(later, parts)
-            paths = self._part_paths(paths[:1], parts) + later
-        schema = table.struct()
-        may_have_parts = bool(table.layout) or len(table.folders) > 1
-        reader = self.spark.read.option("recursiveFileLookup", may_have_parts)
-        if not (table.key and later):
-            return reader.schema(schema).parquet(*paths)
-        reader = reader.schema(StructType([*schema, StructField(_VERSION, LongType())]))
-        newest = reader.parquet(*later).groupBy(*table.key).agg(F.max(_VERSION).alias("_newest"))
-        return (
-            salted_lookup(reader.parquet(*paths), newest, table.key, "left", schema.names[:1])
-            .where(F.isnull("_newest") | (F.col(_VERSION) == F.col("_newest")))
-            .select(*schema.names)
-        )
+        rows = self._current(name, near)
+        return rows.where(F.isnull(_CLEARED)).select(*self.tables[name].struct().names)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table's current rows, or no rows in the shape of `like` before its first commit."""
@@ -160,6 +167,7 @@ class Snapshot:
         tables: Tables,
         keys: Mapping[str, Sequence[str]] | None = None,
         layouts: Mapping[str, str | None] | None = None,
+        locators: Mapping[str, str | None] | None = None,
     ) -> dict[str, StoredTable]:
         """Write tables side by side. Nobody sees them until they are passed to `commit`."""
         Folder(self.spark, self.folder).create()
@@ -168,14 +176,20 @@ class Snapshot:
             rows, key = tables[name], tuple((keys or {}).get(name, ()))
             if isinstance(rows, StoredTable):
                 return rows
-            layout = (layouts or {}).get(name)
-            table = StoredTable(rows.schema.jsonValue(), [self.new_folder(name)], key, layout)
+            layout, locator = (layouts or {}).get(name), (locators or {}).get(name)
+            schema = rows.drop(_CLEARED).schema.jsonValue()
+            table = StoredTable(schema, [self.new_folder(name)], key, layout, locator)
+            parts = [_PART] if layout else []
             if key:
                 rows = rows.withColumn(_VERSION, F.lit(self.version + 1).cast("long"))
             if layout:
                 rows = rows.withColumn(_PART, F.expr(layout)).hint("rebalance", _PART)
+            if locator:
+                rows = rows.withColumn(_LOCATOR, F.expr(locator))
+                rows = rows.sortWithinPartitions(*parts, _LOCATOR)
             with own_output(self.spark, f"{self.folder}/{table.folders[0]}") as path:
-                rows.write.parquet(path, partitionBy=_PART if layout else None)
+                writer = rows.write.options(**_SMALL_PAGES) if locator else rows.write
+                writer.parquet(path, partitionBy=parts or None)
             return table
 
         with ThreadPoolExecutor(max(len(tables), 1)) as pool:
@@ -190,6 +204,7 @@ class Snapshot:
         append: Tables | None = None,
         keys: Mapping[str, Sequence[str]] | None = None,
         layouts: Mapping[str, str] | None = None,
+        locators: Mapping[str, str] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Snapshot:
         """Replace some tables and add rows to others in one step; the rest stay as they are.
@@ -198,7 +213,7 @@ class Snapshot:
         given rows, whatever the size of the table.
         """
         replace, append = replace or {}, append or {}
-        tables = {**self.tables, **self.write({**replace, **append}, keys, layouts)}
+        tables = {**self.tables, **self.write({**replace, **append}, keys, layouts, locators)}
         for name in append.keys() & self.tables.keys():
             tables[name] = self._tidied(name, self.tables[name].followed_by(tables[name]))
         return self._publish(tables, {**self.notes, **(notes or {})})
@@ -212,6 +227,10 @@ class Snapshot:
         """This snapshot without tables and notes: a commit to it replaces all the store holds."""
         return Snapshot(self.spark, self.folder, self.version)
 
+    def ahead_of(self, other: Snapshot) -> Snapshot:
+        """This snapshot, numbered so that its upserts come after those in tables of the other."""
+        return changed(self, version=max(self.version, other.version))
+
     def unused_folders(self, idle: bool = False) -> list[str]:
         """The written folders that this snapshot doesn't read: replaced, dropped or half-written.
 
@@ -228,6 +247,38 @@ class Snapshot:
         ]
         return [path for path in written if path not in used]
 
+    def _current(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The rows that no upsert has replaced, with the marks of `clearing` among them."""
+        paths, table = self.paths(name), self.tables[name]
+        later, is_near = paths[1:], F.lit(True)
+        if near is not None and table.layout:
+            parts = {part for (part,) in near.selectExpr(table.layout).distinct().collect()}
+            later = self._part_paths(later, parts)
+            paths = self._part_paths(paths[:1], parts) + later
+        if near is not None and table.locator:
+            sought = near.selectExpr(table.locator).distinct().take(MAX_SOUGHT_VALUES + 1)
+            if len(sought) <= MAX_SOUGHT_VALUES:
+                is_near = _located_at(sorted(value for (value,) in sought))
+        rows = self._scan(table, paths).where(is_near)
+        if not (table.key and later):
+            return rows
+        changes = self._scan(table, later).where(is_near)
+        newest = changes.groupBy(*table.key).agg(F.max(_VERSION).alias("_newest"))
+        dated = salted_lookup(rows, newest, table.key, "left", rows.columns[:1])
+        return dated.where(F.isnull("_newest") | (F.col(_VERSION) == F.col("_newest")))
+
+    def _scan(self, table: StoredTable, paths: Sequence[str]) -> DataFrame:
+        """Parts of a layout are only folders, but those of a linked table may hold a column."""
+        own_fields = _OWN_FIELDS if table.key or table.locator else ()
+        schema = StructType([*table.struct(), *own_fields])
+        foreign = [path for path in paths if path in table.folders and not _version_of(path)]
+        written = [path for path in paths if path not in foreign]
+        scans = [self.spark.read.schema(schema).parquet(path) for path in foreign]
+        if written or not foreign:
+            scans.append(self.spark.read.schema(schema).parquet(*written, recursiveFileLookup=True))
+        rows = stacked(*(scan.select(*schema.names) for scan in scans))
+        return rows if own_fields else rows.withColumn(_CLEARED, F.lit(None).cast("boolean"))
+
     def _part_paths(self, folders: Sequence[str], parts: Collection[int]) -> list[str]:
         wanted = {f"{_PART}={part}" for part in parts}
         return [
@@ -249,8 +300,10 @@ class Snapshot:
         places = range(1, len(versions) - 1)
         small = (n for n in places if versions[n] - versions[n - 1] <= versions[-1] - versions[n])
         first = next(small, places[-1])
-        recent = self.preview({name: changed(table, folders=table.folders[first:])}).read(name)
-        merged = self.write({name: recent}, {name: table.key}, {name: table.layout})[name]
+        recent = self.preview({name: changed(table, folders=table.folders[first:])})._current(name)
+        rows = recent.select(*table.struct().names, _CLEARED)
+        by_name = ({name: value} for value in (rows, table.key, table.layout, table.locator))
+        merged = self.write(*by_name)[name]
         return changed(table, folders=[*table.folders[:first], *merged.folders])
 
     def _publish(self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any]) -> Snapshot:
@@ -265,6 +318,13 @@ class Snapshot:
         return Snapshot(self.spark, self.folder, version, tables, notes)
 
 
+def _located_at(values: Sequence[int]) -> Column:
+    """A balanced tree of short lists, which Parquet can hold against each page's range."""
+    if len(values) <= _VALUES_PER_LIST:
+        return F.expr(f"{_LOCATOR} IN ({', '.join(f'{value}L' for value in values) or 'NULL'})")
+    return _located_at(values[: len(values) // 2]) | _located_at(values[len(values) // 2 :])
+
+
 def _version_of(folder: str) -> int:
     """The version that a folder was written for; 0 if no store wrote it."""
     named = _WRITTEN_FOLDER.fullmatch(folder.rpartition("/")[2])

@@ -39,6 +39,7 @@ _LISTINGS = "listings"
 _LAST_IDS = "last_ids"
 _REVISED_BY = {"projects": ["id"], "project_files": ["project_id"]}
 _PROJECTS_PER_PART = 1 << 22
+_DATASET_HASH = f"xxhash64({', '.join(DATASET_KEY)})"
 
 
 def ingest_into_catalog(
@@ -50,20 +51,24 @@ def ingest_into_catalog(
     listing, however late, replaces the files of the dataset's projects, and with them the type and
     any class that rested on the type. A batch writes only new and revised rows.
 
-    Listings and hits are stored in `buckets` parts by dataset, and projects by ranges of ids. A
-    batch reads only the parts that it touches, so choose more buckets than a batch has datasets if
-    you can.
+    Listings and hits are stored in `buckets` parts by dataset, and projects by ranges of ids, each
+    sorted in small pages. A batch of up to `MAX_SOUGHT_VALUES` datasets reads about a page for each
+    of them per stored folder, however long the history. A larger one reads the parts it touches.
     """
-    by_dataset = f"pmod(xxhash64({', '.join(DATASET_KEY)}), {buckets})"
+    by_dataset = f"pmod({_DATASET_HASH}, {buckets})"
     by_id = f"id DIV {_PROJECTS_PER_PART}"
     layouts = {_LISTINGS: by_dataset, PROJECT_HITS: by_dataset, "projects": by_id}
-    return into_store(replies, folder, partial(_merge_batch, plan, scheme, layouts))
+    # The bucket leads, or every file would have a page whose range holds each sought hash.
+    in_bucket = f"({by_dataset} << 40) + ({_DATASET_HASH} >>> 24)"
+    locators = {_LISTINGS: in_bucket, PROJECT_HITS: in_bucket, "projects": "id"}
+    return into_store(replies, folder, partial(_merge_batch, plan, scheme, layouts, locators))
 
 
 def _merge_batch(
     plan: HarvestPlan,
     scheme: ClassScheme,
     layouts: Mapping[str, str],
+    locators: Mapping[str, str],
     store: Snapshot,
     replies: DataFrame,
 ) -> Changes:
@@ -86,7 +91,8 @@ def _merge_batch(
     }
     if store.tables:
         tables["projects"] = tables["projects"].union(_retyped(store, revised))
-    return Changes(tables, _REVISED_BY, layouts, {_LAST_IDS: last_ids_after(entries, last_ids)})
+    notes = {_LAST_IDS: last_ids_after(entries, last_ids)}
+    return Changes(tables, _REVISED_BY, layouts, locators, notes)
 
 
 def _current_listings(store: Snapshot, records: DataFrame, arrived: DataFrame) -> DataFrame:

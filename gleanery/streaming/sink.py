@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from gleanery.session import temporary_settings
 from gleanery.sources.scratch import scratch_scope
-from gleanery.sources.store import Snapshot, open_store
+from gleanery.sources.store import SEEKING_SETTINGS, Snapshot, open_store
 
 PROGRESS_FOLDER = "_progress"
 
@@ -24,6 +25,7 @@ class Changes:
     append: Mapping[str, DataFrame]
     keys: Mapping[str, Sequence[str]]
     layouts: Mapping[str, str] = field(default_factory=dict)
+    locators: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -45,12 +47,11 @@ def into_store(
             # Stateful operators save their state only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(spark):
+        # The session is the stream's own copy of the caller's.
+        with scratch_scope(spark), temporary_settings(spark, SEEKING_SETTINGS):
             changes = changes_of(store, batch)
             notes = {**changes.notes, _LAST_BATCH: batch_id}
-            store = store.commit(
-                append=changes.append, keys=changes.keys, layouts=changes.layouts, notes=notes
-            )
+            store = store.commit(**vars(replace(changes, notes=notes)))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{folder}/{PROGRESS_FOLDER}")
