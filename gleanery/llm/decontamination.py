@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import store, store_thin, stored_result
-from gleanery.llm.phrase_index import find_phrases, postings_of, terms_of
+from gleanery.llm.execution import store_thin, stored_result
+from gleanery.llm.phrase_index import PhraseIndex, build_index, find_phrases, terms_of
 from gleanery.llm.rows import (
     ROW_KEY,
     let,
@@ -20,7 +20,11 @@ from gleanery.operators.joins import salted_lookup
 
 
 def mark_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    slop: int = 0,
+    index: PhraseIndex | None = None,
 ) -> DataFrame:
     """Add `n_words`, `hit_spans` in words, their total `n_hit`, `item_ids` and `contaminated`.
 
@@ -31,8 +35,10 @@ def mark_contamination(
 
     Null texts have no words, in either table. An item without an id hits words but isn't listed.
     Repeated items count once, and repeated documents each get the same result.
+
+    The documents are indexed for this call alone, unless you pass their `index`.
     """
-    hits = _hits(docs, benchmark, window_words, slop)
+    hits = _hits(docs, benchmark, window_words, slop, index)
     no_items = F.array().cast(hits.schema["item_ids"].dataType)
 
     def results(hit: Column) -> dict[str, Column]:
@@ -49,24 +55,30 @@ def mark_contamination(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    slop: int = 0,
+    index: PhraseIndex | None = None,
 ) -> DataFrame:
     """The rows that `mark_contamination` finds clean, unchanged."""
-    hits = _hits(docs, benchmark, window_words, slop)
+    hits = _hits(docs, benchmark, window_words, slop, index)
     return rows_except(docs, store_thin(hits.where("spans IS NOT NULL").select(ROW_KEY)))
 
 
 @stored_result
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int) -> DataFrame:
+def _hits(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int, index: PhraseIndex | None
+) -> DataFrame:
     """`n_words` for each `ROW_KEY` that has words, with its `spans` and `item_ids` if it is hit."""
     if window_words < 1:
         raise ValueError("a window needs a word at least")
-    postings = store(postings_of(docs))
+    index = index or build_index(docs)
     windows = store_thin(_windows(benchmark, window_words))
-    matches = find_phrases(postings, windows.select("phrase_id", "terms").distinct(), slop)
-    lengths = store_thin(postings.groupBy(ROW_KEY).agg((F.max("position") + 1).alias("n_words")))
+    matches = find_phrases(index, windows.select("phrase_id", "terms").distinct(), slop)
+    lengths = index.documents.where("n_words > 0").select(*ROW_KEY, "n_words").distinct()
     # A proximity match may reach beyond the ends of its document.
-    covered = matches.join(lengths, ROW_KEY).select(
+    covered = matches.select(
         *ROW_KEY,
         F.greatest("start", F.lit(0)).alias("start"),
         F.least(F.col("start") + F.col("n_terms"), "n_words").alias("end"),

@@ -1,62 +1,122 @@
 """A positional inverted index over a corpus, searched for many phrases at once.
 
-The index is a table of postings: a term, and the document and position where it stands. A phrase's
-candidates are the postings of its rarest term, shifted back by that term's offset in the phrase.
-They are intersected with the shifted postings of the next rarest term, and the few that are left
-with those of the others. So the long lists of common words are shuffled last, if at all. Everything
-runs on Spark's built-in functions.
+The index is a table of postings: a term's 64-bit hash, and the document and position where it
+stands. Each task sorts its own postings by term, so indexing needs no shuffle, and a file holds one
+run of places for each term. A phrase's candidates are the postings of its rarest term, shifted back
+by that term's offset in the phrase. They are intersected with the shifted postings of the next
+rarest term, and the few that are left with those of the others. Postings of other terms, or outside
+the candidates' documents, are dropped as they are read. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.execution import store, store_thin, stored_result
-from gleanery.llm.rows import ROW_KEY, ascii_lower, probably_among, row_key
+from gleanery.llm.rows import probably_among, row_key
 from gleanery.operators.joins import lookup, salted_lookup
 from gleanery.sizing import is_small
+from gleanery.sources.store import open_store
+
+_ASCII = "".join(map(chr, range(128)))
+_FOLDED_ASCII = "".join(character.lower() if character.isalnum() else " " for character in _ASCII)
+_CANDIDATE = ["doc_no", "phrase_id", "n_terms", "start"]
+
 
-# A word is a run of ASCII digits, lower-case ASCII letters and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+@dataclass(frozen=True)
+class PhraseIndex:
+    """The `postings`, and the `documents` by number with `ROW_KEY`, `doc_id` and `n_words`."""
 
-_CANDIDATE = [*ROW_KEY, "doc_id", "phrase_id", "n_terms", "start"]
+    postings: DataFrame
+    documents: DataFrame
 
 
 def terms_of(text: Column | str) -> Column:
-    """The words of a text in order, with A to Z lower-cased; null for null."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+    """The words of a text in order, with A to Z lower-cased; null for null.
+
+    A word is a run of ASCII digits, ASCII letters and any characters beyond ASCII.
+    """
+    return F.array_remove(F.split(F.translate(text, _ASCII, _FOLDED_ASCII), " "), "")
+
 
+def build_index(docs: DataFrame, folder: str | None = None) -> PhraseIndex:
+    """Index every word of every text; a null or empty text is a document without words.
 
-def postings_of(docs: DataFrame) -> DataFrame:
-    """The index: `ROW_KEY`, `doc_id`, `position` and `term` of each word. Store it to search it."""
-    return docs.select(*row_key(), "doc_id", "text").select(
-        *ROW_KEY, "doc_id", F.posexplode(terms_of("text")).alias("position", "term")
+    In a folder, the index takes the place of an earlier one and is there for `open_index`. Without
+    one, it is a scratch table.
+    """
+    keyed = docs.select(*row_key(), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    identity = keyed.drop("text").schema
+    # A posting without a term ends each text and says which it is, so one pass finds everything.
+    words, is_end = F.array_append(terms_of("text"), ""), F.col("word") == ""
+    postings = (
+        keyed.withColumn("doc_no", F.monotonically_increasing_id())
+        .select(*identity.names, "doc_no", F.posexplode(words).alias("position", "word"))
+        .select(
+            F.when(~is_end, F.xxhash64("word")).alias("term"),
+            "doc_no",
+            "position",
+            F.when(is_end, F.to_json(F.struct(*identity.names))).alias("identity"),
+        )
+        .sortWithinPartitions("term")
     )
 
+    def documents_in(stored: DataFrame) -> DataFrame:
+        ends = stored.where("term IS NULL").withColumn("named", F.from_json("identity", identity))
+        return ends.selectExpr("doc_no", "named.*", "position AS n_words")
 
-@stored_result
-def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+    if folder is None:
+        postings = store(postings)
+        return PhraseIndex(postings.drop("identity"), store_thin(documents_in(postings)))
+    home = open_store(docs.sparkSession, folder).emptied()
+    written = home.write({"postings": postings})
+    documents = documents_in(home.preview(written).read("postings"))
+    home.commit(replace={**written, "documents": documents})
+    return open_index(docs.sparkSession, folder)
+
+
+def open_index(spark: SparkSession, folder: str) -> PhraseIndex:
+    """The index that `build_index` has finished in a folder."""
+    home = open_store(spark, folder)
+    return PhraseIndex(home.read("postings").drop("identity"), home.read("documents"))
+
+
+def narrowed(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The postings with a wanted value in a column, without a shuffle; for very many, some more."""
+    values = store_thin(wanted.select(column).distinct())
+    if is_small(values):
+        return postings.join(F.broadcast(values), column, "left_semi")
+    return probably_among(postings, values, [column], [column])[0]
+
+
+def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of the phrases, which have a unique `phrase_id` and their `terms`.
 
-    A match has the document's `ROW_KEY` and `doc_id`, the `phrase_id`, its `n_terms`, the `start`
-    in words and a `displacement`. That is 0 for the exact phrase. With `slop`, each term may stand
-    that many places from where the rarest term puts it, and the displacement is the farthest any
-    does. A phrase without terms matches nothing, and repeated rows give their matches once.
+    A match has the document's `ROW_KEY`, `doc_id` and `n_words`, the `phrase_id`, its `n_terms`,
+    the `start` in words and a `displacement`. That is 0 for the exact phrase. With `slop`, each
+    term may stand that many places from where the rarest term puts it, and the displacement is the
+    farthest any does. A phrase without terms matches nothing, and repeated rows match once.
     """
     if slop < 0:
         raise ValueError("the slop must not be negative")
-    slots = store_thin(_rarest_first(postings, phrases))
+    return _matches(phrases, index, slop)
+
+
+@stored_result
+def _matches(phrases: DataFrame, index: PhraseIndex, slop: int) -> DataFrame:
+    slots = store_thin(_rarest_first(index.postings, phrases))
+    rare = store(narrowed(index.postings, slots.where("rank <= 2"), "term"))
     candidates = store(
-        salted_lookup(postings, slots.where("rank = 1"), "term", "inner", [*ROW_KEY, "position"])
+        salted_lookup(rare, slots.where("rank = 1"), "term", "inner", ["doc_no", "position"])
         .withColumn("start", F.col("position") - F.col("offset"))
         .select(*_CANDIDATE, F.lit(0).alias("displacement"))
     )
-    candidates = store_thin(
-        _intersect(postings, candidates, slots, slop, first_rank=2, last_rank=2)
-    )
-    nearby, _ = probably_among(postings, candidates, ROW_KEY)
-    return _intersect(nearby, candidates, slots, slop, first_rank=3).distinct()
+    candidates = store_thin(_intersect(rare, candidates, slots, slop, first_rank=2, last_rank=2))
+    matches = _intersect(index.postings, candidates, slots, slop, first_rank=3)
+    return lookup(matches, index.documents.hint("merge"), "doc_no").drop("doc_no").distinct()
 
 
 def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -66,9 +126,9 @@ def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
             "phrase_id",
             F.size("terms").alias("n_terms"),
             F.posexplode("terms").alias("offset", "term"),
-        )
+        ).withColumn("term", F.xxhash64("term"))
     )
-    frequencies = _narrowed(postings, slots.select("term")).groupBy("term").count()
+    frequencies = narrowed(postings, slots, "term").groupBy("term").count()
     phrase = Window.partitionBy("phrase_id")
     return (
         lookup(slots, frequencies, "term")
@@ -91,13 +151,13 @@ def _intersect(
     last = F.least("n_terms", F.lit(last_rank))
     slots = slots.where(F.col("rank").between(first_rank, last)).drop("rank", "n_terms")
     probes = (
-        salted_lookup(candidates, slots, "phrase_id", "inner", [*ROW_KEY, "start"])
+        salted_lookup(candidates, slots, "phrase_id", "inner", ["doc_no", "start"])
         .withColumn("shift", F.explode(F.lit(list(range(-slop, slop + 1)))))
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
-    lists = _narrowed(postings, slots.select("term"))
+    lists = narrowed(narrowed(postings, candidates, "doc_no"), slots, "term")
     confirmed = (
-        probes.join(lists, [*ROW_KEY, "position", "term"], "left_semi")
+        probes.join(lists.hint("merge"), ["doc_no", "position", "term"], "left_semi")
         .groupBy(*_CANDIDATE, "offset")
         .agg(F.min(F.greatest("displacement", F.abs("shift"))).alias("displacement"))
         .groupBy(_CANDIDATE)
@@ -106,10 +166,3 @@ def _intersect(
         .drop("n_placed")
     )
     return confirmed.unionByName(candidates.where(F.col("n_terms") < first_rank))
-
-
-def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop postings that cannot match as they are read, if the wanted values are few enough."""
-    if not is_small(wanted):
-        return postings
-    return postings.join(F.broadcast(wanted), wanted.columns, "left_semi")

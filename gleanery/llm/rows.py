@@ -64,6 +64,13 @@ def with_facts(docs: DataFrame, facts: DataFrame, results: Results) -> DataFrame
     return _join(docs, facts, name, "left").withColumns(dict(results(F.col(name)))).drop(name)
 
 
+def with_rare_facts(docs: DataFrame, facts: DataFrame, results: Results) -> DataFrame:
+    """`with_facts` where most rows have none. They are read twice rather than shuffled."""
+    suspects, others = probably_among(docs, facts, row_key())
+    nothing = F.lit(None).cast(facts.schema)
+    return others.withColumns(dict(results(nothing))).union(with_facts(suspects, facts, results))
+
+
 def rows_among(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose `ROW_KEY` is in a stored table."""
     suspects, _ = probably_among(docs, keys, row_key())
@@ -77,19 +84,19 @@ def rows_except(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def probably_among(
-    rows: DataFrame, keys: DataFrame, own_key: Sequence[Column | str]
+    rows: DataFrame, keys: DataFrame, own_key: Sequence[Column | str], key: Sequence[str] = ROW_KEY
 ) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, the rows that may have a `ROW_KEY` of the table, and those that can't.
+    """Without a shuffle, the rows that may have a `key` of the table, and those that can't.
 
     The keys set bits in a filter of a fixed size, which lets more rows through the more there are.
     """
 
-    def place(key: Sequence[Column | str]) -> tuple[Column, Column]:
-        bit = F.pmod(F.hash(*key), 64 * FILTER_WORDS)
+    def place(columns: Sequence[Column | str]) -> tuple[Column, Column]:
+        bit = F.pmod(F.hash(*columns), 64 * FILTER_WORDS)
         return F.shiftright(bit, 6), F.call_function("shiftleft", F.expr("1L"), bit % 64)
 
     word_no, bits = (unused_name(rows) + part for part in ("word_no", "bits"))
-    (word, mask), (own_word, own_mask) = place(ROW_KEY), place(own_key)
+    (word, mask), (own_word, own_mask) = place(key), place(own_key)
     words = keys.groupBy(word.alias(word_no)).agg(F.bit_or(mask).alias(bits))
     probed = rows.join(F.broadcast(words), own_word == F.col(word_no), "left")
     is_set = F.zeroifnull(bits).bitwiseAND(own_mask) != 0

@@ -3,11 +3,12 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleanery.llm.decontamination import decontaminate, mark_contamination
-from gleanery.llm.phrase_index import find_phrases, postings_of
+from gleanery.llm.phrase_index import build_index, find_phrases, narrowed, open_index, terms_of
 from gleanery.sources.tables import literal_table
-from tests.builders import in_order, rows_of
+from tests.builders import executed_plan, in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import edited, odd_rows, prose, texts
 
@@ -48,7 +49,7 @@ def test_proximity_matches_tell_how_far_a_term_is_displaced(spark):
     ]
     phrases = [(1, ["the", "quick", "zebra", "jumps"]), (2, []), (3, None), (4, ["quick", "zebra"])]
     phrases = literal_table(spark, phrases, "phrase_id int, terms array<string>")
-    found = find_phrases(postings_of(texts(spark, rows)), phrases, slop=2)
+    found = find_phrases(build_index(texts(spark, rows)), phrases, slop=2)
     assert rows_of(found, "phrase_id", "doc_id", "start", "displacement") == [
         (1, 1, 0, 0),
         (1, 2, 2, 1),
@@ -80,3 +81,41 @@ def test_only_contaminated_rows_are_dropped(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     marked = mark_contamination(texts(spark, [(1, "a few words")]), benchmark(spark, []))
     assert rows_of(marked, "n_words", "n_hit", "item_ids", "contaminated") == [(3, 0, [], False)]
+
+
+def test_a_stored_index_is_sorted_by_term_and_serves_several_benchmarks(
+    spark, tmp_path, monkeypatch
+):
+    docs = texts(spark, [(1, "To be, or not to be"), (2, "not yet"), (3, None)])
+    build_index(docs, tmp_path)
+    index = open_index(spark, tmp_path)
+    assert rows_of(index.documents, "doc_id", "n_words") == [(1, 6), (2, 2), (3, 0)]
+    assert rows_of(index.postings.where("term = xxhash64('be')"), "position") == [(1,), (5,)]
+    for path in index.postings.inputFiles():
+        terms = spark.read.parquet(path).select("term").collect()
+        assert terms == in_order(terms)
+
+    monkeypatch.delattr("gleanery.llm.decontamination.build_index")
+    for item, expected in {"to be": [4, 0, 0], "not": [1, 1, 0]}.items():
+        marked = mark_contamination(docs, benchmark(spark, [(1, item)]), index=index)
+        assert rows_of(marked, "doc_id", "n_hit") == list(enumerate(expected, start=1))
+
+
+@pytest.mark.parametrize("joins", ["as_if_large", "without_broadcasts"])
+def test_postings_of_other_terms_are_not_shuffled_for_ten_megabytes_of_benchmark(
+    request, spark, joins
+):
+    request.getfixturevalue(joins)
+
+    def made_up(prefix: str, n_texts: int):
+        words = f"transform(sequence(0, 99), n -> '{prefix}' || (id * 100 + n) * 7919 % 150000)"
+        return spark.range(n_texts).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+
+    items = made_up("question", 8000)
+    assert items.selectExpr("sum(length(text))").first()[0] > 10 << 20
+    index = build_index(made_up("other", 1000).union(items.limit(2)))
+    terms = items.select(F.explode(terms_of("text"))).select(F.xxhash64("col").alias("term"))
+    wanted = narrowed(index.postings, terms, "term")
+    scan = executed_plan(wanted).split("BroadcastQueryStage")[0]
+    assert "position" in scan and "Exchange" not in scan
+    assert 200 <= wanted.count() < 200 + index.postings.count() / 100
