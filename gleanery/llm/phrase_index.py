@@ -84,12 +84,12 @@ def open_index(spark: SparkSession, folder: str) -> PhraseIndex:
     return PhraseIndex(home.read("postings").drop("identity"), home.read("documents"))
 
 
-def narrowed(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The postings with a wanted value in a column, without a shuffle; for very many, some more."""
-    values = store_thin(wanted.select(column).distinct())
-    if is_small(values):
-        return postings.join(F.broadcast(values), column, "left_semi")
-    return probably_among(postings, values, [column], [column])[0]
+def of_terms(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The postings of each wanted `term`, without a shuffle; for very many terms, a few more."""
+    terms = store_thin(wanted.select("term").distinct())
+    if is_small(terms):
+        return postings.join(F.broadcast(terms), "term", "left_semi")
+    return probably_among(postings, terms, ["term"], ["term"])[0]
 
 
 def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -108,7 +108,7 @@ def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0) -> DataF
 @stored_result
 def _matches(phrases: DataFrame, index: PhraseIndex, slop: int) -> DataFrame:
     slots = store_thin(_rarest_first(index.postings, phrases))
-    rare = store(narrowed(index.postings, slots.where("rank <= 2"), "term"))
+    rare = store(of_terms(index.postings, slots.where("rank <= 2")))
     candidates = store(
         salted_lookup(rare, slots.where("rank = 1"), "term", "inner", ["doc_no", "position"])
         .withColumn("start", F.col("position") - F.col("offset"))
@@ -128,7 +128,7 @@ def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
             F.posexplode("terms").alias("offset", "term"),
         ).withColumn("term", F.xxhash64("term"))
     )
-    frequencies = narrowed(postings, slots, "term").groupBy("term").count()
+    frequencies = of_terms(postings, slots).groupBy("term").count()
     phrase = Window.partitionBy("phrase_id")
     return (
         lookup(slots, frequencies, "term")
@@ -155,7 +155,7 @@ def _intersect(
         .withColumn("shift", F.explode(F.lit(list(range(-slop, slop + 1)))))
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
-    lists = narrowed(narrowed(postings, candidates, "doc_no"), slots, "term")
+    lists, _ = probably_among(of_terms(postings, slots), candidates, ["doc_no"], ["doc_no"])
     confirmed = (
         probes.join(lists.hint("merge"), ["doc_no", "position", "term"], "left_semi")
         .groupBy(*_CANDIDATE, "offset")

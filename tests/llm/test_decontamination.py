@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm.decontamination import decontaminate, mark_contamination
-from gleanery.llm.phrase_index import build_index, find_phrases, narrowed, open_index, terms_of
+from gleanery.llm.phrase_index import build_index, find_phrases, of_terms, open_index, terms_of
 from gleanery.sources.tables import literal_table
 from tests.builders import executed_plan, in_order, rows_of
 from tests.llm import brute_force
@@ -115,7 +115,7 @@ def test_postings_of_other_terms_are_not_shuffled_for_ten_megabytes_of_benchmark
     assert items.selectExpr("sum(length(text))").first()[0] > 10 << 20
     index = build_index(made_up("other", 1000).union(items.limit(2)))
     terms = items.select(F.explode(terms_of("text"))).select(F.xxhash64("col").alias("term"))
-    wanted = narrowed(index.postings, terms, "term")
+    wanted = of_terms(index.postings, terms)
     scan = executed_plan(wanted).split("BroadcastQueryStage")[0]
     assert "position" in scan and "Exchange" not in scan
     assert 200 <= wanted.count() < 200 + index.postings.count() / 100
