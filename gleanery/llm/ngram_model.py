@@ -172,7 +172,7 @@ def _write_cuts(blocks: DataFrame, model: NgramModel) -> None:
     words = [f"word_{place}" for place in range(model.order)]
     drawn = parcels.map_blocks(blocks, sample, ", ".join(f"{word} long" for word in words))
     firsts = (
-        store_thin(drawn)
+        store_thin(drawn.distinct())
         .repartitionByRange(n_shards, *words)
         .groupBy(F.spark_partition_id())
         .agg(F.min(F.struct(*words)).alias("first"))
