@@ -1,7 +1,9 @@
 """An exact Jaccard self-join on word shingles, by a grouped prefix join.
 
 With all shingles in one order, rare ones first, two similar sets must share shingles near their
-beginnings: in their *prefixes*. The join runs in three steps.
+beginnings: in their *prefixes*. The order comes from a count of every shingle, in as many shards as
+the corpus needs, so it is as sharp at any size. Shingles that only one text has lead its prefix and
+are dropped there and then. The join runs in three steps.
 
 1. Documents with the same prefix and size collapse into one group.
 2. Pairs of groups are filtered by their shared prefix shingles, sizes and positions. Groups are
@@ -16,9 +18,7 @@ Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012, for the longer pr
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,54 +27,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gleanery.llm.execution import batch_function, share, store, store_thin, stored_result
-from gleanery.llm.linking import (
-    BOTH,
-    LEFT,
-    RIGHT,
-    assign_tiles,
-    links_in_tiles,
-    spanning_links,
-    with_groups,
-)
+from gleanery.llm import parcels
+from gleanery.llm.execution import shuffle_partitions, store, store_thin, stored_result
+from gleanery.llm.linking import BOTH, LEFT, RIGHT, with_groups
+from gleanery.llm.parcels import PARCEL
 from gleanery.llm.rows import ROW_KEY, row_key, rows_among, rows_except, salted_join, with_facts
-from gleanery.llm.shingles import Frequencies, shingle_frequencies, shingle_set, utf8
+from gleanery.llm.shingles import shingle_set, utf8
+from gleanery.llm.similarity import Similarity, verified_links
+from gleanery.llm.words import bytes_of, cut_bytes, offsets_of
 from gleanery.operators.joins import lookup, stacked
+from gleanery.sources.scratch import scratch_scope
 
 # Prefixes are so long that similar sets share this many shingles in them, and others seldom do.
 REQUIRED_MATCHES = 4
+# A shard counts as many shingles as this much text has.
+TEXT_BYTES_PER_SHARD = 12 << 20
 
 _CELL = ("low_bundle", "high_bundle")
-_MAX_SETS_PER_SIDE = 1024
-_SHINGLES_PER_PRODUCT = 4096
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked when the Jaccard similarity of their shingle sets reaches `threshold`.
-
-    The other fields change the cost and never the result. Shingles are ordered by a table of
-    2 ** `order_bits` counters, which is broadcast at four bytes each; more of them tell rare from
-    common in a larger corpus. A task verifies two times `tile_shingles` at a time. Prefixes are
-    shuffled in `waves`, each freed before the next; more of them need less disk.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    order_bits: int = 22
-    tile_shingles: int = 1 << 19
-    waves: int = 1
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need a word at least, and the threshold must be in (0, 1]")
-        if self.waves < 1:
-            raise ValueError("the prefixes need a wave at least")
-
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold as a fraction, so that a pair exactly on it is never lost to rounding."""
-        return Fraction(self.threshold).limit_denominator(1_000_000)
+_CLASSES_PER_DOUBLING = 6
 
 
 def link_similar(
@@ -113,24 +83,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows_except(docs, surplus).unionByName(repeated)
 
 
+def families(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The `ROW_KEY` of each row that has a copy or near copy, with a label for its `component`."""
+    linked = _groups(docs, similarity, count_links=False).where("n_links > 0")
+    return linked.select(*ROW_KEY, "component")
+
+
 @stored_result
 def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Each `ROW_KEY` with its number of `repeats`, its set's size, its links and its component."""
     texts = docs.select("doc_id", "text")
-    order = shingle_frequencies(texts, similarity.shingle_words, similarity.order_bits)
-    describe = batch_function(
-        partial(_describer, similarity, share(docs.sparkSession, order)),
-        "vertex binary, size long, prefix array<long>",
-    )
-    rows = store(
-        texts.select(*row_key(), "doc_id", describe(utf8("text")).alias("set"))
-        .select(*ROW_KEY, "doc_id", "set.*")
-        .withColumn("group", F.xxhash64("size", "prefix"))
-    )
+    rows = _with_prefixes(texts, similarity)
+    open_rows = rows.where(F.size("prefix") > 0).withColumn("group", F.xxhash64("size", "prefix"))
     several_sets = (F.min("vertex") != F.max("vertex")).alias("several_sets")
-    groups = store(rows.groupBy("group", "size", "prefix").agg(several_sets))
-    members = _members(rows, _candidate_cells(groups, similarity), similarity)
-    links = _verified_links(texts, members, similarity, count_links)
+    groups = store(open_rows.groupBy("group", "size", "n_dropped", "prefix").agg(several_sets))
+    members = _members(open_rows, _candidate_cells(groups, similarity))
+    links = verified_links(texts, members, _CELL, similarity, count_links)
     return (
         with_groups(rows.select(*ROW_KEY, "doc_id", "vertex", "size"), links)
         .withColumnRenamed("size", "n_shingles")
@@ -139,6 +107,30 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
     )
 
 
+def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's key and id, and of its set a hash as `vertex`, the `size` and the `prefix`.
+
+    The prefix lacks its first `n_dropped` shingles, which no other row has.
+    """
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    row = {"id_hash": "long", "text_hash": "long", "doc_id": id_type}
+    with scratch_scope(texts.sparkSession) as keep:
+        blocks = parcels.store_blocks(
+            texts.select(*row_key(), "doc_id", utf8("text")),
+            lambda batch: (*(column.to_pylist() for column in batch.columns), batch.nbytes),
+            "".join(f"{name} array<{kind}>, " for name, kind in row.items())
+            + "texts array<binary>, n_bytes long",
+        )
+        (n_bytes,) = blocks.agg(F.zeroifnull(F.sum("n_bytes"))).first()
+        n_shards = max(shuffle_partitions(texts), math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
+        ask = partial(_shingle_parcels, similarity.shingle_words, n_shards)
+        asked = parcels.map_blocks(blocks.select("block", "texts"), ask, f"{PARCEL}, n binary")
+        classes = store(parcels.at_shards(asked, n_shards, _frequency_classes, PARCEL))
+        columns = "".join(f"{name} {kind}, " for name, kind in row.items())
+        columns += "vertex binary, size long, n_dropped long, prefix array<long>"
+        return keep(parcels.with_answers(blocks, classes, partial(_describe, similarity), columns))
+
+
 @stored_result
 def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `group` with its `bundle` and every `other` bundle that may hold a partner for it.
@@ -151,13 +143,12 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
     holders = F.sum(F.when(F.col("several_sets"), 2).otherwise(1))
 
     def only_shared(postings: DataFrame) -> DataFrame:
-        shared = store_thin(
-            postings.groupBy("shingle").agg(holders.alias("sharers")).where("sharers > 1")
-        )
-        return store_thin(salted_join(postings, shared, "shingle", "inner", ["group"]))
+        sharers = postings.groupBy("shingle").agg(holders.alias("sharers"))
+        shared = store(sharers.where("sharers > 1"))
+        return store(salted_join(postings, shared, "shingle", "inner", ["group"]))
 
-    postings = groups.select(
-        "group", "size", "several_sets", F.posexplode("prefix").alias("position", "shingle")
+    postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
+        "group", "size", "several_sets", "n_dropped + place AS position", "shingle"
     )
     postings = _in_waves(postings, similarity.waves, only_shared)
     bundles = (
@@ -172,12 +163,12 @@ def _candidate_cells(groups: DataFrame, similarity: Similarity) -> DataFrame:
     # As one of a pair's first matches, a position bounds their overlap, and so the partner's size.
     overlap = f"least(size, size - position + {REQUIRED_MATCHES - 1})"
     largest_partner = F.expr(f"{overlap} * {whole + part} DIV {part} - size AS largest_partner")
-    postings = store_thin(
+    postings = store(
         postings.join(bundles, ["group", "size"]).select(
             "shingle", "group", "size", "several_sets", "bundle", "centrality", largest_partner
         )
     )
-    offers = store_thin(
+    offers = store(
         postings.groupBy("shingle", F.col("bundle").alias("other")).agg(
             holders.alias("holders"),
             F.min("size").alias("least_size"),
@@ -203,18 +194,17 @@ def _in_waves(postings: DataFrame, waves: int, step: Callable[[DataFrame], DataF
     return stacked(*(step(postings.where(wave == number)) for number in range(waves)))
 
 
-def _members(rows: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _members(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """Expand the groups to their distinct sets, each with the key of one row that has it."""
     sets = rows.groupBy("group", "size", "vertex").agg(
         F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY)).alias("example")
     )
     bundle, other = F.col("bundle"), F.col("other")
-    least_weight = math.ceil(similarity.tile_shingles / _MAX_SETS_PER_SIDE)
     members = lookup(sets, candidates, ["group", "size"]).select(
         F.least(bundle, other).alias("low_bundle"),
         F.greatest(bundle, other).alias("high_bundle"),
         F.when(bundle < other, LEFT).when(bundle > other, RIGHT).otherwise(BOTH).alias("side"),
-        F.greatest("size", F.lit(least_weight)).alias("weight"),
+        "size",
         "vertex",
         "copies",
         "centrality",
@@ -223,59 +213,38 @@ def _members(rows: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     return store_thin(members)
 
 
-def _verified_links(
-    texts: DataFrame, members: DataFrame, similarity: Similarity, count_links: bool
-) -> DataFrame:
-    contents = rows_among(texts, members).select(*row_key(), utf8("text").alias("content"))
-    contents = store(contents.distinct())
+def _shingle_parcels(shingle_words: int, n_shards: int, block: dict) -> list:
+    """A hash's upper half picks the shard, and only its lower half travels.
 
-    def link(placed: DataFrame) -> DataFrame:
-        return links_in_tiles(lookup(placed, contents, ROW_KEY), partial(_similar, similarity))
+    So about one shingle in 2,000 shares its count with another, however large the corpus is.
+    """
+    sets = [shingle_set(text, shingle_words) for text in block["texts"]]
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    cuts = parcels.hash_cuts(shingles, n_shards)
+    halves = shingles.astype("<u4").view(np.uint8), 4 * np.arange(len(shingles) + 1)
+    return parcels.parcels_of(block["block"], cuts, halves, parcels.to_varints(counts))
 
-    if count_links:
-        return link(assign_tiles(members, _CELL, similarity.tile_shingles))
-    return spanning_links(members, _CELL, similarity.tile_shingles, link)
 
+def _frequency_classes(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Answer each shingle with a byte that grows with its count, and is 0 for a count of one."""
+    asked = pa.concat_batches(batches)
+    halves, sizes = bytes_of(asked["payload"])
+    numbers = np.unique(np.frombuffer(halves, "<u4"), return_inverse=True)[1]
+    counts = np.bincount(numbers, parcels.from_varints(bytes_of(asked["n"])[0]))
+    classes = (_CLASSES_PER_DOUBLING * np.log2(counts)).clip(max=255).astype(np.uint8)
+    yield asked["shard"], asked["block"], cut_bytes(classes[numbers], offsets_of(sizes // 4))
 
-def _describer(
-    similarity: Similarity, order: Callable[[], Frequencies]
-) -> Callable[[pa.Array], list]:
-    frequencies = order()
-    part, whole = similarity.ratio.as_integer_ratio()
 
-    def describe(text: bytes) -> dict:
-        shingles = shingle_set(text, similarity.shingle_words)
+def _describe(similarity: Similarity, block: dict, answers: np.ndarray) -> list:
+    part, whole = similarity.ratio.as_integer_ratio()
+    sets = [shingle_set(text, similarity.shingle_words) for text in block["texts"]]
+    all_classes = answers[np.unique(np.concatenate(sets), return_inverse=True)[1]]
+    described = []
+    for shingles, classes in zip(sets, np.split(all_classes, np.cumsum([*map(len, sets)]))):
         size = len(shingles)
-        rare_first = np.argsort(frequencies.of(shingles), kind="stable")
-        prefix = shingles[rare_first[: size * (whole - part) // whole + REQUIRED_MATCHES]]
+        length = size * (whole - part) // whole + REQUIRED_MATCHES
+        n_dropped = min(size - np.count_nonzero(classes), length)
+        prefix = shingles[np.argsort(classes, kind="stable")[n_dropped:length]]
         vertex = xxh3_128_digest(shingles) if size else None
-        return {"vertex": vertex, "size": size, "prefix": prefix.view(np.int64)}
-
-    return lambda texts: [describe(text) for text in texts.to_pylist()]
-
-
-def _similar(
-    similarity: Similarity, _: tuple, left: Sequence[bytes], right: Sequence[bytes]
-) -> np.ndarray:
-    sets = {text: shingle_set(text, similarity.shingle_words) for text in {*left, *right}}
-    shingles, holders = np.unique(np.concatenate([*sets.values()]), return_counts=True)
-    shared = shingles[holders > 1]
-    left_sets, right_sets = [sets[text] for text in left], [sets[text] for text in right]
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for in_left, in_right in zip(_incidence(left_sets, shared), _incidence(right_sets, shared)):
-        overlaps += (in_left @ in_right.T).astype(np.int64)
-    unions = np.add.outer([*map(len, left_sets)], [*map(len, right_sets)]) - overlaps
-    part, whole = similarity.ratio.as_integer_ratio()
-    return whole * overlaps >= part * unions
-
-
-def _incidence(sets: Sequence[np.ndarray], shingles: np.ndarray) -> Iterator[np.ndarray]:
-    """Which set holds which of the sorted shingles, for a few thousand shingles at a time."""
-    for first in range(0, len(shingles), _SHINGLES_PER_PRODUCT):
-        some = shingles[first : first + _SHINGLES_PER_PRODUCT]
-        matrix = np.zeros((len(sets), len(some)), np.float32)
-        for row, members in zip(matrix, sets):
-            near = members[members.searchsorted(some[0]) : members.searchsorted(some[-1], "right")]
-            columns = some.searchsorted(near)
-            row[columns[some[columns] == near]] = 1
-        yield matrix
+        described.append((vertex, size, n_dropped, prefix.view(np.int64)))
+    return [*(block[name] for name in (*ROW_KEY, "doc_id")), *zip(*described)]

@@ -1,13 +1,15 @@
 """The Jaccard join and the Hamming search lose no link and count each once."""
 
+from collections import Counter
 from random import Random
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.llm import jaccard, linking
+from gleanery.llm import jaccard, linking, similarity
 from gleanery.llm.jaccard import Similarity, drop_near_duplicates, link_similar
+from gleanery.llm.shingles import shingle_set
 from gleanery.llm.simhash import fingerprint, likeness, near_fingerprints
 from gleanery.sources.tables import literal_table
 from tests.builders import in_order, rows_of
@@ -32,8 +34,8 @@ def families() -> list[tuple]:
 
 
 def assert_links_are_exact(spark, length, threshold, count_links, **costs):
-    similarity, rows = Similarity(length, float(threshold), **costs), families()
-    found = link_similar(texts(spark, rows), similarity, count_links).drop("text")
+    wanted, rows = Similarity(length, float(threshold), **costs), families()
+    found = link_similar(texts(spark, rows), wanted, count_links).drop("text")
     expected = brute_force.similar(rows, length, threshold)
     assert rows_of(found) == in_order(row if count_links else row[:-1] for row in expected)
 
@@ -43,12 +45,24 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, length, threshold, cou
     assert_links_are_exact(spark, length, threshold, count_links)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.fixture
+def crowded_order(monkeypatch):
+    """Count every shingle as equally common, so that rare ones don't come first."""
+
+    def all_alike(_, batches):
+        for batch in batches:
+            answers = [b"\x01" * (len(asked) // 4) for asked in batch["payload"].to_pylist()]
+            yield batch["shard"], batch["block"], answers
+
+    monkeypatch.setattr(jaccard, "_frequency_classes", all_alike)
+
+
+@pytest.mark.usefixtures("without_broadcasts", "crowded_order")
 @pytest.mark.parametrize("threshold, count_links", [("0.55", True), ("0.75", False)])
 def test_small_tiles_a_crowded_order_and_shuffled_joins_change_nothing(
     spark, threshold, count_links
 ):
-    assert_links_are_exact(spark, 2, threshold, count_links, order_bits=12, tile_shingles=600)
+    assert_links_are_exact(spark, 2, threshold, count_links, tile_shingles=600)
 
 
 def test_shuffling_the_prefixes_in_waves_changes_nothing(spark):
@@ -63,17 +77,19 @@ def isolated_pairs() -> list[tuple]:
     return list(enumerate(f"{article} {ending}" for article in articles for ending in endings))
 
 
+@pytest.mark.usefixtures("crowded_order")
 @pytest.mark.parametrize("count_links", [True, False])
 def test_two_texts_of_one_size_and_prefix_are_compared_without_a_third(spark, count_links):
     rows = isolated_pairs()
-    found = link_similar(texts(spark, rows), Similarity(order_bits=12), count_links).drop("text")
+    found = link_similar(texts(spark, rows), count_links=count_links).drop("text")
     expected = brute_force.similar(rows, 5, "0.8")
     assert rows_of(found) == in_order(row if count_links else row[:-1] for row in expected)
 
 
+@pytest.mark.usefixtures("crowded_order")
 def test_one_of_two_near_copies_of_one_size_and_prefix_is_dropped(spark):
     rows = isolated_pairs()
-    kept = drop_near_duplicates(texts(spark, rows), Similarity(order_bits=12))
+    kept = drop_near_duplicates(texts(spark, rows))
     firsts = {(component,) for _, _, component, _ in brute_force.similar(rows, 5, "0.8")}
     assert len(firsts) == 90
     assert rows_of(kept, "doc_id") == in_order(firsts)
@@ -87,13 +103,24 @@ def test_a_large_family_of_near_copies_is_grouped_without_pairing_it_up(spark, m
     ]
     placed, link = [], linking.links_in_tiles
     monkeypatch.setattr(
-        jaccard, "links_in_tiles", lambda *args: placed.append(args[0].count()) or link(*args)
+        similarity, "links_in_tiles", lambda *args: placed.append(args[0].count()) or link(*args)
     )
     linked = link_similar(texts(spark, rows), count_links=False)
     assert rows_of(linked.select("component_id").distinct()) == [(0,)]
     assert sum(placed) < 4 * len(rows)
 
 
+def test_prefixes_hold_the_rarest_shingles_and_none_that_one_text_has_alone(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TEXT_BYTES_PER_SHARD", 2000)
+    rows = families()[len(odd_rows()) :]
+    sets = {doc_id: shingle_set(text.encode(), 3).view("i8").tolist() for doc_id, text in rows}
+    counts = Counter(shingle for own in sets.values() for shingle in own)
+    for row in jaccard._with_prefixes(texts(spark, rows), Similarity(3, 0.8)).collect():
+        rarest = sorted(map(counts.get, sets[row.doc_id]))[: row.size // 5 + 4]
+        found = [1] * row.n_dropped + sorted(map(counts.get, row.prefix))
+        assert row.n_dropped == rarest.count(1) and found == pytest.approx(rarest, rel=0.13)
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     rows = [
         (1, "a b c d e f g h i j"),
