@@ -3,32 +3,31 @@
 A host's reputation is the rate at which its pages turn out bad. Most hosts have few labelled pages
 or none, so the rate is shrunk through beta-binomial priors: a host towards its registered domain,
 that towards its public suffix, and that towards the whole crawl. How strongly is estimated at each
-level from how much siblings differ. Everything runs on Spark's built-in functions.
+level from how much siblings differ. A prior comes from the parent without the child's own pages, so
+every label counts once. Everything runs on Spark's built-in functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.execution import store_thin, stored_result
-from gleanery.llm.rows import ascii_lower, unpacked
+from gleanery.llm.public_suffixes import endings_of, with_domains
+from gleanery.llm.rows import ascii_lower, let, unpacked
 from gleanery.operators.joins import salted_lookup
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = tuple(
-    "ac.jp ac.uk blogspot.com co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn"
-    " com.mx com.tr edu.au github.io gov.uk org.uk".split()
-)
 # The least and the most labelled pages that a prior can be worth.
 PRIOR_STRENGTHS = (1.0, 1000.0)
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _LEVELS = ("crawl", "suffix", "domain", "name")
-_MAX_LABELS = 127
+# Keeps rounding from making a prior certain.
+_LEAST_RATE = 1e-9
+# A quantile is read off so many cells on either side of the mode, of this width before stretching.
+_CELLS, _CELL_WIDTH = 120, 0.05
 
 
 def host_of(url: Column | str) -> Column:
@@ -47,14 +46,15 @@ def judge_urls(
     rules: DataFrame,
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each `url` its `host`, `path`, `rule`, `verdict`, `bad_rate` and `bad_rate_bound`.
 
     `outcomes` has the `url` of labelled pages and whether they were `bad`. `rules` has a `host`, a
     `path` and a `verdict` of allow or block. A rule fits its host and all subdomains, on paths that
     start with its own. The longest rule wins, and block wins a tie. Without a rule, a page is
-    blocked if its host's bad rate exceeds `max_bad_rate` with the given posterior `confidence`.
+    blocked if its host's bad rate exceeds `max_bad_rate` with the given posterior `confidence`,
+    that is, if `bad_rate_bound` does. `suffixes` are the rules that `with_domains` takes.
 
     A url that is null or has no `://` has an empty host and path, and the crawl's reputation. An
     outcome without a host or a label is ignored; repeated outcomes all count. With no outcomes at
@@ -63,10 +63,9 @@ def judge_urls(
     located = pages.select(
         F.struct("*").alias("row"), host_of("url").alias("host"), path_of("url").alias("path")
     )
-    hosts = _host_facts(located.select("host"), outcomes, rules, suffixes)
+    hosts = _host_facts(located.select("host"), outcomes, rules, confidence, suffixes)
     fitting = F.filter("rules", lambda rule: F.startswith("path", rule["path"]))
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt("variance")
-    bound = F.greatest(F.lit(0.0), F.col("bad_rate") - margin)
+    bound = F.col("bad_rate_bound")
     by_reputation = F.when(bound > max_bad_rate, "block").otherwise("allow")
     judged = salted_lookup(located, hosts, "host", "inner", ["path"])
     return unpacked(
@@ -83,43 +82,94 @@ def judge_urls(
 
 
 def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    hosts: DataFrame,
+    outcomes: DataFrame,
+    confidence: float = 0.95,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
-    """Each `host` of a stored table with the posterior mean `bad_rate` and its `variance`."""
-    counted = (
-        outcomes.select(host_of("url").alias("host"), F.col("bad").cast("boolean"))
-        .where("host <> '' AND bad IS NOT NULL")
+    """Each distinct `host` with its posterior mean `bad_rate`, and the `bad_rate_bound` below it.
+
+    The true rate exceeds the bound with the given posterior `confidence`.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("the confidence must lie between 0 and 1")
+    labels = outcomes.select(host_of("url").alias("host"), F.col("bad").cast("boolean"))
+    counted = store_thin(
+        labels.where("host <> '' AND bad IS NOT NULL")
+        .unionByName(hosts.select("host"), allowMissingColumns=True)
         .groupBy("host")
-        .agg(F.count("*").alias("n"), F.count_if("bad").alias("bad"))
+        .agg(
+            F.count("bad").alias("n"),
+            F.count_if("bad").alias("bad"),
+            F.bool_or(F.isnull("bad")).alias("is_asked"),
+        )
     )
-    evidence, weight, levels = _with_levels(counted, suffixes), F.lit(1.0), []
+    placed = store_thin(with_domains(counted, suffixes).withColumn("crawl", F.lit(True)))
+
+    evidence, levels = placed.where("n > 0").withColumn("weight", F.lit(1.0)), []
     for depth in range(len(_LEVELS), 0, -1):
         keys = list(_LEVELS[:depth])
-        totals = (F.sum(weight * F.col(name)).alias(name) for name in ("n", "bad"))
+        totals = (F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("n", "bad"))
         evidence = store_thin(evidence.groupBy(keys).agg(*totals))
         strength = _prior_strength(evidence, keys[:-1])
-        levels.append((keys, evidence, strength))
         # Pages of one child are alike, so even a huge child tells only so much about its parent.
-        weight = (strength + 1) / (strength + F.col("n"))
+        evidence = evidence.withColumn("weight", (strength + 1) / (strength + F.col("n")))
+        levels.append((keys, evidence, strength))
 
-    rated = _with_levels(hosts, suffixes).withColumns(
-        {"bad_rate": F.lit(0.5), "variance": F.lit(0.0)}
-    )
+    rated = placed.where("is_asked").select("host", *_LEVELS)
     for keys, evidence, strength in reversed(levels):
-        rated = _updated(salted_lookup(rated, evidence, keys, "left", ["host"]), strength)
-    return rated.select("host", "bad_rate", "variance")
+        joined = salted_lookup(rated, evidence, keys, "left", ["host"]).fillna(0.0)
+        prior = _prior_of_child(strength) if keys[1:] else (F.lit(0.5), F.lit(strength))
+        rated = _updated(joined, *prior)
+    bound = beta_quantile(F.col("alpha"), F.col("beta"), 1 - confidence).alias("bad_rate_bound")
+    return store_thin(rated).select("host", F.expr("alpha / (alpha + beta) AS bad_rate"), bound)
+
+
+def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
+    """The rate below which a beta distribution has the given probability, to about 0.002.
+
+    The density is summed over the log-odds, where it has one peak and no pole, in cells that widen
+    towards both tails.
+    """
+    mode, spread = F.log(alpha / beta), F.sqrt(1 / alpha + 1 / beta)
+
+    def log_odds(cell: Column) -> Column:
+        return mode + spread * F.sinh(cell * _CELL_WIDTH)
+
+    def log_density(odds: Column) -> Column:
+        soft_plus = F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))
+        return alpha * odds - (alpha + beta) * soft_plus
+
+    def mass(odds: Column, place: Column) -> Column:
+        width = F.cosh((place - _CELLS) * _CELL_WIDTH)
+        return F.exp(log_density(odds) - log_density(mode)) * width
+
+    def fill(state: Column, own: Column) -> Column:
+        share = F.when(state["left"] <= 0, 0.0).when(state["left"] < own, state["left"] / own)
+        return _filled(state["left"] - own, state["cell"] + share.otherwise(1.0))
+
+    def cell_reached(masses: Column) -> Column:
+        wanted = probability * F.aggregate(masses, F.lit(0.0), lambda total, own: total + own)
+        return F.aggregate(masses, _filled(wanted, F.lit(-_CELLS - 0.5)), fill)["cell"]
+
+    centres = F.transform(F.sequence(F.lit(-_CELLS), F.lit(_CELLS)), log_odds)
+    return 1 / (1 + F.exp(-log_odds(let(F.transform(centres, mass), cell_reached))))
+
+
+def _filled(left: Column, cell: Column) -> Column:
+    return F.struct(left.alias("left"), cell.alias("cell"))
 
 
 @stored_result
 def _host_facts(
-    pages: DataFrame, outcomes: DataFrame, rules: DataFrame, suffixes: Sequence[str]
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: DataFrame,
+    confidence: float,
+    suffixes: DataFrame | None,
 ) -> DataFrame:
     """Each distinct host's reputation, and the `rules` for it or a domain above it."""
     hosts = store_thin(pages.distinct())
-    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(_MAX_LABELS)))
-    endings = hosts.select("host", F.explode(depths).alias("depth")).select(
-        "host", F.expr("substring_index(host, '.', -depth)").alias("ending")
-    )
     ending, path = ascii_lower("host"), F.coalesce("path", F.lit(""))
     text = F.concat(ending, path)
     by_precedence = F.struct(
@@ -127,31 +177,11 @@ def _host_facts(
     )
     rules = rules.select(ending.alias("ending"), by_precedence.alias("rule"))
     applicable = (
-        salted_lookup(endings, rules, "ending", "inner", ["host"])
+        salted_lookup(endings_of(hosts, "host", rules), rules, "ending", "inner", ["host"])
         .groupBy("host")
         .agg(F.collect_set("rule").alias("rules"))
     )
-    return host_reputation(hosts, outcomes, suffixes).join(applicable, "host", "left")
-
-
-def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add a host's `name` without user and port, its registered `domain` and public `suffix`."""
-    name = F.col("name")
-    is_address = name.rlike(r"^(?:[0-9.]+|\[.*\])$")
-    suffix, domain = F.when(is_address, ""), F.when(is_address, name)
-    for depth in sorted({known.count(".") + 1 for known in suffixes}, reverse=True):
-        of_depth = [known for known in suffixes if known.count(".") + 1 == depth]
-        listed = F.substring_index(name, ".", -depth).isin(of_depth)
-        suffix = suffix.when(listed, F.substring_index(name, ".", -depth))
-        domain = domain.when(listed, F.substring_index(name, ".", -depth - 1))
-    bare = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(?::[0-9]*)?$", "")
-    return hosts.withColumn("name", bare).withColumns(
-        {
-            "crawl": F.lit(True),
-            "suffix": suffix.otherwise(F.substring_index(name, ".", -1)),
-            "domain": domain.otherwise(F.substring_index(name, ".", -2)),
-        }
-    )
+    return host_reputation(hosts, outcomes, confidence, suffixes).join(applicable, "host", "left")
 
 
 def _prior_strength(evidence: DataFrame, parent: Sequence[str]) -> float:
@@ -177,9 +207,21 @@ def _prior_strength(evidence: DataFrame, parent: Sequence[str]) -> float:
     return min(max(possible / excess - 1, weakest), strongest) if excess > 0 else strongest
 
 
-def _updated(rated: DataFrame, strength: float) -> DataFrame:
-    """Turn the parent's posterior into the child's, given the child's `n` and `bad`."""
-    total = F.coalesce("n", F.lit(0.0)) + strength
-    mean = (F.coalesce("bad", F.lit(0.0)) + strength * F.col("bad_rate")) / total
-    variance = mean * (1 - mean) / (total + 1) + (strength / total) ** 2 * F.col("variance")
-    return rated.withColumns({"bad_rate": mean, "variance": variance}).drop("n", "bad")
+def _prior_of_child(strength: float) -> tuple[Column, Column]:
+    """The rate of the parent's posterior less the child's pages, and how many pages it is worth.
+
+    It is worth less than `strength` as long as the parent's own rate is in doubt.
+    """
+    evidence = F.expr("alpha + beta - weight * n")
+    rate = F.expr("alpha - weight * bad") / evidence
+    worth = F.greatest(evidence * strength / (evidence + strength + 1), F.lit(PRIOR_STRENGTHS[0]))
+    return F.least(F.greatest(rate, F.lit(_LEAST_RATE)), F.lit(1 - _LEAST_RATE)), worth
+
+
+def _updated(rated: DataFrame, rate: Column, worth: Column) -> DataFrame:
+    """The posterior's `alpha` and `beta`, from a prior and the row's own `n` and `bad`."""
+    posterior = {
+        "alpha": worth * rate + F.col("bad"),
+        "beta": worth * (1 - rate) + F.expr("greatest(n - bad, 0)"),
+    }
+    return rated.withColumns(posterior).drop("n", "bad", "weight")

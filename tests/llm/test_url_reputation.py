@@ -1,19 +1,26 @@
 """Rules decide first; elsewhere a host is blocked only on enough evidence."""
 
+from itertools import product
+from random import Random
+
 import pytest
+from pyspark.sql import functions as F
 
+from gleanery.llm.public_suffixes import read_suffix_list, with_domains
 from gleanery.llm.queries import URL_RULES
-from gleanery.llm.url_reputation import judge_urls
+from gleanery.llm.url_reputation import beta_quantile, judge_urls
 from gleanery.sources.tables import literal_table
 from tests.builders import in_order, rows_of
+from tests.llm import plain_reputation
 from tests.llm.corpus import RULES
 
 
-def judge(spark, urls, outcomes=(), rules=()):
+def judge(spark, urls, outcomes=(), rules=(), **options):
     return judge_urls(
         literal_table(spark, zip(urls), "url string"),
         literal_table(spark, outcomes, "url string, bad boolean"),
         literal_table(spark, rules, RULES),
+        **options,
     )
 
 
@@ -90,3 +97,76 @@ def test_reputation_is_shrunk_towards_the_domain_and_judged_by_its_lower_bound(
     assert found["new.mixed.test"].bad_rate < 0.3, "one huge host must not speak for its domain"
     assert found["new.fine0.co.uk"].bad_rate < found["unlucky.fine0.co.uk"].bad_rate < 1
     assert all(0 <= row.bad_rate_bound <= row.bad_rate for row in found.values())
+
+
+def crawl_outcomes():
+    """Made-up hosts whose bad rates differ within domains, and more so between them."""
+    rng, outcomes = Random(11), []
+    for suffix, domain in product(("com", "org", "test"), range(6)):
+        usual = rng.betavariate(0.6, 1.2)
+        for host in range(rng.randint(1, 5)):
+            n_pages, rate = rng.choice([1, 2, 9, 150]), rng.betavariate(20 * usual, 20 - 20 * usual)
+            n_bad = sum(rng.random() < rate for _ in range(n_pages))
+            outcomes += labelled(f"h{host}.d{domain}.{suffix}", n_bad, n_pages - n_bad)
+    return outcomes
+
+
+@pytest.mark.parametrize("others", [[], crawl_outcomes()], ids=["alone", "in a crawl"])
+def test_one_bad_page_counts_once_and_blocks_nothing(spark, others):
+    (row,) = judge(spark, ["http://a.b.new/"], others + labelled("a.b.new", 1, 0)).collect()
+    assert row.bad_rate == pytest.approx(0.75, abs=0.1 if others else 1e-9)
+    assert row.verdict == "allow" and row.bad_rate_bound < 0.25
+
+
+def test_rates_bounds_and_verdicts_equal_a_plain_model(spark):
+    outcomes = crawl_outcomes()
+    labels = [(url.split("/")[2], bad) for url, bad in outcomes]
+    hosts = {host for host, _ in labels} | {"new.d0.com", "d1.org", "a.new.org", "b.new", ""}
+    expected = plain_reputation.reputations(hosts, labels)
+    found = judge(spark, [f"http://{host}/" for host in hosts], outcomes).collect()
+    for row in found:
+        rate, bound = expected[row.host]
+        assert row.bad_rate == pytest.approx(rate)
+        assert row.bad_rate_bound == pytest.approx(bound, abs=0.002)
+        assert row.verdict == ("block" if bound > 0.5 else "allow")
+    assert {row.verdict for row in found} == {"allow", "block"} and len(found) == len(hosts)
+
+
+@pytest.mark.parametrize("probability", [0.01, 0.05, 0.5])
+def test_quantiles_of_flat_peaked_and_lopsided_distributions(spark, probability):
+    shapes = list(product([1e-9, 0.02, 0.5, 1.0, 1.5, 12.0, 900.0, 3e6], repeat=2))
+    table = literal_table(spark, [row for row in shapes if sum(row) >= 1], "a double, b double")
+    found = table.withColumn("x", beta_quantile(F.col("a"), F.col("b"), probability))
+    for a, b, quantile in found.collect():
+        assert quantile == pytest.approx(plain_reputation.quantile(a, b, probability), abs=0.002)
+
+
+def test_suffixes_come_from_a_list_with_wildcards_and_exceptions(spark, tmp_path):
+    (tmp_path / "list.dat").write_text("// made up\nco.id\n\n*.ck a remark\n!www.ck\na.b.co.id\n")
+    suffixes = read_suffix_list(spark, str(tmp_path / "list.dat"))
+    expected = [
+        ("www.shop.co.id:80", "co.id", "shop.co.id"),
+        ("x.y.a.b.co.id", "a.b.co.id", "y.a.b.co.id"),
+        ("co.id", "co.id", "co.id"),
+        ("a.b.c.ck", "c.ck", "b.c.ck"),
+        ("a.www.ck", "ck", "www.ck"),
+        ("ck", "ck", "ck"),
+        ("a.b.co.uk", "uk", "co.uk"),
+        ("[::1]:80", "", "[::1]"),
+        ("", "", ""),
+    ]
+    hosts = literal_table(spark, [row[:1] for row in expected], "host string")
+    assert rows_of(with_domains(hosts, suffixes), "host", "suffix", "domain") == in_order(expected)
+
+    outcomes = crawl_outcomes() + labelled("spam.co.id", 200, 0)
+    listed, unlisted = (
+        judge(spark, ["http://shop.co.id/"], outcomes, suffixes=known).first().bad_rate
+        for known in (suffixes, None)
+    )
+    assert listed < 0.6 < unlisted
+
+
+def test_a_rule_of_any_depth_fits(spark):
+    deep = "a." * 300 + "test"
+    judged = judge(spark, [f"http://b.{deep}/"], rules=[(deep, "/", "block")])
+    assert rows_of(judged, "verdict") == [("block",)]
