@@ -15,13 +15,15 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.execution import batch_function, map_batches, share, store_thin
 from gleanery.llm.letters import N_GRAM_BITS, N_SCRIPTS, Alphabet, Words
 from gleanery.llm.rows import with_results
 from gleanery.sources.scratch import scratch_scope
+from gleanery.sources.store import open_store
+from gleanery.sources.tables import literal_table
 
 UNDETERMINED = "und"
 # Bounds the model, which is broadcast, at 64 MB.
@@ -32,6 +34,7 @@ MIN_SCRIPT_SHARE = 0.05
 _N_GRAMS = 1 << N_GRAM_BITS
 # The share of each language's n-gram distribution that is taken from all languages together.
 _SMOOTHING = 0.01
+_SAVED = "languages"
 _RULED_OUT = -1e4
 _SCORES_PER_PASS = 1 << 23
 _RESULT = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
@@ -47,7 +50,11 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from the `text` and `lang` of all rows; those without label or letters are skipped."""
+    """Learn from the `text` and `lang` of all rows; those without label or letters are skipped.
+
+    Repeated rows count each time, and a table without labels gives a model without languages. More
+    than `MAX_LANGUAGES` labels are refused with a `ValueError`, since the model is broadcast.
+    """
     spark = labelled.sparkSession
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
     count = partial(_count_features, share(spark, _alphabet()))
@@ -74,6 +81,23 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(learned["lang"].to_pylist(), weights, scripts >= MIN_SCRIPT_SHARE)
 
 
+def save_languages(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Keep a model for other corpora, in place of the folder's earlier one."""
+    rows = zip(model.languages, model.weights, model.uses_script)
+    table = literal_table(spark, rows, "lang string, weights array<float>, scripts array<boolean>")
+    open_store(spark, folder).commit(replace={_SAVED: table})
+
+
+def open_languages(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that `save_languages` has kept in a folder."""
+    saved = open_store(spark, folder).read(_SAVED).toArrow().sort_by("lang")
+    weights, uses_script = (
+        saved[name].combine_chunks().flatten().to_numpy(False).reshape(-1, width)
+        for name, width in (("weights", _N_GRAMS), ("scripts", N_SCRIPTS))
+    )
+    return LanguageModel(saved["lang"].to_pylist(), weights, uses_script)
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, switch_penalty: float = 8.0
 ) -> DataFrame:

@@ -18,6 +18,7 @@ import tiktoken
 import tokenizers
 
 from gleanery.llm.bpe import SPLIT_PATTERN
+from gleanery.llm.credentials import DETECTORS, PLACEHOLDER
 from gleanery.llm.queries import BYTE_TOKENIZER, PIECE_MODEL
 from gleanery.llm.vocabularies import vocabulary_path
 
@@ -151,6 +152,38 @@ def plain_credentials(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def judged_credentials(rows: Sequence[tuple]) -> list[tuple]:
+    """Each row's id and findings with their verdicts and holders, from ids, texts and owners."""
+
+    def candidates(text: str | None) -> list[tuple]:
+        found = [
+            (match.start(), match.end(), detector, match[detector.value_group])
+            for detector in DETECTORS
+            for match in re.finditer(detector.pattern, text or "", re.ASCII)
+            if len(match[detector.value_group]) >= detector.min_length
+        ]
+        return sorted(found, key=lambda candidate: candidate[0])
+
+    holders = defaultdict(set)
+    for doc_id, text, owner in rows:
+        for *_, value in candidates(text):
+            holders[value].add((owner, doc_id))
+    results = []
+    for doc_id, text, _ in rows:
+        findings = []
+        for start, end, detector, value in candidates(text):
+            n_owners = len({owner for owner, _ in holders[value]})
+            verdict = "shared" if n_owners > 1 else "live"
+            if n_owners >= 5:
+                verdict = "example"
+            elif len(set(value)) < 7 or re.search(PLACEHOLDER, value):
+                verdict = "weak"
+            if detector.certain or verdict in ("live", "shared"):
+                findings.append((detector.kind, start, end, verdict, n_owners, len(holders[value])))
+        results.append((doc_id, findings))
+    return results
+
+
 def periodic_runs(words: Sequence, min_length: int = 24, min_repeats: int = 3) -> list[tuple]:
     """The start, length and smallest period of each run, by start and then period."""
     found = []

@@ -1,15 +1,26 @@
 """Languages are learned from invented prose and judged on texts that the model has not seen."""
 
-from itertools import product
+import re
+from collections import Counter
+from itertools import groupby, product
+from math import exp, log
 from random import Random
 from statistics import mean
 
 import numpy as np
 import pytest
 
-from gleanery.llm.language import best_paths, fit_languages, identify_languages
+from gleanery.llm.language import (
+    MAX_LANGUAGES,
+    best_paths,
+    fit_languages,
+    identify_languages,
+    open_languages,
+    save_languages,
+)
+from gleanery.llm.letters import N_GRAM_BITS, Alphabet
 from tests.builders import rows_of
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, texts
+from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, texts, words
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +89,59 @@ def test_the_best_path_beats_every_other_sequence_of_languages():
             for path in product(range(3), repeat=length)
         }
         assert tuple(paths[text_nos == text_no]) == max(totals, key=totals.get)
+
+
+def test_more_languages_than_a_model_can_hold_are_refused(spark):
+    rows = [(number, "word", f"language {number}", None) for number in range(MAX_LANGUAGES + 1)]
+    assert len(fit_languages(documents(spark, rows[1:])).languages) == MAX_LANGUAGES
+    with pytest.raises(ValueError, match=f"{MAX_LANGUAGES} languages"):
+        fit_languages(documents(spark, rows))
+
+
+def test_predictions_and_scores_equal_plain_counts_and_a_trial_of_every_path(spark):
+    rng, alphabet, penalty = Random(18), Alphabet(), 3.0
+    languages = ["alpine", "north", "south"]
+    training = {lang: words(rng, 300, lang) for lang in languages}
+
+    def n_grams(word):
+        return [int(n_gram) for some in alphabet.words([word]).n_grams for n_gram in some]
+
+    counts = {lang: Counter(sum(map(n_grams, own), [])) for lang, own in training.items()}
+
+    def word_score(word, lang):
+        total = 0
+        for n_gram in n_grams(word):
+            shares = {other: own[n_gram] / own.total() for other, own in counts.items()}
+            background = (sum(shares.values()) + 2**-N_GRAM_BITS) / (len(languages) + 1)
+            total += log(0.99 * shares[lang] + 0.01 * background)
+        return total / 3
+
+    def identify(text):
+        parts = re.findall(r"\w+", text)
+        scores = [{lang: word_score(word, lang) for lang in languages} for word in parts]
+        path = max(
+            product(languages, repeat=len(parts)),
+            key=lambda path: sum(map(dict.get, scores, path)) - penalty * len([*groupby(path)]),
+        )
+        support = Counter()
+        for lang, span in groupby(range(len(parts)), key=path.__getitem__):
+            span = list(span)
+            odds = {other: exp(sum(scores[n][other] for n in span)) for other in languages}
+            support[lang] += sum(len(parts[n]) for n in span) * odds[lang] / sum(odds.values())
+        ((lang, letters),) = support.most_common(1)
+        return lang, pytest.approx(letters / len("".join(parts)), abs=1e-4)
+
+    mixed = [
+        ", ".join(prose(rng, 1, rng.choice(languages)) for _ in range(rng.randint(1, 5)))
+        for _ in range(60)
+    ]
+    labelled = documents(spark, [(0, " ".join(own), lang, None) for lang, own in training.items()])
+    found = identify_languages(texts(spark, enumerate(mixed)), fit_languages(labelled), penalty)
+    assert rows_of(found, "doc_id", "lang_pred", "score") == [
+        (doc_id, *identify(text)) for doc_id, text in enumerate(mixed)
+    ]
+
+
+def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
+    save_languages(spark, model, tmp_path)
+    np.testing.assert_equal(vars(open_languages(spark, tmp_path)), vars(model))

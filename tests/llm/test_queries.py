@@ -1,5 +1,6 @@
 """On the sample tables, each query's counts and digests equal those worked out by brute force."""
 
+import re
 import struct
 from statistics import mean
 from zlib import crc32
@@ -12,7 +13,7 @@ from gleanery.llm import queries
 from gleanery.llm.ngram_trie import WEIGHT_STEP
 from gleanery.llm.vocabularies import vocabulary_path
 from tests.builders import executed_plan, in_order, rows_of
-from tests.llm import brute_force
+from tests.llm import brute_force, plain_reputation
 from tests.llm.brute_force import digest
 
 
@@ -93,6 +94,11 @@ def test_credential_findings(spark, sample_dir, rows):
         )
     found = queries.credential_findings(spark, sample_dir)
     assert rows_of(found, *found.columns[:5]) == in_order(expected)
+    owned = read(sample_dir, "documents", "doc_id", "text", "source")
+    assert rows_of(found, "doc_id", "spans", "n_live") == in_order(
+        (n, ",".join("{}:{}:{}".format(*one) for one in own), sum("live" in one for one in own))
+        for n, own in brute_force.judged_credentials(owned)
+    )
     assert "Python" not in executed_plan(found)
 
 
@@ -113,6 +119,17 @@ def test_url_verdicts(spark, sample_dir):
     assert rows_of(found, "page_id", "host", "path", "rule") == in_order(expected)
     assert "Python" not in executed_plan(found)
 
+    labels = read(sample_dir, "labels", "doc_id", "quality", "toxic")
+    is_bad = {str(doc_id): quality == 0 or toxic == 1 for doc_id, quality, toxic in labels}
+    numbered = [(row[1], re.sub(r".*/(\d+)(/|\.html?)?$", r"\1", row[2])) for row in expected]
+    outcomes = [(host, is_bad[number]) for host, number in numbered if number in is_bad]
+    reputations = plain_reputation.reputations({host for host, _ in numbered}, outcomes)
+    verdicts = {ending + start: verdict for ending, start, verdict in queries.URL_RULES}
+    for row in found.collect():
+        rate, bound = reputations[row.host]
+        assert (row.bad_rate, row.bad_rate_bound) == pytest.approx((rate, bound), abs=0.002)
+        assert row.verdict == verdicts.get(row.rule, "block" if bound > 0.5 else "allow")
+
 
 def test_token_alignments(spark, sample_dir, rows):
     assert rows_of(queries.token_alignments(spark, sample_dir)) == in_order(
