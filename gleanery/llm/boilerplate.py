@@ -7,11 +7,13 @@ lines whose estimate is too close to the threshold to tell have their sites coun
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.execution import store, store_thin, stored_result
-from gleanery.llm.rows import ROW_KEY, let, row_key, with_facts
+from gleanery.llm.rows import ROW_KEY, let, row_key, rows_among, salted_join, with_rare_facts
 from gleanery.operators.joins import salted_lookup
 
 # Estimates within this many standard errors of the threshold are not trusted.
@@ -20,6 +22,9 @@ DOUBT_IN_STANDARD_ERRORS = 6
 _PLACE = [*ROW_KEY, "line_no"]
 _BLANKS = " \t\r\x0b\x0c"
 
+# Gets documents; gives the `ROW_KEY` of those that have copies, with a label as `component`.
+Families = Callable[[DataFrame], DataFrame]
+
 
 def remove_boilerplate(
     docs: DataFrame,
@@ -27,6 +32,7 @@ def remove_boilerplate(
     min_sites: int = 10,
     spare_first: bool = False,
     sketch_bits: int = 12,
+    families: Families | None = None,
 ) -> DataFrame:
     """Add `kept_text`, without the lines found on `min_sites` or more sites, and `n_removed`.
 
@@ -37,9 +43,13 @@ def remove_boilerplate(
 
     With `spare_first`, each such line stays where it first occurs by `doc_id`, nulls last. An
     article that many sites have copied then survives once.
+
+    With `families`, such as `jaccard.families`, the pages that would lose a line are first grouped
+    into copies, and each group counts for the site of its first page alone. Then only lines that
+    *different* pages share go, and a widely copied article stays whole in all its copies.
     """
-    removals = _removals(docs, site, min_sites, spare_first, sketch_bits)
-    return with_facts(
+    removals = _removals(docs, site, min_sites, spare_first, sketch_bits, families)
+    return with_rare_facts(
         docs,
         removals,
         lambda removal: {
@@ -80,9 +90,14 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = 12
 
 @stored_result
 def _removals(
-    docs: DataFrame, site: str, min_sites: int, spare_first: bool, sketch_bits: int
+    docs: DataFrame,
+    site: str,
+    min_sites: int,
+    spare_first: bool,
+    sketch_bits: int,
+    families: Families | None,
 ) -> DataFrame:
-    """The `line_nos` to remove from each row that has any. No text is stored or shuffled."""
+    """The `line_nos` to remove from each row that has any. Only `families` are given any text."""
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
     lines = store(
         docs.select(*row_key(), "doc_id", site_hash, "text")
@@ -94,12 +109,30 @@ def _removals(
     )
     widespread = widespread_lines(lines, min_sites, sketch_bits).select("line")
     found = salted_lookup(lines, widespread, "line", "left_semi", _PLACE)
+    if families:
+        found = store(found)
+        pages = rows_among(docs.select("doc_id", "text"), found)
+        sightings = store(_credited_to_first_sites(found, families(store(pages))))
+        widespread = widespread_lines(sightings, min_sites, sketch_bits).select("line")
+        found = salted_lookup(found, widespread, "line", "left_semi", _PLACE)
     if spare_first:
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", *_PLACE)).alias("first")
         found = found.join(found.groupBy("line").agg(first).select("first.*"), _PLACE, "left_anti")
     return found.groupBy(ROW_KEY).agg(F.collect_set("line_no").alias("line_nos"))
 
 
+def _credited_to_first_sites(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Each `line` with its `site`, which in a family is that of the first page that has one."""
+    lines = store(lines.where("site IS NOT NULL").join(members.hint("merge"), ROW_KEY, "left"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "site"))["site"].alias("site")
+    copied = lines.where("component IS NOT NULL")
+    credited = salted_join(
+        copied.drop("site"), copied.groupBy("component").agg(first), "component", "inner", _PLACE
+    )
+    own = lines.where("component IS NULL")
+    return own.select("line", "site").union(credited.select("line", "site"))
+
+
 def _without_lines(text: Column, line_nos: Column) -> Column:
     def rejoined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from gleanery.llm.execution import store
+from gleanery.llm.language import fit_languages
 from gleanery.llm.queries import BYTE_RANKS
 from gleanery.llm.vocabularies import vocabulary_path
 from gleanery.sources.tables import literal_table
@@ -63,3 +64,32 @@ def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
     assert (result.columns[-3:], result.collect()) == (["token_ids", "n_tokens", "round_trip"], [])
+
+
+def test_near_copies_on_many_sources_leave_one_whole_article_and_a_footer_links_nothing(
+    spark, folder
+):
+    rng = Random(16)
+    article, notice = [prose(rng, 40) for _ in range(12)], prose(rng, 60, "south")
+    pages = {n: prose(rng, 30) for n in range(12)}
+    copies = {
+        100 + n: "\n".join([*article[:n], f"edit{n} {article[n]}", *article[n + 1 :]])
+        for n in range(12)
+    }
+    rows = [(n, f"{text}\n{notice}", None, str(n % 100)) for n, text in (pages | copies).items()]
+    cleaned = store(corpus_pipeline.strip_boilerplate(spark, documents(spark, rows), folder))
+    pages[0] += f"\n{notice}"
+    assert dict(rows_of(cleaned, "doc_id", "text")) == pages | copies
+    distinct = corpus_pipeline.keep_one_of_each_family(spark, cleaned, folder)
+    assert dict(rows_of(distinct, "doc_id", "text")) == pages | {100: copies[100]}
+
+
+def test_an_unlabelled_corpus_is_kept_unless_a_model_is_given(spark, folder, caplog):
+    rng = Random(17)
+    raw = documents(spark, [(1, prose(rng, 50), None, "a"), (2, "404", None, "a")])
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, raw, folder)) == rows_of(raw)
+    assert "all are kept" in caplog.text
+
+    model = fit_languages(documents(spark, [(1, prose(rng, 500), "north", None)]))
+    judged = corpus_pipeline.keep_known_languages(spark, raw, folder, model)
+    assert rows_of(judged, "doc_id", "lang") == [(1, "north")]
