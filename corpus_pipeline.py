@@ -2,11 +2,18 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns that they were
-given.
+given. In every stage:
+
+- an empty table gives an empty table with the usual columns;
+- texts are read whole, however long they are;
+- further columns pass through unchanged under any name, unless the stage says that it sets them;
+- ids may be null or repeated, since a row is judged by its text.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +21,8 @@ from gleanery.llm import bpe
 from gleanery.llm.boilerplate import remove_boilerplate
 from gleanery.llm.decontamination import decontaminate
 from gleanery.llm.execution import corpus_job
-from gleanery.llm.jaccard import drop_near_duplicates
-from gleanery.llm.language import fit_languages, identify_languages
+from gleanery.llm.jaccard import drop_near_duplicates, families
+from gleanery.llm.language import LanguageModel, fit_languages, identify_languages
 from gleanery.llm.queries import BYTE_RANKS, read_corpus_table
 from gleanery.llm.rows import unpacked
 from gleanery.llm.vocabularies import vocabulary_path
@@ -23,30 +30,42 @@ from gleanery.sources.filesystem import TemporaryFolder
 from gleanery.sources.scratch import scratch_scope, shared_folder
 from gleanery.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 # Low enough for a text that is evenly in two or three known languages.
 MIN_LANGUAGE_SCORE = 0.3
 
 
 @corpus_job
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language of the corpus, and set `lang` to the one found.
-
-    The model learns from the documents that have a `lang`. Texts that are null or have no letter
-    go, and so does everything if no document is labelled.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop documents that are in no language of the model, and set `lang` to the one found.
+
+    Without a `model`, one is learned from the documents that have a `lang`. Texts that are null or
+    have no letter go, and repeated rows stay or go together. If there is no label to learn from,
+    nothing can be judged: all rows stay as they are, with a warning.
     """
-    identified = identify_languages(_set_aside(docs, "text"), fit_languages(docs))
+    model = model or fit_languages(docs)
+    if not model.languages:
+        logger.warning("no document has a language to learn from, so all are kept")
+        return docs
+    identified = identify_languages(_set_aside(docs, "text"), model)
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return unpacked(accepted, {"lang": F.col("lang_pred")})
 
 
 @corpus_job
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and drop the documents that held nothing else.
+    """Remove the lines that different pages of many sources share, and drop pages of nothing else.
 
-    Each line is spared once, so that a widely copied article keeps its first copy. `n_chars`
-    follows the new text. Texts that were null or blank to begin with pass unchanged.
+    Copies and near copies of a page count as one source. So a widely copied article stays whole for
+    the next stage to choose from, and is not cut down to the lines in which its copies differ. Each
+    removed line is spared where it first occurs, and `n_chars` follows the new text. Texts that
+    were null or blank pass unchanged, and repeated rows are all cleaned alike.
     """
-    cleaned = remove_boilerplate(_set_aside(docs, "doc_id", "text", "source"), spare_first=True)
+    pages = _set_aside(docs, "doc_id", "text", "source")
+    cleaned = remove_boilerplate(pages, spare_first=True, families=families)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\S"))
     n_chars = F.length("kept_text").cast("long")
     return unpacked(left, {"text": F.col("kept_text"), "n_chars": n_chars})
@@ -74,7 +93,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and whether they decode to the text again, as `round_trip`.
 
-    A null text is encoded as an empty one.
+    A null text is encoded as an empty one, and each of several repeated rows is encoded.
     """
     ranks = vocabulary_path(BYTE_RANKS)
     decoded = bpe.decode(bpe.encode(_set_aside(docs, "text"), ranks), ranks)
