@@ -39,11 +39,12 @@ DOCUMENT = StructType(
     ]
 )
 
+_FILES = "files"
 _DIALECT = {**LINE_OPTIONS, "encoding": "UTF-8", "lineSep": "\n", "ignoreNullFields": False}
 
 
 class DamagedArchive(ValueError):
-    """Some of a project's documents are missing, or are there twice."""
+    """Some of an archive's documents are missing, or are there twice."""
 
 
 def catalog_documents(catalog: Catalog, files_per_document: int = FILES_PER_DOCUMENT) -> DataFrame:
@@ -97,14 +98,20 @@ def write_archive(
         )
         for table in LISTS
     }
-    return store.commit(replace={DOCUMENTS: StoredTable(DOCUMENT.jsonValue(), [place]), **orphans})
+    tables = {DOCUMENTS: StoredTable(DOCUMENT.jsonValue(), [place]), **orphans}
+    return store.commit(replace=tables, notes={_FILES: Folder(spark, path).file_sizes(".json")})
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of an archive, or of a plain folder of its JSON files; a bad line fails."""
+    """The documents of an archive, or of a plain folder of its JSON files; a bad line fails.
+
+    An archive is refused if a file has since been removed, changed in size or added.
+    """
     store = open_store(spark, folder)
-    paths = store.paths(DOCUMENTS) if store.version else [store.folder]
-    return spark.read.options(**_DIALECT).json(paths, DOCUMENT, mode="FAILFAST")
+    (path,) = store.paths(DOCUMENTS) if store.version else [store.folder]
+    if store.version and Folder(spark, path).file_sizes(".json") != store.notes[_FILES]:
+        raise DamagedArchive(f"{path} holds other files than were published there")
+    return spark.read.options(**_DIALECT).json(path, DOCUMENT, mode="FAILFAST")
 
 
 def restore_catalog(documents: DataFrame, folder: str) -> Snapshot:

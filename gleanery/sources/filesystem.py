@@ -36,12 +36,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
-    def file_sizes(self) -> dict[str, int]:
-        """The length in bytes of each file directly in the folder; none when it doesn't exist."""
+    def file_sizes(self, suffix: str) -> dict[str, int]:
+        """The length in bytes of each entry with the suffix; none when the folder doesn't exist."""
         if not self._fs.isDirectory(self._location):
             return {}
-        entries = self._fs.listStatus(self._location)
-        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+        named = ((one.getPath().getName(), one) for one in self._fs.listStatus(self._location))
+        return {name: entry.getLen() for name, entry in named if name.endswith(suffix)}
 
     def has(self, name: str) -> bool:
         """Whether a path within the folder is taken."""

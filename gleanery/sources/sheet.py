@@ -115,8 +115,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _csv_files(store: Snapshot, place: str) -> dict[str, int]:
-    sizes = Folder(store.spark, f"{store.folder}/{place}").file_sizes()
-    return {name: size for name, size in sizes.items() if name.endswith(".csv")}
+    return Folder(store.spark, f"{store.folder}/{place}").file_sizes(".csv")
 
 
 def _files_to_move(store: Snapshot) -> list[str]:

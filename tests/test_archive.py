@@ -101,4 +101,6 @@ def test_lost_repeated_or_cut_documents_leave_the_catalog_as_it_was(spark, table
         (copy / "documents.json").write_bytes(b"\n".join(damaged))
         with pytest.raises(Exception, match=message):
             archive.restore_catalog(archive.read_documents(spark, copy), catalog)
+    next(files_of(written).glob("*.json")).unlink()
+    assert main(["restore", folder, catalog]) == 2
     assert open_store(spark, catalog).version == version
