@@ -121,6 +121,25 @@ def test_prefixes_hold_the_rarest_shingles_and_none_that_one_text_has_alone(spar
         assert row.n_dropped == rarest.count(1) and found == pytest.approx(rarest, rel=0.13)
 
 
+def test_the_filter_grows_in_step_with_a_corpus_of_shared_phrases(spark, monkeypatch):
+    rng, join, candidate_rows = Random(7), jaccard.salted_join, []
+    phrases = [prose(rng, 12) for _ in range(300)]
+
+    def counting(postings, facts, *args):
+        if "other" in facts.columns:
+            candidate_rows.append(join(postings, facts, *args).count())
+            raise InterruptedError
+        return join(postings, facts, *args)
+
+    monkeypatch.setattr(jaccard, "salted_join", counting)
+    for size in (1000, 4000, 16_000):
+        made = [" ".join([*rng.choices(phrases, k=6), prose(rng, 30)]) for _ in range(size)]
+        made[::10] = [edited(rng, text, 1) for text in made[1::10]]
+        with pytest.raises(InterruptedError):
+            link_similar(texts(spark, enumerate(made)))
+    assert all(0 < more < 4.5 * fewer for fewer, more in zip(candidate_rows, candidate_rows[1:]))
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     rows = [
         (1, "a b c d e f g h i j"),
