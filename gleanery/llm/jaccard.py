@@ -27,10 +27,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gleanery.llm import parcels
 from gleanery.llm.execution import shuffle_partitions, store, store_thin, stored_result
 from gleanery.llm.linking import BOTH, LEFT, RIGHT, with_groups
-from gleanery.llm.parcels import PARCEL
+from gleanery.llm.parcels import (
+    PARCEL,
+    at_shards,
+    from_varints,
+    hash_cuts,
+    map_blocks,
+    parcels_of,
+    store_blocks,
+    to_varints,
+    with_answers,
+)
 from gleanery.llm.rows import ROW_KEY, row_key, rows_among, rows_except, salted_join, with_facts
 from gleanery.llm.shingles import shingle_set, utf8
 from gleanery.llm.similarity import Similarity, verified_links
@@ -115,7 +124,7 @@ def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     id_type = texts.schema["doc_id"].dataType.simpleString()
     row = {"id_hash": "long", "text_hash": "long", "doc_id": id_type}
     with scratch_scope(texts.sparkSession) as keep:
-        blocks = parcels.store_blocks(
+        blocks = store_blocks(
             texts.select(*row_key(), "doc_id", utf8("text")),
             lambda batch: (*(column.to_pylist() for column in batch.columns), batch.nbytes),
             "".join(f"{name} array<{kind}>, " for name, kind in row.items())
@@ -124,11 +133,11 @@ def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         (n_bytes,) = blocks.agg(F.zeroifnull(F.sum("n_bytes"))).first()
         n_shards = max(shuffle_partitions(texts), math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
         ask = partial(_shingle_parcels, similarity.shingle_words, n_shards)
-        asked = parcels.map_blocks(blocks.select("block", "texts"), ask, f"{PARCEL}, n binary")
-        classes = store(parcels.at_shards(asked, n_shards, _frequency_classes, PARCEL))
+        asked = map_blocks(blocks.select("block", "texts"), ask, f"{PARCEL}, n binary")
+        classes = store(at_shards(asked, n_shards, _frequency_classes, PARCEL))
         columns = "".join(f"{name} {kind}, " for name, kind in row.items())
         columns += "vertex binary, size long, n_dropped long, prefix array<long>"
-        return keep(parcels.with_answers(blocks, classes, partial(_describe, similarity), columns))
+        return keep(with_answers(blocks, classes, partial(_describe, similarity), columns))
 
 
 @stored_result
@@ -220,9 +229,9 @@ def _shingle_parcels(shingle_words: int, n_shards: int, block: dict) -> list:
     """
     sets = [shingle_set(text, shingle_words) for text in block["texts"]]
     shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-    cuts = parcels.hash_cuts(shingles, n_shards)
+    cuts = hash_cuts(shingles, n_shards)
     halves = shingles.astype("<u4").view(np.uint8), 4 * np.arange(len(shingles) + 1)
-    return parcels.parcels_of(block["block"], cuts, halves, parcels.to_varints(counts))
+    return parcels_of(block["block"], cuts, halves, to_varints(counts))
 
 
 def _frequency_classes(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -230,7 +239,7 @@ def _frequency_classes(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
     asked = pa.concat_batches(batches)
     halves, sizes = bytes_of(asked["payload"])
     numbers = np.unique(np.frombuffer(halves, "<u4"), return_inverse=True)[1]
-    counts = np.bincount(numbers, parcels.from_varints(bytes_of(asked["n"])[0]))
+    counts = np.bincount(numbers, from_varints(bytes_of(asked["n"])[0]))
     classes = (_CLASSES_PER_DOUBLING * np.log2(counts)).clip(max=255).astype(np.uint8)
     yield asked["shard"], asked["block"], cut_bytes(classes[numbers], offsets_of(sizes // 4))
 

@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm import ngram_trie, parcels
 from gleanery.llm.execution import (
     map_batches,
     shuffle_partitions,
@@ -30,8 +29,26 @@ from gleanery.llm.execution import (
     tuples_of,
 )
 from gleanery.llm.mapped_files import read_mapped, write_mapped
-from gleanery.llm.ngram_trie import WEIGHTS, Edge, Trie, distinct_rows
-from gleanery.llm.parcels import PARCEL, from_varints, to_varints
+from gleanery.llm.ngram_trie import (
+    WEIGHTS,
+    Edge,
+    Trie,
+    build_levels,
+    distinct_rows,
+    smoothed_weights,
+)
+from gleanery.llm.parcels import (
+    PARCEL,
+    at_shard_copies,
+    at_shards,
+    from_varints,
+    map_blocks,
+    parcels_of,
+    to_every_shard,
+    to_varints,
+    varint_counts,
+    with_answers,
+)
 from gleanery.llm.rows import ROW_KEY, with_facts
 from gleanery.llm.word_ids import (
     BOUNDARY,
@@ -151,9 +168,9 @@ def _scores(docs: DataFrame, model: NgramModel, waves: int) -> DataFrame:
         with scratch_scope(docs.sparkSession) as keep:
             with scratch_scope(docs.sparkSession) as keep_for_wave:
                 blocks = keep_for_wave(with_word_ids(word_blocks(texts), model.vocabulary))
-            asked = parcels.map_blocks(blocks, ask, PARCEL)
-            answers = parcels.at_shard_copies(asked, n_shards, partial(_search, model))
-            return keep(parcels.with_answers(blocks, answers, partial(_score, model), _COLUMNS))
+            asked = map_blocks(blocks, ask, PARCEL)
+            answers = at_shard_copies(asked, n_shards, partial(_search, model))
+            return keep(with_answers(blocks, answers, partial(_score, model), _COLUMNS))
 
     return stacked(*map(score_wave, range(waves))).dropDuplicates(ROW_KEY)
 
@@ -170,7 +187,7 @@ def _write_cuts(blocks: DataFrame, model: NgramModel) -> None:
         return list(ids[grams[:, is_drawn]])
 
     words = [f"word_{place}" for place in range(model.order)]
-    drawn = parcels.map_blocks(blocks, sample, ", ".join(f"{word} long" for word in words))
+    drawn = map_blocks(blocks, sample, ", ".join(f"{word} long" for word in words))
     firsts = (
         store_thin(drawn.distinct())
         .repartitionByRange(n_shards, *words)
@@ -191,9 +208,9 @@ def _shared_cuts(spark: SparkSession, model: NgramModel) -> tuple[Callable[[], n
 
 def _write_shards(blocks: DataFrame, model: NgramModel, discount: float) -> None:
     cuts, n_shards = _shared_cuts(blocks.sparkSession, model)
-    counted = parcels.map_blocks(blocks, partial(_gram_parcels, model.order, cuts, True), PARCEL)
-    counted = parcels.to_every_shard(counted, n_shards)
-    edges = parcels.at_shards(counted, n_shards, partial(_write_levels, model), _EDGE_COLUMNS)
+    counted = map_blocks(blocks, partial(_gram_parcels, model.order, cuts, True), PARCEL)
+    counted = to_every_shard(counted, n_shards)
+    edges = at_shards(counted, n_shards, partial(_write_levels, model), _EDGE_COLUMNS)
 
     # A context has a row for each shard that it spans, and a follower may span shards too.
     context = Window.partitionBy("context")
@@ -237,7 +254,7 @@ def _gram_parcels(order: int, cuts: Callable[[], np.ndarray], counted: bool, blo
     firsts = np.concatenate([[0], _comparable(grams).searchsorted(cuts()), [len(examples)]])
     fields = np.vstack([grams, np.bincount(ranks)]) if counted else grams
     data, offsets = to_varints(fields.T.ravel())
-    return parcels.parcels_of(block["block"], firsts, (data, offsets[:: len(fields)]))
+    return parcels_of(block["block"], firsts, (data, offsets[:: len(fields)]))
 
 
 def _write_levels(
@@ -249,7 +266,7 @@ def _write_levels(
         if sum(part.shape[1] for part in parts[1:]) > max(2 * ENTRIES_PER_SHARD, parts[0].shape[1]):
             parts = [_merged(parts)]
     counted = _merged(parts)
-    levels, edges = ngram_trie.build_levels(counted[:-1], counted[-1])
+    levels, edges = build_levels(counted[:-1], counted[-1])
     write_mapped(_path(model, f"levels-{shard}"), levels)
     if edges:
         yield [[shard] * len(edges), *zip(*edges)]
@@ -270,7 +287,7 @@ def _write_weights(
     for shard, edges in tuples_of(batches):
         levels = read_mapped(_path(model, f"levels-{shard}"))
         totals = [Edge(**edge) for edge in edges or ()]
-        weights = ngram_trie.smoothed_weights(levels, totals, discount)
+        weights = smoothed_weights(levels, totals, discount)
         write_mapped(_path(model, f"weights-{shard}"), weights)
         yield (shard,)
 
@@ -282,7 +299,7 @@ def _search(model: NgramModel, shard: int, batches: Iterator[pa.RecordBatch]) ->
         grams = from_varints(data).reshape(-1, model.order)
         searches = np.array_split(grams, math.ceil(len(grams) / _GRAMS_PER_SEARCH))
         codes = np.concatenate([trie.weight_codes(some.T) for some in searches])
-        firsts = offsets_of(parcels.varint_counts(data, sizes)) // model.order
+        firsts = offsets_of(varint_counts(data, sizes)) // model.order
         yield batch["shard"], batch["block"], cut_bytes(codes.ravel(), firsts * codes[0].size)
 
 

@@ -18,10 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm import parcels
 from gleanery.llm.execution import shuffle_partitions, store_thin
 from gleanery.llm.mapped_files import read_mapped, write_mapped
-from gleanery.llm.parcels import PARCEL, from_varints, packed, to_varints
+from gleanery.llm.parcels import (
+    PARCEL,
+    at_shard_copies,
+    at_shards,
+    from_varints,
+    hash_cuts,
+    map_blocks,
+    packed,
+    parcels_of,
+    store_blocks,
+    to_every_shard,
+    to_varints,
+    with_answers,
+)
 from gleanery.llm.rows import row_key
 from gleanery.llm.shingles import word_hashes
 from gleanery.llm.words import add_counts, bytes_of, cut_bytes, number_words, offsets_of, sums_by
@@ -53,7 +65,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     A block's `n_tokens` counts its words and the end of each text. A null text has no words.
     """
     texts = docs.select(*row_key(), F.coalesce("text", F.lit("")).alias("text"))
-    return parcels.store_blocks(texts, _pack, f"{_KEPT_COLUMNS}, n_distinct long, words binary")
+    return store_blocks(texts, _pack, f"{_KEPT_COLUMNS}, n_distinct long, words binary")
 
 
 def count_words(blocks: DataFrame, folder: str) -> Vocabulary:
@@ -61,20 +73,20 @@ def count_words(blocks: DataFrame, folder: str) -> Vocabulary:
     (n_entries,) = blocks.agg(F.zeroifnull(F.sum("n_distinct"))).first()
     n_shards = max(shuffle_partitions(blocks), math.ceil(n_entries / ENTRIES_PER_SHARD))
     count = partial(_word_parcels, n_shards, True)
-    counted = parcels.map_blocks(blocks, count, f"{PARCEL}, n binary")
+    counted = map_blocks(blocks, count, f"{PARCEL}, n binary")
     write = partial(_write_shard, folder)
-    sizes = parcels.at_shards(parcels.to_every_shard(counted, n_shards), n_shards, write, "n long")
+    sizes = at_shards(to_every_shard(counted, n_shards), n_shards, write, "n long")
     return Vocabulary(folder, n_shards, store_thin(sizes).agg(F.sum("n")).first()[0])
 
 
 def with_word_ids(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The blocks with the `entries` of their distinct words in place of the words."""
-    asked = parcels.map_blocks(
+    asked = map_blocks(
         blocks.select("block", "words"), partial(_word_parcels, vocabulary.n_shards, False), PARCEL
     )
-    answers = parcels.at_shard_copies(asked, vocabulary.n_shards, partial(_look_up, vocabulary))
+    answers = at_shard_copies(asked, vocabulary.n_shards, partial(_look_up, vocabulary))
     columns = f"block long, {_KEPT_COLUMNS}, entries binary"
-    return parcels.with_answers(blocks.drop("words"), answers, _entered, columns)
+    return with_answers(blocks.drop("words"), answers, _entered, columns)
 
 
 def ids_and_counts(block: dict) -> np.ndarray:
@@ -110,7 +122,7 @@ def _word_parcels(n_shards: int, counted: bool, block: dict) -> list:
     payloads = [(hashes.view(np.uint8), 8 * np.arange(len(hashes) + 1))]
     if counted:
         payloads.append(to_varints(np.bincount(word_numbers(block))))
-    return parcels.parcels_of(block["block"], parcels.hash_cuts(hashes, n_shards), *payloads)
+    return parcels_of(block["block"], hash_cuts(hashes, n_shards), *payloads)
 
 
 def _hashes_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,8 @@
+from io import BytesIO
+from types import FunctionType
+
 import pytest
+from pyspark import cloudpickle
 
 from gleanery import sizing
 
@@ -7,3 +11,22 @@ from gleanery import sizing
 def without_broadcasts(as_if_large, monkeypatch):
     """Take the paths for tables that are too large to be broadcast."""
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+
+
+class _WithoutTheLibrary(cloudpickle.Pickler):
+    def reducer_override(self, value):
+        if isinstance(value, (FunctionType, type)):
+            home = value.__module__.split(".")
+            assert home[0] != "gleanery" or home[1] == "llm", f"executors would need {value}"
+        return super().reducer_override(value)
+
+
+@pytest.fixture(autouse=True)
+def task_code_travels_whole(monkeypatch):
+    """Refuse task code that would have to import the package, which executors may not have."""
+
+    def dumps(value, protocol=None):
+        _WithoutTheLibrary(pickled := BytesIO(), protocol).dump(value)
+        return pickled.getvalue()
+
+    monkeypatch.setattr(cloudpickle, "dumps", dumps)
