@@ -1,4 +1,4 @@
-"""Ascending whole numbers in about 2 + log2(largest / count) bits each, searched without unpacking.
+"""Ascending whole numbers in about 2 + log2(largest / count) bits each, with a successor search.
 
 Each number's low bits are stored as they are. Its high bits set one bit of a vector, at their value
 plus the number's index. See Vigna, "Quasi-succinct indices", WSDM 2013.
@@ -10,8 +10,6 @@ from functools import cached_property
 
 import numpy as np
 
-from gleanery.llm.words import offsets_of
-
 _HEADER_BYTES = 24
 
 
