@@ -2,6 +2,10 @@
 
 A record may be delivered again at any time, so every id seen stays in Spark's state store. Rows are
 cut down to the columns a summary needs before they are shuffled there.
+
+A stream drops duplicates only after that shuffle, so all copies of a record meet in one task. If a
+source may repeat one record by the million, say `expect_floods`: every task then thins out its own
+rows first, at the cost of sending them through Python.
 """
 
 from __future__ import annotations
@@ -23,13 +27,15 @@ DATASET_REGISTRY = "dataset_registry"
 CLASS_COUNTS = "class_counts"
 
 
-def track_datasets(records: DataFrame, folder: str) -> DataStreamWriter:
+def track_datasets(
+    records: DataFrame, folder: str, expect_floods: bool = False
+) -> DataStreamWriter:
     """Keep `dataset_registry` current: each address's first and latest record, and its hits."""
     sighting = ("fetched_at", "record_id")
     registry = (
         records.where(is_filled("project_url"))
         .select("project_url", *sighting, "query_string", "title", "license")
-        .transform(_first_deliveries)
+        .transform(_first_deliveries, expect_floods)
         .groupBy("project_url")
         .agg(
             F.min(F.struct(*sighting, "query_string")).alias("first"),
@@ -50,7 +56,9 @@ def track_datasets(records: DataFrame, folder: str) -> DataStreamWriter:
     return upsert_into(registry, folder, DATASET_REGISTRY, ["project_url"])
 
 
-def track_class_counts(records: DataFrame, scheme: ClassScheme, folder: str) -> DataStreamWriter:
+def track_class_counts(
+    records: DataFrame, scheme: ClassScheme, folder: str, expect_floods: bool = False
+) -> DataStreamWriter:
     """Keep `class_counts` current: the records per source, project type and primary class."""
     key = ("source", "project_type", "primary_class")
     coded = classify_industry(records, scheme.rules, scheme.file_kinds)
@@ -58,7 +66,7 @@ def track_class_counts(records: DataFrame, scheme: ClassScheme, folder: str) ->
         with_label(coded, "primary_code", "primary_class", scheme.divisions)
         .withColumnRenamed("type", "project_type")
         .select("record_id", *key, "is_fallback", "fetched_at")
-        .transform(_first_deliveries)
+        .transform(_first_deliveries, expect_floods)
         .groupBy(*key)
         .agg(
             F.count("*").alias("n_projects"),
@@ -69,16 +77,13 @@ def track_class_counts(records: DataFrame, scheme: ClassScheme, folder: str) ->
     return upsert_into(counts, folder, CLASS_COUNTS, key)
 
 
-def _first_deliveries(records: DataFrame) -> DataFrame:
-    """Each record once, however often and however much later it is delivered again.
-
-    A stream drops duplicates only after its shuffle, with one entry of state per id. Each task
-    thins out its own rows first, so that a flood of copies of one record doesn't all go to one
-    task.
-    """
+def _first_deliveries(records: DataFrame, expect_floods: bool) -> DataFrame:
+    """Each record once, however often and however much later it is delivered again."""
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
 
-    return records.mapInArrow(thinned, records.schema).dropDuplicates(["record_id"])
+    if expect_floods:
+        records = records.mapInArrow(thinned, records.schema)
+    return records.dropDuplicates(["record_id"])

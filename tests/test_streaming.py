@@ -45,10 +45,11 @@ def feed(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
 
 
-def test_the_registry_ignores_repeats_and_older_records(feed):
-    stream = feed("staged_records", records.track_datasets)
+@pytest.mark.parametrize("expect_floods", [False, True])
+def test_the_registry_ignores_repeats_and_older_records(feed, expect_floods):
+    stream = feed("staged_records", partial(records.track_datasets, expect_floods=expect_floods))
     newest = record(5, project_url="a", title="new", license=None)
-    stream.deliver(newest)
+    stream.deliver(newest, newest)
     stream.deliver(newest, record(1, project_url="a", title="old", license="x", query_string="q"))
     stream.repeat_last_batch()
     stored = stream.deliver(newest, record(3, project_url="a"), record(4, project_url=""))
