@@ -46,7 +46,9 @@ def corpus_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def batch_function(
-    prepare: Callable[[], Callable[[pa.Array], Any]], result_type: str
+    prepare: Callable[[], Callable[[pa.Array], Any]],
+    result_type: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that runs in Python, on a batch of values at a time.
 
@@ -57,7 +59,7 @@ def batch_function(
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
-        for batch in _small(batches):
+        for batch in _small(batches, batch_bytes):
             compute = compute or prepare()
             yield pa.array(compute(batch), arrow_type)
 
@@ -113,6 +115,18 @@ def share(spark: SparkSession, value: T) -> Callable[[], T]:
     return lambda: cloudpickle.loads(pickled.value)
 
 
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Like `share`, for a costly helper that a Python worker builds once for all its tasks."""
+    slot = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        if "helper" not in slot.value:
+            slot.value["helper"] = cloudpickle.loads(slot.value["recipe"])()
+        return slot.value["helper"]
+
+    return built
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back; a `corpus_job` frees their shuffles."""
     return materialize(rows)
@@ -144,10 +158,10 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_THIN_FILE))
 
 
-def _small(batches: Iterable[Batch]) -> Iterator[Batch]:
-    """Cut up the batches of a session that sends far larger ones than `BATCH_BYTES`."""
+def _small(batches: Iterable[Batch], batch_bytes: int = BATCH_BYTES) -> Iterator[Batch]:
+    """Cut up the batches that are far larger than wanted."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > 2 * BATCH_BYTES:
-            yield from _small([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        if len(batch) > 1 and batch.nbytes > 2 * batch_bytes:
+            yield from _small([batch[: len(batch) // 2], batch[len(batch) // 2 :]], batch_bytes)
         else:
             yield batch

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate, count, repeat
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import batch_function, map_arrays, share, store, store_thin
+from gleanery.llm.execution import batch_function, map_arrays, per_worker, share, store, store_thin
 from gleanery.llm.rows import unpacked, with_results
 from gleanery.llm.shingles import utf8
-from gleanery.llm.token_spans import NO_TOKENS, ByteLevelTokenizer, PieceTokenizer, Tokens
+from gleanery.llm.token_memo import TokenMemo
+from gleanery.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
 from gleanery.llm.vocabularies import read_vocabulary
 from gleanery.llm.words import add_counts, bytes_of, cut_bytes, offsets_of, places_in, sums_by
 from gleanery.operators.joins import lookup
@@ -30,11 +31,11 @@ MAX_BROADCAST_PAIRS = 1 << 21
 
 _ALIGNMENT = ("a_ids", "b_ids", "steps")
 _RATINGS = ("n_best", "count_sum")
-_SPACE = ord(" ")
+_SPACE, _LINE_FEED = b" \n"
 # No white space begins with any other byte of UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_REMEMBERED_TOKENS = 1 << 22
-_WORDS_PER_CALL = 1 << 10
+# Working arrays take dozens of times the bytes of their texts, and should stay in the CPU's cache.
+_SLICE_BYTES = 1 << 18
 _PAIRS_PER_FLUSH = 1 << 21
 
 
@@ -44,12 +45,12 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
     Both encode the whole text with a space before it and without special tokens. A text that is
     null or empty, or that either list of tokens doesn't spell byte for byte, has no tokens and no
     steps. Each row is aligned alone and without a shuffle. If both tokenizers keep words apart, a
-    task asks them for the spans of each distinct word once.
+    worker remembers their spans for up to about a million and a half words, some 150 MB.
     """
-    spark = docs.sparkSession
-    files = share(spark, (read_vocabulary(byte_level_path), read_vocabulary(piece_model_path)))
+    files = read_vocabulary(byte_level_path), read_vocabulary(piece_model_path)
+    aligner = per_worker(docs.sparkSession, partial(_Aligner, *files))
     columns = "a_ids array<int>, b_ids array<int>, steps string"
-    align = batch_function(lambda: _Aligner(*files()), columns)
+    align = batch_function(aligner, columns, _SLICE_BYTES)
     return with_results(
         docs, align(utf8("text")), lambda found: {name: found[name] for name in _ALIGNMENT}
     )
@@ -57,7 +58,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
 
 def with_group_listing(aligned: DataFrame) -> DataFrame:
     """Add `groups`, the ids group by group as in `a1,a2|b1;a3|b2,b3`; empty without tokens."""
-    listing = batch_function(lambda: _list_groups, "string")
+    listing = batch_function(lambda: _list_groups, "string", _SLICE_BYTES)
     return aligned.withColumn("groups", listing(F.struct(*_ALIGNMENT)))
 
 
@@ -112,16 +113,16 @@ class _Aligner:
 
     def __init__(self, byte_level: bytes, piece_model: bytes):
         self._tokenizers = ByteLevelTokenizer(byte_level), PieceTokenizer(piece_model)
-        self._forget()
+        self._memo = TokenMemo(self._tokenizers)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         words, n_words = self._words(texts)
-        entries = self._entries(words)
-        is_lost = np.logical_or(*(known.lengths(entries) == 0 for known in self._known))
-        is_spelled = sums_by(is_lost, n_words) == 0
-        entries = entries[np.repeat(is_spelled, n_words)]
+        encoded = words.dictionary_encode()
+        numbers, sides = encoded.indices.to_numpy(), self._memo.tokens(encoded.dictionary)
+        is_lost = np.logical_or(*(np.diff(side.offsets) == 0 for side in sides))
+        is_spelled = sums_by(is_lost[numbers], n_words) == 0
         first_words = offsets_of(n_words * is_spelled)
-        a, b = (known.take(entries) for known in self._known)
+        a, b = (side.take(numbers[np.repeat(is_spelled, n_words)]) for side in sides)
 
         a_cuts, b_cuts = offsets_of(a.widths), offsets_of(b.widths)
         marks = np.zeros(a_cuts[-1] + 1, np.uint8)
@@ -134,7 +135,7 @@ class _Aligner:
         return pa.StructArray.from_arrays([*ids, steps.cast(pa.string())], _ALIGNMENT)
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The texts, each with a space before it, cut before every lone space that opens a word."""
+        """The texts, each after a space, cut where a lone space opens a word or a line ends."""
         data, sizes = bytes_of(texts)
         data = np.insert(data, offsets_of(sizes)[:-1][sizes > 0], _SPACE)
         text_cuts = offsets_of(sizes + (sizes > 0))
@@ -142,35 +143,12 @@ class _Aligner:
         if all(tokenizer.splits_words for tokenizer in self._tokenizers):
             spaces = 1 + np.flatnonzero(data[1:-1] == _SPACE)
             is_cut[spaces] = (data[spaces - 1] != _SPACE) & ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+            line_ends = np.flatnonzero(data == _LINE_FEED)
+            is_cut[line_ends] = (data[line_ends - 1] > _SPACE) & (data[line_ends - 1] < 0x80)
         is_cut[text_cuts] = True
         cuts = np.flatnonzero(is_cut)
         return cut_bytes(data, cuts), np.diff(cuts.searchsorted(text_cuts))
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Each word's number among the known ones, after the new ones have been encoded."""
-        if len(self._known[0].ids) > _REMEMBERED_TOKENS:
-            self._forget()
-        encoded = words.dictionary_encode()
-        distinct, n_known = encoded.dictionary, len(self._entry_of)
-        entries = np.fromiter(map(self._entry_of.get, _listed(distinct), repeat(-1)), np.int64)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = n_known + np.arange(len(new))
-        self._entry_of.update(zip(_listed(new), count(n_known)))
-        calls = [new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL)]
-        self._known = [
-            Tokens.joined([known, *map(tokenizer.tokens, calls)])
-            for known, tokenizer in zip(self._known, self._tokenizers)
-        ]
-        return entries[encoded.indices.to_numpy()]
-
-    def _forget(self) -> None:
-        self._entry_of: dict[bytes, int] = {}
-        self._known = [NO_TOKENS, NO_TOKENS]
-
-
-def _listed(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
-
 
 def _pairs_by_row(alignments: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each row's distinct pairs of linked ids as one number, with the row and their links."""

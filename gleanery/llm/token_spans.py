@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -33,31 +34,18 @@ class Tokens(NamedTuple):
     widths: np.ndarray
     offsets: np.ndarray
 
-    @staticmethod
-    def joined(parts: Sequence[Tokens]) -> Tokens:
-        """The texts of all parts, one part after another."""
-        ids, widths, offsets = zip(*parts)
-        lengths = np.concatenate([*map(np.diff, offsets)])
-        return Tokens(np.concatenate(ids), np.concatenate(widths), offsets_of(lengths))
-
-    def lengths(self, text_nos: np.ndarray) -> np.ndarray:
-        """The number of tokens of the chosen texts."""
-        return self.offsets[text_nos + 1] - self.offsets[text_nos]
-
     def take(self, text_nos: np.ndarray) -> Tokens:
         """The chosen texts, which may repeat."""
-        lengths = self.lengths(text_nos)
-        places = places_in(self.offsets[text_nos], lengths)
+        starts = self.offsets[text_nos]
+        lengths = self.offsets[text_nos + 1] - starts
+        places = places_in(starts, lengths)
         return Tokens(self.ids[places], self.widths[places], offsets_of(lengths))
 
 
-NO_TOKENS = Tokens(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(1, np.int64))
-
-
 class SpanTokenizer(ABC):
-    """A tokenizer whose tokens spell a text that begins with a space.
+    """A tokenizer whose tokens spell a text that begins with a space or a line feed.
 
-    `splits_words` tells whether it treats what follows a single space apart from what precedes it.
+    `splits_words` tells whether it treats a word apart from the space or line feed that follows it.
     """
 
     def __init__(self, spellings: Sequence[bytes], splits_words: bool):
@@ -67,10 +55,9 @@ class SpanTokenizer(ABC):
     def tokens(self, texts: pa.Array) -> Tokens:
         """The tokens of UTF-8 texts; none for a text that its tokens' bytes don't spell."""
         decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
-        ids, spans = self._encode(decoded)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        ids = np.fromiter(chain.from_iterable(ids), np.int32)
-        character_ends = np.array([end for own in spans for _, end in own], np.int64)
+        ids, spans, lengths = self._encode(decoded)
+        ids = np.fromiter(ids, np.int32)
+        character_ends = np.fromiter(map(itemgetter(1), spans), np.int64)
 
         data, sizes = bytes_of(self._spellings.take(ids))
         spelled = cut_bytes(data, offsets_of(sizes)[offsets_of(lengths)])
@@ -79,12 +66,12 @@ class SpanTokenizer(ABC):
         ends = self._byte_ends(
             texts.filter(is_spelled), ids[kept], character_ends[kept], lengths[is_spelled]
         )
-        widths = np.diff(ends, prepend=0).astype(np.int32)
+        widths = np.diff(ends, prepend=0).astype(np.uint16)
         return Tokens(ids[kept], widths, offsets_of(lengths * is_spelled))
 
     @abstractmethod
-    def _encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[tuple[int, int]]]]:
-        """Each text's ids, and their spans in characters, the last of which ends with the text."""
+    def _encode(self, texts: list[str]) -> tuple[Iterable, Iterable, np.ndarray]:
+        """All ids in a row, their spans in characters, and how many each text has."""
 
     def _byte_ends(
         self, texts: pa.Array, ids: np.ndarray, character_ends: np.ndarray, lengths: np.ndarray
@@ -130,9 +117,10 @@ class ByteLevelTokenizer(SpanTokenizer):
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values()),
         )
 
-    def _encode(self, texts: list[str]) -> tuple[list, list]:
-        encodings = [self._tokenizer.encode(text, add_special_tokens=False) for text in texts]
-        return [one.ids for one in encodings], [one.offsets for one in encodings]
+    def _encode(self, texts: list[str]) -> tuple[Iterable, Iterable, np.ndarray]:
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+        return encoding.ids, encoding.offsets, lengths
 
 
 class PieceTokenizer(SpanTokenizer):
@@ -146,11 +134,16 @@ class PieceTokenizer(SpanTokenizer):
             else piece.replace(_PIECE_SPACE, " ").encode()
             for number, piece in enumerate(model.id_to_piece(list(range(len(model)))))
         ]
-        super().__init__(spellings, not any(map(re.compile(b"[^ ] ").search, spellings)))
-
-    def _encode(self, texts: list[str]) -> tuple[list, list]:
-        mappings = self._model.encode_as_offset_mapping([text[1:] for text in texts], num_threads=1)
-        return [one["ids"] for one in mappings], [one["offsets"] for one in mappings]
+        super().__init__(spellings, not any(map(re.compile(b"(?s)[^ ] |.\n").search, spellings)))
+
+    def _encode(self, texts: list[str]) -> tuple[Iterable, Iterable, np.ndarray]:
+        bare = [text.removeprefix(" ") for text in texts]
+        mappings = self._model.encode_as_offset_mapping(bare, num_threads=1)
+        for text, mapping in zip(texts, mappings):
+            if text[0] != " ":
+                del mapping["ids"][:1], mapping["offsets"][:1]
+        ids, spans = ([*map(itemgetter(name), mappings)] for name in ("ids", "offsets"))
+        return chain(*ids), chain(*spans), np.fromiter(map(len, ids), np.int64)
 
 
 def _continues(data: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from gleanery.llm import token_alignment
+from gleanery.llm import token_alignment, token_memo
 from gleanery.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER
 from gleanery.llm.token_alignment import align_tokens, count_links, rate_links, with_group_listing
 from gleanery.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
@@ -26,6 +26,7 @@ def test_groups_and_ratings_however_many_pairs_are_broadcast(spark, max_broadcas
     rng = Random(5)
     more = [awkward_text(rng, rng.randint(1, 40)) for _ in range(400)]
     more += [" ", "  a", "a ", "a ▁b", "<s> <unk> <0x41>", "a 　b   c \x85d", "ꙮ" * 9]
+    more += ["".join(rng.choices(["a", ".", " ", "\n", "\r", "'s"], k=12)) for _ in range(300)]
     rows = [*odd_rows(), *enumerate(more, start=100)]
     found = with_group_listing(rate_links(aligned(spark, rows), max_broadcast_pairs))
     found = found.selectExpr("doc_id", "length(steps)", "n_best", "count_sum", "groups")
@@ -53,7 +54,8 @@ def test_forgetting_words_or_encoding_whole_texts_changes_nothing(monkeypatch):
     files = [read_vocabulary(vocabulary_path(name)) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
     batches = [pa.array([prose(rng, 50), awkward_text(rng, 90)], pa.binary()) for _ in range(6)]
     expected = [*map(token_alignment._Aligner(*files), batches)]
-    monkeypatch.setattr(token_alignment, "_REMEMBERED_TOKENS", 700)
+    monkeypatch.setattr(token_memo, "REMEMBERED_BYTES", 1500)
+    monkeypatch.setattr(token_memo, "SLOTS", 64)
     forgetful, whole = token_alignment._Aligner(*files), token_alignment._Aligner(*files)
     whole._tokenizers[1].splits_words = False
     assert [*map(forgetful, batches)] == expected == [*map(whole, batches)]
