@@ -1,7 +1,7 @@
 """A positional inverted index over a corpus, searched for many phrases at once.
 
 The index is a table of postings: a term's 64-bit hash, and the document and position where it
-stands. Each task sorts its own postings by term, so indexing needs no shuffle, and a file holds one
+stands. Each task sorts its own postings by term, so indexing shuffles only texts, and a file has a
 run of places for each term. A phrase's candidates are the postings of its rarest term, shifted back
 by that term's offset in the phrase. They are intersected with the shifted postings of the next
 rarest term, and the few that are left with those of the others. Postings of other terms, or outside
@@ -15,12 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm.execution import store, store_thin, stored_result
+from gleanery.llm.execution import shuffle_partitions, store, store_thin, stored_result
 from gleanery.llm.rows import probably_among, row_key
 from gleanery.operators.joins import lookup, salted_lookup
 from gleanery.sizing import is_small
 from gleanery.sources.store import open_store
 
+# Sorting postings takes ten times the memory of their text, so tasks get less text than usual.
+_FILES_PER_PARTITION = 3
 _ASCII = "".join(map(chr, range(128)))
 _FOLDED_ASCII = "".join(character.lower() if character.isalnum() else " " for character in _ASCII)
 _CANDIDATE = ["doc_no", "phrase_id", "n_terms", "start"]
@@ -53,7 +55,8 @@ def build_index(docs: DataFrame, folder: str | None = None) -> PhraseIndex:
     # A posting without a term ends each text and says which it is, so one pass finds everything.
     words, is_end = F.array_append(terms_of("text"), ""), F.col("word") == ""
     postings = (
-        keyed.withColumn("doc_no", F.monotonically_increasing_id())
+        keyed.repartition(_FILES_PER_PARTITION * shuffle_partitions(docs))
+        .withColumn("doc_no", F.monotonically_increasing_id())
         .select(*identity.names, "doc_no", F.posexplode(words).alias("position", "word"))
         .select(
             F.when(~is_end, F.xxhash64("word")).alias("term"),
