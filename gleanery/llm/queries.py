@@ -18,7 +18,7 @@ from gleanery.llm.jaccard import Similarity, link_similar
 from gleanery.llm.language import fit_languages, identify_languages
 from gleanery.llm.ngram_model import fit_ngram_model, score_texts
 from gleanery.llm.substrings import remove_repeats
-from gleanery.llm.token_alignment import align_tokens, group_count, rate_links, with_group_listing
+from gleanery.llm.token_alignment import align_tokens, group_count, rate_links
 from gleanery.llm.token_counts import count_tokens
 from gleanery.llm.url_reputation import judge_urls, path_of
 from gleanery.llm.vocabularies import vocabulary_path
@@ -174,7 +174,7 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens line up in every document, and how usual their links are."""
     texts = read_corpus_table(spark, data_dir).select("doc_id", "text")
     aligned = align_tokens(texts, vocabulary_path(BYTE_TOKENIZER), vocabulary_path(PIECE_MODEL))
-    return with_group_listing(rate_links(aligned.drop("text"))).select(
+    return rate_links(aligned.drop("text")).select(
         "doc_id",
         F.size("a_ids").cast("long").alias("n_a"),
         F.size("b_ids").cast("long").alias("n_b"),

@@ -12,6 +12,7 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ MAX_BROADCAST_PAIRS = 1 << 21
 
 _ALIGNMENT = ("a_ids", "b_ids", "steps")
 _RATINGS = ("n_best", "count_sum")
-_SPACE, _LINE_FEED = b" \n"
+_SPACE, _LINE_FEED, _COMMA, _FULL_STOP = b" \n,."
 # No white space begins with any other byte of UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # Working arrays take dozens of times the bytes of their texts, and should stay in the CPU's cache.
@@ -56,12 +57,6 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
     )
 
 
-def with_group_listing(aligned: DataFrame) -> DataFrame:
-    """Add `groups`, the ids group by group as in `a1,a2|b1;a3|b2,b3`; empty without tokens."""
-    listing = batch_function(lambda: _list_groups, "string", _SLICE_BYTES)
-    return aligned.withColumn("groups", listing(F.struct(*_ALIGNMENT)))
-
-
 def count_links(aligned: DataFrame) -> DataFrame:
     """Each linked `a_id` and `b_id` with `n_docs`, the rows that link them, repeated rows too.
 
@@ -80,7 +75,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
 def rate_links(aligned: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
     """Add `n_best`, a row's links that `count_links` finds best, and `count_sum` over all of them.
 
-    A row without tokens gets zeros. All columns are stored on the way, so leave the texts out.
+    Also add `groups`, the ids group by group as in `a1,a2|b1;a3|b2,b3`. A row without tokens gets
+    zeros and an empty text. All columns are stored on the way, so leave the texts out.
     """
     rows = store(
         aligned.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no"))
@@ -90,17 +86,19 @@ def rate_links(aligned: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PAIR
         "bigint(a_id) << 32 | b_id AS pair", "n_docs", "is_best"
     )
     least_common = _least_common_count(counts, max_broadcast_pairs)
-    common = counts.where(F.col("n_docs") >= least_common).toArrow().sort_by("pair")
-    shared = share(aligned.sparkSession, [column.to_numpy() for column in common.columns])
+    common = counts.where(F.col("n_docs") >= least_common).toArrow()
+    known, n_docs, is_best = (column.to_numpy() for column in common.columns)
+    shared = share(aligned.sparkSession, (pd.Index(known), n_docs, is_best))
 
-    rate = batch_function(lambda: partial(_rate, *shared()), "n_best long, count_sum long")
+    columns = "n_best long, count_sum long, groups string"
+    rate = batch_function(lambda: partial(_rate, _GroupLister(), *shared()), columns, _SLICE_BYTES)
     rated = rows.withColumn("common", rate(F.struct(*alignment)))
     ratings = {name: F.col("common")[name] for name in _RATINGS}
     if least_common > 1:
         rare = _rate_rare_links(rows.select("row_no", *alignment), counts, shared)
         rated = rated.join(rare.hint("merge"), "row_no", "left")
         ratings = {name: rating + F.zeroifnull(name) for name, rating in ratings.items()}
-    return unpacked(rated, ratings)
+    return unpacked(rated, {**ratings, "groups": F.col("common.groups")})
 
 
 def group_count(steps: Column | str) -> Column:
@@ -135,7 +133,7 @@ class _Aligner:
         return pa.StructArray.from_arrays([*ids, steps.cast(pa.string())], _ALIGNMENT)
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The texts, each after a space, cut where a lone space opens a word or a line ends."""
+        """The texts, each after a space, cut where both tokenizers are sure to end a word."""
         data, sizes = bytes_of(texts)
         data = np.insert(data, offsets_of(sizes)[:-1][sizes > 0], _SPACE)
         text_cuts = offsets_of(sizes + (sizes > 0))
@@ -145,17 +143,25 @@ class _Aligner:
             is_cut[spaces] = (data[spaces - 1] != _SPACE) & ~_MAY_BEGIN_SPACE[data[spaces + 1]]
             line_ends = np.flatnonzero(data == _LINE_FEED)
             is_cut[line_ends] = (data[line_ends - 1] > _SPACE) & (data[line_ends - 1] < 0x80)
+            marks = np.flatnonzero((data == _COMMA) | (data == _FULL_STOP))
+            is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
         is_cut[text_cuts] = True
         cuts = np.flatnonzero(is_cut)
         return cut_bytes(data, cuts), np.diff(cuts.searchsorted(text_cuts))
 
 
-def _pairs_by_row(alignments: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's distinct pairs of linked ids as one number, with the row and their links."""
+def _linked_pairs(alignments: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each link as one number, and each row's number of links."""
     steps, n_links = bytes_of(alignments.field("steps"))
     a_ids = alignments.field("a_ids").flatten().to_numpy()[offsets_of(steps != B_ENDS)[:-1]]
     b_ids = alignments.field("b_ids").flatten().to_numpy()[offsets_of(steps != A_ENDS)[:-1]]
-    pairs, offsets = a_ids.astype(np.int64) << 32 | b_ids, offsets_of(n_links)
+    return a_ids.astype(np.int64) << 32 | b_ids, n_links
+
+
+def _pairs_by_row(alignments: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct linked pairs, with the row and their number of links."""
+    pairs, n_links = _linked_pairs(alignments)
+    offsets = offsets_of(n_links)
     for first, end in zip(offsets.tolist(), offsets[1:].tolist()):
         pairs[first:end].sort()
     is_first = np.diff(pairs, prepend=-1, append=-1) != 0
@@ -183,34 +189,28 @@ def _least_common_count(counts: DataFrame, max_pairs: int) -> int:
     return next((1 << bits for (bits, _), total in zip(levels, reached) if total > max_pairs), 1)
 
 
-def _places_among(known: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Each pair's place among the sorted known ones, or -1."""
-    encoded = pa.array(pairs).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    places = known.searchsorted(distinct)
-    places[places == known.searchsorted(distinct, "right")] = -1
-    return places[encoded.indices.to_numpy()]
-
-
 def _rate(
-    known: np.ndarray, n_docs: np.ndarray, is_best: np.ndarray, alignments: pa.StructArray
+    lister: _GroupLister,
+    known: pd.Index,
+    n_docs: np.ndarray,
+    is_best: np.ndarray,
+    alignments: pa.StructArray,
 ) -> pa.StructArray:
-    pairs, row_nos, n_links = _pairs_by_row(alignments)
-    places = _places_among(known, pairs)
-    places, row_nos, n_links = (column[places >= 0] for column in (places, row_nos, n_links))
-    lengths = np.bincount(row_nos, minlength=len(alignments))
-    sums = [sums_by(n_links * amounts[places], lengths) for amounts in (is_best, n_docs)]
-    return pa.StructArray.from_arrays(sums, _RATINGS)
+    pairs, n_links = _linked_pairs(alignments)
+    places = known.get_indexer(pairs)
+    places, lengths = places[places >= 0], sums_by(places >= 0, n_links)
+    sums = [sums_by(amounts[places], lengths) for amounts in (is_best, n_docs)]
+    return pa.StructArray.from_arrays([*sums, lister(alignments)], [*_RATINGS, "groups"])
 
 
-def _rate_rare_links(rows: DataFrame, counts: DataFrame, common: Callable[[], list]) -> DataFrame:
+def _rate_rare_links(rows: DataFrame, counts: DataFrame, common: Callable[[], tuple]) -> DataFrame:
     """What the pairs that were not broadcast add to each row. None of them is a hot key."""
 
     def rare_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         known = common()[0]
         for batch in batches:
             pairs, row_nos, n_links = _pairs_by_row(batch.to_struct_array())
-            is_rare = _places_among(known, pairs) < 0
+            is_rare = known.get_indexer(pairs) < 0
             yield batch["row_no"].take(row_nos[is_rare]), pairs[is_rare], n_links[is_rare]
 
     links = map_arrays(rows, rare_links, "row_no long, pair long, n_links long")
@@ -224,25 +224,30 @@ def _rate_rare_links(rows: DataFrame, counts: DataFrame, common: Callable[[], li
     )
 
 
-def _list_groups(alignments: pa.StructArray) -> pa.Array:
-    steps, n_links = bytes_of(alignments.field("steps"))
-    a_ids, b_ids = (alignments.field(name).flatten().to_numpy() for name in ("a_ids", "b_ids"))
-    a_sizes, b_sizes = (
-        np.diff(np.flatnonzero(steps[steps != other] == BOTH_END), prepend=-1)
-        for other in (B_ENDS, A_ENDS)
-    )
-    firsts = offsets_of(a_sizes + b_sizes)
-    ids = np.empty(firsts[-1], np.int32)
-    ids[places_in(firsts[:-1], a_sizes)] = a_ids
-    ids[places_in(firsts[:-1] + a_sizes, b_sizes)] = b_ids
-
-    # Each id fills a cell of fixed width, padded with zero bytes, whose last byte is its separator.
-    n_ids = int(ids.max(initial=0)) + 1
-    width = len(str(n_ids)) + 1
-    cells = np.arange(n_ids).astype(f"S{width}")[ids]
-    separators = cells.view(np.uint8)[width - 1 :: width]
-    separators[:] = ord(",")
-    separators[firsts[:-1] + a_sizes - 1] = ord("|")
-    separators[firsts[1:] - 1] = ord(";")
-    rows = np.split(cells, firsts[np.cumsum(sums_by(steps == BOTH_END, n_links))])[:-1]
-    return pa.array([row.tobytes().translate(None, b"\0")[:-1] for row in rows], pa.string())
+class _GroupLister:
+    """Spells out groups. An id fills eight bytes: its digits, zero bytes and its separator."""
+
+    def __init__(self) -> None:
+        self._digits = np.zeros(0, np.uint64)
+
+    def __call__(self, alignments: pa.StructArray) -> pa.Array:
+        steps, n_links = bytes_of(alignments.field("steps"))
+        a_ids, b_ids = (alignments.field(name).flatten().to_numpy() for name in _ALIGNMENT[:2])
+        a_sizes, b_sizes = (
+            np.diff(np.flatnonzero(steps[steps != other] == BOTH_END), prepend=-1)
+            for other in (B_ENDS, A_ENDS)
+        )
+        firsts = offsets_of(a_sizes + b_sizes)
+        ids = np.empty(firsts[-1], np.int32)
+        ids[places_in(firsts[:-1], a_sizes)] = a_ids
+        ids[places_in(firsts[:-1] + a_sizes, b_sizes)] = b_ids
+
+        if (highest := int(ids.max(initial=0))) >= len(self._digits):
+            self._digits = np.arange(2 * highest + 1).astype("S8").view(np.uint64)
+        cells = self._digits.take(ids)
+        separators = cells.view(np.uint8)[7::8]
+        separators[:] = ord(",")
+        separators[firsts[:-1] + a_sizes - 1] = ord("|")
+        separators[firsts[1:] - 1] = ord(";")
+        rows = np.split(cells, firsts[np.cumsum(sums_by(steps == BOTH_END, n_links))])[:-1]
+        return pa.array([row.tobytes().translate(None, b"\0")[:-1] for row in rows], pa.string())

@@ -23,6 +23,7 @@ import tokenizers
 from gleanery.llm.words import bytes_of, cut_bytes, offsets_of, places_in
 
 _PIECE_SPACE = "▁"
+_SPANS_A_WORD_END = re.compile(rb"(?s)[^ ] |.\n|\n.|[a-z][,.]")
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -43,9 +44,9 @@ class Tokens(NamedTuple):
 
 
 class SpanTokenizer(ABC):
-    """A tokenizer whose tokens spell a text that begins with a space or a line feed.
+    """A tokenizer whose tokens spell a text, or a part of one.
 
-    `splits_words` tells whether it treats a word apart from the space or line feed that follows it.
+    `splits_words` tells whether it keeps a word apart from a space, line feed, comma or full stop.
     """
 
     def __init__(self, spellings: Sequence[bytes], splits_words: bool):
@@ -134,14 +135,15 @@ class PieceTokenizer(SpanTokenizer):
             else piece.replace(_PIECE_SPACE, " ").encode()
             for number, piece in enumerate(model.id_to_piece(list(range(len(model)))))
         ]
-        super().__init__(spellings, not any(map(re.compile(b"(?s)[^ ] |.\n").search, spellings)))
+        super().__init__(spellings, not any(map(_SPANS_A_WORD_END.search, spellings)))
 
     def _encode(self, texts: list[str]) -> tuple[Iterable, Iterable, np.ndarray]:
-        bare = [text.removeprefix(" ") for text in texts]
-        mappings = self._model.encode_as_offset_mapping(bare, num_threads=1)
+        # A line feed keeps the model's own first space away from a text that has none.
+        given = [text[1:] if text[0] == " " else f"\n{text}" for text in texts]
+        mappings = self._model.encode_as_offset_mapping(given, num_threads=1)
         for text, mapping in zip(texts, mappings):
             if text[0] != " ":
-                del mapping["ids"][:1], mapping["offsets"][:1]
+                del mapping["ids"][:2], mapping["offsets"][:2]
         ids, spans = ([*map(itemgetter(name), mappings)] for name in ("ids", "offsets"))
         return chain(*ids), chain(*spans), np.fromiter(map(len, ids), np.int64)
 

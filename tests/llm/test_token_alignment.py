@@ -7,7 +7,7 @@ import pytest
 
 from gleanery.llm import token_alignment, token_memo
 from gleanery.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER
-from gleanery.llm.token_alignment import align_tokens, count_links, rate_links, with_group_listing
+from gleanery.llm.token_alignment import align_tokens, count_links, rate_links
 from gleanery.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
 from gleanery.llm.vocabularies import read_vocabulary, vocabulary_path
 from gleanery.sources.tables import literal_table
@@ -26,9 +26,9 @@ def test_groups_and_ratings_however_many_pairs_are_broadcast(spark, max_broadcas
     rng = Random(5)
     more = [awkward_text(rng, rng.randint(1, 40)) for _ in range(400)]
     more += [" ", "  a", "a ", "a ▁b", "<s> <unk> <0x41>", "a 　b   c \x85d", "ꙮ" * 9]
-    more += ["".join(rng.choices(["a", ".", " ", "\n", "\r", "'s"], k=12)) for _ in range(300)]
+    more += ["".join(rng.choices([*"a,. ", "\n", "\r", "'s"], k=12)) for _ in range(300)]
     rows = [*odd_rows(), *enumerate(more, start=100)]
-    found = with_group_listing(rate_links(aligned(spark, rows), max_broadcast_pairs))
+    found = rate_links(aligned(spark, rows), max_broadcast_pairs)
     found = found.selectExpr("doc_id", "length(steps)", "n_best", "count_sum", "groups")
     assert rows_of(found) == in_order((row[0], *row[4:]) for row in brute_force.alignments(rows))
 
