@@ -93,6 +93,8 @@ def map_arrays(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for arrays in step(_small(batches)):
             yield from arrow_table(arrays, arrow_schema).to_batches()
+        # The worker outlives the task, and would otherwise hold on to its peak while it idles.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = getattr(step, "func", step).__name__
     return rows.mapInArrow(run, schema)
