@@ -37,6 +37,7 @@ _SMOOTHING = 0.01
 _SAVED = "languages"
 _RULED_OUT = -1e4
 _SCORES_PER_PASS = 1 << 23
+_LEG_WORDS = 250
 _RESULT = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
@@ -126,29 +127,56 @@ def identify_languages(
 def best_paths(scores: np.ndarray, text_nos: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi: each word's language on the best path through its text.
 
-    `scores` has a row per language and a column per word. The words are regrouped by their place in
-    their text, longest text first, so that each step advances all texts at once.
+    `scores` has a row per language and a column per word. Read backwards, a path keeps its language
+    up to a word where that trails by more than the penalty, and there takes the leading one.
+    """
+    totals = _path_totals(scores, text_nos, penalty)
+    leaders, places = totals.argmax(axis=0), np.arange(len(text_nos), dtype=np.int32)
+    ends_span = np.diff(text_nos, append=-1) != 0
+    must_leave = ends_span | (totals < totals.max(axis=0) - penalty)
+    last_left = np.maximum.accumulate(np.where(must_leave, places, -1), axis=1)
+    # From a span's end to the end of the span before it; each pass doubles the spans it skips.
+    earlier_end = np.append(-1, last_left[leaders[1:], places[:-1]])
+    while not ends_span[reached := earlier_end[ends_span]].all():
+        ends_span[reached] = True
+        earlier_end = earlier_end[earlier_end]
+    return np.repeat(leaders[ends_span], np.diff(places[ends_span], prepend=-1))
+
+
+def _path_totals(scores: np.ndarray, text_nos: np.ndarray, penalty: float) -> np.ndarray:
+    """The score of the best path to each language at each word, less the leader's a word before.
+
+    Texts are cut into legs that advance side by side. A leg is run again whenever the one before it
+    ends otherwise than was assumed, so the result is exact. Since no language trails by more than
+    the penalty, a leg soon forgets its start, and two runs are usually enough.
     """
     lengths = np.bincount(text_nos)
     steps = np.arange(len(text_nos)) - (np.cumsum(lengths) - lengths)[text_nos]
-    widths = np.bincount(steps)
-    firsts = np.cumsum(widths) - widths
-    slots = firsts[steps] + np.argsort(np.argsort(-lengths))[text_nos]
+    firsts = np.flatnonzero(steps % _LEG_WORDS == 0)
+    sizes = np.diff(firsts, append=len(text_nos))
+    has_next = np.append(steps[firsts[1:]] > 0, False)
+
     totals = np.empty_like(scores)
-    totals[:, slots] = scores
-
-    moves = list(zip(firsts.tolist(), firsts[1:].tolist(), widths[1:].tolist()))
-    for before, after, width in moves:
-        so_far = totals[:, before : before + width]
-        totals[:, after : after + width] += np.maximum(so_far - so_far.max(axis=0), -penalty)
-
-    path = totals.argmax(axis=0)
-    worth_staying = totals >= totals.max(axis=0) - penalty
-    columns = np.arange(len(path))
-    for before, after, width in reversed(moves):
-        following, here = path[after : after + width], slice(before, before + width)
-        np.copyto(path[here], following, where=worth_staying[following, columns[here]])
-    return path[slots]
+    handicaps = np.zeros((len(scores), len(firsts)), scores.dtype)
+    legs = np.arange(len(firsts))
+    while len(legs):
+        legs = legs[np.argsort(-sizes[legs], kind="stable")]
+        starts, handicap = firsts[legs], handicaps.take(legs, axis=1)
+        still_running = len(legs) - np.cumsum(np.bincount(sizes[legs]))[:-1]
+        for step, width in enumerate(still_running.tolist()):
+            words = starts[:width] + step
+            totals[:, words] = so_far = scores.take(words, axis=1) + handicap[:, :width]
+            handicap = _handicap(so_far, penalty)
+        following = legs[has_next[legs]] + 1
+        handed_on = _handicap(totals[:, firsts[following] - 1], penalty)
+        legs = following[(handed_on != handicaps[:, following]).any(axis=0)]
+        handicaps[:, following] = handed_on
+    return totals
+
+
+def _handicap(totals: np.ndarray, penalty: float) -> np.ndarray:
+    """How far each language is behind at the next word, where it may take over the leading path."""
+    return np.maximum(totals - totals.max(axis=0), -penalty)
 
 
 @cache

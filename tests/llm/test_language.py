@@ -10,6 +10,7 @@ from statistics import mean
 import numpy as np
 import pytest
 
+from gleanery.llm import language
 from gleanery.llm.language import (
     MAX_LANGUAGES,
     best_paths,
@@ -91,6 +92,39 @@ def test_the_best_path_beats_every_other_sequence_of_languages():
         assert tuple(paths[text_nos == text_no]) == max(totals, key=totals.get)
 
 
+def word_by_word_path(scores: np.ndarray, penalty: float) -> list[int]:
+    totals, path = [], []
+    for word in scores.T:
+        carried = np.maximum(totals[-1] - totals[-1].max(), -penalty) if totals else 0
+        totals.append(word + carried)
+    for total in reversed(totals):
+        stays = path and total[path[-1]] >= total.max() - penalty
+        path.append(path[-1] if stays else total.argmax())
+    return path[::-1]
+
+
+@pytest.mark.parametrize("penalty", [0.0, 2.0, 1e6])
+@pytest.mark.parametrize("telling_share", [1.0, 0.002, 0.0])
+def test_long_texts_get_the_path_of_a_word_by_word_pass_even_with_ties(telling_share, penalty):
+    rng = np.random.default_rng(1)
+    lengths = [3000, 0, 1, 250, 251, 499, 1700]
+    text_nos = np.repeat(np.arange(len(lengths)), lengths)
+    is_telling = rng.random(len(text_nos)) < telling_share
+    scores = (rng.integers(-3, 1, (4, len(text_nos))) * is_telling).astype(np.float32)
+    paths = best_paths(scores, text_nos, penalty)
+    for own in (text_nos == text_no for text_no in range(len(lengths))):
+        assert paths[own].tolist() == word_by_word_path(scores[:, own], penalty)
+
+
+def test_one_huge_text_does_not_take_a_step_per_word(monkeypatch):
+    steps, handicap = [], language._handicap
+    monkeypatch.setattr(language, "_handicap", lambda *args: steps.append(1) or handicap(*args))
+    written_in = np.arange(500_000) // 40 % 3
+    scores = np.where(np.arange(3)[:, None] == written_in, 0, -2).astype(np.float32)
+    assert (best_paths(scores, np.zeros_like(written_in), 8.0) == written_in).all()
+    assert len(steps) < 1000
+
+
 def test_more_languages_than_a_model_can_hold_are_refused(spark):
     rows = [(number, "word", f"language {number}", None) for number in range(MAX_LANGUAGES + 1)]
     assert len(fit_languages(documents(spark, rows[1:])).languages) == MAX_LANGUAGES
