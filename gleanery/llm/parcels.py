@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -24,6 +24,11 @@ from gleanery.llm.words import bytes_of, cut_bytes, offsets_of
 
 PARCEL = "shard int, block long, payload binary"
 
+# A block's number is that of the partition that made it, then its place there in this many bits.
+_PLACE_BITS = 33
+# Steps of this share of a circle stay evenly spread, however many are taken.
+_GOLDEN_CUT = (math.sqrt(5) - 1) / 2
+
 # Gets a shard's number and its parcels in batches; yields the columns of result rows.
 ShardStep = Callable[[int, Iterator[pa.RecordBatch]], Iterable[Sequence]]
 
@@ -100,8 +105,7 @@ def with_answers(
         data, _ = bytes_of(own.sort_by("shard")["payload"].combine_chunks())
         return arrow_table(step(block.to_pylist()[0], data), arrow_schema)
 
-    met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return met.applyInArrow(meet_answers, schema)
+    return _by_block(blocks).cogroup(_by_block(answers)).applyInArrow(meet_answers, schema)
 
 
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +147,15 @@ def packed(values: np.ndarray) -> bytes:
     return to_varints(values)[0].tobytes()
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Deal the blocks out in turn. They are so few per task that hashing would pile some up."""
+    n_tasks = shuffle_partitions(rows)
+    stride = next(n for n in count(round(n_tasks * _GOLDEN_CUT)) if math.gcd(n, n_tasks) == 1)
+    partition, place = F.shiftright("block", _PLACE_BITS), F.col("block") % (1 << _PLACE_BITS)
+    dealt = rows.withColumn("task", ((partition + place * stride) % n_tasks).cast("int"))
+    return dealt.repartitionById(n_tasks, F.col("task")).groupBy("task", "block")
+
+
 def _by_shard(dealt: DataFrame, step: ShardStep, columns: str) -> DataFrame:
     def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for shard, slices in groupby(_shard_slices(batches), key=itemgetter(0)):
