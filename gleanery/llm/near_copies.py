@@ -3,10 +3,11 @@
 No radius in 64 bits tells a lightly edited copy from another text. So a long fingerprint has 16
 independent parts, each with block tables of its own. Those find every two fingerprints that lie
 within a Hamming radius of 2 in any part, under keys of 32 bits, which stay selective among billions
-of texts. The pairs that are also near as a whole are the candidates, and only they are verified.
+of texts. The pairs that are also near as a whole are the candidates, and they are verified.
 
 Word pairs do the voting. One edit spoils five shingles but only two pairs, so copies on the
 threshold of similarity still differ in just a tenth of their bits, and 95% of them share a key.
+No key or radius holds for every similar pair, so an exact check follows and links the rest.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.execution import batch_function, store, store_thin, stored_result
 from gleanery.llm.linking import BOTH, links_in_tiles, spanning_links, with_groups
+from gleanery.llm.missed_links import missed_links
 from gleanery.llm.rows import ROW_KEY, row_key, salted_join, with_facts
 from gleanery.llm.shingles import utf8
 from gleanery.llm.simhash import BITS, table_masks, votes
@@ -58,10 +60,10 @@ def group_near_copies(
 ) -> DataFrame:
     """Add each text's long `fingerprint`, and as `component_id` the least id that its links reach.
 
-    Two rows are linked if their texts have the `similarity`, and a chain of candidates joins them:
-    of fingerprints that share a key and lie within the `radius`. So no link is ever false, and
-    equal texts are always linked, repeated rows too. A text that is null or has no words is linked
-    with nothing. A component has a null id only if all its rows do.
+    Two rows are linked exactly if their texts have the `similarity`, so equal texts always are,
+    repeated rows too. The `radius` decides how many links the fingerprints find and how many are
+    left to the exact check; it changes the cost and never the result. A text that is null or has no
+    words is linked with nothing. A component has a null id only if all its rows do.
     """
     described = store(_described(docs))
     groups = _groups(described, docs, similarity, radius).dropDuplicates(ROW_KEY)
@@ -101,7 +103,8 @@ def hamming_components(fingerprints: DataFrame, radius: int = RADIUS) -> DataFra
     """The `component` of each `vertex` whose `fingerprint` shares a key with one in the radius.
 
     The input is a stored table with each long fingerprint once. `centrality` counts the sharers
-    of its keys, and is highest for the original of a family.
+    of its keys, and is highest for the original of a family. These are candidates only: near
+    fingerprints that share no key stay apart here, and `missed_links` joins their texts.
     """
     masks = table_masks(PART_RADIUS, BLOCKS_PER_PART).view(np.int64).tolist()
     keys = (F.xxhash64("part_no", F.lit(mask), F.col("bits").bitwiseAND(mask)) for mask in masks)
@@ -172,8 +175,19 @@ def _groups(
     links = verified_links(
         docs.select("doc_id", "text"), store_thin(members), ["component"], similarity, False
     )
+    (n_chars,) = described.agg(F.zeroifnull(F.sum("n_chars"))).first()
+    missed = missed_links(docs, _compared(described, near), similarity, n_chars)
     rows = described.withColumn("vertex", F.when(F.col("has_words"), F.col("text_hash")))
-    return with_groups(rows, links).select(*described.columns, "component_id")
+    return with_groups(rows, stacked(links, missed)).select(*described.columns, "component_id")
+
+
+@stored_result
+def _compared(described: DataFrame, near: DataFrame) -> DataFrame:
+    """The `ROW_KEY` of each row that has a copy or a candidate, with their common `family`."""
+    keys, families = described.select(ROW_KEY), near.selectExpr("text_hash", "component AS family")
+    rows = store_thin(salted_join(keys, families, "text_hash", "inner", ROW_KEY))
+    with_others = rows.groupBy("family").count().where("count > 1")
+    return salted_join(rows, with_others, "family", "left_semi", ROW_KEY).dropDuplicates(ROW_KEY)
 
 
 def _within_radius(radius: int, _: tuple, *sides: Sequence[bytes]) -> np.ndarray:

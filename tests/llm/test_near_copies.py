@@ -72,6 +72,20 @@ def test_copies_just_above_the_threshold_are_found_and_those_below_are_not_linke
     assert len(linked & barely_alike) >= 0.9 * len(barely_alike)
 
 
+def test_copies_that_differ_in_one_long_stretch_are_all_linked(spark):
+    # Made-up articles whose last 43 to 45 words are replaced: above, on and below the threshold.
+    rng, rows = Random(23), []
+    for number in range(0, 120, 2):
+        words = [f"w{rng.getrandbits(40)}" for _ in range(445)]
+        n_replaced = 43 + number % 3
+        copy = words[: 400 - n_replaced] + words[-n_replaced:]
+        rows += [(number, " ".join(words[:400])), (number + 1, " ".join(copy))]
+    expected = [(doc_id, group) for doc_id, _, group, _ in brute_force.similar(rows, 5, "0.8")]
+    assert sum(doc_id != group for doc_id, group in expected) == 40
+    found = group_near_copies(texts(spark, rows))
+    assert rows_of(found, "doc_id", "component_id") == in_order(expected)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_the_tables_join_all_fingerprints_that_share_a_key_within_the_radius(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "_FINGERPRINTS_PER_TILE", 8)
