@@ -5,6 +5,9 @@ those keywords. So the holders of a keyword form a *cell*, and each is compared
 shortest, its *leaders*. Only a holder that shares further keywords could do better, and by a known
 amount at most. Where that could still matter, the cell is split by each further keyword, from rare
 to common, and the search goes on in those far smaller cells.
+
+A set takes its keywords along into its cells, so a pair is scored where it is formed. Only its
+score is shuffled, and only if that can still be among the best.
 """
 
 from __future__ import annotations
@@ -15,11 +18,17 @@ from pyspark.sql import functions as F
 from gleanery.analytics.datasets import latest_projects
 from gleanery.analytics.keywords import keyword_uses
 from gleanery.functions.text import is_filled
-from gleanery.operators.joins import join_members, lookup, salted_lookup, stacked
+from gleanery.operators.joins import hot_keys, join_members, lookup, salted_lookup, stacked
 from gleanery.operators.ordering import RANGE, Ordering
 from gleanery.sources.scratch import materialize, scratch_scope
 
 _PAIR = ["set_id", "other_id"]
+# A row holds this many of a set's keywords at most. A cell is split by no more keywords than its
+# count has bits, so these are enough for that. The pairs of a longer set are scored by a join.
+_KEYWORDS_PER_ROW = 64
+_WHOLE_LIST = "if(is_long, NULL, keywords)"
+_AS_ASKER = ["set_id", "norm", f"{_WHOLE_LIST} AS keywords", "weights", "floor"]
+_AS_OTHER = ["set_id AS other_id", "norm AS other_norm", f"{_WHOLE_LIST} AS other_keywords"]
 
 
 def related_datasets(
@@ -78,39 +87,98 @@ def _entries(uses: DataFrame, holders: DataFrame) -> DataFrame:
 
 def _best_sets(entries: DataFrame, k: int, quality: float) -> DataFrame:
     """Each `set_id` with the `similarity` of its `k` best as `other_id`."""
-    members = entries.withColumns({"cell": F.xxhash64("keyword"), "is_asking": F.lit(True)})
-    found, direct = [], []
+    overflow = entries.where(F.col("n_later") >= _KEYWORDS_PER_ROW)
+    for_long_sets = None if overflow.isEmpty() else entries
+    lists = materialize(_lists(entries))
+    members = _keyword_members(lists, overflow)
+    found, to_beat, direct = [], [], []
     while True:
-        cells = _cells(members, k)
-        members = materialize(salted_lookup(members, cells, "cell", "inner", ["set_id"]))
-        led = members.where("is_asking").select("set_id", F.explode("leaders").alias("other_id"))
-        best = materialize(_top(stacked(*found, _scored(stacked(led, *direct), entries)), k))
-        members = _unsettled(members.where(F.col("n_members") > k + 1), best, k, quality)
+        cells, hot = materialize(_cells(members, k)), hot_keys(members, "cell")
+        askers = members.where("is_asking").selectExpr("cell", *_AS_ASKER)
+        led = _with_cell(askers, cells, hot).select(*askers.columns, F.inline("leaders"))
+        pairs = stacked(led, *direct).where("set_id <> other_id").drop("cell")
+        best = materialize(_top(stacked(*to_beat, _scored(pairs, for_long_sets)), k))
+        found.append(best)
+        crowded = cells.where(F.col("n_members") > k + 1).drop("leaders")
+        unsettled = _unsettled(members.where("n_later > 0"), crowded, hot, best, k, quality)
+        members = materialize(lookup(unsettled, lists.drop("norm").hint("merge"), "set_id"))
         if members.isEmpty():
-            return best
-        # Splitting could put a member into a cell for each subset of its later keywords.
-        is_wide = F.col("n_later") >= F.log2("n_members")
-        found = [best]
-        direct = [_against(members, is_wide, F.lit(True)), _against(members, ~is_wide, is_wide)]
-        members = materialize(_split(members.where(~is_wide), entries))
+            return _top(stacked(*found), k)
+        asking = members.where("is_asking").select("set_id").distinct()
+        to_beat = [best.join(asking.hint("merge"), "set_id", "left_semi")]
+        mixed, is_wide = members.where("has_wide"), _is_wide()
+        direct = [_against(mixed, is_wide, F.lit(True)), _against(mixed, ~is_wide, is_wide)]
+        members = _split(members.where(~is_wide))
+
+
+def _lists(entries: DataFrame) -> DataFrame:
+    """Each set's shared `keywords` and `weights`, common first; not all of them if it `is_long`."""
+    listed = F.sort_array(F.collect_list(F.struct("n_later", "keyword", "weight")))
+    return (
+        entries.where(F.col("n_later") <= _KEYWORDS_PER_ROW)
+        .groupBy("set_id", "norm")
+        .agg(
+            F.slice(listed, 1, _KEYWORDS_PER_ROW).alias("own"),
+            (F.count("*") > _KEYWORDS_PER_ROW).alias("is_long"),
+        )
+        .selectExpr("set_id", "norm", "is_long", "own.keyword AS keywords", "own.weight AS weights")
+    )
+
+
+def _keyword_members(lists: DataFrame, overflow: DataFrame) -> DataFrame:
+    """Each set in the cell of each of its keywords, the listed ones and those of the `overflow`."""
+    asking = {"is_asking": F.lit(True), "floor": F.lit(0.0)}
+    one_cell = {"cell": F.lit(0), "weight": F.lit(0.0), "n_later": F.size("keywords")}
+    own_cell = {"cell": F.xxhash64(F.lit(0), "keyword"), "is_long": F.lit(True)}
+    return stacked(
+        _split(lists.withColumns(asking | one_cell)),
+        overflow.withColumns(asking | own_cell).drop("keyword", "size"),
+    )
 
 
 def _cells(members: DataFrame, k: int) -> DataFrame:
-    """Each cell's `n_members`, its `leaders`, and the `least_norm` that any other member has."""
-    shortest_first = Window.partitionBy("cell").orderBy("norm", "set_id")
+    """Each cell's `n_members`, its `leaders`, and the `least_norm` that any other member has.
+
+    Cells with one member, or in which nobody asks, are left out.
+    """
+    shortest_first = Window.partitionBy("cell").orderBy("other_norm", "other_id")
+    leader = F.struct("other_id", "other_norm", "other_keywords")
     leaders = (
-        _first(members.select("cell", "norm", "set_id"), shortest_first, k + 1)
+        _first(members.selectExpr("cell", *_AS_OTHER), shortest_first, k + 1)
         .groupBy("cell")
-        .agg(F.collect_list("set_id").alias("leaders"), F.max("norm").alias("least_norm"))
+        .agg(F.collect_list(leader).alias("leaders"), F.max("other_norm").alias("least_norm"))
     )
-    return leaders.join(members.groupBy("cell").agg(F.count("*").alias("n_members")), "cell")
+    n_members = F.when(F.bool_or("is_asking"), F.count("*")).alias("n_members")
+    sizes = members.groupBy("cell").agg(n_members).where("n_members > 1")
+    return leaders.join(sizes.hint("merge"), "cell")
+
+
+def _with_cell(members: DataFrame, cells: DataFrame, hot: list[int]) -> DataFrame:
+    """Cells are never broadcast: their keyword lists are far larger in memory than in files."""
+    return lookup(members, cells.hint("merge"), "cell", "inner", ["set_id"], hot)
+
+
+def _scored(pairs: DataFrame, entries: DataFrame | None) -> DataFrame:
+    """The pairs' cosines, from their `floor` on. The `entries` are needed if any set is long."""
+    are_listed = F.isnotnull("keywords") & F.isnotnull("other_keywords")
+    shared = "zip_with(keywords, weights, (k, w) -> if(array_contains(other_keywords, k), w, 0))"
+    product = f"aggregate({shared}, 0d, (total, w) -> total + w)"
+    scored = (
+        pairs.where(are_listed)
+        .withColumn("similarity", F.expr(f"least({product} / (norm * other_norm), 1)"))
+        .where("similarity >= floor")
+        .select(*_PAIR, "similarity")
+    )
+    if entries is None:
+        return scored
+    return stacked(scored, _scored_by_join(pairs.where(~are_listed).select(_PAIR), entries))
 
 
-def _scored(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def _scored_by_join(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """The pairs' cosines, from a look-up of the smaller set's keywords in the larger set."""
     sets = entries.where("n_later = 0").select("set_id", "size", "norm")
     sized = lookup(
-        lookup(pairs.where("set_id <> other_id").distinct(), sets, "set_id"),
+        lookup(pairs.distinct(), sets, "set_id"),
         sets.toDF("other_id", "other_size", "other_norm"),
         "other_id",
     ).selectExpr(
@@ -122,44 +190,59 @@ def _scored(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     sought = lookup(sized, entries.selectExpr("set_id AS smaller", "keyword", "weight"), "smaller")
     held = entries.selectExpr("set_id AS larger", "keyword")
     shared = lookup(sought, held, ["larger", "keyword"], "left_semi")
-    return shared.groupBy(_PAIR).agg(F.expr("least(sum(weight) / min(norms), 1) AS similarity"))
+    # Decimals add up to the same in any order, so a pair that is found again gets the same score.
+    product = "double(sum(CAST(weight AS decimal(28, 20))))"
+    return shared.groupBy(_PAIR).agg(F.expr(f"least({product} / min(norms), 1) AS similarity"))
 
 
 def _top(scored: DataFrame, k: int) -> DataFrame:
-    distinct = scored.groupBy(_PAIR).agg(F.max("similarity").alias("similarity"))
-    return _first(distinct, _best_first("other_id"), k)
+    """Each set's best pairs, once each. Every task drops its others before the shuffle."""
+    ranked = scored.withColumn("_rank", F.dense_rank().over(_best_first("other_id")))
+    return ranked.where(F.col("_rank") <= k).drop("_rank").distinct()
 
 
-def _unsettled(members: DataFrame, best: DataFrame, k: int, quality: float) -> DataFrame:
+def _unsettled(
+    members: DataFrame, cells: DataFrame, hot: list[int], best: DataFrame, k: int, quality: float
+) -> DataFrame:
     """The members of the cells in which someone `is_asking` still, for want of good partners."""
     floors = best.groupBy("set_id").agg(F.expr(f"if(count(*) < {k}, 0, min(similarity)) AS floor"))
     in_reach = F.col("weight") + F.col("later_weight")
     bound = in_reach / F.col("norm") / F.greatest("least_norm", F.sqrt(in_reach))
-    may_gain = (F.col("n_later") > 0) & (quality * bound > F.zeroifnull("floor"))
+    placed = _with_cell(members.drop("floor", "is_long", "keywords", "weights"), cells, hot)
     judged = materialize(
-        lookup(members, floors, "set_id", "left")
-        .withColumn("is_asking", F.col("is_asking") & may_gain)
-        .drop("leaders", "least_norm", "floor")
+        lookup(placed, floors.hint("merge"), "set_id", "left")
+        .withColumn("floor", F.zeroifnull("floor"))
+        .withColumn("is_asking", F.col("is_asking") & (quality * bound > F.col("floor")))
+        .drop("least_norm", "later_weight")
     )
-    asked = judged.where("is_asking").select("cell").distinct()
-    return materialize(lookup(judged.where("n_later > 0"), asked, "cell", "left_semi"))
+    asked = (
+        judged.where(F.col("is_asking") | _is_wide())
+        .groupBy("cell")
+        .agg(F.bool_or("is_asking").alias("is_asked"), F.bool_or(_is_wide()).alias("has_wide"))
+    )
+    return _with_cell(judged, asked.where("is_asked").drop("is_asked"), hot)
+
+
+def _is_wide() -> Column:
+    """Splitting could put a member into a cell for each subset of its later keywords."""
+    return F.col("n_later") >= F.log2("n_members")
 
 
 def _against(members: DataFrame, asks: Column, answers: Column) -> DataFrame:
-    askers = members.where(F.col("is_asking") & asks).select("cell", "set_id")
-    others = members.where(answers).selectExpr("cell", "set_id AS other_id")
-    return join_members(askers, others, "cell").select(_PAIR)
+    askers = members.where(F.col("is_asking") & asks).selectExpr("cell", *_AS_ASKER)
+    return join_members(askers, members.where(answers).selectExpr("cell", *_AS_OTHER), "cell")
 
 
-def _split(members: DataFrame, entries: DataFrame) -> DataFrame:
+def _split(members: DataFrame) -> DataFrame:
     """Each member in a cell for each of its later keywords; `weight` is that of the whole cell."""
-    parents = members.selectExpr(
-        "set_id", "is_asking", "cell", "weight AS cell_weight", "n_later AS n_open"
+    further = members.selectExpr("*", "posexplode(slice(keywords, 1, n_later)) AS (place, keyword)")
+    return further.selectExpr(
+        *("set_id", "norm", "is_long", "keywords", "weights", "is_asking", "floor"),
+        "xxhash64(cell, keyword) AS cell",
+        "weight + weights[place] AS weight",
+        "place AS n_later",
+        "aggregate(slice(weights, 1, place), 0d, (total, w) -> total + w) AS later_weight",
     )
-    narrower = {"cell": F.xxhash64("cell", "keyword"), "weight": F.expr("cell_weight + weight")}
-    # A set is split by no more keywords than a count has bits, however many it has.
-    further = parents.join(entries.where("n_later < 64"), "set_id").where("n_later < n_open")
-    return further.withColumns(narrower).drop("cell_weight", "n_open")
 
 
 def _by_dataset(best: DataFrame, holders: DataFrame, k: int) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from gleanery.analytics import related
 from gleanery.queries import insights
 from gleanery.queries.definitions import definition
+from gleanery.sources.scratch import materialize
 from tests.builders import children, project, rows_of, run_sql, table
 
 
@@ -80,3 +81,25 @@ def test_keywords_that_everyone_shares_are_not_paired_out(spark, monkeypatch):
     sets = {n: {"data", "study", f"a{n % 3}", f"b{n % 5}", f"own-{n}"} for n in range(900)}
     assert_best(search(spark, sets, 5, 0.95), sets, 5, 0.95)
     assert sum(compared) < 40 * len(sets)
+
+
+def test_pairs_of_short_lists_are_scored_without_a_shuffle(spark, monkeypatch, capsys):
+    scored = related._scored
+
+    def explained(pairs, entries):
+        result = scored(materialize(pairs), entries)
+        result.explain()
+        return result
+
+    monkeypatch.setattr(related, "_scored", explained)
+    sets = {n: {"data", f"a{n % 3}", f"b{n % 5}", f"own-{n}"} for n in range(60)}
+    assert_best(search(spark, sets, 3, 1), sets, 3, 1)
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Exchange" not in plans
+
+
+def test_lists_around_the_length_that_fits_into_a_row_are_scored_whole(spark):
+    words = [f"word-{n}" for n in range(70)]
+    lists = [words[:length] for length in (1, 2, 63, 64, 65, 66, 70)] + [words[3:], words[-2:]]
+    sets = dict(enumerate(map(set, lists)))
+    assert_best(search(spark, sets, 3, 1), sets, 3, 1)
