export_catalog_documents: drop repeated passes over files and lists

Symptom: An export scanned project_files five times, shuffled the lists again after each of three full joins, and parsed its JSON twice.
Evidence: For 13,963 documents it read 779,795 rows and shuffled 28 MB, in 43 stages with 17 exchanges; the largest task held 34 MB.
Fix: One scan picks the files of large and missing projects for both numbering and setting aside, one aggregation builds all four lists, and the restore and the result share the parsed documents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 887 s, shuffle 3.20 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 4.95 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 243 -> 206 MB; at 6 GB of input CPU 3428 -> 2774 s, shuffle 19.18 -> 12.03 GB, spill 0.00 -> 0.00 GB, read 49.74 -> 30.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 742 -> 252 MB; with hot keys, at 1 GB of input CPU 1130 -> 904 s, shuffle 3.27 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 5.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 236 -> 210 MB.

@@ -6,11 +6,13 @@ child table. A project with many files has several documents, so that no line gr
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from gleanery.operators.joins import lookup, salted_lookup
+from gleanery.operators.joins import lookup, salted_lookup, stacked
 from gleanery.operators.ordering import Ordering
 from gleanery.plans.catalog import replace_catalog
 from gleanery.plans.repair import set_aside_table
@@ -39,6 +41,8 @@ DOCUMENT = StructType(
     ]
 )
 
+# The child tables whose rows all stand in a project's first document.
+_UNSPLIT = tuple(table for table in LISTS if table != "project_files")
 _FILES = "files"
 _DIALECT = {**LINE_OPTIONS, "encoding": "UTF-8", "lineSep": "\n", "ignoreNullFields": False}
 
@@ -47,26 +51,64 @@ class DamagedArchive(ValueError):
     """Some of an archive's documents are missing, or are there twice."""
 
 
-def catalog_documents(catalog: Catalog, files_per_document: int = FILES_PER_DOCUMENT) -> DataFrame:
-    """The catalog in the shape of `DOCUMENT`, without the child rows that have no project.
+@dataclass(frozen=True)
+class PlacedFiles:
+    """Where a catalog's files go.
 
-    Lists are in id order and never null. Files fill a project's documents one after another; the
-    other lists stand whole in its first. A project without files has one document.
+    `placed` are those of its projects, each with a `part_no`, and `orphans` are the rest. `large`
+    has the `id` and `n_parts` of the projects that take several documents.
+    """
+
+    placed: DataFrame
+    orphans: DataFrame
+    large: DataFrame
+
+
+def place_files(catalog: Catalog, files_per_document: int = FILES_PER_DOCUMENT) -> PlacedFiles:
+    """Deal the files out to their projects' documents.
+
+    Most belong to a project with one document and need no work. The others, of large or missing
+    projects, are picked out in a single scan, which serves both numbering and setting aside.
     """
     if files_per_document < 1:
         raise ValueError("a document must have room for a file")
     files = conform(catalog["project_files"], "project_files")
-    n_parts = F.ceil(F.count("*") / files_per_document).cast("int").alias("n_parts")
-    large = materialize(files.groupBy("project_id").agg(n_parts).where("n_parts > 1"))
-    lists = _listed(_with_part_no(files, large, files_per_document), "project_files")
-    for table in list(LISTS)[1:]:
-        rows = conform(catalog[table], table).withColumn("part_no", F.lit(1))
-        lists = lists.join(_listed(rows, table), ["id", "part_no"], "full")
-    return (
-        lookup(conform(catalog["projects"], "projects"), large.toDF("id", "n_parts"), "id", "left")
+    counts = _document_counts(conform(catalog["projects"], "projects"), files, files_per_document)
+    unusual = materialize(counts.where("n_parts <> 1"))
+    marked = salted_lookup(files, unusual, "project_id", "left", ["id"]).withColumn(
+        "n_parts", F.expr("if(project_id IS NULL, 0, coalesce(n_parts, 1))")
+    )
+    picked = materialize(marked.where("n_parts <> 1"))
+    numbered = _with_part_no(picked.where("n_parts > 1"), files_per_document)
+    return PlacedFiles(
+        placed=stacked(numbered, marked.where("n_parts = 1").withColumn("part_no", F.lit(1))),
+        orphans=picked.where("n_parts = 0"),
+        large=unusual.where("n_parts > 1").toDF("id", "n_parts"),
+    )
+
+
+def catalog_documents(
+    catalog: Catalog, files_per_document: int = FILES_PER_DOCUMENT, files: PlacedFiles | None = None
+) -> DataFrame:
+    """The catalog in the shape of `DOCUMENT`, without the child rows that have no project.
+
+    Lists are in id order and never null. Files fill a project's documents one after another; the
+    other lists stand whole in its first. A project without files has one document. A caller that
+    has run `place_files` already can pass its result as `files`.
+    """
+    files = files or place_files(catalog, files_per_document)
+    unsplit = {
+        table: conform(catalog[table], table).withColumn("part_no", F.lit(1)) for table in _UNSPLIT
+    }
+    lists = _listed({"project_files": files.placed, **unsplit})
+    parts = (
+        lookup(conform(catalog["projects"], "projects"), files.large, "id", "left")
         .fillna(1, ["n_parts"])
         .withColumn("part_no", F.explode(F.sequence(F.lit(1), "n_parts")))
-        .join(lists, ["id", "part_no"], "left")
+    )
+    # With shuffles of its own, no task holds the projects' texts while it gathers lists.
+    return (
+        lookup(parts, lists, ["id", "part_no"], "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in LISTS.values()})
         .select(*DOCUMENT.names)
     )
@@ -89,17 +131,19 @@ def write_archive(
     spark = catalog["projects"].sparkSession
     store = open_store(spark, Folder(spark, folder).create().path).emptied()
     place = store.new_folder(DOCUMENTS)
-    with scratch_scope(spark), own_output(spark, f"{store.folder}/{place}") as path:
-        catalog_documents(catalog, files_per_document).write.options(**_DIALECT).json(path)
-    owners = catalog["projects"].selectExpr("id AS project_id")
-    orphans = {
-        set_aside_table(table): conform(
-            salted_lookup(catalog[table], owners, "project_id", "left_anti", ["id"]), table
-        )
-        for table in LISTS
-    }
-    tables = {DOCUMENTS: StoredTable(DOCUMENT.jsonValue(), [place]), **orphans}
-    return store.commit(replace=tables, notes={_FILES: Folder(spark, path).file_sizes(".json")})
+    with scratch_scope(spark):
+        files = place_files(catalog, files_per_document)
+        with own_output(spark, f"{store.folder}/{place}") as path:
+            catalog_documents(catalog, files=files).write.options(**_DIALECT).json(path)
+        owners = catalog["projects"].selectExpr("id AS project_id")
+        orphans = {"project_files": files.orphans} | {
+            table: salted_lookup(catalog[table], owners, "project_id", "left_anti", ["id"])
+            for table in _UNSPLIT
+        }
+        tables = {DOCUMENTS: StoredTable(DOCUMENT.jsonValue(), [place])} | {
+            set_aside_table(table): conform(rows, table) for table, rows in orphans.items()
+        }
+        return store.commit(replace=tables, notes={_FILES: Folder(spark, path).file_sizes(".json")})
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,13 +158,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**_DIALECT).json(path, DOCUMENT, mode="FAILFAST")
 
 
-def restore_catalog(documents: DataFrame, folder: str) -> Snapshot:
+def restore_catalog(documents: DataFrame, folder: str, materialized: bool = False) -> Snapshot:
     """Store the documents' five tables in place of whatever catalog the folder held.
 
-    Nothing is replaced unless each project among them has every one of its documents once.
+    Nothing is replaced unless each project among them has every one of its documents once. They are
+    read several times, so they are parsed into a table first, unless already `materialized`.
     """
     with scratch_scope(documents.sparkSession):
-        documents = materialize(documents)
+        documents = documents if materialized else materialize(documents)
         parts = documents.groupBy("id").agg(
             F.expr("count(*) = max(n_parts) AND count(*) = count(DISTINCT part_no) AS is_whole")
         )
@@ -130,19 +175,31 @@ def restore_catalog(documents: DataFrame, folder: str) -> Snapshot:
         return replace_catalog(tables, folder)
 
 
-def _with_part_no(files: DataFrame, large: DataFrame, files_per_document: int) -> DataFrame:
-    """Only the files of large projects are numbered, in ranges that many tasks share."""
-    marked = salted_lookup(files, large, "project_id", "left", ["id"])
-    ordering = Ordering(by=["id"], per=["project_id"])
-    numbered = ordering.with_totals_before(
-        ordering.split(marked.where("n_parts IS NOT NULL")), {"n_before": F.lit(1)}
+def _document_counts(projects: DataFrame, files: DataFrame, files_per_document: int) -> DataFrame:
+    """`n_parts` for every `project_id` in either table; 0 where only files mention it."""
+    mentions = stacked(
+        projects.selectExpr("id AS project_id", "false AS is_file"),
+        files.selectExpr("project_id", "true AS is_file"),
     )
+    filled = F.ceil(F.count_if("is_file") / files_per_document).cast("int")
+    n_parts = F.when(F.every("is_file"), 0).otherwise(F.greatest(filled, F.lit(1)))
+    return mentions.groupBy("project_id").agg(n_parts.alias("n_parts"))
+
+
+def _with_part_no(files: DataFrame, files_per_document: int) -> DataFrame:
+    """Number the files of large projects, in ranges that many tasks share."""
+    ordering = Ordering(by=["id"], per=["project_id"])
+    numbered = ordering.with_totals_before(ordering.split(files), {"n_before": F.lit(1)})
     part_no = F.expr(f"int(n_before DIV {files_per_document} + 1) AS part_no")
-    others = marked.where("n_parts IS NULL").select(*files.columns, F.lit(1))
-    return numbered.select(*files.columns, part_no).union(others)
+    return numbered.select(*files.columns, part_no)
 
 
-def _listed(rows: DataFrame, table: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*CHILD_TABLES[table].names)))
-    lists = rows.groupBy("project_id", "part_no").agg(in_order.alias(LISTS[table]))
+def _listed(children: Catalog) -> DataFrame:
+    """The lists of each document, gathered from all child tables in one aggregation."""
+    entries = [
+        rows.select("project_id", "part_no", F.struct(*CHILD_TABLES[name].names).alias(LISTS[name]))
+        for name, rows in children.items()
+    ]
+    in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in LISTS.values()]
+    lists = stacked(*entries).groupBy("project_id", "part_no").agg(*in_order)
     return lists.withColumnRenamed("project_id", "id")

@@ -26,7 +26,7 @@ from gleanery.queries import inputs
 from gleanery.schemas import CATALOG_TABLES, Catalog
 from gleanery.settings import HarvestPlan, read_plan, read_scheme
 from gleanery.sources.formats import DATAVERSE, GITHUB, ZENODO, ApiFormat
-from gleanery.sources.scratch import scratch_folder
+from gleanery.sources.scratch import materialize, scratch_folder
 from gleanery.sources.sheet import SHEET, read_csv, read_sheet
 from gleanery.sources.store import Snapshot, open_store
 from gleanery.sources.tables import literal_table
@@ -186,8 +186,8 @@ def export_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the catalog as JSON documents and restore it from them; return each document."""
     folder = scratch_folder(spark, "archive")
     archive.write_archive(inputs.catalog(spark, data_dir), folder)
-    documents = archive.read_documents(spark, folder)
-    archive.restore_catalog(documents, scratch_folder(spark, "catalog"))
+    documents = materialize(archive.read_documents(spark, folder))
+    archive.restore_catalog(documents, scratch_folder(spark, "catalog"), materialized=True)
     return documents.selectExpr(
         "id AS project_id",
         "part_no",

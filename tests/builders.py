@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
@@ -172,5 +173,23 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
     sizes += [size for path, size in shuffle_files().items() if path not in before]
 
 
+@contextmanager
+def scanned_paths(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the first path of each file scan in the plans that ran."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def execution_ids() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_list(history.executionsList())}
+
+    earlier, paths = execution_ids(), []
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield paths
+    for execution_id in execution_ids() - earlier:
+        for node in as_list(history.planGraph(execution_id).allNodes()):
+            paths += re.findall(r"Location: [^\[]*\[([^,\]]+)", node.desc())
+
+
 def _arrow(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))

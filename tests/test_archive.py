@@ -12,9 +12,10 @@ from gleanery.plans import archive
 from gleanery.plans.catalog import copy_catalog
 from gleanery.plans.repair import set_aside_table
 from gleanery.queries import inputs
-from gleanery.schemas import CHILD_TABLES
+from gleanery.queries.catalog import export_catalog_documents
+from gleanery.schemas import CHILD_TABLES, PROJECT_KEYS
 from gleanery.sources.store import open_store
-from tests.builders import at, children, contents, project, rows_of, write_tables
+from tests.builders import at, children, contents, project, rows_of, scanned_paths, write_tables
 
 # Made-up values that JSON has to escape, or that a careless reader would take for something else.
 ODD_TEXTS = ["", " ", "null", '"\\\r\n\t\0\x1f', "﻿😀 \x85é", '{"id": 1}', "007"]
@@ -86,6 +87,49 @@ def test_files_fill_the_documents_in_order_across_ranges(
     }
 
 
+def test_an_export_scans_the_files_three_times_and_parses_its_documents_once(spark, tmp_path):
+    files = [*[(1, "many")] * (archive.FILES_PER_DOCUMENT + 1), (2, "one"), (99, "lost")]
+    rows = {"projects": map(project, [1, 2]), "project_files": children("file_name", files)}
+    tables = write_tables(tmp_path, dict.fromkeys(CHILD_TABLES, ()) | rows)
+    with scanned_paths(spark) as paths:
+        documents = export_catalog_documents(spark, tables)
+        assert rows_of(documents, "project_id", "part_no") == [(1, 1), (1, 2), (2, 1)]
+    assert sum(path.endswith("/project_files.parquet") for path in paths) == 3
+    assert sum(f"/{archive.DOCUMENTS}/" in path for path in paths) == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_null_keys_repeated_rows_and_many_orphans_are_all_accounted_for(
+    spark, tmp_path, as_if_large, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("gleanery.sizing.MAX_BROADCAST_BYTES", broadcast_bytes)
+    files = children("file_name", zip([1, 1, 1, 2, 9, 9, 9, 0], "abcdefgh"))
+    rows = dict.fromkeys(CHILD_TABLES, ()) | {
+        "projects": map(project, [0, 1, 2, 2, 3]),
+        "project_files": [*files, files[0], files[4]],
+        "project_keywords": children("keyword", [(1, "kept"), (0, "no key"), (9, "lost")]),
+    }
+    # Project id 0 stands for null.
+    catalog = inputs.catalog(spark, write_tables(tmp_path / "tables", rows))
+    for table, (key,) in PROJECT_KEYS.items():
+        catalog[table] = catalog[table].replace(0, None, key)
+
+    written = archive.write_archive(catalog, tmp_path / "archive", files_per_document=2)
+    documents = archive.read_documents(spark, written.folder)
+    columns = ("id", "part_no", "n_parts", "files.file_name", "keywords.keyword")
+    assert rows_of(documents, *columns) == [
+        (None, 1, 1, [], []),
+        (1, 1, 2, ["a", "a"], ["kept"]),
+        (1, 2, 2, ["b", "c"], []),
+        *[(2, 1, 1, ["d"], [])] * 2,
+        (3, 1, 1, [], []),
+    ]
+    lost_files = written.read(set_aside_table("project_files"))
+    assert rows_of(lost_files, "file_name") == [(name,) for name in "eefgh"]
+    lost_keywords = written.read(set_aside_table("project_keywords"))
+    assert rows_of(lost_keywords) == [(2, None, "no key"), (3, 9, "lost")]
+
+
 def test_lost_repeated_or_cut_documents_leave_the_catalog_as_it_was(spark, tables, tmp_path):
     catalog, folder = str(tmp_path / "catalog"), str(tmp_path / "archive")
     copy_catalog(spark, tables, catalog)
