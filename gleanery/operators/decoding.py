@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.catalog_rows import condensed
@@ -42,7 +42,7 @@ class DecodedReplies:
 
     def records(self) -> DataFrame:
         """The sound hits as `condensed` records, with their provenance."""
-        return self.rows.where(F.isnotnull("hit_pos") & F.isnull("reject_reason")).select(
+        return self.rows.where(_is_record()).select(
             *HIT_KEY,
             "source",
             "query_string",
@@ -55,11 +55,16 @@ class DecodedReplies:
     def listings(self) -> DataFrame:
         """The usable file listings."""
         return (
-            self.rows.where((F.col("kind") == LISTING) & is_ok() & has_listings())
+            self.rows.where(_is_listing())
             .withColumns({"lookup_key": F.col("requested_key"), "files": F.col("listed_files")})
             .select(*LISTING_COLUMNS)
         )
 
+    def datasets(self) -> DataFrame:
+        """The distinct datasets that `records` and `listings` name, found in one scan."""
+        key = F.when(_is_record(), F.col("lookup_key")).when(_is_listing(), F.col("requested_key"))
+        return self.rows.select("source", key.alias("lookup_key")).dropna().distinct()
+
     def set_aside(self) -> dict[str, DataFrame]:
         """What could not be used, with the reasons: `failed_replies` and `rejected_hits`."""
         failed = self.rows.where(~is_ok()).select("response_id", *_REQUEST)
@@ -112,3 +117,11 @@ def decoded_rows(replies: DataFrame, plan: HarvestPlan) -> DataFrame:
         "reject_reason",
         F.when(F.isnotnull("reject_reason"), F.to_json("hit")).alias("hit_json"),
     )
+
+
+def _is_record() -> Column:
+    return F.isnotnull("hit_pos") & F.isnull("reject_reason")
+
+
+def _is_listing() -> Column:
+    return (F.col("kind") == LISTING) & is_ok() & has_listings()

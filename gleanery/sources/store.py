@@ -251,14 +251,11 @@ class Snapshot:
         """The rows that no upsert has replaced, with the marks of `clearing` among them."""
         paths, table = self.paths(name), self.tables[name]
         later, is_near = paths[1:], F.lit(True)
-        if near is not None and table.layout:
-            parts = {part for (part,) in near.selectExpr(table.layout).distinct().collect()}
-            later = self._part_paths(later, parts)
-            paths = self._part_paths(paths[:1], parts) + later
-        if near is not None and table.locator:
-            sought = near.selectExpr(table.locator).distinct().take(MAX_SOUGHT_VALUES + 1)
-            if len(sought) <= MAX_SOUGHT_VALUES:
-                is_near = _located_at(sorted(value for (value,) in sought))
+        if near is not None:
+            parts, is_near = self._locate(name, near)
+            if table.layout:
+                later = self._part_paths(later, parts)
+                paths = self._part_paths(paths[:1], parts) + later
         rows = self._scan(table, paths).where(is_near)
         if not (table.key and later):
             return rows
@@ -267,6 +264,23 @@ class Snapshot:
         dated = salted_lookup(rows, newest, table.key, "left", rows.columns[:1])
         return dated.where(F.isnull("_newest") | (F.col(_VERSION) == F.col("_newest")))
 
+    def _locate(self, name: str, near: DataFrame) -> tuple[set[int], Column]:
+        """The parts of a table that the rows fall into, and a filter for their locators if few.
+
+        One pass over the rows tells both, unless they are many and the first ones leave a part out.
+        """
+        table = self.tables[name]
+        layout = table.layout or "0"
+        if table.locator:
+            sought = near.selectExpr(layout, table.locator).distinct().take(MAX_SOUGHT_VALUES + 1)
+            parts = {part for part, _ in sought}
+            if len(sought) <= MAX_SOUGHT_VALUES:
+                return parts, _located_at(sorted({value for _, value in sought}))
+            if self._part_names(name) <= {f"{_PART}={part}" for part in parts}:
+                return parts, F.lit(True)
+        touched = near.selectExpr(layout).distinct().collect() if table.layout else []
+        return {part for (part,) in touched}, F.lit(True)
+
     def _scan(self, table: StoredTable, paths: Sequence[str]) -> DataFrame:
         """Parts of a layout are only folders, but those of a linked table may hold a column."""
         own_fields = _OWN_FIELDS if table.key or table.locator else ()
@@ -279,6 +293,10 @@ class Snapshot:
         rows = stacked(*(scan.select(*schema.names) for scan in scans))
         return rows if own_fields else rows.withColumn(_CLEARED, F.lit(None).cast("boolean"))
 
+    def _part_names(self, name: str) -> set[str]:
+        entries = (entry for path in self.paths(name) for entry in Folder(self.spark, path).names())
+        return {entry for entry in entries if entry.startswith(f"{_PART}=")}
+
     def _part_paths(self, folders: Sequence[str], parts: Collection[int]) -> list[str]:
         wanted = {f"{_PART}={part}" for part in parts}
         return [

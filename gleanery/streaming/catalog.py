@@ -15,7 +15,7 @@ from gleanery.operators.catalog_rows import (
     catalog_tables,
     with_author_roles,
 )
-from gleanery.operators.decoding import decode_replies
+from gleanery.operators.decoding import DecodedReplies, decode_replies
 from gleanery.operators.hits import HIT_KEY
 from gleanery.operators.ids import NO_IDS, last_ids_after, with_ids
 from gleanery.operators.joins import lookup, salted_lookup, stacked
@@ -73,11 +73,12 @@ def _merge_batch(
     replies: DataFrame,
 ) -> Changes:
     decoded = decode_replies(replies, plan, scheme)
-    listings = materialize(_current_listings(store, decoded.records(), decoded.listings()))
+    listings = materialize(_current_listings(store, decoded))
     records = with_author_roles(with_listed_files(decoded.records(), listings))
     records = records.withColumn("stored_id", F.lit(None).cast("long"))
     if store.tables:
-        records = stacked(records, _outdated_projects(store, listings))
+        # Numbering goes over the records three times; the history is searched only once.
+        records = stacked(records, materialize(_outdated_projects(store, listings)))
 
     last_ids = store.notes.get(_LAST_IDS, NO_IDS)
     entries = catalog_entries(with_ids(fill_empty_files(records), HIT_KEY, after=last_ids), scheme)
@@ -95,13 +96,13 @@ def _merge_batch(
     return Changes(tables, _REVISED_BY, layouts, locators, notes)
 
 
-def _current_listings(store: Snapshot, records: DataFrame, arrived: DataFrame) -> DataFrame:
+def _current_listings(store: Snapshot, decoded: DecodedReplies) -> DataFrame:
     """The latest listing of each dataset that the batch mentions.
 
     `is_new` tells whether it came with the batch, and `files_before` what was listed until then.
     """
-    arrived = arrived.where(F.isnotnull("lookup_key"))
-    mentioned = records.select(*DATASET_KEY).union(arrived.select(*DATASET_KEY)).distinct()
+    arrived = decoded.listings().where(F.isnotnull("lookup_key"))
+    mentioned = decoded.datasets()
     stored = store.read(_LISTINGS, near=mentioned) if store.tables else arrived.limit(0)
     known = lookup(stored, mentioned, DATASET_KEY, "left_semi")
     listing = F.struct("response_id", "fetched_at", "files", "is_new")

@@ -14,7 +14,7 @@ from gleanery.sources.sheet import read_sheet, write_sheet
 from gleanery.sources.store import ConcurrentChange, UnfinishedStore, open_store
 from gleanery.sources.tables import literal_table
 from gleanery.streaming.replay import drain
-from tests.builders import at, contents, reply, rows_of, table
+from tests.builders import at, contents, reply, rows_of, scanned_paths, table
 
 
 def local(uri):
@@ -87,6 +87,35 @@ def test_a_read_near_some_rows_opens_only_their_parts(spark, tmp_path, monkeypat
     assert snapshot.read("a").count() == 5
 
 
+@pytest.mark.parametrize(
+    "layout, sought, found, passes",
+    [
+        ("key % 2", [], [], 1),
+        ("key % 2", [3, 3, 5], [3, 5], 1),
+        ("key % 2", [0, 1, 2, 3], [0, 1, 2, 3, 4, 5], 1),
+        ("key % 2", [1, 3, 5], [1, 3, 5], 2),
+        ("key % 6", [0, 1, 2, 3, 4], [0, 1, 2, 3, 4], 2),
+        (None, [3], [3], 1),
+        (None, [1, 3, 5], [0, 1, 2, 3, 4, 5], 1),
+    ],
+)
+def test_parts_and_pages_are_found_in_one_pass_unless_a_part_is_in_doubt(
+    spark, tmp_path, monkeypatch, layout, sought, found, passes
+):
+    monkeypatch.setattr(store, "MAX_SOUGHT_VALUES", 2)
+    tables = {
+        "stored": pairs(spark, *((key, "") for key in range(6))),
+        "sought": pairs(spark, *((key, "") for key in sought)),
+    }
+    snapshot = open_store(spark, tmp_path).commit(
+        replace=tables, layouts={"stored": layout}, locators={"stored": "bigint(key)"}
+    )
+    with scanned_paths(spark) as paths:
+        near = snapshot.read("stored", near=snapshot.read("sought"))
+    assert [key for key, _ in rows_of(near)] == found
+    assert len(paths) == passes
+
+
 def test_schema_checks_name_the_problem(spark):
     with pytest.raises(SchemaMismatch, match="project_id should be bigint but is int.*missing"):
         conform(spark.range(1).selectExpr("id", "1 AS project_id"), "project_licenses")

@@ -1,5 +1,6 @@
 """Streaming jobs batch by batch: late rows, repeats, and a stop at the worst moment."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -9,10 +10,20 @@ from gleanery.plans.catalog import read_catalog
 from gleanery.sources.store import Snapshot, open_store
 from gleanery.sources.tables import read_stream
 from gleanery.streaming import monitors, pairing, records
-from gleanery.streaming.catalog import ingest_into_catalog
+from gleanery.streaming.catalog import PROJECT_HITS, ingest_into_catalog
 from gleanery.streaming.replay import drain
 from gleanery.streaming.sink import PROGRESS_FOLDER
-from tests.builders import at, contents, listing, page, record, reply, rows_of, write_tables
+from tests.builders import (
+    at,
+    contents,
+    listing,
+    page,
+    record,
+    reply,
+    rows_of,
+    scanned_paths,
+    write_tables,
+)
 
 
 class Feed:
@@ -136,6 +147,32 @@ def test_late_listings_revise_stored_projects(feed, plan, scheme):
     assert rows_of(validate_catalog(read_catalog(final), scheme.divisions)) == []
 
 
+def test_a_batch_with_odd_rows_searches_the_history_once(spark, feed, plan, scheme):
+    stream = feed("api_responses", partial(ingest_into_catalog, plan=plan, scheme=scheme))
+    stream.deliver(
+        page(1, "ada", {"name": "Early", "global_id": "a"}, {"name": "No key"}),
+        listing(2, "b", "b.pdf"),
+        listing(3, None, "nobody.pdf"),
+    )
+    with scanned_paths(spark) as paths:
+        stored = stream.deliver(
+            page(4, "ada", {"name": "Late", "global_id": "b"}, {"name": "No key"}, 7),
+            *[listing(5, "a", "a.qdpx")] * 2,
+            listing(6, "b", "failed.pdf", status=500),
+            listing(7, None, "nobody.pdf"),
+        )
+    titles = stored.read("projects").selectExpr("id AS project_id", "title")
+    files = stored.read("project_files").join(titles, "project_id")
+    assert rows_of(files, "title", "file_name") == [
+        ("Early", "a.qdpx"),
+        ("Late", "b.pdf"),
+        *[("No key", "dataset.zip")] * 2,
+    ]
+    assert sum(f"/{PROJECT_HITS}/" in path for path in paths) == 1
+    # The most used table is that of the classified entries, from which six tables are written.
+    assert max(Counter(paths).values()) <= 10
+
+
 @pytest.fixture
 def rows_read(monkeypatch):
     """The number of rows in the files that the latest read of each stored table had to open."""
