@@ -15,6 +15,7 @@ from gleanery.operators.ordering import Ordering
 from gleanery.schemas import CATALOG_TABLES, CHILD_TABLES, Catalog
 from gleanery.settings import HarvestPlan
 from gleanery.sizing import broadcast_if_small
+from gleanery.sources.scratch import materialize
 
 RUN_ORDER = ("source_ord", "term_ord")
 
@@ -62,10 +63,18 @@ def assign_ids(records: DataFrame, order: Sequence[str], after: LastIds = NO_IDS
 
 
 def with_ids(
-    records: DataFrame, key: Sequence[str], first_by: Sequence[str] = (), after: LastIds = NO_IDS
+    records: DataFrame,
+    key: Sequence[str],
+    first_by: Sequence[str] = (),
+    after: LastIds = NO_IDS,
+    reused: bool = False,
 ) -> DataFrame:
-    """The records with the ids of `assign_ids`, in the order of `first_by` and then their key."""
-    return records.join(assign_ids(records, [*first_by, *key], after).drop(*first_by), list(key))
+    """The records with the ids of `assign_ids`, in the order of `first_by` and then their key.
+
+    If the result is `reused` by several jobs, the ids are stored, so that they are worked out once.
+    """
+    ids = assign_ids(records, [*first_by, *key], after).drop(*first_by)
+    return records.join(materialize(ids) if reused else ids, list(key))
 
 
 def last_ids_after(records: DataFrame, before: LastIds) -> LastIds:

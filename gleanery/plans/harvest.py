@@ -54,7 +54,7 @@ def harvest_tables(
         records = stacked(listed, records.where(~has_listings()))
     entries = catalog_entries(with_author_roles(fill_empty_files(records)), scheme)
     return {
-        **catalog_tables(with_ids(entries, HIT_KEY, RUN_ORDER, after), scheme),
+        **catalog_tables(with_ids(entries, HIT_KEY, RUN_ORDER, after, reused=True), scheme),
         **decoded.set_aside(),
         "harvest_totals": decoded.totals(),
     }

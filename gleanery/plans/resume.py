@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.fingerprints import table_fingerprint
-from gleanery.operators.ids import NO_IDS, last_ids
+from gleanery.operators.ids import NO_IDS, LastIds, last_ids
 from gleanery.operators.joins import stacked
 from gleanery.plans.catalog import read_catalog, with_child_counts
 from gleanery.plans.harvest import harvest_tables
-from gleanery.schemas import conform
+from gleanery.schemas import Catalog, conform
 from gleanery.settings import ClassScheme, HarvestPlan
 from gleanery.sizing import collect_settings
 from gleanery.sources.scratch import scratch_scope
@@ -33,6 +33,8 @@ _BUILD_FOLDER = "_build"
 _FINISHED_IN_RUN = "finished_in_run"
 # The note that names the replies and the settings with which the build began.
 _BUILT_FROM = "built_from"
+# The note with the greatest ids of the finished steps, for as long as another step is to come.
+_IDS_SO_FAR = "ids_so_far"
 
 
 class DifferentBuild(ValueError):
@@ -86,14 +88,16 @@ def resume_build(
             is_own | (~F.col("source").isin(sources) & F.lit(takes_unlisted))
         )
         own_plan = replace(plan.for_sources(step), is_whole=takes_unlisted)
-        after = last_ids(read_catalog(build)) if build.tables else NO_IDS
+        after = _ids_so_far(build)
         with scratch_scope(spark):
             tables = harvest_tables(own_replies, own_plan, scheme, after)
             tables |= build.write({"projects": tables["projects"]})
             on_progress(step, PROJECTS_WRITTEN)
+            written = build.write(tables)
+            ids = _ids_after(read_catalog(build.preview(written)), after) if waiting else None
             finished = finished | dict.fromkeys(step, run)
-            notes = {_FINISHED_IN_RUN: finished, _BUILT_FROM: built_from}
-            build = build.commit(append=tables, notes=notes)
+            notes = {_FINISHED_IN_RUN: finished, _BUILT_FROM: built_from, _IDS_SO_FAR: ids}
+            build = build.commit(append=written, notes=notes)
         on_progress(step, FINISHED)
     return _publish(build, folder)
 
@@ -124,6 +128,18 @@ def build_summary(built: Snapshot) -> DataFrame:
     return runs.join(stored, "source", "left").fillna(0, ["n_projects", *counts])
 
 
+def _ids_so_far(build: Snapshot) -> LastIds:
+    """The ids that the next step goes on from. Only a build without the note has to be scanned."""
+    if not build.tables:
+        return NO_IDS
+    return build.notes.get(_IDS_SO_FAR) or last_ids(read_catalog(build))
+
+
+def _ids_after(step_rows: Catalog, before: LastIds) -> LastIds:
+    """The greatest ids after a step; a table that it added nothing to keeps its earlier one."""
+    return {table: max(last, before[table]) for table, last in last_ids(step_rows).items()}
+
+
 def _settings_fingerprint(plan: HarvestPlan, scheme: ClassScheme) -> str:
     tables = table_fingerprint(stacked(plan.sources, plan.terms, scheme.divisions))
     formats = sorted(api.name for api in plan.formats)

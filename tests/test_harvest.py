@@ -5,16 +5,26 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleanery.analytics.quality import validate_catalog
 from gleanery.plans import resume
 from gleanery.plans.catalog import read_catalog
-from gleanery.plans.harvest import build_catalog, harvest_and_report
+from gleanery.plans.harvest import build_catalog, harvest_and_report, harvest_tables
 from gleanery.plans.publish import read_report
-from gleanery.schemas import SchemaMismatch
+from gleanery.schemas import CATALOG_TABLES, SchemaMismatch
 from gleanery.sources.sheet import read_sheet
 from gleanery.sources.store import UnfinishedStore, open_store
-from tests.builders import contents, listing, page, reply, rows_of, table
+from tests.builders import (
+    contents,
+    executed_plan,
+    listing,
+    page,
+    reply,
+    rows_of,
+    scanned_paths,
+    table,
+)
 
 RESEARCH = "Sec M / Div 72 - Scientific research and development"
 OFFICE = "Sec N / Div 82 - Office administrative, office support and other business support"
@@ -146,6 +156,39 @@ def test_a_resumed_build_equals_an_unbroken_one(spark, replies, plan, scheme, ou
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_the_five_tables_share_one_numbering(replies, plan, scheme):
+    tables = harvest_tables(replies, plan, scheme)
+    assert not [name for name in CATALOG_TABLES if "Window" in executed_plan(tables[name])]
+
+
+def test_ids_go_on_past_an_empty_source_without_a_scan_of_earlier_steps(
+    spark, replies, plan, scheme, outputs, tmp_path
+):
+    def run_one_source():
+        def stop(step, stage):
+            if stage == resume.FINISHED:
+                raise InterruptedError
+
+        with pytest.raises(InterruptedError):
+            resume.resume_build(replies, three, scheme, tmp_path, on_progress=stop, input_name="x")
+        return open_store(spark, tmp_path / "_build")
+
+    # The blocked source, which adds no rows, comes between the two others.
+    order = ["zenodo", "uni-halle", "dataverse-no"]
+    place = F.array_position(F.lit(order), F.col("source"))
+    three = replace(plan, sources=plan.sources.withColumn("source_ord", place)).for_sources(order)
+
+    # A build that has not noted its ids finds them in its tables.
+    run_one_source().commit(notes={"ids_so_far": None})
+    run_one_source()
+    with scanned_paths(spark) as paths:
+        built = run_one_source()
+    unbroken = open_store(spark, outputs.catalog)
+    for name in CATALOG_TABLES:
+        assert rows_of(built.read(name)) == rows_of(unbroken.read(name))
+    assert paths and not [path for path in paths if "/_build/" in path]
+
+
 def test_a_build_is_not_resumed_with_other_replies_or_settings(
     spark, replies, plan, scheme, tmp_path
 ):
